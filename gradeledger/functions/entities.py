@@ -1,0 +1,71 @@
+"""Decoding HTML character entities with built-in functions and the standard library's tables."""
+
+import html
+import json
+from html.entities import html5
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Characters that would read as markup, in the order in which it is safe to unescape them.
+_MARKUP_CHARACTERS = "<>\"'&"
+
+# Spark searches a literal map from the front, so the entities that pages are full of come first.
+_FREQUENT_NAMES = ("nbsp;", "amp;", "lt;", "gt;", "quot;")
+_BY_NAME = {name[:-1]: html.escape(html5[name]) for name in (*_FREQUENT_NAMES, *html5) if name.endswith(";")}
+_BY_NAME_WITHOUT_SEMICOLON = {name: html.escape(text) for name, text in html5.items() if not name.endswith(";")}
+
+# HTML reads some of the lowest code points as other characters.
+_BY_LOW_NUMBER = [html.escape(html.unescape(f"&#{number};")) for number in range(0xA0)]
+_REPLACEMENT_CHARACTER = chr(0xFFFD)
+
+
+def _constant(table: dict[str, str] | list[str]) -> Column:
+    sql_type = "map<string,string>" if isinstance(table, dict) else "array<string>"
+    return F.from_json(F.lit(json.dumps(table, separators=(",", ":"))), sql_type)
+
+
+def _decode_number(text: Column) -> Column:
+    entity = F.regexp_substr(text, F.lit(r"\A#(?:[0-9]++|[xX]\p{XDigit}++);?"))
+    decimal = F.regexp_extract(text, r"\A#([0-9]++)", 1)
+    hexadecimal = F.regexp_extract(text, r"\A#[xX]0*+(\p{XDigit}{1,7})", 1)
+    number = F.coalesce(decimal.try_cast("int"), F.conv(hexadecimal, 16, 10).try_cast("int"))
+    character = F.when(number < len(_BY_LOW_NUMBER), F.get(_constant(_BY_LOW_NUMBER), number)).when(
+        (number < 0xD800) | number.between(0xE000, 0x10FFFF), F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32")
+    )
+    return F.concat(F.coalesce(character, F.lit(_REPLACEMENT_CHARACTER)), F.substr(text, F.length(entity) + 1))
+
+
+def _decode_name(text: Column) -> Column:
+    name = F.substring_index(text, ";", 1)
+    closed = F.concat(F.try_element_at(_constant(_BY_NAME), name), F.substr(text, F.length(name) + 2))
+    longest_first = "|".join(sorted(_BY_NAME_WITHOUT_SEMICOLON, key=len, reverse=True))
+    prefix = F.regexp_extract(text, rf"\A(?:{longest_first})", 0)
+    unclosed = F.concat(
+        F.try_element_at(_constant(_BY_NAME_WITHOUT_SEMICOLON), prefix), F.substr(text, F.length(prefix) + 1)
+    )
+    return F.coalesce(F.when(text.contains(";"), closed), unclosed)
+
+
+def decode_all_but_markup(fragment: Column) -> Column:
+    """Decode every entity, except that `< > " ' &` come out in one fixed escaped spelling each.
+
+    Tags can still be told from text afterwards, and `unescape_markup` finishes the job once they are gone.
+    """
+
+    def decode(after_ampersand: Column, index: Column) -> Column:
+        decoded = F.when(after_ampersand.startswith("#"), _decode_number(after_ampersand)).otherwise(
+            _decode_name(after_ampersand)
+        )
+        no_entity = F.concat(F.lit(html.escape("&")), after_ampersand)
+        return F.when(index == 0, after_ampersand).otherwise(F.coalesce(decoded, no_entity))
+
+    return F.array_join(F.transform(F.split(fragment, "&"), decode), "")
+
+
+def unescape_markup(text: Column) -> Column:
+    """Decode the entities that `decode_all_but_markup` left."""
+    plain = text
+    for character in _MARKUP_CHARACTERS:
+        plain = F.replace(plain, F.lit(html.escape(character)), F.lit(character))
+    return plain
