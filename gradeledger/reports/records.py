@@ -188,6 +188,11 @@ def term_inventory(versions: DataFrame, semesters: DataFrame) -> DataFrame:
     return terms.join(semesters.select(*STUDENT_TERM, AVERAGE, "academic_honors"), list(STUDENT_TERM), "left")
 
 
+def with_bronze_rows(years: DataFrame, versions: DataFrame) -> DataFrame:
+    """Yearly rows with the number of stored versions that their student's record is condensed from."""
+    return years.join(versions.groupBy(STUDENT).agg(F.count("*").alias("bronze_rows")), STUDENT)
+
+
 def layer_sizes(versions: DataFrame, history: DataFrame, semesters: DataFrame, years: DataFrame) -> DataFrame:
     """One row with the size of each layer and the ratio of bronze to yearly rows."""
     sizes = _side_by_side(

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach, and the shared scratch space."""
 
 import json
+import posixpath
 import tempfile
 import uuid
 from typing import Any
@@ -25,6 +26,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def make(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        if not self.exists(name):
+            self._files.mkdirs(self._child(name))
+
     def names_in(self, name: str) -> list[str]:
         """Names of the entries of a subfolder; none if it does not exist."""
         if not self.exists(name):
@@ -50,10 +56,8 @@ class Folder:
 
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry, refusing to replace another."""
-        target = self._child(new_name)
-        if not self._files.exists(target.getParent()):
-            self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+        self.make(posixpath.dirname(new_name))
+        if self.exists(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
             raise FileExistsError(f"{self.path}/{new_name}")
 
     @classmethod

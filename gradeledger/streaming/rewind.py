@@ -1,0 +1,23 @@
+"""Narrowing a stream's stored history to what a new batch can affect."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def not_older_than(history: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The history from the batch's earliest `staged_at` on. The filter lets the scan skip older files."""
+    earliest = arrived.selectExpr("min(unix_micros(staged_at))").first()[0]
+    return history.where(F.col("staged_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+
+
+def rewind_points(arrived: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key, as `rewind_to`, the time of its earliest new row. Everything before that is settled."""
+    return arrived.groupBy(*key).agg(F.min("staged_at").alias("rewind_to"))
+
+
+def unsettled(history: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of `history` to apply again: just the new ones, unless their key has rows that are later still."""
+    recent = not_older_than(history, arrived).join(rewind_points(arrived, key), list(key))
+    return recent.where("staged_at >= rewind_to").select(*history.columns)
