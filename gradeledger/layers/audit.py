@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from gradeledger.functions.envelope import MALFORMED
 from gradeledger.layers.fetching import CACHED_USER, NEW_USER, PORTAL_ERROR, RETURNING_USER
-from gradeledger.layers.pages import is_grade_row
-from gradeledger.layers.staging import BAD_HEADER, UNKNOWN_TERM, page_defect
-from gradeledger.sources.calendar import Calendar
+from gradeledger.layers.staging import BAD_HEADER, UNKNOWN_TERM
 from gradeledger.sources.tables import STUDENT
 
 SUCCESS = "SUCCESS"
@@ -30,17 +28,15 @@ def as_log_rows(entries: DataFrame, identified_by: str, log: DataFrame) -> DataF
     return entries.withColumns({"log_id": log_id, "logged_at": F.current_timestamp()})
 
 
-def response_errors(pages: DataFrame, calendar: Calendar) -> DataFrame:
+def response_errors(classified: DataFrame) -> DataFrame:
     """One entry per response that cannot be read or whose grade rows cannot be used, with its `reason`."""
-    reason = F.when(F.col("outcome") == MALFORMED, MALFORMED).when(
-        page_defect(calendar).isNotNull() & F.exists("table_rows", is_grade_row), page_defect(calendar)
-    )
-    message = f"""CASE reason
-        WHEN '{UNKNOWN_TERM}' THEN concat('Term is not in the calendar: ', coalesce(term, '(none)'))
-        WHEN '{BAD_HEADER}' THEN concat('Grade table has unexpected headers: ', to_json(headers))
-        ELSE 'Reply is not a readable JSON envelope' END"""
-    failed = pages.select("*", F.explode(F.array(reason)).alias("reason")).where("reason IS NOT NULL")
-    return failed.selectExpr("response_id", STUDENT, "reason", f"{message} AS error").distinct()
+    message = f"""
+        CASE fate WHEN '{UNKNOWN_TERM}' THEN concat('Term is not in the calendar: ', coalesce(term, '(none)'))
+                  WHEN '{BAD_HEADER}' THEN concat('Grade table has unexpected headers in term ', term_code)
+                  ELSE 'Reply is not a readable JSON envelope' END"""
+    failed = classified.where(f"outcome = '{MALFORMED}' OR fate IN ('{UNKNOWN_TERM}', '{BAD_HEADER}')")
+    entries = failed.selectExpr("response_id", STUDENT, "coalesce(fate, outcome) AS reason", f"{message} AS error")
+    return entries.distinct()
 
 
 def uncached_logins(requests: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -7,46 +7,56 @@ correction; `gradeledger.layers.corrected` has the rules that tell them apart.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeledger.layers.sessions import with_session_level
-from gradeledger.layers.validation import NULL_GRADE, TEXT_OVER_100
-from gradeledger.operators.merging import absent_rows
-from gradeledger.operators.picking import first_per_key, tied_at_top
-from gradeledger.sources.tables import ATTEMPT, BRONZE, STUDENT_SUBJECT
+from gradeledger.layers.sessions import newest_sessions, summarize_sessions, with_session_level
+from gradeledger.layers.validation import NULL_GRADE, TEXT_OVER_100, meets, screen
+from gradeledger.operators.picking import without_superseded
+from gradeledger.sources.folders import materialize
+from gradeledger.sources.tables import ATTEMPT, BRONZE, SESSION, STUDENT_SUBJECT, STUDENT_TERM
 
 ENTRY_RULES = (NULL_GRADE, TEXT_OVER_100)
 
 # Of several rows that claim one key, the least by these columns is stored.
 TIE_BREAK = ("code", "program", "descriptive", "units", "final_average", "equivalent_grade", "remarks")
 
+_MARK = "struct(term_code, subject_number, equivalent_grade)"
+
 
 def current_versions(versions: DataFrame) -> DataFrame:
     """The rows at the highest entry number of their student and subject code, ties included."""
-    return tied_at_top(versions, STUDENT_SUBJECT, "entry_number")
+    return without_superseded(versions, STUDENT_SUBJECT, "entry_number")
+
+
+def newest_load(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each student's newest session, as accepted rows with their `academic_level` and rejected ones."""
+    sessions = materialize(newest_sessions(summarize_sessions(staged, counted=meets(ENTRY_RULES))))
+    return screen(with_session_level(staged, sessions), ENTRY_RULES)
 
 
 def new_versions(stored: DataFrame, load: DataFrame) -> DataFrame:
-    """The rows that a load of at most one session per student adds to the store.
+    """The rows that the accepted rows of `newest_load` add to the store.
 
     A grade that differs from any current one of its subject gets the next entry number. An unchanged one
     keeps the current number, so it is added only if it moved on its page, and not even then if the same
     term also brings a changed grade for the subject.
     """
-    heads = (
-        current_versions(stored)
-        .groupBy(*STUDENT_SUBJECT)
-        .agg(
-            F.max("entry_number").alias("highest_entry"),
-            F.min("equivalent_grade").alias("best_current"),
-            F.max("equivalent_grade").alias("worst_current"),
-        )
+    current = current_versions(stored).selectExpr(
+        *STUDENT_SUBJECT, "entry_number AS highest_entry", f"{_MARK} AS current_mark"
+    )
+    is_changed = "coalesce(bool_or(equivalent_grade <> current_mark.equivalent_grade), false)"
+    claims = (
+        load.join(current, list(STUDENT_SUBJECT), "left")
+        .where(f"{_MARK} IS DISTINCT FROM current_mark")
+        .groupBy(*load.columns, "highest_entry")
+        .agg(F.expr(is_changed).alias("is_changed"))
+        .withColumn("entry_number", F.expr("coalesce(highest_entry, 1) + int(is_changed)"))
+        .join(stored.selectExpr(*BRONZE.key, "true AS is_taken"), list(BRONZE.key), "left")
     )
-    is_changed = "coalesce(equivalent_grade <> best_current OR equivalent_grade <> worst_current, false)"
-    numbered = (
-        load.join(heads, list(STUDENT_SUBJECT), "left")
-        .withColumn("is_changed", F.expr(is_changed))
+    # Without its copies, a student's term in one session is one page of rows; both windows lie within it.
+    rivals = Window.partitionBy(*BRONZE.key).orderBy(*map(F.asc_nulls_last, TIE_BREAK))
+    return BRONZE.conform(
+        claims.repartition(*STUDENT_TERM)
         .withColumn("attempt_changed", F.max("is_changed").over(Window.partitionBy(*ATTEMPT)))
-        .where("is_changed OR NOT attempt_changed")
-        .selectExpr(*load.columns, "coalesce(highest_entry, 1) + int(is_changed) AS entry_number")
+        .where("is_taken IS NULL AND (is_changed OR NOT attempt_changed)")
+        .withColumn("place", F.row_number().over(rivals))
+        .where("place = 1")
     )
-    added = first_per_key(absent_rows(BRONZE, stored, numbered), BRONZE.key, TIE_BREAK)
-    return BRONZE.conform(with_session_level(added, load))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from gradeledger.functions import grading
 from gradeledger.layers.bronze import TIE_BREAK
 from gradeledger.layers.gold import AVERAGE, averaged, with_year_summary, year_aggregates
-from gradeledger.layers.sessions import first_years, observed_grades, time_blocks
+from gradeledger.layers.sessions import BEFORE_ALL_SESSIONS, first_years, observed_grades, time_blocks
 from gradeledger.layers.validation import NULL_GRADE
-from gradeledger.operators.picking import first_per_key
+from gradeledger.operators.picking import first_per_key, without_superseded
 from gradeledger.operators.running import blocks_of_large_owners, running
+from gradeledger.sources.folders import materialize
 from gradeledger.sources.tables import (
     ATTEMPT,
     ATTEMPT_VERSIONS,
@@ -36,10 +37,14 @@ def last_version(*columns: str) -> Column:
     return F.expr(f"max_by(struct({', '.join(columns)}), struct({', '.join(CHAIN_ORDER)}))")
 
 
-def attempts(versions: DataFrame, *columns: str) -> DataFrame:
-    """One row per attempt, with the grade and the given columns of the version that counts."""
-    counted = versions.groupBy(*ATTEMPT).agg(last_version("equivalent_grade", *columns).alias("counted"))
-    return counted.select(*ATTEMPT, "counted.*")
+def attempts(versions: DataFrame) -> DataFrame:
+    """The version that counts for each attempt, partitioned by student for the roll-ups that follow.
+
+    Long chains are cut to their last entry before that shuffle, which leaves a student one transcript of rows.
+    """
+    last_first = Window.partitionBy(*ATTEMPT).orderBy(*(F.expr(term).desc() for term in CHAIN_ORDER))
+    latest = without_superseded(versions, ATTEMPT, "entry_number").repartition(STUDENT)
+    return latest.withColumn("place", F.row_number().over(last_first)).where("place = 1").drop("place")
 
 
 def chain_blocks(versions: DataFrame) -> Column:
@@ -53,21 +58,21 @@ def grade_changes(heads: DataFrame, observations: DataFrame, block: Column) -> D
     `heads` holds the grade and entry number that known attempts start from; others start at entry 1.
     """
     starts = heads.selectExpr(
-        *ATTEMPT, "equivalent_grade", "entry_number AS step", "false AS is_observed", "timestamp'0001-01-01' AS staged_at"
+        *ATTEMPT, "equivalent_grade", "entry_number AS step", f"{BEFORE_ALL_SESSIONS} AS staged_at"
     )
-    seen = observations.selectExpr(*ATTEMPT, "equivalent_grade", "1 AS step", "true AS is_observed", *SESSION_ORDER)
+    seen = observations.selectExpr(*ATTEMPT, "equivalent_grade", "1 AS step", *SESSION_ORDER)
     events = starts.unionByName(seen, allowMissingColumns=True)
     compared = running(events, ATTEMPT, SESSION_ORDER, block, previous={"previous_grade": "equivalent_grade"})
     changes = compared.where("equivalent_grade IS DISTINCT FROM previous_grade")
     numbered = running(changes, ATTEMPT, SESSION_ORDER, block, totals={"entry_number": "step"})
-    return numbered.where("is_observed").selectExpr(
+    return numbered.where("session_id IS NOT NULL").selectExpr(
         *ATTEMPT, "int(entry_number) AS entry_number", "equivalent_grade", "previous_grade", *SESSION_ORDER
     )
 
 
 def new_attempt_versions(stored: DataFrame, backlog: DataFrame, entry_years: DataFrame) -> DataFrame:
     """The full rows that all sessions of `backlog` add, with levels counted from `entry_years`."""
-    changes = grade_changes(attempts(stored, "entry_number"), observed_grades(backlog), time_blocks(backlog))
+    changes = materialize(grade_changes(attempts(stored), observed_grades(backlog), time_blocks(backlog)))
     candidates = backlog.join(changes, [*ATTEMPT, *SESSION_ORDER, "equivalent_grade"])
     added = first_per_key(candidates, [*ATTEMPT, "entry_number"], ["subject_number", *TIE_BREAK])
     return ATTEMPT_VERSIONS.conform(
@@ -95,7 +100,7 @@ def repaired_versions(versions: DataFrame) -> DataFrame:
 def term_results(versions: DataFrame) -> DataFrame:
     """Every term of the store with each attempt counted once; terms without units lack an average."""
     terms = (
-        attempts(versions, "units", "program", "semester", "school_year")
+        attempts(versions)
         .groupBy(*STUDENT_TERM)
         .agg(
             grading.weighted_average().alias(AVERAGE),

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from gradeledger.functions import grading
 from gradeledger.layers.bronze import TIE_BREAK
 from gradeledger.layers.gold import AVERAGE, averaged, term_labels
-from gradeledger.layers.sessions import first_years, with_session_level
+from gradeledger.layers.sessions import first_years, summarize_sessions, with_session_level
 from gradeledger.layers.validation import TEXT_OVER_100
-from gradeledger.operators.merging import absent_rows, merge_changes
+from gradeledger.operators.merging import merge_changes
 from gradeledger.operators.picking import first_per_key
 from gradeledger.settings import history_years
 from gradeledger.sources.tables import (
@@ -31,8 +31,11 @@ _SEMESTER_STATE = f"""struct(
 
 def new_grades(stored: DataFrame, backlog: DataFrame) -> DataFrame:
     """For every key that the store lacks, the row of the earliest session that has it."""
-    earliest = first_per_key(backlog, FIRST_WRITES.key, [*SESSION_ORDER, *TIE_BREAK])
-    return FIRST_WRITES.conform(with_session_level(absent_rows(FIRST_WRITES, stored, earliest), backlog))
+    # The term is matched by its two halves so that the aggregate gets a shuffle of its own. Spark splits a
+    # skewed join only if the next step does not rely on the join's partitioning.
+    absent = backlog.join(stored, [STUDENT, "school_year", "semester", "subject_number"], "anti")
+    earliest = first_per_key(absent, FIRST_WRITES.key, [*SESSION_ORDER, *TIE_BREAK])
+    return FIRST_WRITES.conform(with_session_level(earliest, summarize_sessions(backlog)))
 
 
 def account_changes(accounts: DataFrame, staged: DataFrame) -> DataFrame:

@@ -7,23 +7,31 @@ from gradeledger.functions.grading import academic_level
 from gradeledger.operators.running import blocks_of_large_owners
 from gradeledger.sources.tables import ATTEMPT, SESSION, SESSION_ORDER, STUDENT
 
+# The `staged_at` that puts stored rows first when they are ordered together with sessions.
+BEFORE_ALL_SESSIONS = "timestamp'0001-01-01 00:00:00Z'"
 
-def time_blocks(staged: DataFrame) -> Column:
+
+def time_blocks(rows: DataFrame, weight: str = "1") -> Column:
     """A `block` for `running` that cuts the sessions of very active accounts by `staged_at`."""
-    return blocks_of_large_owners(staged, STUDENT, "unix_micros(staged_at)")
+    return blocks_of_large_owners(rows, STUDENT, "unix_micros(staged_at)", weight)
+
+
+def summarize_sessions(staged: DataFrame, counted: Column | None = None) -> DataFrame:
+    """Per session: its `row_count`, and as `first_year` the least school year of its `counted` rows."""
+    year = F.col("school_year") if counted is None else F.when(counted, F.col("school_year"))
+    return staged.groupBy(*SESSION).agg(F.count("*").alias("row_count"), F.min(year).alias("first_year"))
 
 
-def newest_session_rows(staged: DataFrame) -> DataFrame:
-    """The rows of each student's newest session."""
-    sessions = staged.select(*SESSION).distinct()
-    newest = sessions.groupBy(STUDENT).agg(F.max(F.struct(*SESSION_ORDER)).alias("newest"))
-    return staged.join(newest.select(STUDENT, "newest.*"), list(SESSION), "semi")
+def newest_sessions(sessions: DataFrame) -> DataFrame:
+    """Of summarized sessions, each student's newest, with its `first_year`."""
+    newest = sessions.groupBy(STUDENT).agg(F.max(F.struct(*SESSION_ORDER, "first_year")).alias("newest"))
+    return newest.select(STUDENT, "newest.*")
 
 
-def with_session_level(rows: DataFrame, staged: DataFrame) -> DataFrame:
-    """Add `academic_level`, counted from the first school year that the row's session has in `staged`."""
-    first_years = staged.groupBy(*SESSION).agg(F.min("school_year").alias("first_year"))
-    return rows.join(first_years, list(SESSION)).withColumn("academic_level", academic_level()).drop("first_year")
+def with_session_level(rows: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The rows of the summarized sessions, with `academic_level` counted from their session's first year."""
+    dated = rows.join(sessions.select(*SESSION, "first_year"), list(SESSION))
+    return dated.withColumn("academic_level", academic_level()).drop("first_year")
 
 
 def first_years(grades: DataFrame, *more_grades: DataFrame) -> DataFrame:

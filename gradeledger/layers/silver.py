@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradeledger.layers.bronze import current_versions
 from gradeledger.operators.merging import merge_changes
+from gradeledger.operators.picking import tied_at_top
 from gradeledger.settings import reported_years
-from gradeledger.sources.tables import SILVER_HISTORY, STUDENT, UNLEVELED_GRADES
+from gradeledger.sources.tables import SILVER_HISTORY, STUDENT, STUDENT_SUBJECT, UNLEVELED_GRADES
 
 _SUBJECT_STATE = """struct(
     academic_level AS year_level, semester, school_year, subject_number, code, descriptive,
@@ -67,4 +67,5 @@ def history_changes(target: DataFrame, source: DataFrame) -> DataFrame:
 def unnest_history(history: DataFrame) -> DataFrame:
     """Flat current subject rows from silver rows, each taken from its own semester's array only."""
     own_subjects = "filter(student_stats, state -> state.year_level = year_level AND state.semester = semester)"
-    return current_versions(history.selectExpr(STUDENT, "program", f"inline({own_subjects})"))
+    subjects = history.selectExpr(STUDENT, "program", f"inline({own_subjects})")
+    return tied_at_top(subjects, STUDENT_SUBJECT, "entry_number")

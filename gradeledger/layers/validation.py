@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeledger.sources.calendar import Calendar
@@ -31,11 +31,15 @@ _BROKEN_WHEN = {
 }
 
 
+def meets(rules: Sequence[str]) -> Column:
+    """Whether a staged row breaks none of the rules."""
+    return ~F.expr(" OR ".join(_BROKEN_WHEN[rule] for rule in rules))
+
+
 def screen(staged: DataFrame, rules: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split rows into those that meet all `rules` and the others, whose `reason` is the first one broken."""
-    broken = " OR ".join(_BROKEN_WHEN[rule] for rule in rules)
     reason = " ".join(f"WHEN {_BROKEN_WHEN[rule]} THEN '{rule}'" for rule in rules)
-    return staged.where(f"NOT ({broken})"), staged.where(broken).withColumn("reason", F.expr(f"CASE {reason} END"))
+    return staged.where(meets(rules)), staged.where(~meets(rules)).withColumn("reason", F.expr(f"CASE {reason} END"))
 
 
 def offending_rows(staged: DataFrame, calendar: Calendar) -> DataFrame:

@@ -6,24 +6,29 @@ Each response and each login is recorded once, however often it is delivered or
 from pyspark.sql import DataFrame
 
 from gradeledger.layers import audit, staging
+from gradeledger.layers.pages import parse_responses
 from gradeledger.operators.merging import absent_rows
 from gradeledger.session import together
 from gradeledger.sources.calendar import Calendar
+from gradeledger.sources.folders import materialize
 from gradeledger.sources.tables import ERROR_AUDIT, REJECTED_PAGE_ROWS, SESSION_AUDIT, Table
 from gradeledger.sources.warehouse import Load
 
 
+def read_responses(responses: DataFrame, calendar: Calendar) -> DataFrame:
+    """Parse the responses once, into classified rows that staging, logs and quarantine all read."""
+    return materialize(staging.classify_rows(parse_responses(responses), calendar))
+
+
 def _append_to_log(load: Load, table: Table, entries: DataFrame, identified_by: str) -> DataFrame:
     log = load.stored(table)
-    logged = log.where(f"{identified_by} IS NOT NULL").selectExpr(identified_by, "true AS is_logged")
-    # Spark would push an anti join below the parsing of the entries and shuffle whole pages for it.
-    unlogged = entries.join(logged, identified_by, "left").where("is_logged IS NULL")
+    unlogged = entries.join(log, identified_by, "anti")
     return load.append(table, audit.as_log_rows(unlogged, identified_by, log))
 
 
-def log_errors(load: Load, pages: DataFrame, calendar: Calendar) -> DataFrame:
+def log_errors(load: Load, classified: DataFrame) -> DataFrame:
     """Append an error row for every unusable response. Returns the appended rows."""
-    return _append_to_log(load, ERROR_AUDIT, audit.response_errors(pages, calendar), "response_id")
+    return _append_to_log(load, ERROR_AUDIT, audit.response_errors(classified), "response_id")
 
 
 def log_sessions(load: Load, logins: DataFrame, responses: DataFrame, staged: DataFrame, served: DataFrame) -> DataFrame:
@@ -31,7 +36,7 @@ def log_sessions(load: Load, logins: DataFrame, responses: DataFrame, staged: Da
     return _append_to_log(load, SESSION_AUDIT, audit.session_entries(logins, responses, staged, served), "session_id")
 
 
-def set_aside_unreadable(load: Load, pages: DataFrame, calendar: Calendar) -> None:
+def set_aside_unreadable(load: Load, classified: DataFrame) -> None:
     """Log the responses and quarantine the grade rows that cannot be staged."""
-    rejected = absent_rows(REJECTED_PAGE_ROWS, load.stored(REJECTED_PAGE_ROWS), staging.rejected_rows(pages, calendar))
-    together(load.spark, lambda: log_errors(load, pages, calendar), lambda: load.append(REJECTED_PAGE_ROWS, rejected))
+    rejected = absent_rows(REJECTED_PAGE_ROWS, load.stored(REJECTED_PAGE_ROWS), staging.rejected_rows(classified))
+    together(load.spark, lambda: log_errors(load, classified), lambda: load.append(REJECTED_PAGE_ROWS, rejected))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from gradeledger.layers import bronze, gold, silver
 from gradeledger.layers.replay import replayed_versions
-from gradeledger.layers.sessions import newest_session_rows, of_students
+from gradeledger.layers.sessions import of_students
 from gradeledger.layers.validation import screen
 from gradeledger.loads.common import write_changes, write_terms
 from gradeledger.session import together
@@ -36,18 +36,20 @@ DERIVED = (SILVER_HISTORY, SEMESTRAL_GRADES, ACADEMIC_YEARS)
 def append_newest_sessions(load: Load, staged: DataFrame) -> DataFrame:
     """Append the versions of each student's newest session to bronze. Returns the added rows."""
     if not load.has_written(BRONZE, REJECTED_GRADES):
-        _append_versions(load, materialize(newest_session_rows(staged).distinct()), bronze.new_versions)
+        _append_versions(load, bronze.new_versions, *bronze.newest_load(staged))
     return load.written(BRONZE)
 
 
 def append_all_sessions(load: Load, staged: DataFrame) -> DataFrame:
     """Append the versions of every session, in order of time, to bronze. Returns the added rows."""
-    _append_versions(load, staged, replayed_versions)
+    if not load.has_written(BRONZE, REJECTED_GRADES):
+        _append_versions(load, replayed_versions, *screen(staged, bronze.ENTRY_RULES))
     return load.written(BRONZE)
 
 
-def _append_versions(load: Load, staged: DataFrame, rule: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    accepted, rejected = screen(staged, bronze.ENTRY_RULES)
+def _append_versions(
+    load: Load, rule: Callable[[DataFrame, DataFrame], DataFrame], accepted: DataFrame, rejected: DataFrame
+) -> None:
     together(
         load.spark,
         lambda: load.append(BRONZE, rule(load.stored(GRADE_VERSIONS), accepted)),

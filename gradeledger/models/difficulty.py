@@ -20,7 +20,7 @@ def adjusted_grades(versions: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     attempts are reduced to one row per student and subject and partitioned by student once, so a sweep
     shuffles nothing but per-subject sums.
     """
-    taken = attempts(versions).repartition(STUDENT).groupBy(STUDENT, "code")
+    taken = attempts(versions).groupBy(STUDENT, "code")
     taken = taken.agg(F.count("*").alias("attempts"), F.sum("equivalent_grade").alias("points")).persist()
     try:
         subjects = checkpoint(taken.groupBy("code").agg(F.sum("attempts").alias("attempts"), F.sum("points").alias("points")))

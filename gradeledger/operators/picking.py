@@ -24,3 +24,16 @@ def tied_at_top(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
     """
     rank = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(column)))
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
+def without_superseded(stored: DataFrame, key: Sequence[str], number: str) -> DataFrame:
+    """The same rows as `tied_at_top`, for a stored table in which most keys never got past the first `number`.
+
+    Only the revised keys are aggregated, and the table is filtered by them instead of being sorted. It is
+    read three times, so it should be files rather than a computation.
+    """
+    is_revision = F.col(number) > stored.agg(F.min(number)).scalar()
+    revised = stored.where(is_revision).groupBy(*key).agg(F.max(number).alias(number))
+    same_key = " AND ".join(f"stored.{column} = revised.{column}" for column in key)
+    is_superseded = F.expr(f"{same_key} AND stored.{number} < revised.{number}")
+    return stored.alias("stored").join(revised.alias("revised"), is_superseded, "anti")

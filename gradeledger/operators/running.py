@@ -16,15 +16,16 @@ _BLOCK = "_block"
 MAX_LISTED_OWNERS = 1_000
 
 
-def blocks_of_large_owners(rows: DataFrame, owner: str, position: str) -> Column:
+def blocks_of_large_owners(rows: DataFrame, owner: str, position: str, weight: str = "1") -> Column:
     """A `block` for `running` that splits only the values of `owner` with too many rows for one task.
 
-    `position` is a SQL expression for the whole number by which rows are ordered first. Each large owner's
-    block width follows from the count and spread of its own rows. If there are too many such owners to
-    list, all others are split like the smallest listed one: splitting is never wrong, only slower.
+    `position` is a SQL expression for the whole number by which rows are ordered first, and `weight` says
+    how many rows each of `rows` stands for. A large owner's block width follows from the count and spread of
+    its own rows. If there are too many such owners to list, all others are split like the smallest listed
+    one: splitting is never wrong, only slower.
     """
     limit = LARGE_GROUP_ROWS.get(rows.sparkSession)
-    sizes = rows.groupBy(owner).agg(F.count("*").alias("size"), F.expr(f"stddev_pop({position}) AS spread"))
+    sizes = rows.groupBy(owner).agg(F.expr(f"sum({weight}) AS size"), F.expr(f"stddev_pop({position}) AS spread"))
     largest = sizes.where(f"size > {limit}").orderBy(F.desc("size")).take(MAX_LISTED_OWNERS)
     if not largest:
         return F.lit(None).cast("bigint")
@@ -72,8 +73,10 @@ def running(
         combined[name] = F.coalesce(name, f"_carried_{name}")
 
     blocks = blocked.where(f"{_BLOCK} IS NOT NULL").groupBy(*key, _BLOCK).agg(*summaries)
+    # Left alone, Spark would keep a partitioning by the bare key that an earlier join happened to leave.
     return (
-        blocked.withColumns(local)
+        blocked.repartition(*key, _BLOCK)
+        .withColumns(local)
         .join(blocks.select(*key, _BLOCK, *carried), [*key, _BLOCK], "left")
         .withColumns(combined)
         .drop(_BLOCK, *(f"_carried_{name}" for name in combined))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeledger.layers import fetching, first_write, pages, staging
+from gradeledger.layers import fetching, first_write, staging
 from gradeledger.layers.sessions import of_students, students_of
 from gradeledger.loads.common import load_once, open_warehouse, read_with_action, write_terms
 from gradeledger.loads.first_write import insert_grades, prepare_facts, transform, upsert_accounts
-from gradeledger.loads.portal import log_sessions, set_aside_unreadable
+from gradeledger.loads.portal import log_sessions, read_responses, set_aside_unreadable
 from gradeledger.reports import operations, students
 from gradeledger.session import together
 from gradeledger.sources import tables
@@ -144,20 +144,20 @@ def inverted_end_to_end(spark: SparkSession, input_dir: str, warehouse_dir: str
 
     def apply(load: Load) -> None:
         accounts, grades = load.stored(STUDENT_ACCOUNTS), load.stored(LEGACY_GRADES)
-        parsed, plans = together(
+        classified, plans = together(
             spark,
-            lambda: materialize(pages.parse_responses(responses)),
+            lambda: read_responses(responses, calendar),
             lambda: materialize(fetching.fetch_plans(requests, accounts, grades, calendar)),
         )
         logins = fetching.categorized_requests(requests, plans, calendar)
-        wanted = fetching.planned_rows(staging.staged_rows(parsed, calendar), logins, plans)
+        wanted = fetching.planned_rows(staging.staged_rows(classified), logins, plans)
         staged = load.replace(tables.STAGING, wanted)
         together(
             spark,
             lambda: transform(load, "inverted_end_to_end", staged),
-            lambda: set_aside_unreadable(load, parsed, calendar),
+            lambda: set_aside_unreadable(load, classified),
         )
-        log_sessions(load, logins, parsed, staged, load.read(STUDENT_METRICS))
+        log_sessions(load, logins, responses, staged, load.read(STUDENT_METRICS))
 
     load_once(warehouse, "first-write-responses", [responses, requests], apply)
     metrics = of_students(warehouse.read_since(STUDENT_METRICS, before), students_of(requests))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gradeledger.layers import audit, gold, pages, staging, validation
 from gradeledger.loads.common import load_once, open_warehouse
-from gradeledger.loads.portal import log_errors, log_sessions, set_aside_unreadable
+from gradeledger.loads.portal import log_errors, log_sessions, read_responses, set_aside_unreadable
 from gradeledger.session import together
 from gradeledger.sources import tables
 from gradeledger.sources.calendar import Calendar
@@ -23,6 +23,10 @@ def _pages(spark: SparkSession, input_dir: str) -> DataFrame:
     return pages.parse_responses(_responses(spark, input_dir)).where(pages.IS_PAGE)
 
 
+def _classified(responses: DataFrame, input_dir: str) -> DataFrame:
+    return staging.classify_rows(pages.parse_responses(responses), Calendar.read(responses.sparkSession, input_dir))
+
+
 def response_envelopes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Decode every landed response and tell grade pages from empty answers and broken ones."""
     opened = pages.open_responses(_responses(spark, input_dir))
@@ -48,7 +52,8 @@ def session_programs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def ingest_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     """Account for every HTML table row, per term, by the cleaning rule that dropped or kept it."""
-    return staging.count_fates(_pages(spark, input_dir), Calendar.read(spark, input_dir))
+    distinct_pages = pages.delivered_once(_pages(spark, input_dir))
+    return staging.count_fates(staging.classify_rows(distinct_pages, Calendar.read(spark, input_dir)))
 
 
 def stage_portal_responses(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -58,13 +63,12 @@ def stage_portal_responses(spark: SparkSession, input_dir: str, warehouse_dir: s
     else of the session is held up. Returns the staging table.
     """
     warehouse = open_warehouse(spark, input_dir, warehouse_dir, tables.ERROR_LOGS)
-    calendar = Calendar.read(spark, input_dir)
-    parsed = materialize(pages.parse_responses(_responses(spark, input_dir)))
+    classified = read_responses(_responses(spark, input_dir), Calendar.read(spark, input_dir))
     with warehouse.begin() as load:
         together(
             spark,
-            lambda: load.replace(tables.STAGING, staging.staged_rows(parsed, calendar)),
-            lambda: set_aside_unreadable(load, parsed, calendar),
+            lambda: load.replace(tables.STAGING, staging.staged_rows(classified)),
+            lambda: set_aside_unreadable(load, classified),
         )
     return warehouse.read(tables.STAGING).drop("staged_at")
 
@@ -77,7 +81,7 @@ def grade_row_rejects(spark: SparkSession, input_dir: str, warehouse_dir: str |
     warehouse = Warehouse(spark, warehouse_dir)
     before = warehouse.version()
     responses = _responses(spark, input_dir)
-    cells = staging.rejected_cells(pages.parse_responses(responses), Calendar.read(spark, input_dir))
+    cells = staging.rejected_cells(_classified(responses, input_dir))
     load_once(warehouse, "rejected-cells", [responses], lambda load: load.append(tables.REJECTED_CELLS, cells))
     return warehouse.read_since(tables.REJECTED_CELLS, before).where("is_new").drop("is_new")
 
@@ -87,10 +91,10 @@ def strict_session_verdicts(spark: SparkSession, input_dir: str, warehouse_dir:
 
     Returns every session's verdict: 'loadable', 'failed' or 'empty'.
     """
-    responses, calendar = _responses(spark, input_dir), Calendar.read(spark, input_dir)
-    parsed = materialize(pages.parse_responses(responses))
-    staged = checkpoint(staging.staged_rows(parsed, calendar))
-    verdicts = materialize(staging.judge_sessions(parsed, calendar, staged))
+    responses = _responses(spark, input_dir)
+    classified = read_responses(responses, Calendar.read(spark, input_dir))
+    staged = checkpoint(staging.staged_rows(classified))
+    verdicts = materialize(staging.judge_sessions(classified, staged))
 
     session = list(pages.PORTAL_SESSION)
     loadable = verdicts.where(F.col("verdict") == staging.LOADABLE)
@@ -108,9 +112,9 @@ def strict_session_verdicts(spark: SparkSession, input_dir: str, warehouse_dir:
 
 def error_log_append(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append one error row per unusable portal response to the error log. Returns the appended rows."""
-    parsed = pages.parse_responses(_responses(spark, input_dir))
+    classified = _classified(_responses(spark, input_dir), input_dir)
     with open_warehouse(spark, input_dir, warehouse_dir, tables.ERROR_LOGS).begin() as load:
-        appended = log_errors(load, parsed, Calendar.read(spark, input_dir))
+        appended = log_errors(load, classified)
     return appended.select("response_id", "log_id", "logged_at", STUDENT, "reason", "error")
 
 
@@ -120,7 +124,7 @@ def session_audit_append(spark: SparkSession, input_dir: str, warehouse_dir: str
     logins = audit.uncached_logins(
         read_input(spark, input_dir, tables.LOGIN_REQUESTS), read_input(spark, input_dir, tables.STUDENT_ACCOUNTS)
     )
-    extracted = staging.usable_rows(pages.parse_responses(responses), Calendar.read(spark, input_dir))
+    extracted = staging.usable_rows(_classified(responses, input_dir))
     served = gold.semester_results(read_input(spark, input_dir, tables.GRADE_VERSIONS))
     with open_warehouse(spark, input_dir, warehouse_dir, tables.SESSION_LOGS).begin() as load:
         appended = log_sessions(load, logins, responses, extracted, served)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from gradeledger.layers.bronze import current_versions
 from gradeledger.layers.corrected import CHAIN_ORDER, chain_blocks, last_version
 from gradeledger.layers.gold import AVERAGE
-from gradeledger.layers.sessions import newest_session_rows, time_blocks
-from gradeledger.operators.picking import tied_at_top
+from gradeledger.layers.sessions import newest_sessions, summarize_sessions, time_blocks
+from gradeledger.operators.picking import without_superseded
 from gradeledger.operators.running import running
+from gradeledger.sources.folders import materialize
 from gradeledger.sources.tables import ATTEMPT, SESSION, SESSION_ORDER, STUDENT, STUDENT_SUBJECT, STUDENT_TERM
 
 # The columns of a semester row that a merge may leave out of date, in alphabetical order.
@@ -26,15 +27,16 @@ def current_with_ties(versions: DataFrame) -> DataFrame:
 
 def pending_changes(versions: DataFrame, staged: DataFrame) -> DataFrame:
     """Each grade of the newest sessions beside every current grade of its subject that it differs from."""
-    new = newest_session_rows(staged).selectExpr(*STUDENT_SUBJECT, "term_code", "equivalent_grade AS new_grade")
+    newest = staged.join(materialize(newest_sessions(summarize_sessions(staged))), list(SESSION), "semi")
+    new = newest.selectExpr(*STUDENT_SUBJECT, "term_code", "equivalent_grade AS new_grade")
     stored = current_versions(versions).selectExpr(
         *STUDENT_SUBJECT,
         "term_code AS stored_term_code",
         "equivalent_grade AS stored_grade",
         "entry_number + 1 AS next_entry",
     )
-    differing = new.distinct().join(stored.distinct(), list(STUDENT_SUBJECT)).where("new_grade <> stored_grade")
-    return differing.withColumn("same_term", F.expr("term_code = stored_term_code"))
+    differing = new.join(stored, list(STUDENT_SUBJECT)).where("new_grade <> stored_grade")
+    return differing.distinct().withColumn("same_term", F.expr("term_code = stored_term_code"))
 
 
 def version_trail(versions: DataFrame) -> DataFrame:
@@ -70,7 +72,8 @@ def version_trail(versions: DataFrame) -> DataFrame:
 def miscounted(versions: DataFrame) -> DataFrame:
     """Attempts with no current version, because another term's hides them, or with more than one."""
     attempts = (
-        tied_at_top(versions, ATTEMPT, "entry_number")
+        without_superseded(versions, ATTEMPT, "entry_number")
+        .repartition(*STUDENT_SUBJECT)
         .groupBy(*ATTEMPT, "entry_number")
         .agg(F.count("*").alias("tied_rows"), last_version("equivalent_grade", "units").alias("counted"))
     )

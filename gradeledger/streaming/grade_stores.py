@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from gradeledger.layers import bronze, first_write
 from gradeledger.layers.replay import replayed_versions
-from gradeledger.layers.sessions import of_students, students_of, with_session_level
+from gradeledger.layers.sessions import of_students, students_of, summarize_sessions, with_session_level
 from gradeledger.layers.validation import screen
 from gradeledger.loads.common import record_load
 from gradeledger.loads.versioned import prepare_layers, refresh_layers
@@ -84,7 +84,7 @@ def _insert_earliest(load: Load, accepted: DataFrame) -> None:
     imported, added = stored.where("staged_at IS NULL"), stored.where("staged_at IS NOT NULL")
     contenders = accepted.unionByName(STAGED_GRADES.conform(added))
     earliest = absent_rows(FIRST_WRITES, imported, first_per_key(contenders, FIRST_WRITES.key, _FIRST_WRITE_ORDER))
-    leveled = FIRST_WRITES.conform(with_session_level(earliest, load.read(SESSION_YEARS)))
+    leveled = FIRST_WRITES.conform(with_session_level(earliest, summarize_sessions(load.read(SESSION_YEARS))))
     load.upsert(FIRST_WRITES, leveled.subtract(FIRST_WRITES.conform(added)))
 
 

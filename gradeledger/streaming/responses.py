@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from gradeledger.functions import grading
 from gradeledger.layers.gold import AVERAGE, averaged
-from gradeledger.layers.pages import PORTAL_SESSION, parse_responses
+from gradeledger.layers.pages import PORTAL_SESSION
 from gradeledger.layers.staging import usable_rows
 from gradeledger.loads.common import record_load
-from gradeledger.loads.portal import set_aside_unreadable
+from gradeledger.loads.portal import read_responses, set_aside_unreadable
 from gradeledger.session import together
 from gradeledger.sources.calendar import Calendar
-from gradeledger.sources.folders import materialize
 from gradeledger.sources.tables import ATTEMPT, CORRECTED_SEMESTERS, PORTAL_RESPONSES, STAGED_GRADES, STUDENT_TERM, Table
 from gradeledger.sources.warehouse import Load, Warehouse
 from gradeledger.streaming.backfill import backfill
@@ -31,7 +30,7 @@ CURRENT_SEMESTERS = Table(
 )
 
 
-def _update_grades(load: Load, pages: DataFrame, calendar: Calendar) -> None:
+def _update_grades(load: Load, classified: DataFrame) -> None:
     """Let the grades of every session in the batch compete with the current ones, and average their terms anew.
 
     A late response, even an empty one, makes its whole session newer. Sessions never get older, so a grade
@@ -40,8 +39,8 @@ def _update_grades(load: Load, pages: DataFrame, calendar: Calendar) -> None:
     session = list(PORTAL_SESSION)
     touched, _ = together(
         load.spark,
-        lambda: load.append(SESSION_TIMES, pages.groupBy(session).agg(F.max("fetched_at").alias("staged_at"))),
-        lambda: load.append(SESSION_GRADES, usable_rows(pages, calendar)),
+        lambda: load.append(SESSION_TIMES, classified.groupBy(session).agg(F.max("fetched_at").alias("staged_at"))),
+        lambda: load.append(SESSION_GRADES, usable_rows(classified)),
     )
     times = load.read(SESSION_TIMES).join(touched, session, "semi").groupBy(session).agg(F.max("staged_at").alias("staged_at"))
     offers = load.read(SESSION_GRADES).join(times, session)
@@ -60,12 +59,12 @@ def _update_grades(load: Load, pages: DataFrame, calendar: Calendar) -> None:
 
 
 def _apply_responses(calendar: Calendar, load: Load, responses: DataFrame) -> None:
-    pages = materialize(parse_responses(responses).drop("program"))
+    classified = read_responses(responses, calendar)
     together(
         load.spark,
-        lambda: _update_grades(load, pages, calendar),
-        lambda: set_aside_unreadable(load, pages, calendar),
-        lambda: record_load(load, "responses_to_gold", pages),
+        lambda: _update_grades(load, classified),
+        lambda: set_aside_unreadable(load, classified),
+        lambda: record_load(load, "responses_to_gold", usable_rows(classified)),
     )
 
 
