@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from gradeledger.layers.gold import averaged, unaveraged
 from gradeledger.operators.merging import KEPT
 from gradeledger.session import together
-from gradeledger.sources.folders import Folder, checkpoint
-from gradeledger.sources.inputs import fingerprint, input_path, read_input
+from gradeledger.sources.folders import Folder, checkpoint, discarding_intermediates
+from gradeledger.sources.inputs import fingerprint, input_name, read_input
 from gradeledger.sources.tables import ERROR_LOGS, LOAD_AUDIT, SESSION_LOGS, Table
 from gradeledger.sources.warehouse import Load, Selection, Warehouse
 
@@ -26,11 +26,12 @@ def open_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str | Non
     warehouse = Warehouse(spark, warehouse_dir)
 
     def start(load: Load, table: Table) -> None:
-        if table in _LOGS and not Folder(spark, input_dir).exists(f"{table.name}.parquet"):
+        has_files = Folder(spark, input_dir).exists(input_name(table))
+        if table in _LOGS and not has_files:
             return
         rows = read_input(spark, input_dir, table)
-        if warehouse.is_scratch and table not in _LOGS:
-            load.link(table, input_path(input_dir, table))
+        if warehouse.is_scratch and has_files and table not in _LOGS:
+            load.link(table, f"{input_dir}/{input_name(table)}")
         else:
             load.replace(table, rows)
 
@@ -51,7 +52,7 @@ def load_once(warehouse: Warehouse, kind: str, deliveries: Sequence[DataFrame],
     """
     load_id = None if warehouse.is_scratch else delivery_id(kind, deliveries)
     if load_id is None or not warehouse.has_published(load_id):
-        with warehouse.begin(load_id) as load:
+        with discarding_intermediates(warehouse.spark), warehouse.begin(load_id) as load:
             apply(load)
 
 

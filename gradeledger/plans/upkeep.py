@@ -16,6 +16,7 @@ from gradeledger.sources.warehouse import Load, Warehouse
 
 _FACTS = (STUDENT_METRICS, STUDENT_HISTORY)
 CORE_TABLES = (*STORED_INPUTS, *DERIVED, *_FACTS, STAGING)
+MAX_PARTS = 16
 
 
 def warehouse_bootstrap(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -26,17 +27,20 @@ def warehouse_bootstrap(spark: SparkSession, input_dir: str, warehouse_dir: str
     """
     warehouse = Warehouse(spark, warehouse_dir)
 
-    def create(load: Load, table: Table) -> None:
-        load.replace(table, table.empty(spark) if table is STAGING else read_input(spark, input_dir, table))
+    def import_table(load: Load, table: Table) -> None:
+        check_key(table, load.replace(table, read_input(spark, input_dir, table)))
 
     with warehouse.begin() as load:
-        missing = [table for table in CORE_TABLES if not load.last_written(table)]
-        together(spark, *(partial(create, load, table) for table in (*STORED_INPUTS, STAGING) if table in missing))
-        builds = [partial(refresh_layers, load, [table for table in DERIVED if table in missing])]
-        if any(table in missing for table in _FACTS):
+        missing = {table for table in CORE_TABLES if not load.last_written(table)}
+        together(spark, *(partial(import_table, load, table) for table in missing.intersection(STORED_INPUTS)))
+        builds = [partial(refresh_layers, load, missing.intersection(DERIVED))]
+        if missing.intersection(_FACTS):
             builds.append(partial(insert_facts, load))
+        if STAGING in missing:
+            builds.append(partial(load.replace, STAGING, STAGING.empty(spark)))
         together(spark, *builds)
-        together(spark, *(partial(check_key, table, load.read(table)) for table in missing if table.key))
+        built = missing.intersection((*DERIVED, *_FACTS))
+        together(spark, *(partial(check_key, table, load.read(table)) for table in built))
     return table_sizes(warehouse, CORE_TABLES)
 
 
@@ -53,7 +57,7 @@ def table_sizes(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     return reduce(DataFrame.union, map(size, tables))
 
 
-def compact(warehouse: Warehouse, tables: Sequence[Table], max_parts: int = 16) -> list[str]:
+def compact(warehouse: Warehouse, tables: Sequence[Table], max_parts: int = MAX_PARTS) -> list[str]:
     """Rewrite, as one part each, the tables that loads have written more than `max_parts` times.
 
     Superseded rows are dropped for good, so reading needs no join afterwards. Earlier versions stay readable.

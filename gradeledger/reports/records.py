@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradeledger.functions.grading import LOWEST_PASS
 from gradeledger.layers.bronze import current_versions
 from gradeledger.layers.corrected import CHAIN_ORDER, chain_blocks, last_version
 from gradeledger.layers.gold import AVERAGE
@@ -39,6 +40,38 @@ def pending_changes(versions: DataFrame, staged: DataFrame) -> DataFrame:
     return differing.distinct().withColumn("same_term", F.expr("term_code = stored_term_code"))
 
 
+def displaced_attempts(versions: DataFrame, load: DataFrame) -> DataFrame:
+    """The attempts of a load that have no row at all in the store that it produced, with the subject in their way.
+
+    The store's key holds a row's place and grade but not its subject, so a subject that moves to where another
+    once had the same grade is turned away as a duplicate.
+    """
+    slot = [*STUDENT_TERM, "subject_number", "equivalent_grade"]
+    lost = load.join(versions, list(ATTEMPT), "anti").select(*slot, "code", "session_id").distinct()
+    holders = versions.selectExpr(*slot, "code AS holder")
+    return lost.join(holders, slot).groupBy(*lost.columns).agg(F.min("holder").alias("displaced_by"))
+
+
+def unapplied_regrades(grades: DataFrame, staged: DataFrame) -> DataFrame:
+    """First-write rows whose grade differs from the one that the newest session with that attempt showed."""
+    newest = (
+        staged.where("equivalent_grade IS NOT NULL")
+        .groupBy(*ATTEMPT)
+        .agg(F.expr("max(struct(staged_at, session_id, -equivalent_grade AS negated_grade)) AS newest"))
+    )
+    compared = grades.join(newest, list(ATTEMPT)).selectExpr(
+        *STUDENT_TERM,
+        "subject_number",
+        "code",
+        "equivalent_grade AS stored_grade",
+        "-newest.negated_grade AS newest_grade",
+        "newest.session_id",
+        "newest.staged_at",
+    )
+    flips_outcome = (F.col("stored_grade") > LOWEST_PASS) != (F.col("newest_grade") > LOWEST_PASS)
+    return compared.where("stored_grade IS DISTINCT FROM newest_grade").withColumn("flips_outcome", flips_outcome)
+
+
 def version_trail(versions: DataFrame) -> DataFrame:
     """Every version with its place in its attempt's chain, the grade before it and whether it is current."""
     highest = versions.groupBy(*STUDENT_SUBJECT).agg(F.max("entry_number").alias("entry_number"))

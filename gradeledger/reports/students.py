@@ -10,6 +10,7 @@ from gradeledger.sources.tables import ATTEMPT, STUDENT, STUDENT_TERM
 
 _SEMESTER_FIELDS = ("year_level", "semester", AVERAGE, "academic_honors")
 _SUBJECT_FIELDS = ("descriptive", "equivalent_grade", "units", "remarks", "academic_level", "semester")
+_SUBJECT_ORDER = ("term_code", "subject_number", "entry_number", "equivalent_grade")
 
 
 def served_semesters(semesters: DataFrame, *extra_columns: str) -> DataFrame:
@@ -17,17 +18,17 @@ def served_semesters(semesters: DataFrame, *extra_columns: str) -> DataFrame:
     return semesters.select(*STUDENT_TERM, *_SEMESTER_FIELDS, *extra_columns)
 
 
-def result_pages(students: DataFrame, semesters: DataFrame, versions: DataFrame) -> DataFrame:
-    """One record per student, with the lists `semesters` and `subjects`; superseded versions are shown too."""
+def result_pages(students: DataFrame, semesters: DataFrame, grades: DataFrame) -> DataFrame:
+    """One record per student, with the lists `semesters` and `subjects`. Either store's rows are all shown."""
 
     def in_order(rows: DataFrame, order: str, fields: tuple[str, ...], name: str) -> DataFrame:
         sortable = f"struct({order}, struct({', '.join(fields)}) AS shown)"
         return rows.groupBy(STUDENT).agg(F.expr(f"sort_array(collect_list({sortable})).shown AS {name}"))
 
-    subject_order = "term_code, subject_number, entry_number, equivalent_grade"
+    subject_order = ", ".join(column for column in _SUBJECT_ORDER if column in grades.columns)
     return (
         students.join(in_order(semesters, "term_code", _SEMESTER_FIELDS, "semesters"), STUDENT, "left")
-        .join(in_order(versions, subject_order, _SUBJECT_FIELDS, "subjects"), STUDENT, "left")
+        .join(in_order(grades, subject_order, _SUBJECT_FIELDS, "subjects"), STUDENT, "left")
         .selectExpr(STUDENT, "coalesce(semesters, array()) AS semesters", "coalesce(subjects, array()) AS subjects")
     )
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from gradeledger.sources.folders import Folder
+from gradeledger.sources.folders import ScratchFolder
 
 
 def _target(rows: DataFrame, export_dir: str | None) -> str:
-    return export_dir or f"{Folder.scratch(rows.sparkSession).path}/export"
+    return export_dir or f"{ScratchFolder(rows.sparkSession).path}/export"
 
 
 def export_json_lines(rows: DataFrame, export_dir: str | None) -> DataFrame:

@@ -4,6 +4,9 @@ import json
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,14 +63,34 @@ class Folder:
         if self.exists(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
             raise FileExistsError(f"{self.path}/{new_name}")
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Folder":
-        """A new folder in the shared checkpoint space, removed when the application ends."""
-        folder = cls(spark, f"{_shared_space(spark)}/gradeledger-{uuid.uuid4().hex}")
-        created = folder._hadoop_path(folder.path)
-        folder._files.mkdirs(created)
-        folder._files.deleteOnExit(created)
-        return folder
+
+class ScratchFolder(Folder):
+    """A newly made folder in the shared checkpoint space, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, f"{_shared_space(spark)}/gradeledger-{uuid.uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._files.mkdirs(self._made)
+        self._files.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        self._files.delete(self._made, True)
+        self._files.cancelDeleteOnExit(self._made)
+
+
+_intermediates: ContextVar[ScratchFolder | None] = ContextVar("intermediates", default=None)
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Free the space of everything that is materialized inside the block as soon as the block ends."""
+    folder = ScratchFolder(spark)
+    token = _intermediates.set(folder)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        folder.discard()
 
 
 def _shared_space(spark: SparkSession) -> str:
@@ -90,7 +113,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     from which Spark decides whether a join may broadcast it.
     """
     spark = rows.sparkSession
-    path = f"{Folder.scratch(spark).path}/rows"
+    path = f"{(_intermediates.get() or ScratchFolder(spark)).path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -3,19 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeledger.sources.tables import Table
+from gradeledger.sources.tables import STAGED_GRADES, STAGING, Table
+from gradeledger.sources.warehouse import Warehouse
 
 
-def input_path(input_dir: str, table: Table) -> str:
-    return f"{input_dir}/{table.name}.parquet"
+def input_name(table: Table) -> str:
+    return f"{table.name}.parquet"
 
 
 def read_input(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
-    """Read a table under its declared schema, matching columns by name.
+    """Read an input table. If the folder is a warehouse that has the table, its published state is read."""
+    warehouse = Warehouse(spark, input_dir)
+    parts = warehouse.parts().get(STAGING.name if table is STAGED_GRADES else table.name)
+    return warehouse.scan(table, parts) if parts else read_files(spark, input_dir, table)
+
+
+def read_files(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
+    """Read a table's files under its declared schema, matching columns by name.
 
     Spark would fill a column that the files lack with nulls, so a file footer is checked first.
     """
-    path = input_path(input_dir, table)
+    path = f"{input_dir}/{input_name(table)}"
     table.require_columns(spark.read.parquet(path).columns)
     return spark.read.schema(table.schema).parquet(path)
 

@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeledger.sources.folders import Folder
+from gradeledger.sources.folders import Folder, ScratchFolder
 from gradeledger.sources.tables import Table
 
 _WRITTEN_IN = "_written_in"
@@ -55,7 +55,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
         self.is_scratch = path is None
-        self.folder = Folder.scratch(spark) if path is None else Folder(spark, path)
+        self.folder = ScratchFolder(spark) if path is None else Folder(spark, path)
 
     def version(self) -> int:
         """The number of published loads. Versions have no gaps, so it is found without listing them."""

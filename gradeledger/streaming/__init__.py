@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep warehouse tables current as files land."""
+"""Structured Streaming jobs that keep warehouse tables current as files land.
+
+Each `*_job` function takes `(spark, input_dir, warehouse_dir)` and returns a `StreamJob`, ready to follow a
+landing folder; `input_dir` supplies the calendar or the starting tables, where the job needs any. Each
+`stream_*` function backfills such a job from the input tables and returns the resulting table.
+"""

@@ -3,13 +3,13 @@
 Both end with the same tables whatever the batch boundaries, the order of arrival or the redeliveries.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gradeledger.layers import bronze, first_write
 from gradeledger.layers.replay import replayed_versions
 from gradeledger.layers.sessions import of_students, students_of, summarize_sessions, with_session_level
 from gradeledger.layers.validation import screen
-from gradeledger.loads.common import record_load
+from gradeledger.loads.common import open_warehouse, record_load
 from gradeledger.loads.versioned import prepare_layers, refresh_layers
 from gradeledger.operators.merging import absent_rows
 from gradeledger.operators.picking import first_per_key
@@ -18,6 +18,8 @@ from gradeledger.sources.folders import materialize
 from gradeledger.sources.tables import (
     BRONZE,
     FIRST_WRITES,
+    GRADE_VERSIONS,
+    LEGACY_GRADES,
     REJECTED_GRADES,
     SESSION,
     SESSION_ORDER,
@@ -71,8 +73,9 @@ def _apply_versioned(load: Load, staged: DataFrame) -> None:
     together(load.spark, *steps)
 
 
-def standard_transform_job(warehouse: Warehouse) -> StreamJob:
+def standard_transform_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:
     """Replay arriving sessions into bronze in order of time, and refresh silver and gold for their students."""
+    warehouse = open_warehouse(spark, input_dir, warehouse_dir, GRADE_VERSIONS)
     prepare_layers(warehouse, catch_up=refresh_layers)
     return StreamJob("standard_transform", warehouse, (STAGED_GRADES,), _apply_versioned)
 
@@ -93,8 +96,9 @@ def _apply_first_writes(load: Load, staged: DataFrame) -> None:
     together(load.spark, lambda: _insert_earliest(load, accepted), lambda: _append_unseen(load, REJECTED_GRADES, rejected))
 
 
-def first_write_job(warehouse: Warehouse) -> StreamJob:
+def first_write_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:
     """Insert arriving grades into the first-write store, where first means earliest staged, not first to land."""
+    warehouse = open_warehouse(spark, input_dir, warehouse_dir, LEGACY_GRADES)
     return StreamJob("first_write", warehouse, (STAGED_GRADES,), _apply_first_writes)
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gradeledger.sources.folders import Folder
+from gradeledger.sources.folders import Folder, discarding_intermediates
 from gradeledger.sources.tables import Table
 from gradeledger.sources.warehouse import Load, Warehouse
 
@@ -43,7 +43,7 @@ class StreamJob:
                 # The stream stopped between publishing and its own commit. Reading the batch restores its state.
                 batch.write.format("noop").mode("append").save()
             else:
-                with self.warehouse.begin(load_id) as load:
+                with discarding_intermediates(self.warehouse.spark), self.warehouse.begin(load_id) as load:
                     self.apply(load, batch)
 
         landing = Folder(self.warehouse.spark, registration["landing"])

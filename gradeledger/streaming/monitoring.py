@@ -60,7 +60,7 @@ REQUEST_COMPLETION = Table(
 )
 
 
-def portal_health_job(warehouse: Warehouse) -> StreamJob:
+def portal_health_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:
     """Keep hourly load, failures and sign-in latency current from the session log."""
 
     def hourly(logs: DataFrame) -> DataFrame:
@@ -78,10 +78,10 @@ def portal_health_job(warehouse: Warehouse) -> StreamJob:
     def store(load: Load, hours: DataFrame) -> None:
         load.upsert(PORTAL_HEALTH, hours)
 
-    return StreamJob("portal_health", warehouse, (SESSION_LOGS,), store, hourly, "update")
+    return StreamJob("portal_health", Warehouse(spark, warehouse_dir), (SESSION_LOGS,), store, hourly, "update")
 
 
-def account_watermarks_job(warehouse: Warehouse) -> StreamJob:
+def account_watermarks_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:
     """Keep each student's last extracted term current from staged rows."""
 
     def per_student(staged: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def account_watermarks_job(warehouse: Warehouse) -> StreamJob:
     def store(load: Load, students: DataFrame) -> None:
         load.upsert(ACCOUNT_WATERMARKS, students)
 
-    return StreamJob("account_watermarks", warehouse, (STAGED_GRADES,), store, per_student, "update")
+    return StreamJob("account_watermarks", Warehouse(spark, warehouse_dir), (STAGED_GRADES,), store, per_student, "update")
 
 
 def completion_states(events: DataFrame, calendar: Calendar) -> DataFrame:
@@ -126,8 +126,9 @@ def completion_states(events: DataFrame, calendar: Calendar) -> DataFrame:
     return sessions.withColumn("state", F.expr(state))
 
 
-def request_completion_job(warehouse: Warehouse, calendar: Calendar) -> StreamJob:
+def request_completion_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:
     """Keep every login's state current as logins and responses arrive, in either order."""
+    calendar = Calendar.read(spark, input_dir)
 
     def as_events(requests: DataFrame, responses: DataFrame) -> DataFrame:
         logins = requests.where("connect_error IS NULL").selectExpr("session_id", STUDENT, "requested_at AS at")
@@ -140,25 +141,25 @@ def request_completion_job(warehouse: Warehouse, calendar: Calendar) -> StreamJo
         load.upsert(REQUEST_COMPLETION, completion_states(known, calendar))
 
     sources = (LOGIN_REQUESTS, PORTAL_RESPONSES)
-    return StreamJob("request_completion", warehouse, sources, update_touched_sessions, as_events)
+    return StreamJob("request_completion", Warehouse(spark, warehouse_dir), sources, update_touched_sessions, as_events)
 
 
 def stream_portal_health(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stream the session log into hourly figures of the portal's load, failures and slow sign-ins."""
-    job = portal_health_job(Warehouse(spark, warehouse_dir))
+    job = portal_health_job(spark, input_dir, warehouse_dir)
     backfill(job, input_dir)
     return job.warehouse.read(PORTAL_HEALTH)
 
 
 def stream_account_watermarks(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stream staged rows into each student's last extracted term, flagging where it moved backwards."""
-    job = account_watermarks_job(Warehouse(spark, warehouse_dir))
+    job = account_watermarks_job(spark, input_dir, warehouse_dir)
     backfill(job, input_dir)
     return job.warehouse.read(ACCOUNT_WATERMARKS)
 
 
 def stream_request_completion(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Match the stream of logins with the stream of responses to spot extractions that broke off."""
-    job = request_completion_job(Warehouse(spark, warehouse_dir), Calendar.read(spark, input_dir))
+    job = request_completion_job(spark, input_dir, warehouse_dir)
     backfill(job, input_dir)
     return job.warehouse.read(REQUEST_COMPLETION)

@@ -68,13 +68,14 @@ def _apply_responses(calendar: Calendar, load: Load, responses: DataFrame) -> No
     )
 
 
-def responses_to_gold_job(warehouse: Warehouse, calendar: Calendar) -> StreamJob:
+def responses_to_gold_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:
     """Keep current grades and semester averages up to date from responses that arrive in any order."""
-    return StreamJob("responses_to_gold", warehouse, (PORTAL_RESPONSES,), partial(_apply_responses, calendar))
+    apply = partial(_apply_responses, Calendar.read(spark, input_dir))
+    return StreamJob("responses_to_gold", Warehouse(spark, warehouse_dir), (PORTAL_RESPONSES,), apply)
 
 
 def stream_responses_to_gold(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep semester averages and honors current from streamed responses, through restarts and redelivery."""
-    job = responses_to_gold_job(Warehouse(spark, warehouse_dir), Calendar.read(spark, input_dir))
+    job = responses_to_gold_job(spark, input_dir, warehouse_dir)
     backfill(job, input_dir)
     return job.warehouse.read(CURRENT_SEMESTERS)

@@ -57,13 +57,13 @@ def _revise_chains(load: Load, staged: DataFrame) -> None:
     load.replace(GRADE_TIMELINE, versions.join(ends, list(GRADE_TIMELINE.key), "left"), replaced)
 
 
-def grade_timeline_job(warehouse: Warehouse) -> StreamJob:
+def grade_timeline_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:
     """Keep the grade timeline current from staged rows that arrive in any order."""
-    return StreamJob("grade_timeline", warehouse, (STAGED_GRADES,), _revise_chains)
+    return StreamJob("grade_timeline", Warehouse(spark, warehouse_dir), (STAGED_GRADES,), _revise_chains)
 
 
 def stream_grade_timeline(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Track every grade change from the stream of extractions, putting late sessions in their place."""
-    job = grade_timeline_job(Warehouse(spark, warehouse_dir))
+    job = grade_timeline_job(spark, input_dir, warehouse_dir)
     backfill(job, input_dir)
     return job.warehouse.read(GRADE_TIMELINE)
