@@ -35,6 +35,7 @@ _JOBS = (
     versioned.semestral_grades_upsert,
     versioned.touched_students_refresh,
     versioned.silver_unnest,
+    versioned.semestral_grades_from_silver,
     first_write.inverted_end_to_end,
     first_write.inverted_transform,
     first_write.first_write_load,
@@ -51,6 +52,7 @@ _JOBS = (
     corrected.semestral_grades_corrected,
     corrected.academic_years_corrected,
     upkeep.warehouse_bootstrap,
+    upkeep.legacy_store_migration,
     records.latest_grade_versions,
     records.changed_grades,
     records.grade_version_history,
@@ -58,11 +60,13 @@ _JOBS = (
     records.grades_as_of,
     records.extract_differences,
     records.stale_semester_rows,
+    records.stale_year_rows,
     records.student_year_scaffold,
     records.generation_reconciliation,
     records.honors_changes,
     records.displaced_grades,
     records.ignored_regrades,
+    records.frozen_metrics,
     records.compression_ratio,
     honors.student_report_export,
     honors.legacy_report_export,
@@ -129,11 +133,12 @@ _STORED_TABLES = (
     tables.REJECTED_GRADES,
     tables.RULE_VIOLATIONS,
     tables.UNLEVELED_GRADES,
+    tables.UNMIGRATED_GRADES,
     tables.REJECTED_SEMESTERS,
     tables.REJECTED_METRICS,
     tables.REJECTED_CORRECTED_SEMESTERS,
     grade_stores.RECEIVED_GRADES,
-    grade_stores.SESSION_YEARS,
+    grade_stores.SESSION_TERMS,
     responses.SESSION_TIMES,
     responses.SESSION_GRADES,
     responses.CURRENT_GRADES,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeledger.catalog import JOBS, STREAMS, TABLES
-from gradeledger.plans.upkeep import MAX_PARTS, compact
+from gradeledger.loads.common import compact
 from gradeledger.session import build_session
 from gradeledger.sources.tables import STUDENT
 from gradeledger.sources.warehouse import Warehouse
@@ -66,7 +66,6 @@ def _parser() -> argparse.ArgumentParser:
 
     tidy = commands.add_parser("compact", parents=[on_spark], help="rewrite tables that have many parts")
     tidy.add_argument("--warehouse", required=True)
-    tidy.add_argument("--max-parts", type=int, default=MAX_PARTS)
     return parser
 
 
@@ -107,7 +106,7 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    rewritten = compact(Warehouse(spark, args.warehouse), list(TABLES.values()), args.max_parts)
+    rewritten = compact(Warehouse(spark, args.warehouse), TABLES.values())
     print(f"compacted: {', '.join(rewritten) or 'nothing'}")
 
 

@@ -1,5 +1,7 @@
 """The grading rules. Grades run from 1.00, the best, to 5.00, a failure; lower averages are better."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,16 +56,20 @@ def total_units() -> Column:
     return F.expr("try_cast(sum(units) AS int)")
 
 
-def weighted_average(grade: str = "equivalent_grade", places: int = 2) -> Column:
+def weighted_average(grade: str, places: int) -> Column:
     """Aggregate: the `units`-weighted mean of a grade taken to `places`, rounded half up to three places.
 
-    Honors turn on the third place, so nothing is left to floating point. The quotient is cut, not rounded,
-    after the fourth place, which makes the final rounding the only one. The result is null, never an error,
-    when there are no units or grades, so that one student's rows cannot fail a load.
+    Honors turn on the third place, so grades are counted in whole steps of their last place. Doubles add whole
+    numbers exactly, in any order, and a single division lands on a half only if the true quotient is one. The
+    result is null, never an error, without units or grades, so one student's rows cannot fail a load.
     """
-    points = f"sum(units * try_cast({grade} AS decimal({10 + places},{places})))"
-    ten_thousandths = f"try_cast({points} AS decimal(30,{places})) * 10000 DIV nullif(try_cast(sum(units) AS int), 0)"
-    return F.expr(f"round({ten_thousandths}, -1) / 10000D")
+    scale = 10**places
+    # Rounding a double's digits is slow, and needed only for the rare grade that has more places.
+    rounded = f"if(rint({grade} * {scale}) / {scale} = {grade}, {grade}, round({grade}, {places}))"
+    points = F.expr(f"sum(units * rint({rounded} * {scale}))")
+    per_step = Fraction(1000, scale)
+    thousandths = F.try_divide(points * per_step.numerator, total_units().cast("double") * per_step.denominator)
+    return F.round(thousandths) / 1000
 
 
 def awards_text(first_semester: str, second_semester: str) -> Column:

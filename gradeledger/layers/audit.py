@@ -58,6 +58,7 @@ def session_entries(logins: DataFrame, responses: DataFrame, staged: DataFrame,
     last_terms = staged.groupBy("session_id").agg(F.max("term_code").alias("last_term"))
     served_rows = served.groupBy(STUDENT).agg(F.count("*").alias("served_rows"))
     failed, cached = f"user_category = '{PORTAL_ERROR}'", f"user_category = '{CACHED_USER}'"
+    duration = "(unix_micros(ended_at) - unix_micros(requested_at)) / 1e6"
     return (
         logins.join(ends, "session_id", "left")
         .where(f"{failed} OR {cached} OR ended_at IS NOT NULL")
@@ -68,7 +69,7 @@ def session_entries(logins: DataFrame, responses: DataFrame, staged: DataFrame,
             STUDENT,
             "user_category",
             f"if({failed} OR {cached}, 0, portal_latency_sec) AS portal_latency_sec",
-            f"if({failed} OR {cached}, 0, (unix_micros(ended_at) - unix_micros(requested_at)) / 1e6) AS total_session_sec",
+            f"if({failed} OR {cached}, 0, {duration}) AS total_session_sec",
             f"if({failed}, 0, coalesce(served_rows, 0)) AS rows_processed",
             f"CASE WHEN {failed} THEN 0 WHEN {cached} THEN watermark ELSE last_term END AS last_term",
             f"if({failed}, '{FAILURE_PREFIX}' || left(connect_error, {FAILURE_TEXT_LENGTH}), '{SUCCESS}') AS status",

@@ -4,59 +4,87 @@ Versions are counted per student and subject code, across terms. A retake theref
 correction; `gradeledger.layers.corrected` has the rules that tell them apart.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeledger.layers.sessions import newest_sessions, summarize_sessions, with_session_level
+from gradeledger.layers.sessions import Backlog
 from gradeledger.layers.validation import NULL_GRADE, TEXT_OVER_100, meets, screen
-from gradeledger.operators.picking import without_superseded
-from gradeledger.sources.folders import materialize
-from gradeledger.sources.tables import ATTEMPT, BRONZE, SESSION, STUDENT_SUBJECT, STUDENT_TERM
+from gradeledger.operators.merging import absent_rows
+from gradeledger.operators.picking import first_per_key
+from gradeledger.sources.tables import ATTEMPT, BRONZE, STUDENT, STUDENT_SUBJECT
 
 ENTRY_RULES = (NULL_GRADE, TEXT_OVER_100)
 
 # Of several rows that claim one key, the least by these columns is stored.
 TIE_BREAK = ("code", "program", "descriptive", "units", "final_average", "equivalent_grade", "remarks")
 
-_MARK = "struct(term_code, subject_number, equivalent_grade)"
+
+def _join_later_entries(versions: DataFrame, how: str) -> DataFrame:
+    """Join each version with its subject's `highest_entry`, where that is above its own.
+
+    Most subjects never get past their first entry. Only the others are aggregated, and the store is filtered by
+    them instead of being sorted. It is read three times, so it should be files rather than a computation.
+    """
+    is_revision = F.col("entry_number") > versions.agg(F.min("entry_number")).scalar()
+    revised = versions.where(is_revision).groupBy(*STUDENT_SUBJECT).agg(F.max("entry_number"))
+    is_later = f"{STUDENT} = revised_student AND code = revised_code AND entry_number < highest_entry"
+    return versions.join(revised.toDF("revised_student", "revised_code", "highest_entry"), F.expr(is_later), how)
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
     """The rows at the highest entry number of their student and subject code, ties included."""
-    return without_superseded(versions, STUDENT_SUBJECT, "entry_number")
+    return _join_later_entries(versions, "anti")
+
+
+def superseded_versions(versions: DataFrame) -> DataFrame:
+    """The rows that are not current."""
+    return _join_later_entries(versions, "semi")
 
 
-def newest_load(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each student's newest session, as accepted rows with their `academic_level` and rejected ones."""
-    sessions = materialize(newest_sessions(summarize_sessions(staged, counted=meets(ENTRY_RULES))))
-    return screen(with_session_level(staged, sessions), ENTRY_RULES)
+def flag_current(versions: DataFrame) -> DataFrame:
+    """All rows, with `is_current`."""
+    return _join_later_entries(versions, "left").selectExpr(*versions.columns, "highest_entry IS NULL AS is_current")
 
 
-def new_versions(stored: DataFrame, load: DataFrame) -> DataFrame:
-    """The rows that the accepted rows of `newest_load` add to the store.
+class BronzeLoad(NamedTuple):
+    """What loading staged rows comes to. Rejected rows carry their `reason`."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+    added: DataFrame
+
+
+def load_newest_sessions(stored: DataFrame, staged: DataFrame) -> BronzeLoad:
+    """Work out the load of each student's newest session, without storing anything."""
+    backlog = Backlog(staged, counted=meets(ENTRY_RULES))
+    accepted, rejected = screen(backlog.newest_rows(), ENTRY_RULES)
+    return BronzeLoad(accepted, rejected, _new_versions(backlog.narrow(stored), accepted))
+
+
+def _new_versions(stored: DataFrame, load: DataFrame) -> DataFrame:
+    """The rows that one session per student adds to the store.
 
     A grade that differs from any current one of its subject gets the next entry number. An unchanged one
     keeps the current number, so it is added only if it moved on its page, and not even then if the same
     term also brings a changed grade for the subject.
     """
-    current = current_versions(stored).selectExpr(
-        *STUDENT_SUBJECT, "entry_number AS highest_entry", f"{_MARK} AS current_mark"
+    # The best and the worst of a subject's current versions stand for all of them, so the join never fans out.
+    mark = "struct(equivalent_grade, term_code, subject_number)"
+    heads = stored.groupBy(*STUDENT_SUBJECT).agg(
+        F.max("entry_number").alias("highest"),
+        F.expr(f"min(struct(-entry_number, {mark} AS mark)).mark AS best"),
+        F.expr(f"max(struct(entry_number, {mark} AS mark)).mark AS worst"),
     )
-    is_changed = "coalesce(bool_or(equivalent_grade <> current_mark.equivalent_grade), false)"
+    is_changed = "(equivalent_grade <> best.equivalent_grade OR equivalent_grade <> worst.equivalent_grade) IS TRUE"
+    # The store compresses so well that Spark, going by file size, would broadcast millions of its rows.
     claims = (
-        load.join(current, list(STUDENT_SUBJECT), "left")
-        .where(f"{_MARK} IS DISTINCT FROM current_mark")
-        .groupBy(*load.columns, "highest_entry")
-        .agg(F.expr(is_changed).alias("is_changed"))
-        .withColumn("entry_number", F.expr("coalesce(highest_entry, 1) + int(is_changed)"))
-        .join(stored.selectExpr(*BRONZE.key, "true AS is_taken"), list(BRONZE.key), "left")
-    )
-    # Without its copies, a student's term in one session is one page of rows; both windows lie within it.
-    rivals = Window.partitionBy(*BRONZE.key).orderBy(*map(F.asc_nulls_last, TIE_BREAK))
-    return BRONZE.conform(
-        claims.repartition(*STUDENT_TERM)
+        load.join(heads.hint("merge"), list(STUDENT_SUBJECT), "left")
+        .where(f"{mark} IS DISTINCT FROM best OR {mark} IS DISTINCT FROM worst")
+        .withColumn("is_changed", F.expr(is_changed))
         .withColumn("attempt_changed", F.max("is_changed").over(Window.partitionBy(*ATTEMPT)))
-        .where("is_taken IS NULL AND (is_changed OR NOT attempt_changed)")
-        .withColumn("place", F.row_number().over(rivals))
-        .where("place = 1")
+        .where("is_changed OR NOT attempt_changed")
+        .withColumn("entry_number", F.expr("coalesce(highest, 1) + int(is_changed)"))
     )
+    return absent_rows(BRONZE, stored.hint("merge"), first_per_key(BRONZE.conform(claims), BRONZE.key, TIE_BREAK))

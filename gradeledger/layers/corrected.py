@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeledger.functions import grading
-from gradeledger.layers.bronze import TIE_BREAK
-from gradeledger.layers.gold import AVERAGE, averaged, with_year_summary, year_aggregates
-from gradeledger.layers.sessions import BEFORE_ALL_SESSIONS, first_years, observed_grades, time_blocks
+from gradeledger.layers.gold import AVERAGE, averaged, term_figures, with_first_year, with_year_summary, year_aggregates
+from gradeledger.layers.sessions import Backlog, as_earlier_sessions, first_years
 from gradeledger.layers.validation import NULL_GRADE
-from gradeledger.operators.picking import first_per_key, without_superseded
-from gradeledger.operators.running import blocks_of_large_owners, running
-from gradeledger.sources.folders import materialize
+from gradeledger.operators.partitioning import gather_unless_large
+from gradeledger.operators.picking import first_per_key
+from gradeledger.operators.running import blocks_of_large_owners, run_starts, running
 from gradeledger.sources.tables import (
     ATTEMPT,
     ATTEMPT_VERSIONS,
@@ -37,47 +36,40 @@ def last_version(*columns: str) -> Column:
     return F.expr(f"max_by(struct({', '.join(columns)}), struct({', '.join(CHAIN_ORDER)}))")
 
 
-def attempts(versions: DataFrame) -> DataFrame:
-    """The version that counts for each attempt, partitioned by student for the roll-ups that follow.
+def last_versions(versions: DataFrame) -> DataFrame:
+    """The version that counts for each attempt: the last of its chain."""
+    return first_per_key(versions, ATTEMPT, [F.expr(term).desc() for term in CHAIN_ORDER])
 
-    Long chains are cut to their last entry before that shuffle, which leaves a student one transcript of rows.
-    """
-    last_first = Window.partitionBy(*ATTEMPT).orderBy(*(F.expr(term).desc() for term in CHAIN_ORDER))
-    latest = without_superseded(versions, ATTEMPT, "entry_number").repartition(STUDENT)
-    return latest.withColumn("place", F.row_number().over(last_first)).where("place = 1").drop("place")
+
+def attempts(versions: DataFrame) -> DataFrame:
+    """The `last_versions`, laid out for roll-ups by student."""
+    return last_versions(gather_unless_large(versions, STUDENT))
 
 
-def chain_blocks(versions: DataFrame) -> Column:
+def chain_blocks(versions: DataFrame) -> Column | None:
     """A `block` for `running` that cuts the chains of students with very many versions."""
     return blocks_of_large_owners(versions, STUDENT, "entry_number")
 
 
-def grade_changes(heads: DataFrame, observations: DataFrame, block: Column) -> DataFrame:
-    """The observations that change their attempt's grade, each with `entry_number` and `previous_grade`.
+def grade_changes(heads: DataFrame, backlog: Backlog) -> DataFrame:
+    """The staged rows that change their attempt's grade, each with `entry_number` and `previous_grade`.
 
-    `heads` holds the grade and entry number that known attempts start from; others start at entry 1.
+    A session that lists a subject twice gives it the lower grade. `heads` holds the grade and entry number
+    that known attempts start from; others start at entry 1.
     """
-    starts = heads.selectExpr(
-        *ATTEMPT, "equivalent_grade", "entry_number AS step", f"{BEFORE_ALL_SESSIONS} AS staged_at"
-    )
-    seen = observations.selectExpr(*ATTEMPT, "equivalent_grade", "1 AS step", *SESSION_ORDER)
-    events = starts.unionByName(seen, allowMissingColumns=True)
-    compared = running(events, ATTEMPT, SESSION_ORDER, block, previous={"previous_grade": "equivalent_grade"})
-    changes = compared.where("equivalent_grade IS DISTINCT FROM previous_grade")
-    numbered = running(changes, ATTEMPT, SESSION_ORDER, block, totals={"entry_number": "step"})
-    return numbered.where("session_id IS NOT NULL").selectExpr(
-        *ATTEMPT, "int(entry_number) AS entry_number", "equivalent_grade", "previous_grade", *SESSION_ORDER
+    starts = as_earlier_sessions(heads.select(*ATTEMPT, "equivalent_grade", "entry_number"))
+    marks = backlog.rows.unionByName(starts, allowMissingColumns=True)
+    step = "coalesce(entry_number, 1)"
+    changes = run_starts(marks, ATTEMPT, SESSION_ORDER, backlog.time_blocks(), "equivalent_grade", step)
+    return changes.where("entry_number IS NULL").selectExpr(
+        *backlog.rows.columns, "int(run) AS entry_number", "previous AS previous_grade"
     )
 
 
-def new_attempt_versions(stored: DataFrame, backlog: DataFrame, entry_years: DataFrame) -> DataFrame:
-    """The full rows that all sessions of `backlog` add, with levels counted from `entry_years`."""
-    changes = materialize(grade_changes(attempts(stored), observed_grades(backlog), time_blocks(backlog)))
-    candidates = backlog.join(changes, [*ATTEMPT, *SESSION_ORDER, "equivalent_grade"])
-    added = first_per_key(candidates, [*ATTEMPT, "entry_number"], ["subject_number", *TIE_BREAK])
-    return ATTEMPT_VERSIONS.conform(
-        added.join(entry_years, STUDENT).withColumn("academic_level", grading.academic_level())
-    )
+def new_attempt_versions(stored: DataFrame, backlog: Backlog, entry_years: DataFrame) -> DataFrame:
+    """The rows that all sessions of `backlog` add, with levels counted from `entry_years`."""
+    added = grade_changes(last_versions(backlog.narrow(stored)), backlog).join(entry_years, STUDENT)
+    return ATTEMPT_VERSIONS.conform(added.withColumn("academic_level", grading.academic_level()))
 
 
 def repaired_versions(versions: DataFrame) -> DataFrame:
@@ -103,16 +95,14 @@ def term_results(versions: DataFrame) -> DataFrame:
         attempts(versions)
         .groupBy(*STUDENT_TERM)
         .agg(
-            grading.weighted_average().alias(AVERAGE),
-            grading.total_units().alias("total_units"),
+            *term_figures(),
             F.count("*").alias("subjects"),
             F.count_if(F.col("equivalent_grade") > grading.LOWEST_PASS).alias("failed_subjects"),
             *(F.max(column).alias(column) for column in ("program", "semester", "school_year")),
         )
-        .withColumn("first_year", F.min("school_year").over(Window.partitionBy(STUDENT)))
     )
     derived = {"year_level": grading.year_of_study(), "academic_honors": grading.gapless_honors(F.col(AVERAGE))}
-    return CORRECTED_SEMESTERS.conform(terms.withColumns(derived))
+    return CORRECTED_SEMESTERS.conform(with_first_year(terms).withColumns(derived))
 
 
 def semester_results(versions: DataFrame) -> DataFrame:
@@ -120,7 +110,7 @@ def semester_results(versions: DataFrame) -> DataFrame:
     return averaged(term_results(versions))
 
 
-def yearly_results(semesters: DataFrame) -> DataFrame:
+def roll_up_years(semesters: DataFrame) -> DataFrame:
     """One row per student and school year, with a plain and a unit-weighted running average."""
     years = (
         semesters.repartition(STUDENT)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from gradeledger.functions import grading
 from gradeledger.layers.bronze import TIE_BREAK
-from gradeledger.layers.gold import AVERAGE, averaged, term_labels
+from gradeledger.layers.gold import AVERAGE, averaged, term_figures, term_labels, with_first_year
 from gradeledger.layers.sessions import first_years, summarize_sessions, with_session_level
 from gradeledger.layers.validation import TEXT_OVER_100
-from gradeledger.operators.merging import merge_changes
+from gradeledger.operators.merging import absent_rows, merge_changes
 from gradeledger.operators.picking import first_per_key
 from gradeledger.settings import history_years
 from gradeledger.sources.tables import (
@@ -29,13 +29,11 @@ _SEMESTER_STATE = f"""struct(
     try_cast({AVERAGE} AS decimal(9,2)) AS {AVERAGE}, total_units, academic_honors, remarks)"""
 
 
-def new_grades(stored: DataFrame, backlog: DataFrame) -> DataFrame:
+def new_grades(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """For every key that the store lacks, the row of the earliest session that has it."""
-    # The term is matched by its two halves so that the aggregate gets a shuffle of its own. Spark splits a
-    # skewed join only if the next step does not rely on the join's partitioning.
-    absent = backlog.join(stored, [STUDENT, "school_year", "semester", "subject_number"], "anti")
-    earliest = first_per_key(absent, FIRST_WRITES.key, [*SESSION_ORDER, *TIE_BREAK])
-    return FIRST_WRITES.conform(with_session_level(earliest, summarize_sessions(backlog)))
+    earliest = first_per_key(staged, FIRST_WRITES.key, [*SESSION_ORDER, *TIE_BREAK])
+    added = absent_rows(FIRST_WRITES, stored.hint("merge"), earliest)
+    return FIRST_WRITES.conform(with_session_level(added, summarize_sessions(staged)))
 
 
 def account_changes(accounts: DataFrame, staged: DataFrame) -> DataFrame:
@@ -52,11 +50,7 @@ def account_changes(accounts: DataFrame, staged: DataFrame) -> DataFrame:
 
 def term_results(grades: DataFrame) -> DataFrame:
     """Every term of the store, averaged from raw marks; terms without units or marks lack an average."""
-    terms = grades.groupBy(*STUDENT_TERM).agg(
-        grading.weighted_average("final_average", places=6).alias(AVERAGE),
-        grading.total_units().alias("total_units"),
-        *term_labels(),
-    )
+    terms = grades.groupBy(*STUDENT_TERM).agg(*term_figures("final_average", places=6), *term_labels())
     return STUDENT_METRICS.conform(terms.withColumn("academic_honors", grading.published_honors(F.col(AVERAGE))))
 
 
@@ -68,7 +62,7 @@ def semester_metrics(grades: DataFrame) -> DataFrame:
 def yearly_history(metrics: DataFrame) -> DataFrame:
     """One row per student and history year, with the array of semester results so far."""
     years = (
-        metrics.withColumn("first_year", F.min("school_year").over(Window.partitionBy(STUDENT)))
+        with_first_year(metrics)
         .where(F.col("school_year").between(*history_years(metrics.sparkSession)))
         .groupBy(STUDENT, "school_year", "first_year")
         .agg(

@@ -4,16 +4,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeledger.functions import grading
-from gradeledger.layers.bronze import current_versions
-from gradeledger.layers.sessions import first_years
-from gradeledger.layers.silver import is_reported
+from gradeledger.layers.bronze import superseded_versions
+from gradeledger.layers.silver import is_reported, unnest_history
 from gradeledger.operators.merging import merge_changes
 from gradeledger.sources.tables import ACADEMIC_YEARS, SEMESTRAL_GRADES, STUDENT, STUDENT_TERM
 
 AVERAGE = "general_weighted_average"
 
 # Yearly means are floating point, so a smaller difference is noise and no change.
-_YEARLY_TOLERANCE = 1e-9
+YEARLY_TOLERANCE = 1e-9
+
+
+def term_figures(grade: str = "equivalent_grade", places: int = 2) -> list[Column]:
+    """Aggregates that measure a term: the weighted average of a grade taken to `places`, and the total units."""
+    return [grading.weighted_average(grade, places).alias(AVERAGE), grading.total_units().alias("total_units")]
 
 
 def term_labels() -> list[Column]:
@@ -22,6 +26,11 @@ def term_labels() -> list[Column]:
     return [F.max("academic_level").alias("year_level"), *same_name]
 
 
+def with_first_year(terms: DataFrame) -> DataFrame:
+    """Add to rows of one term each their student's least school year, as `first_year`."""
+    return terms.withColumn("first_year", F.min("school_year").over(Window.partitionBy(STUDENT)))
+
+
 def averaged(terms: DataFrame) -> DataFrame:
     """The terms that have an average."""
     return terms.where(f"{AVERAGE} IS NOT NULL")
@@ -33,29 +42,49 @@ def unaveraged(terms: DataFrame) -> DataFrame:
     return terms.where(f"{AVERAGE} IS NULL").withColumn("reason", reason)
 
 
-def term_results(versions: DataFrame, current: DataFrame) -> DataFrame:
-    """Every term with reported `current` versions, labelled from all its `versions`; some lack an average."""
-    averages = (
-        current.where(is_reported(current.sparkSession))
+def term_results(versions: DataFrame) -> DataFrame:
+    """Every stored term, with `is_counted` if it has current, reported versions, and the average of those.
+
+    A term's labels come from all its versions. So all versions are added up where they lie, and the few
+    superseded ones are entered again with negative units, which cancels them exactly.
+    """
+    figures = [*STUDENT_TERM, "school_year", "academic_level", "units", "equivalent_grade"]
+    cancellations = superseded_versions(versions).selectExpr(*figures, "-1L AS sign")
+    entries = versions.selectExpr("*", "1L AS sign").unionByName(cancellations, allowMissingColumns=True)
+    sign = F.when(is_reported(versions.sparkSession), F.col("sign"))
+    return (
+        entries.withColumn("units", sign * F.col("units"))
         .groupBy(*STUDENT_TERM)
-        .agg(grading.weighted_average().alias(AVERAGE), grading.total_units().alias("total_units"))
+        .agg(*term_figures(), *term_labels(), (F.sum(sign) > 0).alias("is_counted"))
         .withColumn("academic_honors", grading.published_honors(F.col(AVERAGE)))
     )
-    # Every term has labels. A left join lets Spark leave them out for callers that do not use them.
-    labels = versions.groupBy(*STUDENT_TERM).agg(*term_labels())
-    return SEMESTRAL_GRADES.conform(averages.join(labels, list(STUDENT_TERM), "left"))
 
 
 def semester_results(versions: DataFrame) -> DataFrame:
     """The semester table of a grade store: each student's unit-weighted average and honors per term."""
-    return averaged(term_results(versions, current_versions(versions)))
+    return SEMESTRAL_GRADES.conform(averaged(term_results(versions)))
+
 
+def semesters_of_history(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """The semester table as averaged from the arrays of a silver table, with labels from the grade store."""
+    subjects = unnest_history(history).withColumn("equivalent_grade", F.col("equivalent_grade").cast("double"))
+    averages = averaged(subjects.groupBy(*STUDENT_TERM).agg(*term_figures()))
+    terms = averages.join(versions.groupBy(*STUDENT_TERM).agg(*term_labels()), list(STUDENT_TERM))
+    return SEMESTRAL_GRADES.conform(terms.withColumn("academic_honors", grading.published_honors(F.col(AVERAGE))))
 
-def yearly_results(semesters: DataFrame, versions: DataFrame) -> DataFrame:
-    """One row per student and year level that has a first semester, with running average and awards."""
+
+def yearly_results(versions: DataFrame) -> DataFrame:
+    """The yearly table of a grade store."""
+    return roll_up_years(term_results(versions))
+
+
+def roll_up_years(terms: DataFrame) -> DataFrame:
+    """One row per student and year level that has a first semester, with running average and awards.
+
+    Terms without an average count only towards the student's first school year.
+    """
     levels = (
-        semesters.join(first_years(versions), STUDENT)
-        .repartition(STUDENT)
+        averaged(with_first_year(terms))
         .groupBy(STUDENT, "year_level", "first_year")
         .agg(
             F.max("program").alias("program"),
@@ -71,6 +100,11 @@ def yearly_results(semesters: DataFrame, versions: DataFrame) -> DataFrame:
     return ACADEMIC_YEARS.conform(with_year_summary(levels).withColumn("academic_level", standing))
 
 
+def years_of_merged(semesters: DataFrame, terms: DataFrame) -> DataFrame:
+    """Roll up a merged semester table, counting each student's years from all stored `terms`."""
+    return roll_up_years(semesters.unionByName(terms.select(STUDENT, "school_year"), allowMissingColumns=True))
+
+
 def year_aggregates() -> list[Column]:
     """Aggregates over a year's terms. Where a semester occurs twice, its later term gives the honors."""
     return [
@@ -111,6 +145,6 @@ def year_changes(target: DataFrame, source: DataFrame) -> DataFrame:
         target,
         source,
         update=[AVERAGE, "cumulative_average", "total_units", "academic_awards", "school_year_status"],
-        when=f"abs(target.{AVERAGE} - source.{AVERAGE}) > {_YEARLY_TOLERANCE}"
+        when=f"abs(target.{AVERAGE} - source.{AVERAGE}) > {YEARLY_TOLERANCE}"
         " OR target.school_year_status <> source.school_year_status",
     )

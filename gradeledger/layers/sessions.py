@@ -4,28 +4,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeledger.functions.grading import academic_level
+from gradeledger.operators.partitioning import may_broadcast
 from gradeledger.operators.running import blocks_of_large_owners
-from gradeledger.sources.tables import ATTEMPT, SESSION, SESSION_ORDER, STUDENT
+from gradeledger.settings import LARGE_GROUP_ROWS
+from gradeledger.sources.scratch import materialize
+from gradeledger.sources.tables import SESSION, SESSION_ORDER, STUDENT
 
-# The `staged_at` that puts stored rows first when they are ordered together with sessions.
-BEFORE_ALL_SESSIONS = "timestamp'0001-01-01 00:00:00Z'"
 
+class Backlog:
+    """Staged `rows` with a summary of their `sessions`, whose sizes decide how the rows can be shuffled."""
 
-def time_blocks(rows: DataFrame, weight: str = "1") -> Column:
-    """A `block` for `running` that cuts the sessions of very active accounts by `staged_at`."""
-    return blocks_of_large_owners(rows, STUDENT, "unix_micros(staged_at)", weight)
+    def __init__(self, staged: DataFrame, counted: Column | None = None) -> None:
+        self.sessions = materialize(summarize_sessions(staged, counted))
+        self._session_count, largest = self.sessions.selectExpr("count(*)", "coalesce(max(row_count), 0)").first()
+        # Copies of a row share every key, and compress so well that Spark can miss the skew they cause.
+        # No rule counts them, but they get a shuffle of their own only if they could overload a task.
+        self.rows = staged.distinct() if largest > LARGE_GROUP_ROWS.get(staged.sparkSession) else staged
 
+    def newest_rows(self) -> DataFrame:
+        """The rows of each student's newest session, with their `academic_level`."""
+        newest = self.sessions.groupBy(STUDENT).agg(F.max(F.struct(*SESSION_ORDER, "first_year")).alias("newest"))
+        return with_session_level(self.rows, newest.select(STUDENT, "newest.*"))
 
-def summarize_sessions(staged: DataFrame, counted: Column | None = None) -> DataFrame:
-    """Per session: its `row_count`, and as `first_year` the least school year of its `counted` rows."""
-    year = F.col("school_year") if counted is None else F.when(counted, F.col("school_year"))
-    return staged.groupBy(*SESSION).agg(F.count("*").alias("row_count"), F.min(year).alias("first_year"))
+    def time_blocks(self) -> Column | None:
+        """A `block` for `running` that cuts the sessions of very active accounts by `staged_at`."""
+        return blocks_of_large_owners(self.sessions, STUDENT, "unix_micros(staged_at)", weight="row_count")
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """A stored table with at least this backlog's students. A small backlog sheds the others in the scan."""
+        if not may_broadcast(self.sessions, self._session_count):
+            return stored
+        return of_students(stored, F.broadcast(self.sessions.select(STUDENT)))
 
 
-def newest_sessions(sessions: DataFrame) -> DataFrame:
-    """Of summarized sessions, each student's newest, with its `first_year`."""
-    newest = sessions.groupBy(STUDENT).agg(F.max(F.struct(*SESSION_ORDER, "first_year")).alias("newest"))
-    return newest.select(STUDENT, "newest.*")
+def summarize_sessions(staged: DataFrame, counted: Column | None = None) -> DataFrame:
+    """Per session: its `row_count`, and as `first_year` the least school year of its `counted` rows."""
+    year = F.expr("int(term_code DIV 10)")
+    first_year = F.min(year if counted is None else F.when(counted, year))
+    return staged.groupBy(*SESSION).agg(F.count("*").alias("row_count"), first_year.alias("first_year"))
 
 
 def with_session_level(rows: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -34,6 +50,12 @@ def with_session_level(rows: DataFrame, sessions: DataFrame) -> DataFrame:
     return dated.withColumn("academic_level", academic_level()).drop("first_year")
 
 
+def as_earlier_sessions(versions: DataFrame) -> DataFrame:
+    """Give stored versions a place in the order of sessions: before all real ones, one for each entry number."""
+    dawn = "timestamp'0001-01-01 00:00:00Z'"
+    return versions.withColumns({"staged_at": F.expr(dawn), "session_id": F.col("entry_number").cast("bigint")})
+
+
 def first_years(grades: DataFrame, *more_grades: DataFrame) -> DataFrame:
     """Each student's least school year, as `first_year`, over all the given tables."""
     years = grades.select(STUDENT, "school_year")
@@ -42,11 +64,6 @@ def first_years(grades: DataFrame, *more_grades: DataFrame) -> DataFrame:
     return years.groupBy(STUDENT).agg(F.min("school_year").alias("first_year"))
 
 
-def observed_grades(staged: DataFrame) -> DataFrame:
-    """The grade that each session saw for each attempt: its lowest, should it list the subject twice."""
-    return staged.groupBy(*ATTEMPT, *SESSION_ORDER).agg(F.min("equivalent_grade").alias("equivalent_grade"))
-
-
 def students_of(rows: DataFrame) -> DataFrame:
     return rows.select(STUDENT).distinct()
 

@@ -42,20 +42,20 @@ def nested_history(current: DataFrame) -> DataFrame:
         .agg(
             F.max("program").alias("program"),
             F.expr(f"sort_array(collect_list(if(is_reported, {sortable}, NULL))).state AS subjects"),
-            F.expr("collect_set(if(is_reported, academic_level, NULL)) AS levels"),
+            F.expr("collect_set(if(is_reported, struct(academic_level AS year_level, semester), NULL)) AS keys"),
         )
     )
-    by_term = Window.partitionBy(STUDENT).orderBy("term_code")
-    cumulative = terms.withColumns(
-        {
-            "program": F.max("program").over(by_term.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            "student_stats": F.flatten(F.collect_list("subjects").over(by_term)),
-        }
+    so_far = Window.partitionBy(STUDENT).orderBy("term_code")
+    later = so_far.rowsBetween(1, Window.unboundedFollowing)
+    cumulative = terms.select(
+        STUDENT,
+        "school_year",
+        F.greatest(F.max("program").over(so_far), F.max("program").over(later)).alias("program"),
+        F.flatten(F.collect_list("subjects").over(so_far)).alias("student_stats"),
+        # A level spans several years where an extraction lacked the early ones; its last term then stands for it.
+        F.array_except("keys", F.flatten(F.collect_list("keys").over(later))).alias("keys"),
     )
-    # A level spans several years where an extraction lacked the early ones; its last term then stands for it.
-    is_last_term = F.col("term_code") == F.max("term_code").over(Window.partitionBy(*SILVER_HISTORY.key))
-    semesters = cumulative.withColumn("year_level", F.explode("levels")).withColumn("is_last_term", is_last_term)
-    return SILVER_HISTORY.conform(semesters.where("is_last_term"))
+    return SILVER_HISTORY.conform(cumulative.select("*", F.inline("keys")))
 
 
 def history_changes(target: DataFrame, source: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradeledger.operators.partitioning import has_large_group
 from gradeledger.sources.calendar import Calendar
 from gradeledger.sources.tables import RULE_VIOLATIONS, STUDENT
 
@@ -42,6 +43,11 @@ def screen(staged: DataFrame, rules: Sequence[str]) -> tuple[DataFrame, DataFram
     return staged.where(meets(rules)), staged.where(~meets(rules)).withColumn("reason", F.expr(f"CASE {reason} END"))
 
 
+def count_copies(staged: DataFrame) -> DataFrame:
+    """The distinct rows, each with its number of `copies`."""
+    return staged.groupBy(*staged.columns).agg(F.count("*").alias("copies"))
+
+
 def offending_rows(staged: DataFrame, calendar: Calendar) -> DataFrame:
     """Every distinct staged row that breaks a rule, with its number of `copies` and all its broken `rules`."""
     broken = {rule: F.expr(condition) for rule, condition in _BROKEN_WHEN.items()}
@@ -50,11 +56,11 @@ def offending_rows(staged: DataFrame, calendar: Calendar) -> DataFrame:
 
     # Whole rows are compared only where a place on a page is taken more than once, which is rare.
     place = ["session_id", STUDENT, "term_code", "subject_number"]
+    rows = count_copies(staged) if has_large_group(staged, "session_id") else staged.withColumn("copies", F.lit(1))
     crowded = staged.groupBy(place).agg(F.expr("count(*) > 1 AS is_crowded")).where("is_crowded")
-    suspects = staged.join(crowded, place, "left").where(F.col("is_crowded") | breaks_one_alone)
-    variants = suspects.groupBy(F.struct(*staged.columns).alias("row")).agg(F.count("*").alias("copies"))
+    suspects = rows.join(crowded, place, "left").where(F.col("is_crowded") | breaks_one_alone)
+    variants = suspects.groupBy(*staged.columns).agg(F.sum("copies").alias("copies"))
 
     broken[KEY_CONFLICT] = F.count("*").over(Window.partitionBy(place)) > 1
     rules = F.array_compact(F.array(*(F.when(condition, rule) for rule, condition in broken.items())))
-    judged = variants.select("row.*", "copies").withColumn("rules", rules)
-    return RULE_VIOLATIONS.conform(judged.where("size(rules) > 0"))
+    return RULE_VIOLATIONS.conform(variants.withColumn("rules", rules).where("size(rules) > 0"))

@@ -1,6 +1,6 @@
 """Steps that loads of every design share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from gradeledger.layers.gold import averaged, unaveraged
 from gradeledger.operators.merging import KEPT
 from gradeledger.session import together
-from gradeledger.sources.folders import Folder, checkpoint, discarding_intermediates
+from gradeledger.settings import MAX_TABLE_PARTS
+from gradeledger.sources.folders import Folder
 from gradeledger.sources.inputs import fingerprint, input_name, read_input
-from gradeledger.sources.tables import ERROR_LOGS, LOAD_AUDIT, SESSION_LOGS, Table
+from gradeledger.sources.scratch import discarding_intermediates
+from gradeledger.sources.tables import ERROR_LOGS, LOAD_AUDIT, REJECTED_GRADES, SESSION_LOGS, Table
 from gradeledger.sources.warehouse import Load, Selection, Warehouse
 
 _LOGS = (SESSION_LOGS, ERROR_LOGS)
@@ -45,7 +47,9 @@ def delivery_id(kind: str, deliveries: Sequence[DataFrame]) -> str:
     return f"{kind}-{fingerprint(*deliveries)}"
 
 
-def load_once(warehouse: Warehouse, kind: str, deliveries: Sequence[DataFrame], apply: Callable[[Load], object]) -> None:
+def load_once(
+    warehouse: Warehouse, kind: str, deliveries: Sequence[DataFrame], apply: Callable[[Load], object]
+) -> None:
     """Apply and publish a load, unless the same rows were loaded before. A load that broke off resumes.
 
     A scratch warehouse has no past, so the scan that recognises a delivery is spared there.
@@ -62,6 +66,11 @@ def record_load(load: Load, job: str, loaded: DataFrame) -> None:
     load.append(LOAD_AUDIT, loaded.agg(F.count("*").alias("rows_loaded")).withColumns(details))
 
 
+def quarantine_grades(load: Load, rejected: DataFrame) -> None:
+    """Append rejected staged rows, each once and with its reason, to their quarantine table."""
+    load.append(REJECTED_GRADES, rejected.distinct())
+
+
 def write_changes(load: Load, table: Table, changes: DataFrame) -> DataFrame:
     """Upsert the result of a merge rule. Each row's `action` is stored with it."""
     return load.upsert(table.extended(action="string"), changes)
@@ -73,12 +82,22 @@ def read_with_action(warehouse: Warehouse, table: Table, since: int) -> DataFram
     return rows.selectExpr(*table.columns, f"if(is_new, action, '{KEPT}') AS action")
 
 
-def write_terms(load: Load, table: Table, rejects: Table, terms: DataFrame, selection: Selection | None = None) -> DataFrame:
-    """Replace a table of term results, quarantining the terms without an average. Returns the others."""
-    terms = checkpoint(terms)
-    written, _ = together(
+def write_terms(load: Load, table: Table, rejects: Table, terms: DataFrame, selection: Selection | None = None) -> None:
+    """Replace a table of term results with materialized `terms`, quarantining those without an average."""
+    together(
         load.spark,
         lambda: load.replace(table, averaged(terms), selection),
         lambda: load.replace(rejects, unaveraged(terms), selection),
     )
-    return written
+
+
+def compact(warehouse: Warehouse, tables: Iterable[Table]) -> list[str]:
+    """Rewrite, as one part each, those of the tables that have too many parts. Returns their names.
+
+    Superseded rows are left behind, so reading needs no join afterwards. Earlier versions stay readable.
+    """
+    parts, limit = warehouse.parts(), MAX_TABLE_PARTS.get(warehouse.spark)
+    crowded = [table for table in tables if len(parts.get(table.name, [])) > limit]
+    with warehouse.begin() as load:
+        together(warehouse.spark, *(partial(load.compact, table) for table in crowded))
+    return [table.name for table in crowded]

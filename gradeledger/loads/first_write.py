@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame
 
 from gradeledger.layers import first_write
 from gradeledger.layers.gold import averaged, unaveraged
-from gradeledger.layers.sessions import of_students
 from gradeledger.layers.validation import screen
-from gradeledger.loads.common import record_load, write_changes
+from gradeledger.loads.common import quarantine_grades, record_load, write_changes
 from gradeledger.operators.merging import absent_rows
 from gradeledger.session import together
-from gradeledger.sources.folders import checkpoint
+from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import (
     FIRST_WRITES,
     LEGACY_GRADES,
-    REJECTED_GRADES,
     REJECTED_METRICS,
     STUDENT,
     STUDENT_ACCOUNTS,
@@ -30,7 +28,7 @@ def insert_grades(load: Load, staged: DataFrame) -> DataFrame:
     added, _ = together(
         load.spark,
         lambda: load.append(FIRST_WRITES, first_write.new_grades(load.stored(LEGACY_GRADES), accepted)),
-        lambda: load.append(REJECTED_GRADES, rejected.distinct()),
+        lambda: quarantine_grades(load, rejected),
     )
     return added
 
@@ -42,19 +40,16 @@ def upsert_accounts(load: Load, staged: DataFrame) -> None:
 
 def insert_facts(load: Load, students: Selection | None = None) -> None:
     """Insert the absent metrics and history rows, of all students or only of the selected ones."""
-
-    def narrowed(rows: DataFrame) -> DataFrame:
-        return of_students(rows, students.keys) if students else rows
+    terms = materialize(first_write.term_results(load.read(LEGACY_GRADES, students)))
 
     def insert_absent(table: Table, rows: DataFrame) -> None:
-        load.append(table, absent_rows(table, narrowed(load.stored(table)), rows))
+        load.append(table, absent_rows(table, load.stored(table, students), rows))
 
-    def insert_metrics_and_history() -> None:
+    def insert_both() -> None:
         insert_absent(STUDENT_METRICS, averaged(terms))
-        insert_absent(STUDENT_HISTORY, first_write.yearly_history(narrowed(load.read(STUDENT_METRICS))))
+        insert_absent(STUDENT_HISTORY, first_write.yearly_history(load.read(STUDENT_METRICS, students)))
 
-    terms = checkpoint(first_write.term_results(narrowed(load.read(LEGACY_GRADES))))
-    together(load.spark, insert_metrics_and_history, lambda: load.replace(REJECTED_METRICS, unaveraged(terms), students))
+    together(load.spark, insert_both, lambda: load.replace(REJECTED_METRICS, unaveraged(terms), students))
 
 
 def transform(load: Load, job: str, staged: DataFrame) -> None:

@@ -10,7 +10,7 @@ from gradeledger.layers.pages import parse_responses
 from gradeledger.operators.merging import absent_rows
 from gradeledger.session import together
 from gradeledger.sources.calendar import Calendar
-from gradeledger.sources.folders import materialize
+from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import ERROR_AUDIT, REJECTED_PAGE_ROWS, SESSION_AUDIT, Table
 from gradeledger.sources.warehouse import Load
 
@@ -31,7 +31,9 @@ def log_errors(load: Load, classified: DataFrame) -> DataFrame:
     return _append_to_log(load, ERROR_AUDIT, audit.response_errors(classified), "response_id")
 
 
-def log_sessions(load: Load, logins: DataFrame, responses: DataFrame, staged: DataFrame, served: DataFrame) -> DataFrame:
+def log_sessions(
+    load: Load, logins: DataFrame, responses: DataFrame, staged: DataFrame, served: DataFrame
+) -> DataFrame:
     """Append an audit row for every processed login. Returns the appended rows."""
     return _append_to_log(load, SESSION_AUDIT, audit.session_entries(logins, responses, staged, served), "session_id")
 

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 
 from gradeledger.layers import bronze, gold, silver
 from gradeledger.layers.replay import replayed_versions
-from gradeledger.layers.sessions import of_students
+from gradeledger.layers.sessions import Backlog
 from gradeledger.layers.validation import screen
-from gradeledger.loads.common import write_changes, write_terms
+from gradeledger.loads.common import quarantine_grades, write_changes, write_terms
 from gradeledger.session import together
-from gradeledger.sources.folders import checkpoint, materialize
+from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import (
     ACADEMIC_YEARS,
     BRONZE,
@@ -36,25 +36,32 @@ DERIVED = (SILVER_HISTORY, SEMESTRAL_GRADES, ACADEMIC_YEARS)
 def append_newest_sessions(load: Load, staged: DataFrame) -> DataFrame:
     """Append the versions of each student's newest session to bronze. Returns the added rows."""
     if not load.has_written(BRONZE, REJECTED_GRADES):
-        _append_versions(load, bronze.new_versions, *bronze.newest_load(staged))
+        _, rejected, added = bronze.load_newest_sessions(load.stored(GRADE_VERSIONS), staged)
+        together(load.spark, lambda: load.append(BRONZE, added), lambda: quarantine_grades(load, rejected))
     return load.written(BRONZE)
 
 
 def append_all_sessions(load: Load, staged: DataFrame) -> DataFrame:
     """Append the versions of every session, in order of time, to bronze. Returns the added rows."""
     if not load.has_written(BRONZE, REJECTED_GRADES):
-        _append_versions(load, replayed_versions, *screen(staged, bronze.ENTRY_RULES))
+        accepted, rejected = screen(staged, bronze.ENTRY_RULES)
+        together(
+            load.spark,
+            lambda: load.append(BRONZE, replayed_versions(load.stored(GRADE_VERSIONS), Backlog(accepted))),
+            lambda: quarantine_grades(load, rejected),
+        )
     return load.written(BRONZE)
 
 
-def _append_versions(
-    load: Load, rule: Callable[[DataFrame, DataFrame], DataFrame], accepted: DataFrame, rejected: DataFrame
-) -> None:
-    together(
-        load.spark,
-        lambda: load.append(BRONZE, rule(load.stored(GRADE_VERSIONS), accepted)),
-        lambda: load.append(REJECTED_GRADES, rejected.distinct()),
-    )
+def touched_students(load: Load) -> Selection:
+    """The students for whom this load added bronze rows."""
+    return load.select(load.written(BRONZE).select(STUDENT))
+
+
+def _versions_of(load: Load, students: Selection | None) -> DataFrame:
+    """Bronze, or the selected students' share of it, which is set apart so that bronze is scanned once."""
+    versions = load.read(GRADE_VERSIONS, students)
+    return materialize(versions) if students else versions
 
 
 def refresh_layers(load: Load, layers: Collection[Table] = DERIVED, students: Selection | None = None) -> None:
@@ -63,12 +70,14 @@ def refresh_layers(load: Load, layers: Collection[Table] = DERIVED, students: Se
     current = bronze.current_versions(versions)
 
     def refresh_gold() -> None:
-        terms = gold.term_results(versions, current)
-        semesters = gold.averaged(terms)
+        terms, writes = gold.term_results(versions), []
         if SEMESTRAL_GRADES in layers:
-            semesters = write_terms(load, SEMESTRAL_GRADES, REJECTED_SEMESTERS, terms, students)
+            terms = materialize(terms)
+            counted = terms.where("is_counted")
+            writes.append(lambda: write_terms(load, SEMESTRAL_GRADES, REJECTED_SEMESTERS, counted, students))
         if ACADEMIC_YEARS in layers:
-            load.replace(ACADEMIC_YEARS, gold.yearly_results(semesters, versions), students)
+            writes.append(lambda: load.replace(ACADEMIC_YEARS, gold.roll_up_years(terms), students))
+        together(load.spark, *writes)
 
     steps = [refresh_gold] if SEMESTRAL_GRADES in layers or ACADEMIC_YEARS in layers else []
     if SILVER_HISTORY in layers:
@@ -78,51 +87,37 @@ def refresh_layers(load: Load, layers: Collection[Table] = DERIVED, students: Se
 
 
 def merge_layers(load: Load, layers: Collection[Table] = DERIVED, students: Selection | None = None) -> None:
-    """Merge bronze into derived tables, for all students or only for the selected ones.
+    """Merge bronze into silver, then the semester table, then the yearly one, which builds on the merged semesters.
 
-    The yearly table is merged from the merged semester table, so it comes after it.
+    With a selection, only those students are looked at.
     """
     versions = _versions_of(load, students)
     current = bronze.current_versions(versions)
 
-    def target(table: Table) -> DataFrame:
-        return of_students(load.stored(table), students.keys) if students else load.stored(table)
+    def merge(table: Table, rule: Callable[[DataFrame, DataFrame], DataFrame], source: DataFrame) -> None:
+        write_changes(load, table, rule(load.stored(table, students), source))
 
     def merge_silver() -> None:
-        changes = silver.history_changes(target(SILVER_HISTORY), silver.nested_history(current))
-        write_changes(load, SILVER_HISTORY, changes)
-
-    def merge_gold(terms: DataFrame) -> None:
-        write_changes(load, SEMESTRAL_GRADES, gold.semester_changes(target(SEMESTRAL_GRADES), gold.averaged(terms)))
-        if ACADEMIC_YEARS in layers:
-            years = gold.yearly_results(load.read(SEMESTRAL_GRADES), versions)
-            write_changes(load, ACADEMIC_YEARS, gold.year_changes(target(ACADEMIC_YEARS), years))
-
-    def average_terms() -> None:
-        terms = checkpoint(gold.term_results(versions, current))
+        if SILVER_HISTORY in layers:
+            together(
+                load.spark,
+                lambda: merge(SILVER_HISTORY, silver.history_changes, silver.nested_history(current)),
+                lambda: load.replace(UNLEVELED_GRADES, silver.unleveled_grades(current), students),
+            )
+
+    def average_terms() -> DataFrame:
+        terms = gold.term_results(versions)
+        return materialize(terms) if SEMESTRAL_GRADES in layers else terms
+
+    _, terms = together(load.spark, merge_silver, average_terms)
+    if SEMESTRAL_GRADES in layers:
         together(
             load.spark,
-            lambda: merge_gold(terms),
-            lambda: load.replace(REJECTED_SEMESTERS, gold.unaveraged(terms), students),
+            lambda: merge(SEMESTRAL_GRADES, gold.semester_changes, gold.averaged(terms)),
+            lambda: load.replace(REJECTED_SEMESTERS, gold.unaveraged(terms.where("is_counted")), students),
         )
-
-    steps = []
-    if SILVER_HISTORY in layers:
-        steps += [merge_silver, lambda: load.replace(UNLEVELED_GRADES, silver.unleveled_grades(current), students)]
-    if SEMESTRAL_GRADES in layers or ACADEMIC_YEARS in layers:
-        steps.append(average_terms)
-    together(load.spark, *steps)
-
-
-def _versions_of(load: Load, students: Selection | None) -> DataFrame:
-    """Bronze, or the selected students' share of it, which is set apart so that bronze is scanned once."""
-    versions = load.read(GRADE_VERSIONS)
-    return materialize(of_students(versions, students.keys)) if students else versions
-
-
-def touched_students(load: Load) -> Selection:
-    """The students for whom this load added bronze rows."""
-    return load.select(load.written(BRONZE).select(STUDENT))
+    if ACADEMIC_YEARS in layers:
+        merge(ACADEMIC_YEARS, gold.year_changes, gold.years_of_merged(load.read(SEMESTRAL_GRADES, students), terms))
 
 
 def prepare_layers(

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeledger.layers.corrected import attempts
-from gradeledger.operators.partitioning import broadcast_if_small
-from gradeledger.sources.folders import checkpoint
+from gradeledger.operators.partitioning import may_broadcast
+from gradeledger.sources.scratch import checkpoint
 from gradeledger.sources.tables import STUDENT
 
 SWEEPS = 10
@@ -20,20 +20,22 @@ def adjusted_grades(versions: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     attempts are reduced to one row per student and subject and partitioned by student once, so a sweep
     shuffles nothing but per-subject sums.
     """
-    taken = attempts(versions).groupBy(STUDENT, "code")
-    taken = taken.agg(F.count("*").alias("attempts"), F.sum("equivalent_grade").alias("points")).persist()
+    totals = (F.sum("attempts").alias("attempts"), F.sum("points").alias("points"))
+    graded = attempts(versions).selectExpr(STUDENT, "code", "1 AS attempts", "equivalent_grade AS points")
+    taken = graded.groupBy(STUDENT, "code").agg(*totals).repartition(STUDENT).persist()
     try:
-        subjects = checkpoint(taken.groupBy("code").agg(F.sum("attempts").alias("attempts"), F.sum("points").alias("points")))
+        subjects = checkpoint(taken.groupBy("code").agg(*totals))
         subject_count, overall = subjects.selectExpr("count(*)", "coalesce(sum(points) / sum(attempts), 0)").first()
-        centred = taken.select(STUDENT, "code", "attempts", (F.col("points") - F.col("attempts") * overall).alias("excess"))
+        centred = taken.withColumn("excess", F.col("points") - F.col("attempts") * overall)
         effects = subjects.select("code", F.lit(0.0).alias("effect"))
         for _ in range(sweeps):
-            effects = checkpoint(_sweep(centred, broadcast_if_small(effects, subject_count)))
+            lookup = F.broadcast(effects) if may_broadcast(effects, subject_count) else effects
+            effects = checkpoint(_sweep(centred, lookup))
     finally:
         taken.unpersist()
-    return subjects.join(effects, "code").select(
-        "code", "attempts", F.expr("points / attempts AS mean_grade"), (F.col("effect") + overall).alias("adjusted_grade")
-    )
+    adjusted = (F.col("effect") + overall).alias("adjusted_grade")
+    mean = F.expr("points / attempts AS mean_grade")
+    return subjects.join(effects, "code").select("code", "attempts", mean, adjusted)
 
 
 def _sweep(centred: DataFrame, effects: DataFrame) -> DataFrame:

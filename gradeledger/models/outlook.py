@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gradeledger.functions.grading import BEST_GRADE, LOWEST_PASS, WORST_GRADE
 from gradeledger.layers.gold import AVERAGE
-from gradeledger.sources.folders import checkpoint
+from gradeledger.sources.scratch import checkpoint
 from gradeledger.sources.tables import STUDENT, STUDENT_TERM
 
 FIRST_SCORED_TERM = 20251
@@ -56,7 +56,8 @@ def forecast_averages(semesters: DataFrame, first_scored_term: int = FIRST_SCORE
     training = examples.where(F.col("term_code") < first_scored_term)
     forecast = F.col("earlier_average")
     if training.count() >= _MIN_EXAMPLES:
-        forecast = _fit(LinearRegression(labelCol=AVERAGE, regParam=_RIDGE, solver="normal"), training, _RECORD_FEATURES)
+        ridge = LinearRegression(labelCol=AVERAGE, regParam=_RIDGE, solver="normal")
+        forecast = _fit(ridge, training, _RECORD_FEATURES)
     return examples.where(F.col("term_code") >= first_scored_term).select(
         *STUDENT_TERM,
         "previous_average",
@@ -77,7 +78,9 @@ def _course_loads(attempts: DataFrame, first_scored_term: int) -> DataFrame:
         f"int(term_code < {first_scored_term} AND equivalent_grade > {LOWEST_PASS}) AS is_known_failure",
     )
     outcomes = checkpoint(outcomes)
-    subjects = outcomes.groupBy("code").agg(F.sum("is_known").alias("known"), F.sum("is_known_failure").alias("failures"))
+    subjects = outcomes.groupBy("code").agg(
+        F.sum("is_known").alias("known"), F.sum("is_known_failure").alias("failures")
+    )
     overall = outcomes.selectExpr("coalesce(try_divide(sum(is_known_failure), sum(is_known)), 0)").first()[0]
     rate = f"(failures - is_known_failure + {overall * _RATE_SHRINKAGE}D) / (known - is_known + {_RATE_SHRINKAGE})"
     # Decimals add up to the same total in any order.

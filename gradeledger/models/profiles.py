@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gradeledger.layers.gold import AVERAGE
 from gradeledger.session import together
-from gradeledger.sources.folders import checkpoint
+from gradeledger.sources.scratch import checkpoint
 from gradeledger.sources.tables import STUDENT
 
 SEGMENTS = 4

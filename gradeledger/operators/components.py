@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeledger.sources.folders import checkpoint
+from gradeledger.sources.scratch import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -38,7 +38,9 @@ def guard_key(table: Table, rows: DataFrame) -> DataFrame:
 
 def absent_rows(table: Table, target: DataFrame, source: DataFrame) -> DataFrame:
     """The source rows whose key the target lacks."""
-    return source.join(target.select(*table.key), list(table.key), "anti")
+    # Spark would move an anti join ahead of `first_per_key`, and then shuffle all rows of a hot key to one task.
+    matched = source.join(target.selectExpr(*table.key, "true AS is_stored"), list(table.key), "left")
+    return matched.where("is_stored IS NULL").select(*source.columns)
 
 
 def merge_changes(

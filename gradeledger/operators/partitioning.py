@@ -1,17 +1,31 @@
-"""Choices of physical layout that depend on a measured size."""
+"""Choices of physical layout that depend on a measured size. None of them changes a result."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeledger.settings import BROADCAST_ROWS
+from gradeledger.settings import BROADCAST_ROWS, LARGE_GROUP_ROWS
 
 
-def spread(scanned: DataFrame, key: str) -> DataFrame:
+def spread(scanned: DataFrame) -> DataFrame:
     """Use every core for costly per-row work on a small scan. A scan with enough splits is not shuffled."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned if scanned.rdd.getNumPartitions() >= cores else scanned.repartition(cores, key)
+    return scanned if scanned.rdd.getNumPartitions() >= cores else scanned.repartition(cores)
 
 
-def broadcast_if_small(lookup: DataFrame, counted_rows: int) -> DataFrame:
-    """Broadcast a narrow lookup table whose counted size allows it; otherwise leave the join to Spark."""
-    return F.broadcast(lookup) if counted_rows <= BROADCAST_ROWS.get(lookup.sparkSession) else lookup
+def has_large_group(rows: DataFrame, key: str) -> bool:
+    """Whether any value of `key` has too many rows for one task. It costs a scan of that one column."""
+    return not rows.groupBy(key).count().where(F.col("count") > LARGE_GROUP_ROWS.get(rows.sparkSession)).isEmpty()
+
+
+def gather_unless_large(rows: DataFrame, key: str) -> DataFrame:
+    """Partition by `key`, so that all later steps whose keys include it share this one shuffle.
+
+    If some value is too large for that, the rows are left alone. Every step then combines rows on the map
+    side and shuffles by its own, finer key.
+    """
+    return rows if has_large_group(rows, key) else rows.repartition(key)
+
+
+def may_broadcast(lookup: DataFrame, counted_rows: int) -> bool:
+    """Whether a narrow lookup table of that many rows is small enough to be sent to every executor."""
+    return counted_rows <= BROADCAST_ROWS.get(lookup.sparkSession)

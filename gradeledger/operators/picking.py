@@ -1,39 +1,25 @@
-"""Choosing rows within groups without ever gathering a group in one task."""
+"""Choosing rows within groups.
+
+Spark plans a filter on a ranking function as a group limit, which drops outranked rows before the shuffle.
+However hot a key is, every map task sends only its own winners.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the first by the ascending SQL expressions in `order`, with nulls last.
-
-    It is an aggregate, so every map task sends at most one row per key, however hot the key is.
-    """
-    values = ", ".join(column for column in rows.columns if column not in key)
-    ranking = ", ".join(f"isnull({term}), {term}" for term in order)
-    first = F.expr(f"min_by(struct({values}), struct({ranking})) AS first")
-    return rows.groupBy(*key).agg(first).select(*key, "first.*")
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """One row per key: the first in `order`. Columns given by name ascend, with nulls last."""
+    sort_order = [F.asc_nulls_last(term) if isinstance(term, str) else term for term in order]
+    return _ranked_first(rows, F.row_number().over(Window.partitionBy(*key).orderBy(sort_order)))
 
 
 def tied_at_top(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
-    """All rows that hold their key's greatest value of `column`.
-
-    Spark plans a filter on `rank()` as a group limit, which drops outranked rows before the shuffle.
-    """
-    rank = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(column)))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
-
+    """All rows that hold their key's greatest value of `column`."""
+    return _ranked_first(rows, F.rank().over(Window.partitionBy(*key).orderBy(F.desc(column))))
 
-def without_superseded(stored: DataFrame, key: Sequence[str], number: str) -> DataFrame:
-    """The same rows as `tied_at_top`, for a stored table in which most keys never got past the first `number`.
 
-    Only the revised keys are aggregated, and the table is filtered by them instead of being sorted. It is
-    read three times, so it should be files rather than a computation.
-    """
-    is_revision = F.col(number) > stored.agg(F.min(number)).scalar()
-    revised = stored.where(is_revision).groupBy(*key).agg(F.max(number).alias(number))
-    same_key = " AND ".join(f"stored.{column} = revised.{column}" for column in key)
-    is_superseded = F.expr(f"{same_key} AND stored.{number} < revised.{number}")
-    return stored.alias("stored").join(revised.alias("revised"), is_superseded, "anti")
+def _ranked_first(rows: DataFrame, rank: Column) -> DataFrame:
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")

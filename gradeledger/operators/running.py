@@ -1,23 +1,27 @@
-"""Running totals and previous values over groups of any size.
+"""Running totals, previous values and runs of equal values over groups of any size.
 
 A plain window sorts each group in one task, and a single account can own a third of a table. Here the
 groups of such an owner are cut into consecutive blocks. Windows run inside the blocks in parallel, and a
 second window, over one summary row per block, carries each block's result into the following ones.
+
+A `block` is a column that never decreases along a key's order, and is null for the keys that stay whole.
+With `None` in its place no key is split, and plain windows are all that runs.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gradeledger.settings import LARGE_GROUP_ROWS
+from gradeledger.sources.scratch import materialize
 
-_BLOCK = "_block"
 MAX_LISTED_OWNERS = 1_000
+_BLOCK = "_block"
 
 
-def blocks_of_large_owners(rows: DataFrame, owner: str, position: str, weight: str = "1") -> Column:
-    """A `block` for `running` that splits only the values of `owner` with too many rows for one task.
+def blocks_of_large_owners(rows: DataFrame, owner: str, position: str, weight: str = "1") -> Column | None:
+    """A `block` that splits only the values of `owner` with too many rows for one task.
 
     `position` is a SQL expression for the whole number by which rows are ordered first, and `weight` says
     how many rows each of `rows` stands for. A large owner's block width follows from the count and spread of
@@ -28,7 +32,7 @@ def blocks_of_large_owners(rows: DataFrame, owner: str, position: str, weight: s
     sizes = rows.groupBy(owner).agg(F.expr(f"sum({weight}) AS size"), F.expr(f"stddev_pop({position}) AS spread"))
     largest = sizes.where(f"size > {limit}").orderBy(F.desc("size")).take(MAX_LISTED_OWNERS)
     if not largest:
-        return F.lit(None).cast("bigint")
+        return None
 
     widths = {row[owner]: max(1, int(row.spread * limit / row.size)) for row in largest}
     listed = ", ".join(map(str, widths))
@@ -37,25 +41,30 @@ def blocks_of_large_owners(rows: DataFrame, owner: str, position: str, weight: s
     return F.expr(f"({position}) DIV if({owner} IN ({listed}), map({by_owner})[{owner}], {others})")
 
 
+def in_blocks(rows: DataFrame, key: Sequence[str], block: Column | None) -> tuple[DataFrame, WindowSpec]:
+    """The rows laid out by key and block, and the window that spans one block of one key."""
+    if block is None:
+        return rows, Window.partitionBy(*key)
+    # Left alone, Spark would keep a partitioning by the bare key that an earlier step happened to leave.
+    return rows.withColumn(_BLOCK, block).repartition(*key, _BLOCK), Window.partitionBy(*key, _BLOCK)
+
+
 def running(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None,
     totals: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add columns computed along each key's rows, in the ascending order of the SQL expressions `order`.
 
-    `totals` names running totals of SQL expressions, up to and including the row. `previous` names the
-    last non-null value of SQL expressions before the row.
-
-    `block` must never decrease along a key's order, or be null for all of a key's rows to leave it
-    unsplit. Key columns must not be null.
+    `totals` names running totals of non-null SQL expressions, up to and including the row. `previous` names
+    the last non-null value of SQL expressions before the row. Key columns must not be null.
     """
     totals, previous = totals or {}, previous or {}
-    blocked = rows.withColumn(_BLOCK, block)
-    in_block = Window.partitionBy(*key, _BLOCK).orderBy(*map(F.expr, order))
+    blocked, in_block = in_blocks(rows, key, block)
+    in_block = in_block.orderBy(*map(F.expr, order))
     up_to_row = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_row = in_block.rowsBetween(Window.unboundedPreceding, -1)
     before_block = Window.partitionBy(*key).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -65,26 +74,63 @@ def running(
         local[name] = F.expr(f"sum({value})").over(up_to_row)
         summaries.append(F.expr(f"sum({value}) AS {name}"))
         carried.append(F.sum(name).over(before_block).alias(f"_carried_{name}"))
-        combined[name] = F.expr(f"coalesce({name}, 0) + coalesce(_carried_{name}, 0)")
+        combined[name] = F.expr(f"{name} + coalesce(_carried_{name}, 0)")
     for name, value in previous.items():
         local[name] = F.expr(f"last({value}, true)").over(before_row)
         summaries.append(F.expr(f"max_by({value}, nvl2({value}, struct({', '.join(order)}), NULL)) AS {name}"))
         carried.append(F.last(name, ignorenulls=True).over(before_block).alias(f"_carried_{name}"))
         combined[name] = F.coalesce(name, f"_carried_{name}")
+    if block is None:
+        return blocked.withColumns(local)
 
-    blocks = blocked.where(f"{_BLOCK} IS NOT NULL").groupBy(*key, _BLOCK).agg(*summaries)
-    # Left alone, Spark would keep a partitioning by the bare key that an earlier join happened to leave.
+    blocks = rows.withColumn(_BLOCK, block).where(f"{_BLOCK} IS NOT NULL").groupBy(*key, _BLOCK).agg(*summaries)
     return (
-        blocked.repartition(*key, _BLOCK)
-        .withColumns(local)
+        blocked.withColumns(local)
         .join(blocks.select(*key, _BLOCK, *carried), [*key, _BLOCK], "left")
         .withColumns(combined)
         .drop(_BLOCK, *(f"_carried_{name}" for name in combined))
     )
 
 
+def run_starts(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column | None, value: str, step: str = "1"
+) -> DataFrame:
+    """The rows at which the non-null column `value` changes along each key's `order` columns.
+
+    Of rows that tie in `order`, only the least counts, by `value` and then by the other columns. Each result
+    has `previous`, the value before it or null, and `run`, the running total of the SQL expression `step`.
+    """
+    others = [column for column in rows.columns if column not in (*key, *order, value)]
+    blocked, in_block = in_blocks(rows, key, block)
+    in_block = in_block.orderBy(*order, value, *map(F.asc_nulls_last, others))
+    starts = (
+        blocked.withColumn("_is_tie", same_as_previous_row(order, in_block))
+        .where("NOT _is_tie")
+        .withColumn("previous", F.lag(value).over(in_block))
+        .where(f"{value} IS DISTINCT FROM previous")
+        .withColumn("run", F.expr(f"sum({step})").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+        .select(*rows.columns, "previous", "run")
+    )
+    if block is None:
+        return starts
+
+    # Every block began a run of its own. Only the starts within split keys are compared and counted again.
+    starts = materialize(starts)
+    compared = running(starts.where(block.isNotNull()), key, order, block, previous={"previous": value})
+    changed = compared.where(f"{value} IS DISTINCT FROM previous")
+    return starts.where(block.isNull()).unionByName(running(changed, key, order, block, totals={"run": step}))
+
+
+def same_as_previous_row(columns: Sequence[str], window: WindowSpec) -> Column:
+    """Whether the row before has the same values in all `columns`. Nulls equal nothing."""
+    same = F.lit(True)
+    for column in columns:
+        same &= F.lag(column).over(window) == F.col(column)
+    return F.coalesce(same, F.lit(False))
+
+
 def as_of_join(
-    probes: DataFrame, facts: DataFrame, key: Sequence[str], time: str, tie_break: str, block: Column
+    probes: DataFrame, facts: DataFrame, key: Sequence[str], time: str, tie_break: str, block: Column | None
 ) -> DataFrame:
     """Give each probe, in the struct `fact`, the newest fact of its key at or before its `time`.
 

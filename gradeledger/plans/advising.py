@@ -42,7 +42,9 @@ def cohort_progression(spark: SparkSession, input_dir: str) -> DataFrame:
     return students.cohort_years(_semesters(spark, input_dir))
 
 
-def next_term_average_forecast(spark: SparkSession, input_dir: str, first_scored_term: int = FIRST_SCORED_TERM) -> DataFrame:
+def next_term_average_forecast(
+    spark: SparkSession, input_dir: str, first_scored_term: int = FIRST_SCORED_TERM
+) -> DataFrame:
     """Forecast semester averages from earlier terms, to anticipate honors before grades are posted."""
     return outlook.forecast_averages(_semesters(spark, input_dir), first_scored_term)
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeledger.layers import corrected
-from gradeledger.layers.sessions import first_years
+from gradeledger.layers.sessions import Backlog, first_years
 from gradeledger.layers.validation import screen
-from gradeledger.loads.common import load_once, open_warehouse, write_terms
+from gradeledger.loads.common import load_once, open_warehouse, quarantine_grades, write_terms
 from gradeledger.session import together
 from gradeledger.sources import tables
 from gradeledger.sources.inputs import read_input
+from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import ATTEMPT, ATTEMPT_VERSIONS, GRADE_VERSIONS
 from gradeledger.sources.warehouse import Load
 
@@ -26,17 +27,16 @@ def bronze_load_corrected(spark: SparkSession, input_dir: str, warehouse_dir: st
     """
     warehouse = open_warehouse(spark, input_dir, warehouse_dir, GRADE_VERSIONS)
     staged = read_input(spark, input_dir, tables.STAGED_GRADES)
+    accepted, rejected = screen(staged, corrected.ENTRY_RULES)
     before = warehouse.version()
 
-    def apply(load: Load) -> None:
+    def append_versions(load: Load) -> None:
         stored = _all_versions(load)
-        accepted, rejected = screen(staged, corrected.ENTRY_RULES)
-        entry_years = first_years(stored, staged)
-        together(
-            spark,
-            lambda: load.append(ATTEMPT_VERSIONS, corrected.new_attempt_versions(stored, accepted, entry_years)),
-            lambda: load.append(tables.REJECTED_GRADES, rejected.distinct()),
-        )
+        added = corrected.new_attempt_versions(stored, Backlog(accepted), first_years(stored, staged))
+        load.append(ATTEMPT_VERSIONS, added)
+
+    def apply(load: Load) -> None:
+        together(spark, lambda: append_versions(load), lambda: quarantine_grades(load, rejected))
 
     load_once(warehouse, "attempt-versions", [staged], apply)
     added = warehouse.read_since(ATTEMPT_VERSIONS, before).where("is_new")
@@ -54,12 +54,13 @@ def bronze_repair(spark: SparkSession, input_dir: str, warehouse_dir: str | None
 def semestral_grades_corrected(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build semester averages that count every attempt once, cover all years and have no honors gap."""
     with open_warehouse(spark, input_dir, warehouse_dir, GRADE_VERSIONS).begin() as load:
-        terms = corrected.term_results(_all_versions(load))
-        return write_terms(load, tables.CORRECTED_SEMESTERS, tables.REJECTED_CORRECTED_SEMESTERS, terms)
+        terms = materialize(corrected.term_results(_all_versions(load)))
+        write_terms(load, tables.CORRECTED_SEMESTERS, tables.REJECTED_CORRECTED_SEMESTERS, terms)
+    return load.written(tables.CORRECTED_SEMESTERS)
 
 
 def academic_years_corrected(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Roll corrected semesters up by school year, keeping years that have only a second semester."""
     with open_warehouse(spark, input_dir, warehouse_dir, GRADE_VERSIONS).begin() as load:
-        years = corrected.yearly_results(corrected.semester_results(_all_versions(load)))
+        years = corrected.roll_up_years(corrected.semester_results(_all_versions(load)))
         return load.replace(tables.CORRECTED_YEARS, years)

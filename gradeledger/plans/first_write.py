@@ -12,8 +12,8 @@ from gradeledger.reports import operations, students
 from gradeledger.session import together
 from gradeledger.sources import tables
 from gradeledger.sources.calendar import Calendar
-from gradeledger.sources.folders import materialize
 from gradeledger.sources.inputs import read_input
+from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import (
     FIRST_WRITES,
     LEGACY_GRADES,
@@ -88,8 +88,9 @@ def account_upsert(spark: SparkSession, input_dir: str, warehouse_dir: str | Non
 def student_metrics(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the metrics table: semester averages weighted from raw marks, with honors."""
     with open_warehouse(spark, input_dir, warehouse_dir, LEGACY_GRADES).begin() as load:
-        terms = first_write.term_results(load.stored(LEGACY_GRADES))
-        return write_terms(load, STUDENT_METRICS, tables.REJECTED_METRICS, terms)
+        terms = materialize(first_write.term_results(load.stored(LEGACY_GRADES)))
+        write_terms(load, STUDENT_METRICS, tables.REJECTED_METRICS, terms)
+    return load.written(STUDENT_METRICS)
 
 
 def student_history(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -9,8 +9,8 @@ from gradeledger.loads.portal import log_errors, log_sessions, read_responses, s
 from gradeledger.session import together
 from gradeledger.sources import tables
 from gradeledger.sources.calendar import Calendar
-from gradeledger.sources.folders import checkpoint, materialize
 from gradeledger.sources.inputs import read_input
+from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import STUDENT
 from gradeledger.sources.warehouse import Warehouse
 
@@ -93,7 +93,7 @@ def strict_session_verdicts(spark: SparkSession, input_dir: str, warehouse_dir:
     """
     responses = _responses(spark, input_dir)
     classified = read_responses(responses, Calendar.read(spark, input_dir))
-    staged = checkpoint(staging.staged_rows(classified))
+    staged = materialize(staging.staged_rows(classified))
     verdicts = materialize(staging.judge_sessions(classified, staged))
 
     session = list(pages.PORTAL_SESSION)
@@ -105,7 +105,7 @@ def strict_session_verdicts(spark: SparkSession, input_dir: str, warehouse_dir:
         together(
             spark,
             lambda: load.replace(tables.STAGING, staged.join(loadable, session, "semi")),
-            lambda: load.upsert(tables.REJECTED_SESSIONS, responses.join(failed, session).distinct()),
+            lambda: load.upsert(tables.REJECTED_SESSIONS, pages.delivered_once(responses.join(failed, session))),
         )
     return verdicts
 
@@ -137,8 +137,9 @@ def staged_rule_violations(spark: SparkSession, input_dir: str, warehouse_dir: s
     The offending rows are stored with their rules. Returns how many rows of each session break each rule.
     """
     staged = read_input(spark, input_dir, tables.STAGED_GRADES)
+    calendar = Calendar.read(spark, input_dir)
     with Warehouse(spark, warehouse_dir).begin() as load:
-        offending = load.replace(tables.RULE_VIOLATIONS, validation.offending_rows(staged, Calendar.read(spark, input_dir)))
+        offending = load.replace(tables.RULE_VIOLATIONS, validation.offending_rows(staged, calendar))
     broken = offending.withColumn("rule", F.explode("rules"))
     return broken.groupBy("session_id", STUDENT, "rule").agg(F.sum("copies").alias("bad_rows"))
 
@@ -147,5 +148,4 @@ def staged_dedup(spark: SparkSession, input_dir: str, warehouse_dir: str | None
     """Replace the staging table with the distinct staged rows. Returns them with their number of `copies`."""
     staged = read_input(spark, input_dir, tables.STAGED_GRADES)
     with Warehouse(spark, warehouse_dir).begin() as load:
-        distinct = staged.groupBy(*staged.columns).agg(F.count("*").alias("copies"))
-        return load.replace(tables.STAGING.extended(copies="bigint"), distinct)
+        return load.replace(tables.STAGING.extended(copies="bigint"), validation.count_copies(staged))

@@ -1,13 +1,3 @@
--- Semester averages over reported current versions, labelled from all versions of the term.
-WITH averages AS (
-    SELECT student_number, term_code, $weighted_grade AS general_weighted_average, sum(units)::INT AS total_units
-    FROM ($latest_grade_versions) WHERE school_year BETWEEN 2022 AND 2026 AND academic_level IS NOT NULL
-    GROUP BY ALL HAVING sum(units) <> 0
-), labels AS (
-    SELECT student_number, term_code, max(program) AS program, max(academic_level) AS year_level,
-           max(remarks) AS remarks, max(semester) AS semester, max(school_year) AS school_year
-    FROM grade_versions GROUP BY ALL
-)
-SELECT student_number, program, year_level, general_weighted_average, total_units,
-       $published_honors AS academic_honors, term_code, remarks, semester, school_year
-FROM averages JOIN labels USING (student_number, term_code)
+-- Semester averages over reported current versions.
+WITH counted AS (FROM ($latest_grade_versions) WHERE school_year BETWEEN 2022 AND 2026 AND academic_level IS NOT NULL)
+FROM ($semesters_of_counted)

@@ -1,4 +1,4 @@
-"""Jobs that set a warehouse up and keep it fast to read."""
+"""Jobs that set a warehouse up and move it from the older design to the newer one."""
 
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -6,17 +6,30 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradeledger.layers.migration import MIGRATED, missing_attempts
+from gradeledger.loads.common import open_warehouse
 from gradeledger.loads.first_write import insert_facts
 from gradeledger.loads.versioned import DERIVED, refresh_layers
 from gradeledger.operators.merging import check_key
 from gradeledger.session import together
 from gradeledger.sources.inputs import read_input
-from gradeledger.sources.tables import STAGING, STORED_INPUTS, STUDENT, STUDENT_HISTORY, STUDENT_METRICS, Table
+from gradeledger.sources.scratch import materialize
+from gradeledger.sources.tables import (
+    BRONZE,
+    GRADE_VERSIONS,
+    LEGACY_GRADES,
+    STAGING,
+    STORED_INPUTS,
+    STUDENT,
+    STUDENT_HISTORY,
+    STUDENT_METRICS,
+    UNMIGRATED_GRADES,
+    Table,
+)
 from gradeledger.sources.warehouse import Load, Warehouse
 
 _FACTS = (STUDENT_METRICS, STUDENT_HISTORY)
 CORE_TABLES = (*STORED_INPUTS, *DERIVED, *_FACTS, STAGING)
-MAX_PARTS = 16
 
 
 def warehouse_bootstrap(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -57,14 +70,16 @@ def table_sizes(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     return reduce(DataFrame.union, map(size, tables))
 
 
-def compact(warehouse: Warehouse, tables: Sequence[Table], max_parts: int = MAX_PARTS) -> list[str]:
-    """Rewrite, as one part each, the tables that loads have written more than `max_parts` times.
+def legacy_store_migration(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Add to the versioned store every attempt that only the insert-only store holds.
 
-    Superseded rows are dropped for good, so reading needs no join afterwards. Earlier versions stay readable.
-    Returns the names of the rewritten tables.
+    Attempts without a grade, or whose key another subject has, are quarantined. A second run adds nothing.
+    Returns all these attempts, each with its `outcome`.
     """
-    parts = warehouse.parts()
-    crowded = [table for table in tables if len(parts.get(table.name, [])) > max_parts]
-    with warehouse.begin() as load:
-        together(warehouse.spark, *(partial(load.compact, table) for table in crowded))
-    return [table.name for table in crowded]
+    with open_warehouse(spark, input_dir, warehouse_dir, GRADE_VERSIONS, LEGACY_GRADES).begin() as load:
+        missing = materialize(missing_attempts(load.stored(LEGACY_GRADES), load.stored(GRADE_VERSIONS)))
+        is_migrated = F.col("outcome") == MIGRATED
+        migrated = missing.where(is_migrated).selectExpr("*", "NULL AS session_id", "NULL AS staged_at")
+        refused = missing.where(~is_migrated).withColumnRenamed("outcome", "reason")
+        together(spark, lambda: load.append(BRONZE, migrated), lambda: load.replace(UNMIGRATED_GRADES, refused))
+    return missing

@@ -11,7 +11,7 @@ from gradeledger.operators.intervals import covering_intervals
 from gradeledger.operators.ranking import exact_percentile
 from gradeledger.operators.running import as_of_join, blocks_of_large_owners, running
 from gradeledger.sources.calendar import Calendar
-from gradeledger.sources.folders import checkpoint
+from gradeledger.sources.scratch import checkpoint
 from gradeledger.sources.tables import SESSION, STUDENT
 
 OUTAGE_SLOT = 10 * MINUTE
@@ -52,7 +52,8 @@ def outages(logs: DataFrame) -> DataFrame:
         STUDENT,
     )
     slots = calls.groupBy("slot").agg(F.count("*").alias("sessions"), F.count_if("has_failed").alias("failures"))
-    down = running(slots.where("2 * failures >= sessions"), [], ["slot"], F.expr(f"slot DIV {_SLOTS_PER_BLOCK}"), {"place": "1"})
+    month = F.expr(f"slot DIV {_SLOTS_PER_BLOCK}")
+    down = running(slots.where("2 * failures >= sessions"), [], ["slot"], month, totals={"place": "1"})
     # Along a run, a slot's number and its place among the down slots rise in step.
     down = checkpoint(down.withColumn("outage", F.expr("slot - place")))
 

@@ -4,21 +4,17 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeledger.functions.grading import LOWEST_PASS
-from gradeledger.layers.bronze import current_versions
+from gradeledger.layers.bronze import current_versions, flag_current
 from gradeledger.layers.corrected import CHAIN_ORDER, chain_blocks, last_version
-from gradeledger.layers.gold import AVERAGE
-from gradeledger.layers.sessions import newest_sessions, summarize_sessions, time_blocks
-from gradeledger.operators.picking import without_superseded
+from gradeledger.layers.first_write import semester_metrics
+from gradeledger.layers.gold import AVERAGE, YEARLY_TOLERANCE
+from gradeledger.layers.sessions import Backlog
 from gradeledger.operators.running import running
-from gradeledger.sources.folders import materialize
-from gradeledger.sources.tables import ATTEMPT, SESSION, SESSION_ORDER, STUDENT, STUDENT_SUBJECT, STUDENT_TERM
-
-# The columns of a semester row that a merge may leave out of date, in alphabetical order.
-_MAY_GO_STALE = ("program", "remarks", "school_year", "semester", "total_units", "year_level")
+from gradeledger.sources.tables import ATTEMPT, SESSION, SESSION_ORDER, STUDENT, STUDENT_SUBJECT, STUDENT_TERM, Table
 
 
 def current_with_ties(versions: DataFrame) -> DataFrame:
@@ -28,15 +24,15 @@ def current_with_ties(versions: DataFrame) -> DataFrame:
 
 def pending_changes(versions: DataFrame, staged: DataFrame) -> DataFrame:
     """Each grade of the newest sessions beside every current grade of its subject that it differs from."""
-    newest = staged.join(materialize(newest_sessions(summarize_sessions(staged))), list(SESSION), "semi")
-    new = newest.selectExpr(*STUDENT_SUBJECT, "term_code", "equivalent_grade AS new_grade")
-    stored = current_versions(versions).selectExpr(
+    backlog = Backlog(staged)
+    new = backlog.newest_rows().selectExpr(*STUDENT_SUBJECT, "term_code", "equivalent_grade AS new_grade")
+    stored = current_versions(backlog.narrow(versions)).selectExpr(
         *STUDENT_SUBJECT,
         "term_code AS stored_term_code",
         "equivalent_grade AS stored_grade",
         "entry_number + 1 AS next_entry",
     )
-    differing = new.join(stored, list(STUDENT_SUBJECT)).where("new_grade <> stored_grade")
+    differing = new.join(stored.hint("merge"), list(STUDENT_SUBJECT)).where("new_grade <> stored_grade")
     return differing.distinct().withColumn("same_term", F.expr("term_code = stored_term_code"))
 
 
@@ -74,9 +70,8 @@ def unapplied_regrades(grades: DataFrame, staged: DataFrame) -> DataFrame:
 
 def version_trail(versions: DataFrame) -> DataFrame:
     """Every version with its place in its attempt's chain, the grade before it and whether it is current."""
-    highest = versions.groupBy(*STUDENT_SUBJECT).agg(F.max("entry_number").alias("entry_number"))
     chained = running(
-        versions,
+        flag_current(versions),
         ATTEMPT,
         CHAIN_ORDER,
         chain_blocks(versions),
@@ -88,9 +83,7 @@ def version_trail(versions: DataFrame) -> DataFrame:
              WHEN equivalent_grade < previous_grade THEN 'improved'
              WHEN equivalent_grade > previous_grade THEN 'worsened'
              ELSE 'same' END"""
-    # With the entry number in the join key, a long chain is spread over all tasks.
-    marked = chained.join(highest.withColumn("is_current", F.lit(True)), [*STUDENT_SUBJECT, "entry_number"], "left")
-    return marked.selectExpr(
+    return chained.selectExpr(
         *ATTEMPT,
         "subject_number",
         "entry_number",
@@ -98,29 +91,25 @@ def version_trail(versions: DataFrame) -> DataFrame:
         "int(chain_position) AS chain_position",
         "previous_grade",
         f"{change} AS change",
-        "is_current IS NOT NULL AS is_current",
+        "is_current",
     )
 
 
 def miscounted(versions: DataFrame) -> DataFrame:
     """Attempts with no current version, because another term's hides them, or with more than one."""
-    attempts = (
-        without_superseded(versions, ATTEMPT, "entry_number")
-        .repartition(*STUDENT_SUBJECT)
-        .groupBy(*ATTEMPT, "entry_number")
-        .agg(F.count("*").alias("tied_rows"), last_version("equivalent_grade", "units").alias("counted"))
-    )
-    newest = F.max(F.struct("entry_number", "term_code")).over(Window.partitionBy(*STUDENT_SUBJECT))
+    current_term = F.expr("max(if(current_rows > 0, term_code, NULL))").over(Window.partitionBy(*STUDENT_SUBJECT))
     return (
-        attempts.withColumn("newest", newest)
-        .withColumn("is_hidden", F.expr("entry_number < newest.entry_number"))
-        .where("is_hidden OR tied_rows > 1")
+        flag_current(versions)
+        .groupBy(*STUDENT_SUBJECT, "term_code")
+        .agg(F.count_if("is_current").alias("current_rows"), last_version("equivalent_grade", "units").alias("counted"))
+        .withColumn("current_term", current_term)
+        .where("current_rows <> 1")
         .selectExpr(
             *ATTEMPT,
-            "if(is_hidden, 'hidden', 'double_counted') AS problem",
-            "if(is_hidden, 0, tied_rows) AS current_rows",
+            "if(current_rows = 0, 'hidden', 'double_counted') AS problem",
+            "current_rows",
             "counted.*",
-            "if(is_hidden, newest.term_code, NULL) AS hidden_by_term",
+            "if(current_rows = 0, current_term, NULL) AS hidden_by_term",
         )
     )
 
@@ -145,15 +134,16 @@ def session_differences(staged: DataFrame) -> DataFrame:
 
     Every row is sent to two comparisons, its own session's and the next one's, so no sessions are paired.
     """
+    backlog = Backlog(staged)
     sessions = running(
-        staged.select(*SESSION).distinct(),
+        backlog.sessions.select(*SESSION),
         [STUDENT],
         SESSION_ORDER,
-        time_blocks(staged),
+        backlog.time_blocks(),
         totals={"position": "1"},
         previous={"previous_session_id": "session_id"},
     )
-    sides = staged.join(sessions, list(SESSION)).selectExpr(
+    sides = backlog.rows.join(sessions, list(SESSION)).selectExpr(
         *ATTEMPT, "equivalent_grade", "subject_number", "posexplode(array(position, position + 1)) AS (age, compared)"
     )
     subjects = sides.groupBy(*ATTEMPT, "compared").agg(
@@ -175,23 +165,44 @@ def session_differences(staged: DataFrame) -> DataFrame:
     )
 
 
-def stale_semesters(merged: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """Rows of a merged semester table that a rebuild no longer has, or has with other values."""
-    differing = ", ".join(f"if(merged.{name} <=> rebuilt.{name}, NULL, '{name}')" for name in _MAY_GO_STALE)
-    is_orphan = f"rebuilt.{AVERAGE} IS NULL"
+def stale_rows(table: Table, merged: DataFrame, rebuilt: DataFrame, served: str) -> DataFrame:
+    """Rows of a merged table that a rebuild no longer has, or has with other values, with their `served` column."""
+
+    def name_if_stale(column: str) -> Column:
+        old, new = F.col(f"merged.{column}"), F.col(f"rebuilt.{column}")
+        is_stale = F.abs(old - new) > YEARLY_TOLERANCE if table.columns[column] == "double" else ~old.eqNullSafe(new)
+        return F.when(is_stale, column)
+
+    stale_columns = F.array_compact(F.array(*map(name_if_stale, sorted(table.columns.keys() - table.key))))
+    is_orphan = F.isnull(f"rebuilt.{AVERAGE}")
     return (
         merged.alias("merged")
-        .join(rebuilt.alias("rebuilt"), list(STUDENT_TERM), "left")
-        .selectExpr(
-            *STUDENT_TERM,
-            f"if({is_orphan}, 'orphan', 'outdated') AS problem",
-            f"if({is_orphan}, array(), array_compact(array({differing}))) AS stale_columns",
-            "merged.academic_honors",
+        .join(rebuilt.alias("rebuilt"), list(table.key), "left")
+        .select(
+            *table.key,
+            F.when(is_orphan, "orphan").otherwise("outdated").alias("problem"),
+            F.when(is_orphan, F.array()).otherwise(stale_columns).alias("stale_columns"),
+            f"merged.{served}",
         )
         .where("problem = 'orphan' OR size(stale_columns) > 0")
     )
 
 
+def outgrown_metrics(grades: DataFrame, added: DataFrame) -> DataFrame:
+    """The metrics of a first-write store whose terms gain units from the `added` rows, with their true values."""
+    earlier = grades.join(added, list(STUDENT_TERM), "semi")
+    served, rebuilt = semester_metrics(earlier), semester_metrics(earlier.union(added.select(*earlier.columns)))
+    compared = served.alias("served").join(rebuilt.alias("rebuilt"), list(STUDENT_TERM))
+    return compared.selectExpr(
+        *STUDENT_TERM,
+        f"served.{AVERAGE} AS served_average",
+        f"rebuilt.{AVERAGE} AS true_average",
+        "served.academic_honors AS served_honors",
+        "rebuilt.academic_honors AS true_honors",
+        "rebuilt.total_units - served.total_units AS missing_units",
+    ).where("missing_units <> 0")
+
+
 def reconcile_designs(legacy: DataFrame, versioned: DataFrame) -> DataFrame:
     """Every term of either design's semester table, with the first way in which the two disagree."""
     finding = f"""

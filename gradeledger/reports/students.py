@@ -1,11 +1,11 @@
 """What is served to students, and how students and entering classes move through the years."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeledger.layers.gold import AVERAGE
 from gradeledger.settings import reported_years
-from gradeledger.sources.folders import checkpoint
+from gradeledger.sources.scratch import checkpoint
 from gradeledger.sources.tables import ATTEMPT, STUDENT, STUDENT_TERM
 
 _SEMESTER_FIELDS = ("year_level", "semester", AVERAGE, "academic_honors")
@@ -33,6 +33,11 @@ def result_pages(students: DataFrame, semesters: DataFrame, grades: DataFrame) -
     )
 
 
+def _by_year(*columns: str) -> Column:
+    """Aggregate over one row per `school_year`: a map from the year to a struct of the given columns."""
+    return F.map_from_entries(F.collect_list(F.struct("school_year", F.struct(*columns)))).alias("by_year")
+
+
 def year_scaffold(versions: DataFrame) -> DataFrame:
     """Every reported school year from each student's first on, whether or not the student was enrolled."""
     first_reported, last_reported = reported_years(versions.sparkSession)
@@ -45,9 +50,12 @@ def year_scaffold(versions: DataFrame) -> DataFrame:
     students = years.groupBy(STUDENT).agg(
         F.min("school_year").alias("first_year"),
         F.max("school_year").alias("last_year"),
-        F.expr("map_from_entries(collect_list(struct(school_year, struct(terms, subjects)))) AS by_year"),
+        _by_year("terms", "subjects"),
     )
-    state = "CASE WHEN seen IS NOT NULL THEN 'enrolled' WHEN school_year < last_year THEN 'gap' ELSE 'no_later_record' END"
+    state = """
+        CASE WHEN seen IS NOT NULL THEN 'enrolled'
+             WHEN school_year < last_year THEN 'gap'
+             ELSE 'no_later_record' END"""
     return (
         students.where(f"first_year <= {last_reported}")
         .selectExpr("*", f"explode(sequence(greatest(first_year, {first_reported}), {last_reported})) AS school_year")
@@ -69,7 +77,11 @@ def cohort_years(semesters: DataFrame) -> DataFrame:
     student_years = (
         semesters.withColumn("cohort", entry.over(Window.partitionBy(STUDENT).orderBy("term_code")))
         .groupBy(STUDENT, "cohort", "school_year")
-        .agg(F.max_by("program", "term_code").alias("program"), F.sum(AVERAGE).alias("total"), F.count("*").alias("terms"))
+        .agg(
+            F.max_by("program", "term_code").alias("program"),
+            F.sum(AVERAGE).alias("total"),
+            F.count("*").alias("terms"),
+        )
     )
     years = checkpoint(
         student_years.groupBy("cohort", "school_year").agg(
@@ -78,9 +90,7 @@ def cohort_years(semesters: DataFrame) -> DataFrame:
             F.expr("sum(total) / sum(terms) AS mean_average"),
         )
     )
-    cohorts = years.groupBy("cohort").agg(
-        F.expr("map_from_entries(collect_list(struct(school_year, struct(enrolled, shifted, mean_average)))) AS by_year")
-    )
+    cohorts = years.groupBy("cohort").agg(_by_year("enrolled", "shifted", "mean_average"))
     return (
         cohorts.select("cohort.*", "by_year", years.agg(F.max("school_year")).scalar().alias("last_year"))
         .selectExpr("*", "explode(sequence(cohort_year, last_year)) AS school_year")

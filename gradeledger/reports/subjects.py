@@ -7,7 +7,7 @@ from gradeledger.functions.grading import LOWEST_PASS
 from gradeledger.functions.text import normalize
 from gradeledger.layers.corrected import attempts, last_version
 from gradeledger.operators.components import connected_components
-from gradeledger.sources.folders import checkpoint
+from gradeledger.sources.scratch import checkpoint
 from gradeledger.sources.tables import ATTEMPT, STUDENT_SUBJECT
 
 
@@ -45,7 +45,8 @@ def retakes(versions: DataFrame) -> DataFrame:
 def families(grades: DataFrame) -> DataFrame:
     """Every subject code with its `family`: the least code that equal spellings and titles connect it to."""
     spellings = grades.select("code", "descriptive").distinct()
-    names = checkpoint(spellings.select("code", normalize("code").alias("name"), normalize("descriptive").alias("title")))
+    normalized = (normalize("code").alias("name"), normalize("descriptive").alias("title"))
+    names = checkpoint(spellings.select("code", *normalized))
 
     # Each code is linked to one representative of its title, so a common title adds no pairs.
     titled = names.where("title <> ''")

@@ -30,6 +30,9 @@ LARGE_GROUP_ROWS = Setting("spark.gradeledger.largeGroupRows", 100_000)
 # A narrow lookup table is broadcast only up to this many counted rows, and shuffled beyond it.
 BROADCAST_ROWS = Setting("spark.gradeledger.broadcastRows", 500_000)
 
+# A table is compacted once loads have left it in more parts than this.
+MAX_TABLE_PARTS = Setting("spark.gradeledger.maxTableParts", 32)
+
 
 def reported_years(spark: SparkSession) -> tuple[int, int]:
     """First and last school year of the silver and gold tables."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from gradeledger.sources.folders import ScratchFolder
+from gradeledger.sources.scratch import ScratchFolder
 
 
 def _target(rows: DataFrame, export_dir: str | None) -> str:

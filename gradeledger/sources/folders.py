@@ -1,24 +1,18 @@
-"""Folders on any file system that Spark can reach, and the shared scratch space."""
+"""Folders on any file system that Spark can reach."""
 
 import json
 import posixpath
-import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 
 class Folder:
     """Small-file operations below one folder, through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(str(path))
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(root).toString()
@@ -62,63 +56,3 @@ class Folder:
         self.make(posixpath.dirname(new_name))
         if self.exists(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
             raise FileExistsError(f"{self.path}/{new_name}")
-
-
-class ScratchFolder(Folder):
-    """A newly made folder in the shared checkpoint space, removed at the latest when the application ends."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        super().__init__(spark, f"{_shared_space(spark)}/gradeledger-{uuid.uuid4().hex}")
-        self._made = self._hadoop_path(self.path)
-        self._files.mkdirs(self._made)
-        self._files.deleteOnExit(self._made)
-
-    def discard(self) -> None:
-        self._files.delete(self._made, True)
-        self._files.cancelDeleteOnExit(self._made)
-
-
-_intermediates: ContextVar[ScratchFolder | None] = ContextVar("intermediates", default=None)
-
-
-@contextmanager
-def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
-    """Free the space of everything that is materialized inside the block as soon as the block ends."""
-    folder = ScratchFolder(spark)
-    token = _intermediates.set(folder)
-    try:
-        yield
-    finally:
-        _intermediates.reset(token)
-        folder.discard()
-
-
-def _shared_space(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    space = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not space:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        space = tempfile.mkdtemp(prefix="gradeledger-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(space)
-    return space
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table, for results that several later steps read.
-
-    Unlike a cache it survives the loss of executors, and readers get column pruning and a true size,
-    from which Spark decides whether a join may broadcast it.
-    """
-    spark = rows.sparkSession
-    path = f"{(_intermediates.get() or ScratchFolder(spark)).path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of `rows` with a reliable checkpoint; cheaper than `materialize` inside loops."""
-    _shared_space(rows.sparkSession)
-    return rows.checkpoint()

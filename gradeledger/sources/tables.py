@@ -153,7 +153,6 @@ SESSION_LOGS = Table(
 ERROR_LOGS = Table("error_logs", {**_LOG_COLUMNS, "error": "string"}, ("log_id",))
 
 STORED_INPUTS = (GRADE_VERSIONS, LEGACY_GRADES, STUDENT_ACCOUNTS, SESSION_LOGS, ERROR_LOGS)
-INPUTS = (PORTAL_RESPONSES, LOGIN_REQUESTS, TERM_CALENDAR, STAGED_GRADES, *STORED_INPUTS)
 
 # The stored inputs as the warehouse keeps them: rows that a job adds also say where they came from.
 
@@ -218,9 +217,7 @@ STUDENT_HISTORY = Table(
 
 # The corrected design, which versions and counts grades by attempt.
 
-ATTEMPT_VERSIONS = Table(
-    "attempt_versions", {**BRONZE.columns, "previous_grade": "double"}, (*VERSION_KEY, "code")
-)
+ATTEMPT_VERSIONS = Table("attempt_versions", {**BRONZE.columns, "previous_grade": "double"}, (*VERSION_KEY, "code"))
 REPAIRED_VERSIONS = Table(
     "repaired_versions",
     {**GRADE_VERSIONS.columns, "old_entry_number": "int", "merged_rows": "bigint"},
@@ -282,6 +279,7 @@ REJECTED_SESSIONS = Table("rejected_sessions", {**PORTAL_RESPONSES.columns, "rea
 REJECTED_GRADES = Table("rejected_grades", {**STAGED_GRADES.columns, "reason": "string"})
 RULE_VIOLATIONS = Table("rule_violations", {**STAGED_GRADES.columns, "copies": "bigint", "rules": "array<string>"})
 UNLEVELED_GRADES = Table("unleveled_grades", {**GRADE_VERSIONS.columns, "reason": "string"}, VERSION_KEY)
+UNMIGRATED_GRADES = Table("unmigrated_grades", {**GRADE_VERSIONS.columns, "reason": "string"}, ATTEMPT)
 REJECTED_SEMESTERS = Table("rejected_semesters", _REJECTED_TERM_COLUMNS, STUDENT_TERM)
 REJECTED_METRICS = Table("rejected_metrics", _REJECTED_TERM_COLUMNS, STUDENT_TERM)
 REJECTED_CORRECTED_SEMESTERS = Table("rejected_corrected_semesters", _REJECTED_TERM_COLUMNS, STUDENT_TERM)

@@ -19,7 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeledger.sources.folders import Folder, ScratchFolder
+from gradeledger.sources.folders import Folder
+from gradeledger.sources.scratch import ScratchFolder
 from gradeledger.sources.tables import Table
 
 _WRITTEN_IN = "_written_in"
@@ -39,7 +40,7 @@ class Part(NamedTuple):
 
 
 class Selection(NamedTuple):
-    """Stored key values, such as some students, whose rows a load replaces in one or more tables."""
+    """Stored values of some key columns, such as students, whose rows a load reads or replaces."""
 
     folder: str
     keys: DataFrame
@@ -82,9 +83,9 @@ class Warehouse:
         rows = self._live_rows(table, self.parts().get(table.name, []))
         return rows.selectExpr(*table.columns, f"coalesce({_WRITTEN_IN} > {version}, false) AS is_new")
 
-    def scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        """The rows of the given parts that no later one retires."""
-        return self._live_rows(table, parts).drop(_WRITTEN_IN)
+    def scan(self, table: Table, parts: Sequence[Part], selection: Selection | None = None) -> DataFrame:
+        """The rows of the given parts that no later one retires; all of them, or those that match a selection."""
+        return self._live_rows(table, parts, selection).selectExpr(*table.columns)
 
     def has_published(self, load_id: str) -> bool:
         """Whether a load of this id has finished."""
@@ -95,8 +96,10 @@ class Warehouse:
         """Begin a load. One with an id resumes from the tables that an earlier try finished writing."""
         return Load(self, load_id)
 
-    def _live_rows(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+    def _live_rows(self, table: Table, parts: Sequence[Part], selection: Selection | None = None) -> DataFrame:
         rows = self._read_folders(table, [part.rows for part in parts])
+        if selection:
+            rows = rows.join(selection.keys, selection.keys.columns, "semi")
         for scope in sorted({tuple(part.scope) for part in parts[1:] if part.retires}):
             folders = [part.retires for part in parts[1:] if tuple(part.scope) == scope]
             retired = self._read_folders(table.narrowed(scope), folders)
@@ -129,6 +132,7 @@ class Load:
         self._journal = f"_loads/{load_id}/{self.version}" if load_id else None
         self._changed = self._read_journal()
         self._resumed = set(self._changed)
+        self.tables: list[Table] = []
 
     def __enter__(self) -> "Load":
         return self
@@ -137,13 +141,13 @@ class Load:
         if error_type is None:
             self.publish()
 
-    def stored(self, table: Table) -> DataFrame:
-        """The table as it stood when the load began."""
-        return self.warehouse.scan(table, self._stored.get(table.name, []))
+    def stored(self, table: Table, selection: Selection | None = None) -> DataFrame:
+        """The table, or a selection of it, as it stood when the load began."""
+        return self.warehouse.scan(table, self._stored.get(table.name, []), selection)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table with this load's write applied."""
-        return self.warehouse.scan(table, self._parts(table))
+    def read(self, table: Table, selection: Selection | None = None) -> DataFrame:
+        """The table, or a selection of it, with this load's write applied."""
+        return self.warehouse.scan(table, self._parts(table), selection)
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this load wrote to the table."""
@@ -208,6 +212,7 @@ class Load:
         else:
             folder = self._save(table, rows, self.version)
             self._record(table, [*earlier, Part(self.version, folder, (retires or folder) if scope else None, scope)])
+        self.tables.append(table)
         return self.written(table)
 
     def _save(self, table: Table, rows: DataFrame, written_in: int) -> str:

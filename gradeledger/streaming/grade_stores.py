@@ -4,17 +4,16 @@ Both end with the same tables whatever the batch boundaries, the order of arriva
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradeledger.layers import bronze, first_write
 from gradeledger.layers.replay import replayed_versions
-from gradeledger.layers.sessions import of_students, students_of, summarize_sessions, with_session_level
+from gradeledger.layers.sessions import summarize_sessions, with_session_level
 from gradeledger.layers.validation import screen
 from gradeledger.loads.common import open_warehouse, record_load
 from gradeledger.loads.versioned import prepare_layers, refresh_layers
-from gradeledger.operators.merging import absent_rows
 from gradeledger.operators.picking import first_per_key
 from gradeledger.session import together
-from gradeledger.sources.folders import materialize
 from gradeledger.sources.tables import (
     BRONZE,
     FIRST_WRITES,
@@ -22,7 +21,6 @@ from gradeledger.sources.tables import (
     LEGACY_GRADES,
     REJECTED_GRADES,
     SESSION,
-    SESSION_ORDER,
     STAGED_GRADES,
     STUDENT,
     Table,
@@ -33,12 +31,10 @@ from gradeledger.streaming.rewind import not_older_than, unsettled
 
 # Every accepted row, once. A late session changes what all later ones of its student add, so they are kept.
 RECEIVED_GRADES = Table("received_grades", STAGED_GRADES.columns)
-# The school years seen of each session so far, from which its levels are counted.
-SESSION_YEARS = Table("session_years", STAGED_GRADES.narrowed([*SESSION, "school_year"]).columns)
+# The terms seen of each session so far, from which its levels are counted.
+SESSION_TERMS = Table("session_terms", STAGED_GRADES.narrowed([*SESSION, "term_code"]).columns)
 
-_FIRST_WRITE_ORDER = (
-    *SESSION_ORDER, "code", "units", "final_average", "equivalent_grade", "program", "descriptive", "remarks"
-)
+_FIRST_WRITE_TIE_BREAK = ("code", "units", "final_average", "equivalent_grade", "program", "descriptive", "remarks")
 
 
 def _append_unseen(load: Load, table: Table, rows: DataFrame) -> DataFrame:
@@ -48,15 +44,18 @@ def _append_unseen(load: Load, table: Table, rows: DataFrame) -> DataFrame:
 
 def _replay_unsettled(load: Load, arrived: DataFrame) -> None:
     """Apply each student's sessions from the earliest new one on, first undoing any that were applied too soon."""
-    students, backlog = together(
+    backlog = unsettled(load.stored(RECEIVED_GRADES), arrived)
+    stored = load.stored(BRONZE)
+    # Imported versions belong to no session. They bypass the joins, which would shuffle them by student alone.
+    imported, added = stored.where("session_id IS NULL"), stored.where("session_id IS NOT NULL")
+    settled = imported.unionByName(added.join(backlog.sessions, list(SESSION), "anti"))
+    replayed, undone, students = together(
         load.spark,
-        lambda: load.select(arrived.select(STUDENT)),
-        lambda: materialize(unsettled(load.read(RECEIVED_GRADES), arrived, [STUDENT])),
+        lambda: replayed_versions(settled, backlog),
+        lambda: load.select(added.join(backlog.sessions, list(SESSION), "semi").select(*BRONZE.key)),
+        lambda: load.select(backlog.sessions.select(STUDENT)),
     )
-    stored = of_students(load.stored(BRONZE), students.keys)
-    sessions = backlog.select(*SESSION).distinct()
-    undone = load.select(stored.join(sessions, list(SESSION), "semi").select(*BRONZE.key))
-    load.replace(BRONZE, replayed_versions(absent_rows(BRONZE, undone.keys, stored), backlog), undone)
+    load.replace(BRONZE, replayed, undone)
     refresh_layers(load, students=students)
 
 
@@ -81,19 +80,29 @@ def standard_transform_job(spark: SparkSession, input_dir: str, warehouse_dir: s
 
 
 def _insert_earliest(load: Load, accepted: DataFrame) -> None:
-    """Store each absent key's earliest row. It may displace a row of a later session, never an imported one."""
-    _append_unseen(load, SESSION_YEARS, accepted)
-    stored = of_students(load.stored(FIRST_WRITES), students_of(accepted))
-    imported, added = stored.where("staged_at IS NULL"), stored.where("staged_at IS NOT NULL")
-    contenders = accepted.unionByName(STAGED_GRADES.conform(added))
-    earliest = absent_rows(FIRST_WRITES, imported, first_per_key(contenders, FIRST_WRITES.key, _FIRST_WRITE_ORDER))
-    leveled = FIRST_WRITES.conform(with_session_level(earliest, summarize_sessions(load.read(SESSION_YEARS))))
-    load.upsert(FIRST_WRITES, leveled.subtract(FIRST_WRITES.conform(added)))
+    """Store each absent key's earliest row. It may displace a row of a later session, never an imported one.
+
+    A stored row is also rewritten when more of its session arrives and changes its level.
+    """
+    _, students = together(
+        load.spark, lambda: _append_unseen(load, SESSION_TERMS, accepted), lambda: load.select(accepted.select(STUDENT))
+    )
+    stored = load.stored(FIRST_WRITES, students).withColumnRenamed("academic_level", "stored_level")
+    contenders = accepted.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+    # Imported rows have no time, which puts them first.
+    order = [F.asc_nulls_first("staged_at"), "session_id", *_FIRST_WRITE_TIE_BREAK, "is_stored"]
+    earliest = first_per_key(contenders, FIRST_WRITES.key, order).where("staged_at IS NOT NULL")
+    leveled = with_session_level(earliest, summarize_sessions(load.read(SESSION_TERMS, students)))
+    load.upsert(FIRST_WRITES, leveled.where("is_stored IS NULL OR academic_level IS DISTINCT FROM stored_level"))
 
 
 def _apply_first_writes(load: Load, staged: DataFrame) -> None:
     accepted, rejected = screen(staged, first_write.ENTRY_RULES)
-    together(load.spark, lambda: _insert_earliest(load, accepted), lambda: _append_unseen(load, REJECTED_GRADES, rejected))
+    together(
+        load.spark,
+        lambda: _insert_earliest(load, accepted),
+        lambda: _append_unseen(load, REJECTED_GRADES, rejected),
+    )
 
 
 def first_write_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:
@@ -105,4 +114,5 @@ def first_write_job(spark: SparkSession, input_dir: str, warehouse_dir: str | No
 def streamed_first_writes(warehouse: Warehouse) -> DataFrame:
     """The marks that sessions added to the first-write store, each with its session."""
     added = warehouse.read(FIRST_WRITES).where("staged_at IS NOT NULL")
-    return added.select(*FIRST_WRITES.key, "code", "units", "final_average", "equivalent_grade", "session_id", "staged_at")
+    mark = ("code", "units", "final_average", "equivalent_grade")
+    return added.select(*FIRST_WRITES.key, *mark, "session_id", "staged_at")

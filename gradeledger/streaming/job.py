@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gradeledger.sources.folders import Folder, discarding_intermediates
+from gradeledger.loads.common import compact
+from gradeledger.sources.folders import Folder
+from gradeledger.sources.scratch import discarding_intermediates
 from gradeledger.sources.tables import Table
 from gradeledger.sources.warehouse import Load, Warehouse
 
@@ -45,6 +47,7 @@ class StreamJob:
             else:
                 with discarding_intermediates(self.warehouse.spark), self.warehouse.begin(load_id) as load:
                     self.apply(load, batch)
+                compact(self.warehouse, load.tables)
 
         landing = Folder(self.warehouse.spark, registration["landing"])
         streams = (self._read(landing, table, max_files_per_batch) for table in self.sources)
@@ -69,7 +72,8 @@ class StreamJob:
         folder, name = self.warehouse.folder, f"_streams/{self.name}/registration.json"
         wanted = Folder(self.warehouse.spark, landing_dir).path if landing_dir else None
         if not folder.exists(name):
-            folder.create_json(name, {"id": uuid.uuid4().hex, "landing": wanted or f"{folder.path}/landing/{self.name}"})
+            landing = wanted or f"{folder.path}/landing/{self.name}"
+            folder.create_json(name, {"id": uuid.uuid4().hex, "landing": landing})
         registration = folder.read_json(name)
         if wanted not in (None, registration["landing"]):
             raise ValueError(f"{self.name} already follows {registration['landing']}")

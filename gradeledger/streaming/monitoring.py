@@ -7,6 +7,7 @@ row per hour or per student; request matching, whose state would grow with the t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradeledger.functions.clock import MINUTE, time_slot
 from gradeledger.layers.fetching import CACHED_USER, PORTAL_ERROR
 from gradeledger.sources.calendar import Calendar
 from gradeledger.sources.tables import LOGIN_REQUESTS, PORTAL_RESPONSES, SESSION_LOGS, STAGED_GRADES, STUDENT, Table
@@ -15,6 +16,7 @@ from gradeledger.streaming.backfill import backfill
 from gradeledger.streaming.job import StreamJob
 
 SLOW_SIGN_IN_SECONDS = 10
+ANSWER_SECONDS = 5 * MINUTE
 
 PORTAL_HEALTH = Table(
     "portal_health",
@@ -100,22 +102,26 @@ def account_watermarks_job(spark: SparkSession, input_dir: str, warehouse_dir: s
     def store(load: Load, students: DataFrame) -> None:
         load.upsert(ACCOUNT_WATERMARKS, students)
 
-    return StreamJob("account_watermarks", Warehouse(spark, warehouse_dir), (STAGED_GRADES,), store, per_student, "update")
+    warehouse = Warehouse(spark, warehouse_dir)
+    return StreamJob("account_watermarks", warehouse, (STAGED_GRADES,), store, per_student, "update")
 
 
 def completion_states(events: DataFrame, calendar: Calendar) -> DataFrame:
     """For each login among session events, how much of the calendar was answered within five minutes."""
-    logins = events.where("response_id IS NULL").selectExpr("session_id", STUDENT, "at AS requested_at").distinct()
-    responses = events.where("response_id IS NOT NULL").drop(STUDENT)
-    in_time = F.expr("at BETWEEN requested_at AND requested_at + INTERVAL 5 MINUTES")
+    # A login is matched in its own time slot and the next, so a session with endless responses is spread out.
+    slotted = events.withColumn("slot", time_slot("at", ANSWER_SECONDS))
+    logins = slotted.where("response_id IS NULL").distinct()
+    waits = logins.selectExpr("session_id", STUDENT, "at AS requested_at", "explode(array(slot, slot + 1)) AS slot")
+    responses = slotted.where("response_id IS NOT NULL").drop(STUDENT).distinct()
+
+    in_time = F.expr(f"at BETWEEN requested_at AND requested_at + INTERVAL {ANSWER_SECONDS} SECONDS")
+    answered_term = F.when(in_time & calendar.code_of("term").isNotNull(), F.col("term"))
     sessions = (
-        logins.join(responses.distinct(), "session_id", "left")
+        waits.join(responses, ["session_id", "slot"], "left")
         .groupBy("session_id", STUDENT)
         .agg(
             F.count_if(in_time).alias("responses"),
-            F.size(F.collect_set(F.when(in_time & calendar.code_of("term").isNotNull(), F.col("term")))).alias(
-                "terms_answered"
-            ),
+            F.size(F.collect_set(answered_term)).alias("terms_answered"),
             F.max(F.when(in_time, F.col("at"))).alias("last_fetched_at"),
         )
     )

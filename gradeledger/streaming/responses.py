@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeledger.functions import grading
-from gradeledger.layers.gold import AVERAGE, averaged
+from gradeledger.layers.gold import AVERAGE, averaged, term_figures
 from gradeledger.layers.pages import PORTAL_SESSION
 from gradeledger.layers.staging import usable_rows
 from gradeledger.loads.common import record_load
 from gradeledger.loads.portal import read_responses, set_aside_unreadable
+from gradeledger.operators.picking import first_per_key
 from gradeledger.session import together
 from gradeledger.sources.calendar import Calendar
-from gradeledger.sources.tables import ATTEMPT, CORRECTED_SEMESTERS, PORTAL_RESPONSES, STAGED_GRADES, STUDENT_TERM, Table
+from gradeledger.sources.tables import (
+    ATTEMPT,
+    CORRECTED_SEMESTERS,
+    PORTAL_RESPONSES,
+    STAGED_GRADES,
+    STUDENT_TERM,
+    Table,
+)
 from gradeledger.sources.warehouse import Load, Warehouse
 from gradeledger.streaming.backfill import backfill
 from gradeledger.streaming.job import StreamJob
@@ -40,19 +48,19 @@ def _update_grades(load: Load, classified: DataFrame) -> None:
     touched, _ = together(
         load.spark,
         lambda: load.append(SESSION_TIMES, classified.groupBy(session).agg(F.max("fetched_at").alias("staged_at"))),
-        lambda: load.append(SESSION_GRADES, usable_rows(classified)),
+        lambda: load.append(SESSION_GRADES, SESSION_GRADES.conform(usable_rows(classified)).distinct()),
     )
-    times = load.read(SESSION_TIMES).join(touched, session, "semi").groupBy(session).agg(F.max("staged_at").alias("staged_at"))
+    known_times = load.read(SESSION_TIMES).join(touched, session, "semi")
+    times = known_times.groupBy(session).agg(F.max("staged_at").alias("staged_at"))
     offers = load.read(SESSION_GRADES).join(times, session)
     terms = load.select(offers.select(*STUDENT_TERM))
 
-    contenders = offers.unionByName(load.stored(CURRENT_GRADES).join(terms.keys, list(STUDENT_TERM), "semi"))
-    winner = f"max_by(struct({', '.join(_OFFER)}, staged_at), struct(staged_at, session_id, -equivalent_grade, units))"
-    winners = contenders.groupBy(*ATTEMPT).agg(F.expr(winner).alias("winner")).select(*ATTEMPT, "winner.*")
+    contenders = offers.unionByName(load.stored(CURRENT_GRADES, terms))
+    precedence = [F.desc("staged_at"), F.desc("session_id"), "equivalent_grade", F.desc("units")]
     semesters = (
-        load.replace(CURRENT_GRADES, winners, terms)
+        load.replace(CURRENT_GRADES, first_per_key(contenders, ATTEMPT, precedence), terms)
         .groupBy(*STUDENT_TERM)
-        .agg(F.count("*").alias("subjects"), grading.total_units().alias("total_units"), grading.weighted_average().alias(AVERAGE))
+        .agg(F.count("*").alias("subjects"), *term_figures())
         .withColumn("academic_honors", grading.gapless_honors(F.col(AVERAGE)))
     )
     load.replace(CURRENT_SEMESTERS, averaged(semesters), terms)

@@ -1,10 +1,12 @@
 """Narrowing a stream's stored history to what a new batch can affect."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradeledger.layers.sessions import Backlog
+from gradeledger.sources.scratch import materialize
+from gradeledger.sources.tables import STUDENT
+
 
 def not_older_than(history: DataFrame, arrived: DataFrame) -> DataFrame:
     """The history from the batch's earliest `staged_at` on. The filter lets the scan skip older files."""
@@ -12,12 +14,15 @@ def not_older_than(history: DataFrame, arrived: DataFrame) -> DataFrame:
     return history.where(F.col("staged_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
 
 
-def rewind_points(arrived: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, as `rewind_to`, the time of its earliest new row. Everything before that is settled."""
-    return arrived.groupBy(*key).agg(F.min("staged_at").alias("rewind_to"))
+def with_rewind_point(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored rows of the batch's students, with the time of their earliest new row as `rewind_to`.
+
+    Everything before that time is settled.
+    """
+    return stored.join(arrived.groupBy(STUDENT).agg(F.min("staged_at").alias("rewind_to")), STUDENT)
 
 
-def unsettled(history: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of `history` to apply again: just the new ones, unless their key has rows that are later still."""
-    recent = not_older_than(history, arrived).join(rewind_points(arrived, key), list(key))
-    return recent.where("staged_at >= rewind_to").select(*history.columns)
+def unsettled(history: DataFrame, arrived: DataFrame) -> Backlog:
+    """What has to be applied: the new rows, and any earlier delivered ones that took place after them."""
+    overtaken = with_rewind_point(not_older_than(history, arrived), arrived).where("staged_at >= rewind_to")
+    return Backlog(arrived.unionByName(materialize(overtaken.drop("rewind_to"))))

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeledger.layers.corrected import grade_changes
-from gradeledger.layers.sessions import observed_grades, time_blocks
 from gradeledger.session import together
-from gradeledger.sources.folders import checkpoint, materialize
-from gradeledger.sources.tables import ATTEMPT, STAGED_GRADES, Table
+from gradeledger.sources.scratch import materialize
+from gradeledger.sources.tables import ATTEMPT, SESSION_ORDER, STAGED_GRADES, Table
 from gradeledger.sources.warehouse import Load, Warehouse
 from gradeledger.streaming.backfill import backfill
 from gradeledger.streaming.job import StreamJob
-from gradeledger.streaming.rewind import rewind_points, unsettled
+from gradeledger.streaming.rewind import unsettled, with_rewind_point
 
 # A late session can split any run of equal grades, so every session's grade is kept, not only the changes.
 GRADE_OBSERVATIONS = Table(
-    "grade_observations", STAGED_GRADES.narrowed([*ATTEMPT, "staged_at", "session_id", "equivalent_grade"]).columns
+    "grade_observations", STAGED_GRADES.narrowed([*ATTEMPT, *SESSION_ORDER, "equivalent_grade"]).columns
 )
 GRADE_TIMELINE = Table(
     "grade_timeline",
@@ -32,29 +31,26 @@ GRADE_TIMELINE = Table(
 
 
 def _revise_chains(load: Load, staged: DataFrame) -> None:
-    """Redo each touched chain from the version that was valid when its earliest new session took place."""
+    """Redo each touched student's chains from the versions that were valid before the earliest new session.
+
+    Only versions that are new, undone or given another end are written.
+    """
     arrived = load.append(GRADE_OBSERVATIONS, staged.where("equivalent_grade IS NOT NULL"))
-    open_versions = (
-        load.stored(GRADE_TIMELINE)
-        .join(rewind_points(arrived, ATTEMPT), list(ATTEMPT))
-        .where("valid_to IS NULL OR valid_to >= rewind_to")
-    )
-    outdated, observations = together(
-        load.spark,
-        lambda: materialize(open_versions),
-        lambda: materialize(unsettled(load.read(GRADE_OBSERVATIONS), arrived, ATTEMPT)),
+    not_ended = with_rewind_point(load.stored(GRADE_TIMELINE), arrived).where("(valid_to < rewind_to) IS NOT TRUE")
+    reopened, backlog = together(
+        load.spark, lambda: materialize(not_ended), lambda: unsettled(load.stored(GRADE_OBSERVATIONS), arrived)
     )
-    heads = outdated.where("valid_from < rewind_to").drop("valid_to", "rewind_to")
-    changes = grade_changes(heads, observed_grades(observations), time_blocks(observations))
-    versions, replaced = together(
-        load.spark,
-        lambda: checkpoint(heads.unionByName(changes.withColumnRenamed("staged_at", "valid_from"))),
-        lambda: load.select(outdated.select(*GRADE_TIMELINE.key)),
-    )
-    ends = versions.where("entry_number > 1").selectExpr(
+    heads = reopened.where("valid_from < rewind_to").drop("valid_to", "rewind_to")
+    changes = materialize(grade_changes(heads, backlog).withColumnRenamed("staged_at", "valid_from"))
+
+    key = list(GRADE_TIMELINE.key)
+    ends = changes.where("entry_number > 1").selectExpr(
         *ATTEMPT, "entry_number - 1 AS entry_number", "valid_from AS valid_to"
     )
-    load.replace(GRADE_TIMELINE, versions.join(ends, list(GRADE_TIMELINE.key), "left"), replaced)
+    overtaken = reopened.where("valid_from >= rewind_to OR valid_to IS NOT NULL")
+    replaced = load.select(overtaken.select(key).union(ends.select(key)))
+    versions = changes.unionByName(heads.join(replaced.keys, key, "semi"))
+    load.replace(GRADE_TIMELINE, versions.join(ends, key, "left"), replaced)
 
 
 def grade_timeline_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:

@@ -14,11 +14,20 @@ from pyspark.sql.types import StructType
 
 from gradeledger.session import build_session
 from gradeledger.sources.calendar import Calendar
-from gradeledger.sources.tables import INPUTS, Table
+from gradeledger.sources.tables import (
+    LOGIN_REQUESTS,
+    PORTAL_RESPONSES,
+    STAGED_GRADES,
+    STORED_INPUTS,
+    TERM_CALENDAR,
+    Table,
+)
 
 TERM_CODES = [year * 10 + semester for year in range(2021, 2026) for semester in (1, 2)]
 CALENDAR = Calendar({f"t{code}": code for code in TERM_CODES})
 HEADERS = ("#", "Code", "Descriptive", "Units", "Section", "Final Average", "Equivalent Grade", "Remarks")
+CAPTION = "T1 - Bachelor of Testing"
+INPUTS = (PORTAL_RESPONSES, LOGIN_REQUESTS, TERM_CALENDAR, STAGED_GRADES, *STORED_INPUTS)
 
 
 @cache
@@ -73,7 +82,7 @@ def cells(ordinal: int, code: str, grade: str = "1.50", units: str = "3", mark:
     return [f"{ordinal}.", code, f"Subject {code}", units, "S1", grade if mark is None else mark, grade, "Passed"]
 
 
-def page(*rows: Sequence[str], headers: Sequence[str] = HEADERS, program: str | None = "T1 - Bachelor of Testing") -> str:
+def page(*rows: Sequence[str], headers: Sequence[str] = HEADERS, program: str | None = CAPTION) -> str:
     """The body of a response that carries a grade page."""
     caption = f'<div class="form-control">{program}</div>' if program is not None else ""
     head = "".join(f"<th>{header}</th>" for header in headers)
@@ -81,7 +90,7 @@ def page(*rows: Sequence[str], headers: Sequence[str] = HEADERS, program: str |
     return json.dumps({"ok": True, "list": f"{caption}<table><tr>{head}</tr>{body}</table>"})
 
 
-def response(response_id: int, body: str | None, term: str | None = "t20231", *, session=1, student=1, **values) -> dict:
+def response(response_id: int, body: str | None, term="t20231", *, session=1, student=1, **values) -> dict:
     identity = {"response_id": response_id, "session_id": session, "student_number": student}
     return {**identity, "term": term, "fetched_at": at(response_id), "body": body, **values}
 
@@ -106,7 +115,10 @@ def write_rows(path: Path, table: Table, rows: Sequence[dict]) -> None:
 
 def write_inputs(folder: Path, **rows: Sequence[dict]) -> str:
     """Write all input tables: the given rows, the test calendar unless given, and the rest empty."""
-    terms = [{"term": f"t{code}", "semester": code % 10, "school_year": code // 10, "term_code": code} for code in TERM_CODES]
+    terms = [
+        {"term": term, "semester": code % 10, "school_year": code // 10, "term_code": code}
+        for term, code in CALENDAR.term_codes.items()
+    ]
     for table in INPUTS:
         write_rows(folder / f"{table.name}.parquet", table, {"term_calendar": terms, **rows}.get(table.name, []))
     return str(folder)

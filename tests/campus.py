@@ -112,14 +112,14 @@ def _portal_traffic(random: Random) -> tuple[list[dict], list[dict]]:
     for session in range(36):
         student, day = _student(random), random.randint(0, 35)
         error = random.choice([None] * 8 + ["", "timed out " + "é" * 60])
-        latency = random.choice([0.25, None])
-        requests.append(login(session, student, requested_at=at(days=day), connect_error=error, portal_latency_sec=latency))
+        outcome = {"connect_error": error, "portal_latency_sec": random.choice([0.25, None])}
+        requests.append(login(session, student, requested_at=at(days=day), **outcome))
         terms = [f"t{code}" for code in random.sample(TERM_CODES, random.choice([0, 1, 2, 4, len(TERM_CODES)]))]
         delays = random.choice([[0, 1, 300], [-1, 2, 301]])
         for term in terms + random.choices([None, "T20231", *terms], k=len(terms) // 2):
             fetched_at = at(random.choice(delays), day)
-            body = _body(random)
-            responses.append(response(len(responses), body, term, session=session, student=student, fetched_at=fetched_at))
+            answer = response(len(responses), _body(random), term, session=session, student=student)
+            responses.append(answer | {"fetched_at": fetched_at})
     return requests, responses
 
 

@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gradeledger.sources.tables import INPUTS
+from tests.building import INPUTS
 
 
 def sample_tables(name: str) -> str:
