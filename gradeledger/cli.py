@@ -73,7 +73,7 @@ def _list() -> None:
     for heading, functions in (("Jobs", JOBS), ("Streams", STREAMS)):
         print(f"{heading}:")
         for name, function in functions.items():
-            print(f"  {name:28}{inspect.getdoc(function).splitlines()[0]}")
+            print(f"  {name:29} {inspect.getdoc(function).splitlines()[0]}")
 
 
 def _job_options(args: argparse.Namespace) -> dict[str, object]:

@@ -57,6 +57,7 @@ class Warehouse:
         self.spark = spark
         self.is_scratch = path is None
         self.folder = ScratchFolder(spark) if path is None else Folder(spark, path)
+        self.path = self.folder.path
 
     def version(self) -> int:
         """The number of published loads. Versions have no gaps, so it is found without listing them."""
@@ -87,6 +88,10 @@ class Warehouse:
         """The rows of the given parts that no later one retires; all of them, or those that match a selection."""
         return self._live_rows(table, parts, selection).selectExpr(*table.columns)
 
+    def has_tried(self, load_id: str) -> bool:
+        """Whether a load of this id has written anything, published or not."""
+        return self.folder.exists(f"_loads/{load_id}")
+
     def has_published(self, load_id: str) -> bool:
         """Whether a load of this id has finished."""
         tried = (_version_file(int(version)) for version in self.folder.names_in(f"_loads/{load_id}"))
@@ -110,7 +115,7 @@ class Warehouse:
 
     def _read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         stamped = table.extended(**{_WRITTEN_IN: "int"})
-        paths = [folder if ":/" in folder else f"{self.folder.path}/{folder}" for folder in folders]
+        paths = [folder if ":/" in folder else f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(stamped.schema).parquet(*paths) if paths else stamped.empty(self.spark)
 
 
@@ -218,7 +223,7 @@ class Load:
     def _save(self, table: Table, rows: DataFrame, written_in: int) -> str:
         folder = f"{table.name}/{self.version:06d}-{uuid.uuid4().hex[:12]}"
         stamped = table.conform(rows).withColumn(_WRITTEN_IN, F.lit(written_in))
-        stamped.write.parquet(f"{self.warehouse.folder.path}/{folder}")
+        stamped.write.parquet(f"{self.warehouse.path}/{folder}")
         return folder
 
     def _record(self, table: Table, parts: list[Part]) -> None:

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -38,27 +39,27 @@ class StreamJob:
     ) -> StreamingQuery:
         """Resume from the checkpoint. Without an `interval` the stream stops when it has read what has landed."""
         registration = self._registration(landing_dir)
-
-        def publish(batch: DataFrame, batch_id: int) -> None:
-            load_id = f"{self.name}-{registration['id']}-{batch_id}"
-            if self.warehouse.has_published(load_id):
-                # The stream stopped between publishing and its own commit. Reading the batch restores its state.
-                batch.write.format("noop").mode("append").save()
-            else:
-                with discarding_intermediates(self.warehouse.spark), self.warehouse.begin(load_id) as load:
-                    self.apply(load, batch)
-                compact(self.warehouse, load.tables)
-
+        publish = partial(self._publish, registration["id"])
         landing = Folder(self.warehouse.spark, registration["landing"])
         streams = (self._read(landing, table, max_files_per_batch) for table in self.sources)
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(publish)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.warehouse.folder.path}/_streams/{self.name}")
+        return writer.start(checkpointLocation=f"{self.warehouse.path}/_streams/{self.name}")
 
     def drain(self, landing_dir: str | None = None, max_files_per_batch: int | None = None) -> None:
         """Resume, process everything that has landed, and stop."""
         self.start(landing_dir, max_files_per_batch=max_files_per_batch).awaitTermination()
 
+    def _publish(self, stream_id: str, batch: DataFrame, batch_id: int) -> None:
+        load_id = f"{self.name}-{stream_id}-{batch_id}"
+        if self.warehouse.has_tried(load_id):
+            # What the earlier try wrote is not computed again, but only reading the batch restores the stream's state.
+            batch.write.format("noop").mode("append").save()
+        if not self.warehouse.has_published(load_id):
+            with discarding_intermediates(self.warehouse.spark), self.warehouse.begin(load_id) as load:
+                self.apply(load, batch)
+            compact(self.warehouse, load.tables)
+
     def _read(self, landing: Folder, table: Table, max_files_per_batch: int | None) -> DataFrame:
         landing.make(table.name)
         reader = self.warehouse.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,12 +32,13 @@ INPUTS = (PORTAL_RESPONSES, LOGIN_REQUESTS, TERM_CALENDAR, STAGED_GRADES, *STORE
 
 @cache
 def small_session() -> SparkSession:
-    """A local session tuned for many tiny jobs."""
+    """A local session that is tuned for many tiny jobs and, like a cluster, tries a failed task again."""
     conf = {
-        "spark.master": "local[4]",
+        "spark.master": "local[4,2]",
         "spark.sql.shuffle.partitions": "2",
         "spark.default.parallelism": "2",
-        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
@@ -108,6 +109,12 @@ def frame(table: Table, rows: Sequence[dict]) -> DataFrame:
     return small_session().createDataFrame(_arrow(table, rows)) if rows else table.empty(small_session())
 
 
+def rows_of(schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """A DataFrame of tuples, under a schema without nested types."""
+    table = Table("rows", dict(column.split() for column in schema.split(", ")))
+    return frame(table, [dict(zip(table.columns, row)) for row in rows])
+
+
 def write_rows(path: Path, table: Table, rows: Sequence[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow(table, rows), path)
@@ -124,7 +131,7 @@ def write_inputs(folder: Path, **rows: Sequence[dict]) -> str:
     return str(folder)
 
 
-def values(rows: DataFrame, *columns: str) -> list:
+def values(rows: DataFrame, *columns: Column | str) -> list:
     """The sorted values of one column, or sorted tuples of several; nulls come first."""
     found = sorted(map(tuple, rows.select(*columns).collect()), key=lambda row: [(v is not None, v) for v in row])
     return [row[0] for row in found] if len(columns) == 1 else found

@@ -1,8 +1,10 @@
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from gradeledger.sources.warehouse import Warehouse
 from tests.building import small_session
 
 
@@ -11,6 +13,11 @@ def spark() -> SparkSession:
     return small_session()
 
 
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Set Spark configuration values for one test."""
