@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 
 from gradeledger.catalog import JOBS, STREAMS, TABLES
 from gradeledger.loads.common import compact
+from gradeledger.operators.merging import KeyViolationError
 from gradeledger.session import build_session
-from gradeledger.sources.tables import STUDENT
-from gradeledger.sources.warehouse import Warehouse
+from gradeledger.sources.inputs import MissingInputError
+from gradeledger.sources.tables import STUDENT, MissingColumnsError
+from gradeledger.sources.warehouse import ConcurrentLoadError, Warehouse
 
-_JOB_OPTIONS = {
-    "warehouse_dir": "--warehouse",
-    "export_dir": "--export",
-    "cutoff": "--cutoff",
-    "first_scored_term": "--first-scored-term",
-}
+_JOB_OPTIONS = {"export_dir": "--export", "cutoff": "--cutoff", "first_scored_term": "--first-scored-term"}
+_USER_ERRORS = (MissingInputError, MissingColumnsError, KeyViolationError, ConcurrentLoadError)
 
 
 def _instant(text: str) -> datetime:
@@ -44,8 +42,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[with_result], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--input", required=True, help="folder of input tables, or a warehouse to report on")
-    run.add_argument("--warehouse", dest="warehouse_dir", help="default: a trial run in a scratch warehouse")
+    run.add_argument("--input", required=True, help="folder of input tables")
+    run.add_argument("--warehouse", help="default: a trial run on the input tables alone")
     run.add_argument("--export", dest="export_dir", help="new folder for the files of an exporting job")
     run.add_argument("--cutoff", type=_instant, help="ISO time for grades_as_of, in UTC unless it says otherwise")
     run.add_argument("--first-scored-term", type=int, help="term code at which training ends and scoring starts")
@@ -88,7 +86,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(JOBS[args.job](spark, args.input, **_job_options(args)), args.output)
+    _deliver(JOBS[args.job](spark, args.input, args.warehouse, **_job_options(args)), args.output)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,8 +97,10 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse, table = Warehouse(spark, args.warehouse), TABLES[args.table]
+    if not 0 <= (args.version or 0) <= warehouse.version():
+        raise MissingInputError(f"{args.warehouse} has no version {args.version}")
     if table.name not in warehouse.parts(args.version):
-        raise SystemExit(f"{args.warehouse} has no table {table.name}")
+        raise MissingInputError(f"{args.warehouse} has no table {table.name}")
     rows = warehouse.read(table, args.version)
     _deliver(rows if args.student is None else rows.where(F.col(STUDENT) == args.student), args.output)
 
@@ -120,4 +120,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name in _job_options(args).keys() - inspect.signature(JOBS[args.job]).parameters.keys():
             parser.error(f"{args.job} does not take {_JOB_OPTIONS[name]}")
     command = {"run": _run, "follow": _follow, "show": _show, "compact": _compact}[args.command]
-    command(build_session(conf=dict(args.conf)), args)
+    try:
+        command(build_session(conf=dict(args.conf)), args)
+    except _USER_ERRORS as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")

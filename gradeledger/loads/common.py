@@ -3,15 +3,14 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeledger.layers.gold import averaged, unaveraged
 from gradeledger.operators.merging import KEPT
 from gradeledger.session import together
 from gradeledger.settings import MAX_TABLE_PARTS
-from gradeledger.sources.folders import Folder
-from gradeledger.sources.inputs import fingerprint, input_name, read_input
+from gradeledger.sources.inputs import Inputs, fingerprint
 from gradeledger.sources.scratch import discarding_intermediates
 from gradeledger.sources.tables import ERROR_LOGS, LOAD_AUDIT, REJECTED_GRADES, SESSION_LOGS, Table
 from gradeledger.sources.warehouse import Load, Selection, Warehouse
@@ -19,26 +18,26 @@ from gradeledger.sources.warehouse import Load, Selection, Warehouse
 _LOGS = (SESSION_LOGS, ERROR_LOGS)
 
 
-def open_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str | None, *stored: Table) -> Warehouse:
+def open_warehouse(inputs: Inputs, *stored: Table) -> Warehouse:
     """Open a warehouse and start each of the `stored` tables that it lacks from the input of that name.
 
     A scratch warehouse reads the grade and account tables in place instead of copying them. A log that the
     input folder lacks starts empty.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = Warehouse(inputs.spark, inputs.warehouse_dir)
 
     def start(load: Load, table: Table) -> None:
-        has_files = Folder(spark, input_dir).exists(input_name(table))
-        if table in _LOGS and not has_files:
+        path = inputs.path_of(table)
+        if table in _LOGS and not path:
             return
-        rows = read_input(spark, input_dir, table)
-        if warehouse.is_scratch and has_files and table not in _LOGS:
-            load.link(table, f"{input_dir}/{input_name(table)}")
+        rows = inputs.read(table)
+        if warehouse.is_scratch and path and table not in _LOGS:
+            load.link(table, path)
         else:
             load.replace(table, rows)
 
     with warehouse.begin() as load:
-        together(spark, *(partial(start, load, table) for table in stored if not load.last_written(table)))
+        together(inputs.spark, *(partial(start, load, table) for table in stored if not load.last_written(table)))
     return warehouse
 
 

@@ -1,5 +1,6 @@
 """Batch jobs.
 
-Every job takes `(spark, input_dir)` and returns a DataFrame. Jobs that store tables also take
-`warehouse_dir`; without it they make a trial run in a scratch warehouse.
+Every job takes `(spark, input_dir, warehouse_dir)` and returns a DataFrame. It reads the tables that the
+warehouse has from there, and all others from the input folder. Without `warehouse_dir`, a job that stores
+tables makes a trial run in a scratch warehouse.
 """

@@ -6,55 +6,63 @@ from gradeledger.layers import corrected
 from gradeledger.models import difficulty, outlook, profiles
 from gradeledger.models.outlook import FIRST_SCORED_TERM
 from gradeledger.reports import students, subjects
-from gradeledger.sources.inputs import read_input
+from gradeledger.sources.inputs import Inputs
 from gradeledger.sources.tables import GRADE_VERSIONS, STAGED_GRADES
 
 
-def _semesters(spark: SparkSession, input_dir: str) -> DataFrame:
-    return corrected.semester_results(read_input(spark, input_dir, GRADE_VERSIONS))
+def _semesters(inputs: Inputs) -> DataFrame:
+    return corrected.semester_results(inputs.read(GRADE_VERSIONS))
 
 
-def subject_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
+def subject_outcomes(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report for every subject and term how students fared and how often grades were amended."""
-    return subjects.outcomes(read_input(spark, input_dir, GRADE_VERSIONS))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    return subjects.outcomes(inputs.read(GRADE_VERSIONS))
 
 
-def retake_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
+def retake_outcomes(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Follow students who took a subject in more than one term and show whether and when they passed."""
-    return subjects.retakes(read_input(spark, input_dir, GRADE_VERSIONS))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    return subjects.retakes(inputs.read(GRADE_VERSIONS))
 
 
-def subject_difficulty(spark: SparkSession, input_dir: str) -> DataFrame:
+def subject_difficulty(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rate how hard each subject grades after allowing for the strength of the students who take it."""
-    return difficulty.adjusted_grades(read_input(spark, input_dir, GRADE_VERSIONS))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    return difficulty.adjusted_grades(inputs.read(GRADE_VERSIONS))
 
 
-def subject_families(spark: SparkSession, input_dir: str) -> DataFrame:
+def subject_families(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Group the codes that stand for one subject through renumbering and retitling."""
-    stored, staged = (
-        read_input(spark, input_dir, table).select("code", "descriptive") for table in (GRADE_VERSIONS, STAGED_GRADES)
-    )
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    stored, staged = (inputs.read(table).select("code", "descriptive") for table in (GRADE_VERSIONS, STAGED_GRADES))
     return subjects.families(stored.union(staged))
 
 
-def cohort_progression(spark: SparkSession, input_dir: str) -> DataFrame:
+def cohort_progression(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Follow each entering class through the years: how many stay or change program, and their averages."""
-    return students.cohort_years(_semesters(spark, input_dir))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    return students.cohort_years(_semesters(inputs))
 
 
 def next_term_average_forecast(
-    spark: SparkSession, input_dir: str, first_scored_term: int = FIRST_SCORED_TERM
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, first_scored_term: int = FIRST_SCORED_TERM
 ) -> DataFrame:
     """Forecast semester averages from earlier terms, to anticipate honors before grades are posted."""
-    return outlook.forecast_averages(_semesters(spark, input_dir), first_scored_term)
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    return outlook.forecast_averages(_semesters(inputs), first_scored_term)
 
 
-def failure_risk_scores(spark: SparkSession, input_dir: str, first_scored_term: int = FIRST_SCORED_TERM) -> DataFrame:
+def failure_risk_scores(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, first_scored_term: int = FIRST_SCORED_TERM
+) -> DataFrame:
     """Score each student's risk of failing a subject in a term, for early advising."""
-    versions = read_input(spark, input_dir, GRADE_VERSIONS)
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    versions = inputs.read(GRADE_VERSIONS)
     return outlook.failure_risks(corrected.semester_results(versions), corrected.attempts(versions), first_scored_term)
 
 
-def student_profile_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+def student_profile_clusters(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Segment students by the level, trend and failures of their record, to plan advising."""
-    return profiles.segment_students(_semesters(spark, input_dir))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    return profiles.segment_students(_semesters(inputs))

@@ -8,7 +8,7 @@ from gradeledger.layers.validation import screen
 from gradeledger.loads.common import load_once, open_warehouse, quarantine_grades, write_terms
 from gradeledger.session import together
 from gradeledger.sources import tables
-from gradeledger.sources.inputs import read_input
+from gradeledger.sources.inputs import Inputs
 from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import ATTEMPT, ATTEMPT_VERSIONS, GRADE_VERSIONS
 from gradeledger.sources.warehouse import Load
@@ -25,8 +25,9 @@ def bronze_load_corrected(spark: SparkSession, input_dir: str, warehouse_dir: st
     The versions continue the chains of the grade store, in a table whose key includes the subject code.
     Returns the added versions.
     """
-    warehouse = open_warehouse(spark, input_dir, warehouse_dir, GRADE_VERSIONS)
-    staged = read_input(spark, input_dir, tables.STAGED_GRADES)
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    warehouse = open_warehouse(inputs, GRADE_VERSIONS)
+    staged = inputs.read(tables.STAGED_GRADES)
     accepted, rejected = screen(staged, corrected.ENTRY_RULES)
     before = warehouse.version()
 
@@ -47,13 +48,15 @@ def bronze_load_corrected(spark: SparkSession, input_dir: str, warehouse_dir: st
 
 def bronze_repair(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write, beside the grade store, a copy without the false versions that retakes and moved ordinals left."""
-    with open_warehouse(spark, input_dir, warehouse_dir, GRADE_VERSIONS).begin() as load:
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    with open_warehouse(inputs, GRADE_VERSIONS).begin() as load:
         return load.replace(tables.REPAIRED_VERSIONS, corrected.repaired_versions(load.stored(GRADE_VERSIONS)))
 
 
 def semestral_grades_corrected(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build semester averages that count every attempt once, cover all years and have no honors gap."""
-    with open_warehouse(spark, input_dir, warehouse_dir, GRADE_VERSIONS).begin() as load:
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    with open_warehouse(inputs, GRADE_VERSIONS).begin() as load:
         terms = materialize(corrected.term_results(_all_versions(load)))
         write_terms(load, tables.CORRECTED_SEMESTERS, tables.REJECTED_CORRECTED_SEMESTERS, terms)
     return load.written(tables.CORRECTED_SEMESTERS)
@@ -61,6 +64,7 @@ def semestral_grades_corrected(spark: SparkSession, input_dir: str, warehouse_di
 
 def academic_years_corrected(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Roll corrected semesters up by school year, keeping years that have only a second semester."""
-    with open_warehouse(spark, input_dir, warehouse_dir, GRADE_VERSIONS).begin() as load:
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    with open_warehouse(inputs, GRADE_VERSIONS).begin() as load:
         years = corrected.roll_up_years(corrected.semester_results(_all_versions(load)))
         return load.replace(tables.CORRECTED_YEARS, years)

@@ -12,7 +12,7 @@ from gradeledger.reports import operations, students
 from gradeledger.session import together
 from gradeledger.sources import tables
 from gradeledger.sources.calendar import Calendar
-from gradeledger.sources.inputs import read_input
+from gradeledger.sources.inputs import Inputs
 from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import (
     FIRST_WRITES,
@@ -26,40 +26,42 @@ from gradeledger.sources.tables import (
 from gradeledger.sources.warehouse import Load
 
 
-def _fetch_plans(spark: SparkSession, input_dir: str, requests: DataFrame, calendar: Calendar) -> DataFrame:
-    accounts = read_input(spark, input_dir, STUDENT_ACCOUNTS)
-    return fetching.fetch_plans(requests, accounts, read_input(spark, input_dir, LEGACY_GRADES), calendar)
+def _fetch_plans(inputs: Inputs, requests: DataFrame, calendar: Calendar) -> DataFrame:
+    accounts = inputs.read(STUDENT_ACCOUNTS)
+    return fetching.fetch_plans(requests, accounts, inputs.read(LEGACY_GRADES), calendar)
 
 
-def _categorized_requests(spark: SparkSession, input_dir: str, calendar: Calendar) -> DataFrame:
-    requests = read_input(spark, input_dir, tables.LOGIN_REQUESTS)
-    return fetching.categorized_requests(requests, _fetch_plans(spark, input_dir, requests, calendar), calendar)
+def _categorized_requests(inputs: Inputs, calendar: Calendar) -> DataFrame:
+    requests = inputs.read(tables.LOGIN_REQUESTS)
+    return fetching.categorized_requests(requests, _fetch_plans(inputs, requests, calendar), calendar)
 
 
-def outstanding_terms(spark: SparkSession, input_dir: str) -> DataFrame:
+def outstanding_terms(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Plan which terms still have to be fetched from the portal for every student who asked."""
-    requests = read_input(spark, input_dir, tables.LOGIN_REQUESTS)
-    return fetching.planned_terms(_fetch_plans(spark, input_dir, requests, Calendar.read(spark, input_dir)))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    requests = inputs.read(tables.LOGIN_REQUESTS)
+    return fetching.planned_terms(_fetch_plans(inputs, requests, inputs.calendar()))
 
 
-def request_categories(spark: SparkSession, input_dir: str) -> DataFrame:
+def request_categories(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Sort every login into new, returning, cached or failed, and count the portal calls it needs."""
-    logins = _categorized_requests(spark, input_dir, Calendar.read(spark, input_dir))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    logins = _categorized_requests(inputs, inputs.calendar())
     return logins.select("session_id", STUDENT, "user_category", "terms_outstanding", "terms_to_fetch")
 
 
-def portal_fetch_savings(spark: SparkSession, input_dir: str) -> DataFrame:
+def portal_fetch_savings(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show per day how many portal calls planning and the cache save against fetching every term."""
-    calendar = Calendar.read(spark, input_dir)
-    return operations.fetch_savings(_categorized_requests(spark, input_dir, calendar), calendar)
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    calendar = inputs.calendar()
+    return operations.fetch_savings(_categorized_requests(inputs, calendar), calendar)
 
 
-def term_backfill_plan(spark: SparkSession, input_dir: str) -> DataFrame:
+def term_backfill_plan(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find terms that incremental fetching will never ask for again although nothing is stored for them."""
-    accounts, grades, staged = (
-        read_input(spark, input_dir, table) for table in (STUDENT_ACCOUNTS, LEGACY_GRADES, STAGED_GRADES)
-    )
-    return fetching.skipped_terms(accounts, grades, staged, Calendar.read(spark, input_dir))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    accounts, grades, staged = map(inputs.read, (STUDENT_ACCOUNTS, LEGACY_GRADES, STAGED_GRADES))
+    return fetching.skipped_terms(accounts, grades, staged, inputs.calendar())
 
 
 def first_write_load(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -67,8 +69,9 @@ def first_write_load(spark: SparkSession, input_dir: str, warehouse_dir: str | N
 
     Returns the whole store, with the `session_id` that added each row.
     """
-    warehouse = open_warehouse(spark, input_dir, warehouse_dir, LEGACY_GRADES)
-    staged = read_input(spark, input_dir, STAGED_GRADES)
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    warehouse = open_warehouse(inputs, LEGACY_GRADES)
+    staged = inputs.read(STAGED_GRADES)
     load_once(warehouse, "first-write-grades", [staged], lambda load: insert_grades(load, staged))
     return warehouse.read(FIRST_WRITES).drop("staged_at")
 
@@ -78,8 +81,9 @@ def account_upsert(spark: SparkSession, input_dir: str, warehouse_dir: str | Non
 
     Returns the merged table, with the `action` taken on each row.
     """
-    warehouse = open_warehouse(spark, input_dir, warehouse_dir, STUDENT_ACCOUNTS)
-    staged = read_input(spark, input_dir, STAGED_GRADES)
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    warehouse = open_warehouse(inputs, STUDENT_ACCOUNTS)
+    staged = inputs.read(STAGED_GRADES)
     before = warehouse.version()
     load_once(warehouse, "accounts", [staged], lambda load: upsert_accounts(load, staged))
     return read_with_action(warehouse, STUDENT_ACCOUNTS, before)
@@ -87,7 +91,8 @@ def account_upsert(spark: SparkSession, input_dir: str, warehouse_dir: str | Non
 
 def student_metrics(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the metrics table: semester averages weighted from raw marks, with honors."""
-    with open_warehouse(spark, input_dir, warehouse_dir, LEGACY_GRADES).begin() as load:
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    with open_warehouse(inputs, LEGACY_GRADES).begin() as load:
         terms = materialize(first_write.term_results(load.stored(LEGACY_GRADES)))
         write_terms(load, STUDENT_METRICS, tables.REJECTED_METRICS, terms)
     return load.written(STUDENT_METRICS)
@@ -95,7 +100,8 @@ def student_metrics(spark: SparkSession, input_dir: str, warehouse_dir: str | No
 
 def student_history(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the history table: per school year, the semester results so far and a running average."""
-    with open_warehouse(spark, input_dir, warehouse_dir, LEGACY_GRADES).begin() as load:
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    with open_warehouse(inputs, LEGACY_GRADES).begin() as load:
         metrics = first_write.semester_metrics(load.stored(LEGACY_GRADES))
         return load.replace(STUDENT_HISTORY, first_write.yearly_history(metrics))
 
@@ -105,8 +111,9 @@ def level_corrections(spark: SparkSession, input_dir: str, warehouse_dir: str |
 
     Only the wrong rows are rewritten. Returns how many there were per student, year and stored level.
     """
-    staged = read_input(spark, input_dir, STAGED_GRADES)
-    with open_warehouse(spark, input_dir, warehouse_dir, LEGACY_GRADES).begin() as load:
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    staged = inputs.read(STAGED_GRADES)
+    with open_warehouse(inputs, LEGACY_GRADES).begin() as load:
         releveled = first_write.with_true_levels(load.stored(FIRST_WRITES), staged)
         corrected = load.upsert(
             FIRST_WRITES.extended(stored_level="int", first_year="int"),
@@ -124,8 +131,9 @@ def inverted_transform(spark: SparkSession, input_dir: str, warehouse_dir: str |
 
     Returns the whole history table, with `is_new`.
     """
-    warehouse = open_warehouse(spark, input_dir, warehouse_dir, LEGACY_GRADES, STUDENT_ACCOUNTS)
-    staged = read_input(spark, input_dir, STAGED_GRADES)
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    warehouse = open_warehouse(inputs, LEGACY_GRADES, STUDENT_ACCOUNTS)
+    staged = inputs.read(STAGED_GRADES)
     before = prepare_facts(warehouse)
     load_once(warehouse, "first-write-tables", [staged], lambda load: transform(load, "inverted_transform", staged))
     return warehouse.read_since(STUDENT_HISTORY, before)
@@ -136,11 +144,12 @@ def inverted_end_to_end(spark: SparkSession, input_dir: str, warehouse_dir: str
 
     Returns the semester rows of every student who logged in, cached ones too, with `is_new`.
     """
+    inputs = Inputs(spark, input_dir, warehouse_dir)
     stored = (LEGACY_GRADES, STUDENT_ACCOUNTS, tables.SESSION_LOGS, tables.ERROR_LOGS)
-    warehouse = open_warehouse(spark, input_dir, warehouse_dir, *stored)
-    responses = read_input(spark, input_dir, tables.PORTAL_RESPONSES)
-    requests = read_input(spark, input_dir, tables.LOGIN_REQUESTS)
-    calendar = Calendar.read(spark, input_dir)
+    warehouse = open_warehouse(inputs, *stored)
+    responses = inputs.read(tables.PORTAL_RESPONSES)
+    requests = inputs.read(tables.LOGIN_REQUESTS)
+    calendar = inputs.calendar()
     before = prepare_facts(warehouse)
 
     def apply(load: Load) -> None:
@@ -162,4 +171,4 @@ def inverted_end_to_end(spark: SparkSession, input_dir: str, warehouse_dir: str
 
     load_once(warehouse, "first-write-responses", [responses, requests], apply)
     metrics = of_students(warehouse.read_since(STUDENT_METRICS, before), students_of(requests))
-    return students.served_semesters(metrics, "is_new")
+    return students.shown_semesters(metrics, "is_new")

@@ -3,57 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeledger.layers import audit, gold, pages, staging, validation
+from gradeledger.layers import audit, pages, staging, validation
 from gradeledger.loads.common import load_once, open_warehouse
 from gradeledger.loads.portal import log_errors, log_sessions, read_responses, set_aside_unreadable
+from gradeledger.plans.served import served_semesters
 from gradeledger.session import together
 from gradeledger.sources import tables
 from gradeledger.sources.calendar import Calendar
-from gradeledger.sources.inputs import read_input
+from gradeledger.sources.inputs import Inputs
 from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import STUDENT
 from gradeledger.sources.warehouse import Warehouse
 
 
-def _responses(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_input(spark, input_dir, tables.PORTAL_RESPONSES)
+def _pages(inputs: Inputs) -> DataFrame:
+    return pages.parse_responses(inputs.read(tables.PORTAL_RESPONSES)).where(pages.IS_PAGE)
 
 
-def _pages(spark: SparkSession, input_dir: str) -> DataFrame:
-    return pages.parse_responses(_responses(spark, input_dir)).where(pages.IS_PAGE)
+def _classified(responses: DataFrame, calendar: Calendar) -> DataFrame:
+    return staging.classify_rows(pages.parse_responses(responses), calendar)
 
 
-def _classified(responses: DataFrame, input_dir: str) -> DataFrame:
-    return staging.classify_rows(pages.parse_responses(responses), Calendar.read(responses.sparkSession, input_dir))
-
-
-def response_envelopes(spark: SparkSession, input_dir: str) -> DataFrame:
+def response_envelopes(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Decode every landed response and tell grade pages from empty answers and broken ones."""
-    opened = pages.open_responses(_responses(spark, input_dir))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    opened = pages.open_responses(inputs.read(tables.PORTAL_RESPONSES))
     return opened.select("response_id", *pages.PORTAL_SESSION, "term", "outcome", "fragment").distinct()
 
 
-def html_grade_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+def html_grade_rows(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Extract the grade rows of every page as lists of cell texts, before any cleaning."""
-    rows = pages.table_rows(pages.delivered_once(_pages(spark, input_dir))).where(pages.is_grade_row("cells"))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    rows = pages.table_rows(pages.delivered_once(_pages(inputs))).where(pages.is_grade_row("cells"))
     return rows.select("response_id", "row_index", *pages.PORTAL_SESSION, "term", "cells")
 
 
-def response_headers(spark: SparkSession, input_dir: str) -> DataFrame:
+def response_headers(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List each page's normalised column headers, to detect changes in the portal's layout."""
-    headers = _pages(spark, input_dir).select("response_id", "headers").distinct()
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    headers = _pages(inputs).select("response_id", "headers").distinct()
     return headers.withColumns({"missing": pages.missing_headers(), "conforming": pages.headers_conform()})
 
 
-def session_programs(spark: SparkSession, input_dir: str) -> DataFrame:
+def session_programs(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Read each session's degree program from the last page that it fetched."""
-    return pages.portal_sessions(_pages(spark, input_dir)).drop("staged_at")
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    return pages.portal_sessions(_pages(inputs)).drop("staged_at")
 
 
-def ingest_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
+def ingest_funnel(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Account for every HTML table row, per term, by the cleaning rule that dropped or kept it."""
-    distinct_pages = pages.delivered_once(_pages(spark, input_dir))
-    return staging.count_fates(staging.classify_rows(distinct_pages, Calendar.read(spark, input_dir)))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    distinct_pages = pages.delivered_once(_pages(inputs))
+    return staging.count_fates(staging.classify_rows(distinct_pages, inputs.calendar()))
 
 
 def stage_portal_responses(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -62,8 +64,9 @@ def stage_portal_responses(spark: SparkSession, input_dir: str, warehouse_dir: s
     Unreadable responses go to the error log and unusable rows to quarantine, each row on its own, so nothing
     else of the session is held up. Returns the staging table.
     """
-    warehouse = open_warehouse(spark, input_dir, warehouse_dir, tables.ERROR_LOGS)
-    classified = read_responses(_responses(spark, input_dir), Calendar.read(spark, input_dir))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    warehouse = open_warehouse(inputs, tables.ERROR_LOGS)
+    classified = read_responses(inputs.read(tables.PORTAL_RESPONSES), inputs.calendar())
     with warehouse.begin() as load:
         together(
             spark,
@@ -78,10 +81,11 @@ def grade_row_rejects(spark: SparkSession, input_dir: str, warehouse_dir: str |
 
     Returns the appended rows.
     """
+    inputs = Inputs(spark, input_dir, warehouse_dir)
     warehouse = Warehouse(spark, warehouse_dir)
     before = warehouse.version()
-    responses = _responses(spark, input_dir)
-    cells = staging.rejected_cells(_classified(responses, input_dir))
+    responses = inputs.read(tables.PORTAL_RESPONSES)
+    cells = staging.rejected_cells(_classified(responses, inputs.calendar()))
     load_once(warehouse, "rejected-cells", [responses], lambda load: load.append(tables.REJECTED_CELLS, cells))
     return warehouse.read_since(tables.REJECTED_CELLS, before).where("is_new").drop("is_new")
 
@@ -91,8 +95,9 @@ def strict_session_verdicts(spark: SparkSession, input_dir: str, warehouse_dir:
 
     Returns every session's verdict: 'loadable', 'failed' or 'empty'.
     """
-    responses = _responses(spark, input_dir)
-    classified = read_responses(responses, Calendar.read(spark, input_dir))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    responses = inputs.read(tables.PORTAL_RESPONSES)
+    classified = read_responses(responses, inputs.calendar())
     staged = materialize(staging.staged_rows(classified))
     verdicts = materialize(staging.judge_sessions(classified, staged))
 
@@ -112,21 +117,21 @@ def strict_session_verdicts(spark: SparkSession, input_dir: str, warehouse_dir:
 
 def error_log_append(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append one error row per unusable portal response to the error log. Returns the appended rows."""
-    classified = _classified(_responses(spark, input_dir), input_dir)
-    with open_warehouse(spark, input_dir, warehouse_dir, tables.ERROR_LOGS).begin() as load:
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    classified = _classified(inputs.read(tables.PORTAL_RESPONSES), inputs.calendar())
+    with open_warehouse(inputs, tables.ERROR_LOGS).begin() as load:
         appended = log_errors(load, classified)
     return appended.select("response_id", "log_id", "logged_at", STUDENT, "reason", "error")
 
 
 def session_audit_append(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append one audit row per processed login to the session log. Returns the appended rows."""
-    responses = _responses(spark, input_dir)
-    logins = audit.uncached_logins(
-        read_input(spark, input_dir, tables.LOGIN_REQUESTS), read_input(spark, input_dir, tables.STUDENT_ACCOUNTS)
-    )
-    extracted = staging.usable_rows(_classified(responses, input_dir))
-    served = gold.semester_results(read_input(spark, input_dir, tables.GRADE_VERSIONS))
-    with open_warehouse(spark, input_dir, warehouse_dir, tables.SESSION_LOGS).begin() as load:
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    responses = inputs.read(tables.PORTAL_RESPONSES)
+    logins = audit.uncached_logins(inputs.read(tables.LOGIN_REQUESTS), inputs.read(tables.STUDENT_ACCOUNTS))
+    extracted = staging.usable_rows(_classified(responses, inputs.calendar()))
+    served = served_semesters(inputs)
+    with open_warehouse(inputs, tables.SESSION_LOGS).begin() as load:
         appended = log_sessions(load, logins, responses, extracted, served)
     return appended.select("session_id", *tables.SESSION_LOGS.columns)
 
@@ -136,8 +141,9 @@ def staged_rule_violations(spark: SparkSession, input_dir: str, warehouse_dir: s
 
     The offending rows are stored with their rules. Returns how many rows of each session break each rule.
     """
-    staged = read_input(spark, input_dir, tables.STAGED_GRADES)
-    calendar = Calendar.read(spark, input_dir)
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    staged = inputs.read(tables.STAGED_GRADES)
+    calendar = inputs.calendar()
     with Warehouse(spark, warehouse_dir).begin() as load:
         offending = load.replace(tables.RULE_VIOLATIONS, validation.offending_rows(staged, calendar))
     broken = offending.withColumn("rule", F.explode("rules"))
@@ -146,6 +152,7 @@ def staged_rule_violations(spark: SparkSession, input_dir: str, warehouse_dir: s
 
 def staged_dedup(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the staging table with the distinct staged rows. Returns them with their number of `copies`."""
-    staged = read_input(spark, input_dir, tables.STAGED_GRADES)
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    staged = inputs.read(tables.STAGED_GRADES)
     with Warehouse(spark, warehouse_dir).begin() as load:
         return load.replace(tables.STAGING.extended(copies="bigint"), validation.count_copies(staged))

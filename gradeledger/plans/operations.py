@@ -3,47 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeledger.reports import operations
-from gradeledger.sources.inputs import read_input
+from gradeledger.sources.inputs import Inputs
 from gradeledger.sources.tables import ERROR_LOGS, LOGIN_REQUESTS, SESSION_LOGS, STAGED_GRADES
 
 
-def session_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+def session_metrics(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Roll the session log up by day, user category and status: volume, rows served, latency and duration."""
-    return operations.daily_metrics(read_input(spark, input_dir, SESSION_LOGS))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    return operations.daily_metrics(inputs.read(SESSION_LOGS))
 
 
-def portal_outages(spark: SparkSession, input_dir: str) -> DataFrame:
+def portal_outages(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find the periods in which the portal was down, and how many students they hit."""
-    return operations.outages(read_input(spark, input_dir, SESSION_LOGS))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    return operations.outages(inputs.read(SESSION_LOGS))
 
 
-def error_signatures(spark: SparkSession, input_dir: str) -> DataFrame:
+def error_signatures(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Group the error log into kinds of failure, ignoring the numbers that vary within a message."""
-    return operations.failure_kinds(read_input(spark, input_dir, ERROR_LOGS))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    return operations.failure_kinds(inputs.read(ERROR_LOGS))
 
 
-def session_errors(spark: SparkSession, input_dir: str) -> DataFrame:
+def session_errors(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Attribute each fetch error to its session, revealing partial loads that were logged as a success."""
-    errors = read_input(spark, input_dir, ERROR_LOGS)
-    return operations.errors_in_sessions(errors, read_input(spark, input_dir, SESSION_LOGS))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    errors = inputs.read(ERROR_LOGS)
+    return operations.errors_in_sessions(errors, inputs.read(SESSION_LOGS))
 
 
-def request_record_age(spark: SparkSession, input_dir: str) -> DataFrame:
+def request_record_age(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find for every login the student's latest earlier extraction, to judge how stale a cached answer is."""
-    requests = read_input(spark, input_dir, LOGIN_REQUESTS)
-    return operations.record_ages(requests, read_input(spark, input_dir, STAGED_GRADES))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    requests = inputs.read(LOGIN_REQUESTS)
+    return operations.record_ages(requests, inputs.read(STAGED_GRADES))
 
 
-def approx_active_students(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_active_students(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate how many different students used the service each day and in the 30 days up to it."""
-    return operations.active_students(read_input(spark, input_dir, SESSION_LOGS))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    return operations.active_students(inputs.read(SESSION_LOGS))
 
 
-def approx_latency_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_latency_quantiles(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate the median and tail of portal latency per week and user category."""
-    return operations.weekly_latency(read_input(spark, input_dir, SESSION_LOGS))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    return operations.weekly_latency(inputs.read(SESSION_LOGS))
 
 
-def approx_heavy_students(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_heavy_students(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find the accounts whose repeated extractions make up a large share of the staged volume."""
-    return operations.heavy_accounts(read_input(spark, input_dir, STAGED_GRADES))
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    return operations.heavy_accounts(inputs.read(STAGED_GRADES))

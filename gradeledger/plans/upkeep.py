@@ -12,7 +12,7 @@ from gradeledger.loads.first_write import insert_facts
 from gradeledger.loads.versioned import DERIVED, refresh_layers
 from gradeledger.operators.merging import check_key
 from gradeledger.session import together
-from gradeledger.sources.inputs import read_input
+from gradeledger.sources.inputs import Inputs
 from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import (
     BRONZE,
@@ -38,10 +38,11 @@ def warehouse_bootstrap(spark: SparkSession, input_dir: str, warehouse_dir: str
     Tables that exist already are left as they are. Nothing is published if an input lacks a column, or if
     a key is repeated or null. Returns the number of rows and students of every table.
     """
+    inputs = Inputs(spark, input_dir, warehouse_dir)
     warehouse = Warehouse(spark, warehouse_dir)
 
     def import_table(load: Load, table: Table) -> None:
-        check_key(table, load.replace(table, read_input(spark, input_dir, table)))
+        check_key(table, load.replace(table, inputs.read(table)))
 
     with warehouse.begin() as load:
         missing = {table for table in CORE_TABLES if not load.last_written(table)}
@@ -76,7 +77,8 @@ def legacy_store_migration(spark: SparkSession, input_dir: str, warehouse_dir: s
     Attempts without a grade, or whose key another subject has, are quarantined. A second run adds nothing.
     Returns all these attempts, each with its `outcome`.
     """
-    with open_warehouse(spark, input_dir, warehouse_dir, GRADE_VERSIONS, LEGACY_GRADES).begin() as load:
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    with open_warehouse(inputs, GRADE_VERSIONS, LEGACY_GRADES).begin() as load:
         missing = materialize(missing_attempts(load.stored(LEGACY_GRADES), load.stored(GRADE_VERSIONS)))
         is_migrated = F.col("outcome") == MIGRATED
         migrated = missing.where(is_migrated).selectExpr("*", "NULL AS session_id", "NULL AS staged_at")

@@ -13,7 +13,7 @@ _SUBJECT_FIELDS = ("descriptive", "equivalent_grade", "units", "remarks", "acade
 _SUBJECT_ORDER = ("term_code", "subject_number", "entry_number", "equivalent_grade")
 
 
-def served_semesters(semesters: DataFrame, *extra_columns: str) -> DataFrame:
+def shown_semesters(semesters: DataFrame, *extra_columns: str) -> DataFrame:
     """The columns of either design's semester table that students are shown."""
     return semesters.select(*STUDENT_TERM, *_SEMESTER_FIELDS, *extra_columns)
 

@@ -3,10 +3,9 @@
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeledger.sources.inputs import read_input
 from gradeledger.sources.tables import TERM_CALENDAR
 
 # The calendar gains two terms a year, so a longer one is a wrong file, not a large university.
@@ -25,8 +24,8 @@ class Calendar:
     term_codes: dict[str, int]
 
     @classmethod
-    def read(cls, spark: SparkSession, input_dir: str) -> "Calendar":
-        terms = read_input(spark, input_dir, TERM_CALENDAR).take(MAX_TERMS + 1)
+    def of(cls, rows: DataFrame) -> "Calendar":
+        terms = rows.take(MAX_TERMS + 1)
         if len(terms) > MAX_TERMS:
             raise ValueError(f"{TERM_CALENDAR.name} holds more than {MAX_TERMS} terms")
         return cls({row.term: row.term_code for row in terms})

@@ -1,31 +1,64 @@
-"""Reading input tables, each a Parquet file or folder named `<table>.parquet`."""
+"""Reading the tables that a job starts from."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeledger.sources.tables import STAGED_GRADES, STAGING, Table
-from gradeledger.sources.warehouse import Warehouse
+from gradeledger.sources.calendar import Calendar
+from gradeledger.sources.folders import Folder
+from gradeledger.sources.tables import STAGED_GRADES, STAGING, TERM_CALENDAR, Table
+from gradeledger.sources.warehouse import Warehouse, last_written
+
 
+class MissingInputError(FileNotFoundError):
+    """Neither the input folder nor the warehouse has a table that a job needs."""
 
-def input_name(table: Table) -> str:
-    return f"{table.name}.parquet"
 
+class Inputs:
+    """An input folder, in which each table is a Parquet file or folder named `<table>.parquet`, and a warehouse.
 
-def read_input(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
-    """Read an input table. If the folder is a warehouse that has the table, its published state is read."""
-    warehouse = Warehouse(spark, input_dir)
-    parts = warehouse.parts().get(STAGING.name if table is STAGED_GRADES else table.name)
-    return warehouse.scan(table, parts) if parts else read_files(spark, input_dir, table)
+    The input folder may itself be a warehouse, whose staging table then stands for the staged rows.
+    """
 
+    def __init__(self, spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> None:
+        self.spark = spark
+        self.warehouse_dir = warehouse_dir
+        self._folder = Folder(spark, input_dir)
+        self._warehouse = Warehouse(spark, warehouse_dir or input_dir)
+        # All tables are read as of one version, whatever is published in the meantime.
+        self._parts = self._warehouse.parts()
 
-def read_files(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
-    """Read a table's files under its declared schema, matching columns by name.
+    def read(self, table: Table) -> DataFrame:
+        """A table of the warehouse, or else of the input folder."""
+        if table.name in self._parts:
+            return self._warehouse.scan(table, self._parts[table.name])
+        source = Warehouse(self.spark, self._folder.path)
+        parts = source.parts().get(STAGING.name if table is STAGED_GRADES else table.name)
+        return source.scan(table, parts) if parts else self.read_files(table)
 
-    Spark would fill a column that the files lack with nulls, so a file footer is checked first.
-    """
-    path = f"{input_dir}/{input_name(table)}"
-    table.require_columns(spark.read.parquet(path).columns)
-    return spark.read.schema(table.schema).parquet(path)
+    def derived(self, table: Table, store: Table, rule: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A derived table as the warehouse serves it; if that is missing or behind its store, `rule` builds it."""
+        if last_written(self._parts.get(table.name, [])) >= last_written(self._parts.get(store.name, [])) > 0:
+            return self.read(table)
+        return rule(self.read(store))
+
+    def calendar(self) -> Calendar:
+        return Calendar.of(self.read_files(TERM_CALENDAR))
+
+    def path_of(self, table: Table) -> str | None:
+        """Where the input folder has a table's files, if it does."""
+        name = f"{table.name}.parquet"
+        return f"{self._folder.path}/{name}" if self._folder.exists(name) else None
+
+    def read_files(self, table: Table) -> DataFrame:
+        """A table of the input folder under its declared schema, with columns matched by name."""
+        path = self.path_of(table)
+        if path is None:
+            raise MissingInputError(f"{self._folder.path} has no {table.name}.parquet")
+        # Spark would fill a column that the files lack with nulls, so a file footer is checked first.
+        table.require_columns(self.spark.read.parquet(path).columns)
+        return self.spark.read.schema(table.schema).parquet(path)
 
 
 def fingerprint(*deliveries: DataFrame) -> str:

@@ -46,6 +46,11 @@ class Selection(NamedTuple):
     keys: DataFrame
 
 
+def last_written(parts: Sequence[Part]) -> int:
+    """The version that last changed a table with these parts; 0 if it has none."""
+    return max((part.version for part in parts), default=0)
+
+
 def _version_file(version: int) -> str:
     return f"_versions/{version:012d}.json"
 
@@ -160,7 +165,7 @@ class Load:
 
     def last_written(self, table: Table) -> int:
         """The version that last wrote the table, which may be this load's; 0 if it does not exist."""
-        return max((part.version for part in self._parts(table)), default=0)
+        return last_written(self._parts(table))
 
     def has_written(self, *tables: Table) -> bool:
         return all(table.name in self._changed for table in tables)

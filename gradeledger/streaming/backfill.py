@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from gradeledger.sources.folders import Folder
-from gradeledger.sources.inputs import fingerprint, read_files
+from gradeledger.sources.inputs import Inputs, fingerprint
 from gradeledger.sources.tables import Table
 from gradeledger.streaming.job import StreamJob
 
@@ -31,7 +31,7 @@ def backfill(job: StreamJob, input_dir: str, deliveries: int = DELIVERIES) -> No
 
 def _slice(job: StreamJob, landing: Folder, input_dir: str, table: Table, deliveries: int) -> tuple[str, str]:
     """Write a table's slices where the stream does not look. Returns their folder and the name to land them by."""
-    rows = read_files(job.warehouse.spark, input_dir, table)
+    rows = Inputs(job.warehouse.spark, input_dir).read_files(table)
     position = F.col("_metadata.row_index")
     longest_file = (rows.select(position.alias("position")).agg(F.max("position")).first()[0] or 0) + 1
     waiting = f"waiting/{uuid.uuid4().hex}"

@@ -14,6 +14,7 @@ from gradeledger.loads.common import open_warehouse, record_load
 from gradeledger.loads.versioned import prepare_layers, refresh_layers
 from gradeledger.operators.picking import first_per_key
 from gradeledger.session import together
+from gradeledger.sources.inputs import Inputs
 from gradeledger.sources.tables import (
     BRONZE,
     FIRST_WRITES,
@@ -74,7 +75,7 @@ def _apply_versioned(load: Load, staged: DataFrame) -> None:
 
 def standard_transform_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:
     """Replay arriving sessions into bronze in order of time, and refresh silver and gold for their students."""
-    warehouse = open_warehouse(spark, input_dir, warehouse_dir, GRADE_VERSIONS)
+    warehouse = open_warehouse(Inputs(spark, input_dir, warehouse_dir), GRADE_VERSIONS)
     prepare_layers(warehouse, catch_up=refresh_layers)
     return StreamJob("standard_transform", warehouse, (STAGED_GRADES,), _apply_versioned)
 
@@ -107,7 +108,7 @@ def _apply_first_writes(load: Load, staged: DataFrame) -> None:
 
 def first_write_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:
     """Insert arriving grades into the first-write store, where first means earliest staged, not first to land."""
-    warehouse = open_warehouse(spark, input_dir, warehouse_dir, LEGACY_GRADES)
+    warehouse = open_warehouse(Inputs(spark, input_dir, warehouse_dir), LEGACY_GRADES)
     return StreamJob("first_write", warehouse, (STAGED_GRADES,), _apply_first_writes)
 
 

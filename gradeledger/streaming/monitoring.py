@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gradeledger.functions.clock import MINUTE, time_slot
 from gradeledger.layers.fetching import CACHED_USER, PORTAL_ERROR
 from gradeledger.sources.calendar import Calendar
+from gradeledger.sources.inputs import Inputs
 from gradeledger.sources.tables import LOGIN_REQUESTS, PORTAL_RESPONSES, SESSION_LOGS, STAGED_GRADES, STUDENT, Table
 from gradeledger.sources.warehouse import Load, Warehouse
 from gradeledger.streaming.backfill import backfill
@@ -134,7 +135,7 @@ def completion_states(events: DataFrame, calendar: Calendar) -> DataFrame:
 
 def request_completion_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:
     """Keep every login's state current as logins and responses arrive, in either order."""
-    calendar = Calendar.read(spark, input_dir)
+    calendar = Inputs(spark, input_dir).calendar()
 
     def as_events(requests: DataFrame, responses: DataFrame) -> DataFrame:
         logins = requests.where("connect_error IS NULL").selectExpr("session_id", STUDENT, "requested_at AS at")

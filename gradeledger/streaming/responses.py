@@ -14,6 +14,7 @@ from gradeledger.loads.portal import read_responses, set_aside_unreadable
 from gradeledger.operators.picking import first_per_key
 from gradeledger.session import together
 from gradeledger.sources.calendar import Calendar
+from gradeledger.sources.inputs import Inputs
 from gradeledger.sources.tables import (
     ATTEMPT,
     CORRECTED_SEMESTERS,
@@ -78,7 +79,7 @@ def _apply_responses(calendar: Calendar, load: Load, responses: DataFrame) -> No
 
 def responses_to_gold_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:
     """Keep current grades and semester averages up to date from responses that arrive in any order."""
-    apply = partial(_apply_responses, Calendar.read(spark, input_dir))
+    apply = partial(_apply_responses, Inputs(spark, input_dir).calendar())
     return StreamJob("responses_to_gold", Warehouse(spark, warehouse_dir), (PORTAL_RESPONSES,), apply)
 
 

@@ -32,6 +32,7 @@ def test_load_then_look_at_both_versions_and_report(spark, tmp_path):
     assert column("equivalent_grade", *show) == [1.0, 3.0]
     assert column("equivalent_grade", *show, "--version", "1") == [3.0]
     assert column(STUDENT, "run", "honors_list", "--input", warehouse_dir) == [1]
+    assert column(STUDENT, "run", "honors_streaks", "--input", input_dir, "--warehouse", warehouse_dir) == [1]
 
 
 def test_follow_reads_what_has_landed(spark, tmp_path, warehouse):
@@ -45,3 +46,9 @@ def test_an_option_that_the_job_would_ignore_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "honors_rates", "--input", "anywhere", "--cutoff", "2026-01-01"])
     assert "honors_rates does not take --cutoff" in capsys.readouterr().err
+
+
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "semestral_grades", "--input", str(tmp_path)])
+    assert capsys.readouterr().err == f"gradeledger: error: file:{tmp_path} has no grade_versions.parquet\n"

@@ -1,5 +1,7 @@
 """Whole loads into a lasting warehouse: what they write on the side, and how they survive reruns and failures."""
 
+from pathlib import Path
+
 import pytest
 
 from gradeledger.layers import bronze, gold, silver
@@ -10,7 +12,9 @@ from gradeledger.operators.merging import KeyViolationError, check_key
 from gradeledger.plans import first_write as first_write_jobs
 from gradeledger.plans import versioned as versioned_jobs
 from gradeledger.plans.ingest import error_log_append
+from gradeledger.plans.served import served_semesters
 from gradeledger.plans.upkeep import warehouse_bootstrap
+from gradeledger.sources.inputs import Inputs
 from gradeledger.sources.tables import (
     ACADEMIC_YEARS,
     BRONZE,
@@ -169,3 +173,13 @@ def test_bootstrap_publishes_nothing_if_a_key_repeats(spark, warehouse, tmp_path
     with pytest.raises(KeyViolationError, match="legacy_grades"):
         warehouse_bootstrap(spark, input_dir, warehouse.path)
     assert warehouse.version() == 0
+
+
+def test_reports_read_the_stored_semester_table_only_while_it_is_current(spark, warehouse, tmp_path):
+    input_dir = write_inputs(tmp_path / "inputs", grade_versions=STORE, staged_grades=RETAKE)
+    versioned_jobs.semestral_grades(spark, input_dir, warehouse.path)
+    files = served_semesters(Inputs(spark, input_dir, warehouse.path)).inputFiles()
+    assert {Path(file).parents[1].name for file in files} == {SEMESTRAL_GRADES.name}
+
+    versioned_jobs.bronze_load(spark, input_dir, warehouse.path)
+    assert values(served_semesters(Inputs(spark, input_dir, warehouse.path)), "term_code") == [20231, 20241]

@@ -156,8 +156,8 @@ def test_verification_catches_the_gap_and_failed_subjects(spark):
 def test_lists_are_exported_by_term_with_shared_ranks_and_never_overwritten(spark, tmp_path):
     versions = [stored("A", grade, student=student) for student, grade in enumerate([1.0, 1.0, 1.25, 1.5, 3.0])]
     input_dir, export_dir = write_inputs(tmp_path, grade_versions=versions), tmp_path / "lists"
-    lists = honors_list(spark, input_dir, str(export_dir))
+    lists = honors_list(spark, input_dir, export_dir=str(export_dir))
     assert values(lists, STUDENT, "list_rank") == [(0, 1), (1, 1), (2, 3), (3, 1)]
     assert [folder.name for folder in export_dir.glob("*=*")] == ["term_code=20231"]
     with pytest.raises(Exception, match="already exists"):
-        honors_list(spark, input_dir, str(export_dir))
+        honors_list(spark, input_dir, export_dir=str(export_dir))

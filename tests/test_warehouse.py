@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from gradeledger.loads.common import compact
 from gradeledger.session import together
 from gradeledger.settings import MAX_TABLE_PARTS
-from gradeledger.sources.calendar import MAX_TERMS, Calendar
-from gradeledger.sources.inputs import read_input
+from gradeledger.sources.calendar import MAX_TERMS
+from gradeledger.sources.inputs import Inputs
 from gradeledger.sources.scratch import CHECKPOINT_DIR, discarding_intermediates, materialize, shared_space
 from gradeledger.sources.tables import MissingColumnsError, Table
 from gradeledger.sources.warehouse import ConcurrentLoadError, Warehouse
@@ -123,15 +123,15 @@ def test_a_task_that_dies_halfway_leaves_no_extra_rows(spark, warehouse):
 
 def test_inputs_are_matched_by_name_and_refused_if_incomplete(spark, tmp_path):
     spark.sql("SELECT 'a' AS name, 0 AS extra, 1L AS id").write.parquet(str(tmp_path / "names.parquet"))
-    assert values(read_input(spark, str(tmp_path), NAMES), "id", "name") == [(1, "a")]
+    assert values(Inputs(spark, str(tmp_path)).read(NAMES), "id", "name") == [(1, "a")]
     with pytest.raises(MissingColumnsError, match="age"):
-        read_input(spark, str(tmp_path), NAMES.extended(age="int"))
+        Inputs(spark, str(tmp_path)).read(NAMES.extended(age="int"))
 
 
 def test_an_implausibly_long_calendar_is_refused(spark, tmp_path):
     terms = [{"term": str(number), "term_code": number} for number in range(MAX_TERMS + 1)]
     with pytest.raises(ValueError, match="more than"):
-        Calendar.read(spark, write_inputs(tmp_path, term_calendar=terms))
+        Inputs(spark, write_inputs(tmp_path, term_calendar=terms)).calendar()
 
 
 def test_intermediates_lie_in_the_clusters_folder_and_only_they_are_removed(spark, tmp_path):
