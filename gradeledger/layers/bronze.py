@@ -28,9 +28,14 @@ def _join_later_entries(versions: DataFrame, how: str) -> DataFrame:
     them instead of being sorted. It is read three times, so it should be files rather than a computation.
     """
     is_revision = F.col("entry_number") > versions.agg(F.min("entry_number")).scalar()
-    revised = versions.where(is_revision).groupBy(*STUDENT_SUBJECT).agg(F.max("entry_number"))
+    revised = (
+        versions.where(is_revision)
+        .groupBy(*STUDENT_SUBJECT)
+        .agg(F.max("entry_number"), F.expr("max_by(term_code, struct(entry_number, term_code))"))
+        .toDF("revised_student", "revised_code", "highest_entry", "superseded_in")
+    )
     is_later = f"{STUDENT} = revised_student AND code = revised_code AND entry_number < highest_entry"
-    return versions.join(revised.toDF("revised_student", "revised_code", "highest_entry"), F.expr(is_later), how)
+    return versions.join(revised, F.expr(is_later), how)
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
@@ -43,9 +48,9 @@ def superseded_versions(versions: DataFrame) -> DataFrame:
     return _join_later_entries(versions, "semi")
 
 
-def flag_current(versions: DataFrame) -> DataFrame:
-    """All rows, with `is_current`."""
-    return _join_later_entries(versions, "left").selectExpr(*versions.columns, "highest_entry IS NULL AS is_current")
+def flag_superseded(versions: DataFrame) -> DataFrame:
+    """All rows, with `superseded_in`: null if current, else the last term that holds a current version."""
+    return _join_later_entries(versions, "left").select(*versions.columns, "superseded_in")
 
 
 class BronzeLoad(NamedTuple):

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeledger.layers.sessions import students_of
+from gradeledger.operators.partitioning import prefilter
 from gradeledger.sources.calendar import Calendar
+from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import STUDENT, STUDENT_TERM
 
 NEW_USER = "NEW_USER"
@@ -82,16 +84,17 @@ def skipped_terms(accounts: DataFrame, grades: DataFrame, staged: DataFrame, cal
     The signs are an earlier stored term, or staged rows of the term itself.
     """
     is_hole = "term -> term.term_code <= watermark AND array_contains(stored_terms, term.term_code) IS NOT TRUE"
-    holes = (
+    holes = materialize(
         accounts.select(STUDENT, _watermark().alias("watermark"))
         .join(_stored_terms(grades), STUDENT, "left")
         .withColumn("calendar", calendar.terms_newest_first())
         .selectExpr("*", f"inline(filter(calendar, {is_hole}))")
+        .selectExpr(*STUDENT_TERM, "term", "watermark", "array_min(stored_terms) < term_code AS follows_stored_term")
     )
-    staged_subjects = staged.groupBy(*STUDENT_TERM).agg(F.count_distinct("code").alias("staged_subjects"))
+    in_holes = prefilter(staged, holes.select(*STUDENT_TERM), holes.count())
+    staged_subjects = in_holes.groupBy(*STUDENT_TERM).agg(F.count_distinct("code").alias("staged_subjects"))
     return (
-        holes.withColumn("follows_stored_term", F.expr("array_min(stored_terms) < term_code"))
-        .join(staged_subjects, list(STUDENT_TERM), "left")
+        holes.join(staged_subjects, list(STUDENT_TERM), "left")
         .where("follows_stored_term OR staged_subjects IS NOT NULL")
         .selectExpr(*STUDENT_TERM, "term", "watermark", "coalesce(staged_subjects, 0) AS staged_subjects")
     )

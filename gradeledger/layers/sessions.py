@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeledger.functions.grading import academic_level
-from gradeledger.operators.partitioning import may_broadcast
+from gradeledger.operators.partitioning import prefilter
 from gradeledger.operators.running import blocks_of_large_owners
 from gradeledger.settings import LARGE_GROUP_ROWS
 from gradeledger.sources.scratch import materialize
@@ -32,9 +32,7 @@ class Backlog:
 
     def narrow(self, stored: DataFrame) -> DataFrame:
         """A stored table with at least this backlog's students. A small backlog sheds the others in the scan."""
-        if not may_broadcast(self.sessions, self._session_count):
-            return stored
-        return of_students(stored, F.broadcast(self.sessions.select(STUDENT)))
+        return prefilter(stored, self.sessions.select(STUDENT), self._session_count)
 
 
 def summarize_sessions(staged: DataFrame, counted: Column | None = None) -> DataFrame:

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeledger.operators.partitioning import has_large_group
+from gradeledger.settings import LARGE_GROUP_ROWS
 from gradeledger.sources.calendar import Calendar
+from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import RULE_VIOLATIONS, STUDENT
 
 NULL_GRADE = "null_grade"
@@ -56,9 +57,10 @@ def offending_rows(staged: DataFrame, calendar: Calendar) -> DataFrame:
 
     # Whole rows are compared only where a place on a page is taken more than once, which is rare.
     place = ["session_id", STUDENT, "term_code", "subject_number"]
-    rows = count_copies(staged) if has_large_group(staged, "session_id") else staged.withColumn("copies", F.lit(1))
-    crowded = staged.groupBy(place).agg(F.expr("count(*) > 1 AS is_crowded")).where("is_crowded")
-    suspects = rows.join(crowded, place, "left").where(F.col("is_crowded") | breaks_one_alone)
+    crowded = materialize(staged.groupBy(place).agg(F.count("*").alias("rivals")).where("rivals > 1"))
+    is_flooded = not crowded.where(F.col("rivals") > LARGE_GROUP_ROWS.get(staged.sparkSession)).isEmpty()
+    rows = count_copies(staged) if is_flooded else staged.withColumn("copies", F.lit(1))
+    suspects = rows.join(crowded, place, "left").where(F.isnotnull("rivals") | breaks_one_alone)
     variants = suspects.groupBy(*staged.columns).agg(F.sum("copies").alias("copies"))
 
     broken[KEY_CONFLICT] = F.count("*").over(Window.partitionBy(place)) > 1

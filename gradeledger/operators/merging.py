@@ -43,6 +43,12 @@ def absent_rows(table: Table, target: DataFrame, source: DataFrame) -> DataFrame
     return matched.where("is_stored IS NULL").select(*source.columns)
 
 
+def unseen_rows(seen: DataFrame, source: DataFrame) -> DataFrame:
+    """The distinct source rows that `seen` lacks. Unlike `subtract`, it combines copies before its one shuffle."""
+    both = source.withColumn("is_new", F.lit(True)).unionByName(seen.withColumn("is_new", F.lit(False)))
+    return both.groupBy(*source.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
+
+
 def merge_changes(
     table: Table, target: DataFrame, source: DataFrame, update: Sequence[str], when: str = "true"
 ) -> DataFrame:

@@ -29,3 +29,8 @@ def gather_unless_large(rows: DataFrame, key: str) -> DataFrame:
 def may_broadcast(lookup: DataFrame, counted_rows: int) -> bool:
     """Whether a narrow lookup table of that many rows is small enough to be sent to every executor."""
     return counted_rows <= BROADCAST_ROWS.get(lookup.sparkSession)
+
+
+def prefilter(rows: DataFrame, keys: DataFrame, counted_keys: int) -> DataFrame:
+    """At least the rows that match `keys`. With few keys the others are shed in the scan, before any shuffle."""
+    return rows.join(F.broadcast(keys), keys.columns, "semi") if may_broadcast(keys, counted_keys) else rows

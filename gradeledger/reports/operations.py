@@ -8,11 +8,12 @@ from gradeledger.functions.text import message_signature
 from gradeledger.layers.audit import SUCCESS
 from gradeledger.layers.fetching import CACHED_USER, PORTAL_ERROR
 from gradeledger.operators.intervals import covering_intervals
+from gradeledger.operators.partitioning import prefilter
 from gradeledger.operators.ranking import exact_percentile
 from gradeledger.operators.running import as_of_join, blocks_of_large_owners, running
 from gradeledger.sources.calendar import Calendar
-from gradeledger.sources.scratch import checkpoint
-from gradeledger.sources.tables import SESSION, STUDENT
+from gradeledger.sources.scratch import checkpoint, materialize
+from gradeledger.sources.tables import STUDENT
 
 OUTAGE_SLOT = 10 * MINUTE
 TRAILING_DAYS = 30
@@ -115,24 +116,29 @@ def fetch_savings(logins: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def record_ages(requests: DataFrame, staged: DataFrame) -> DataFrame:
-    """Each login with the student's newest extraction up to that moment, and how old that was."""
-    extractions = checkpoint(
-        staged.select(*SESSION, "term_code", "code")
-        .distinct()
-        .groupBy(STUDENT, F.col("staged_at").alias("at"), F.col("session_id").alias("staged_session_id"))
-        .agg(F.max("term_code").alias("last_term"), F.count("*").alias("subjects"))
-    )
+    """Each login with the student's newest extraction up to that moment, and how old that was.
+
+    Logins are matched with bare sessions first, so subjects need counting only in the matched ones.
+    """
     logins = requests.selectExpr("session_id", STUDENT, "requested_at AS at")
+    rows = staged.selectExpr(STUDENT, "staged_at AS at", "session_id AS staged_session_id", "term_code", "code")
+    extraction = [STUDENT, "at", "staged_session_id"]
+    extractions = materialize(rows.select(extraction).distinct())
+
     moments = logins.select(STUDENT, "at").union(extractions.select(STUDENT, "at"))
     block = blocks_of_large_owners(moments, STUDENT, "unix_micros(at)")
-    return as_of_join(logins.distinct(), extractions, [STUDENT], "at", "staged_session_id", block).selectExpr(
-        "session_id",
-        STUDENT,
-        "fact.staged_session_id",
-        "(unix_micros(at) - unix_micros(fact.at)) DIV 1000000 AS age_seconds",
-        "fact.last_term",
-        "fact.subjects",
+    matched = materialize(
+        as_of_join(logins.distinct(), extractions, [STUDENT], "at", "staged_session_id", block).selectExpr(
+            "session_id", STUDENT, "fact.*", "(unix_micros(at) - unix_micros(fact.at)) DIV 1000000 AS age_seconds"
+        )
+    )
+    contents = (
+        prefilter(rows, matched.select(extraction), matched.count())
+        .groupBy(extraction)
+        .agg(F.max("term_code").alias("last_term"), F.count_distinct("term_code", "code").alias("subjects"))
     )
+    described = matched.join(contents, extraction, "left")
+    return described.select("session_id", STUDENT, "staged_session_id", "age_seconds", "last_term", "subjects")
 
 
 def active_students(logs: DataFrame) -> DataFrame:

@@ -8,18 +8,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeledger.functions.grading import LOWEST_PASS
-from gradeledger.layers.bronze import current_versions, flag_current
+from gradeledger.layers.bronze import current_versions, flag_superseded
 from gradeledger.layers.corrected import CHAIN_ORDER, chain_blocks, last_version
 from gradeledger.layers.first_write import semester_metrics
 from gradeledger.layers.gold import AVERAGE, YEARLY_TOLERANCE
 from gradeledger.layers.sessions import Backlog
+from gradeledger.layers.silver import history_lengths
+from gradeledger.operators.picking import tied_at_top
 from gradeledger.operators.running import running
 from gradeledger.sources.tables import ATTEMPT, SESSION, SESSION_ORDER, STUDENT, STUDENT_SUBJECT, STUDENT_TERM, Table
 
 
 def current_with_ties(versions: DataFrame) -> DataFrame:
     """The current versions, each with the number of `tied_rows` that its subject has."""
-    return current_versions(versions).withColumn("tied_rows", F.count("*").over(Window.partitionBy(*STUDENT_SUBJECT)))
+    current = tied_at_top(versions, STUDENT_SUBJECT, "entry_number")
+    return current.withColumn("tied_rows", F.count("*").over(Window.partitionBy(*STUDENT_SUBJECT)))
 
 
 def pending_changes(versions: DataFrame, staged: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def unapplied_regrades(grades: DataFrame, staged: DataFrame) -> DataFrame:
 def version_trail(versions: DataFrame) -> DataFrame:
     """Every version with its place in its attempt's chain, the grade before it and whether it is current."""
     chained = running(
-        flag_current(versions),
+        flag_superseded(versions),
         ATTEMPT,
         CHAIN_ORDER,
         chain_blocks(versions),
@@ -91,25 +94,27 @@ def version_trail(versions: DataFrame) -> DataFrame:
         "int(chain_position) AS chain_position",
         "previous_grade",
         f"{change} AS change",
-        "is_current",
+        "superseded_in IS NULL AS is_current",
     )
 
 
 def miscounted(versions: DataFrame) -> DataFrame:
     """Attempts with no current version, because another term's hides them, or with more than one."""
-    current_term = F.expr("max(if(current_rows > 0, term_code, NULL))").over(Window.partitionBy(*STUDENT_SUBJECT))
     return (
-        flag_current(versions)
-        .groupBy(*STUDENT_SUBJECT, "term_code")
-        .agg(F.count_if("is_current").alias("current_rows"), last_version("equivalent_grade", "units").alias("counted"))
-        .withColumn("current_term", current_term)
+        flag_superseded(versions)
+        .groupBy(*ATTEMPT)
+        .agg(
+            F.count_if(F.isnull("superseded_in")).alias("current_rows"),
+            F.max("superseded_in").alias("superseded_in"),
+            last_version("equivalent_grade", "units").alias("counted"),
+        )
         .where("current_rows <> 1")
         .selectExpr(
             *ATTEMPT,
             "if(current_rows = 0, 'hidden', 'double_counted') AS problem",
             "current_rows",
             "counted.*",
-            "if(current_rows = 0, current_term, NULL) AS hidden_by_term",
+            "if(current_rows = 0, superseded_in, NULL) AS hidden_by_term",
         )
     )
 
@@ -240,12 +245,13 @@ def with_bronze_rows(years: DataFrame, versions: DataFrame) -> DataFrame:
     return years.join(versions.groupBy(STUDENT).agg(F.count("*").alias("bronze_rows")), STUDENT)
 
 
-def layer_sizes(versions: DataFrame, history: DataFrame, semesters: DataFrame, years: DataFrame) -> DataFrame:
+def layer_sizes(versions: DataFrame, semesters: DataFrame, years: DataFrame) -> DataFrame:
     """One row with the size of each layer and the ratio of bronze to yearly rows."""
+    history = history_lengths(current_versions(versions))
     sizes = _side_by_side(
         [
             versions.selectExpr("count(*) AS bronze_rows", f"count(DISTINCT {STUDENT}) AS students"),
-            history.selectExpr("count(*) AS silver_rows", "coalesce(sum(size(student_stats)), 0) AS silver_elements"),
+            history.selectExpr("count(*) AS silver_rows", "coalesce(sum(elements), 0) AS silver_elements"),
             semesters.selectExpr("count(*) AS semester_rows"),
             years.selectExpr("count(*) AS yearly_rows"),
         ]

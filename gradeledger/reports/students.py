@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeledger.layers.gold import AVERAGE
+from gradeledger.operators.partitioning import gather_unless_large
 from gradeledger.settings import reported_years
 from gradeledger.sources.scratch import checkpoint
 from gradeledger.sources.tables import ATTEMPT, STUDENT, STUDENT_TERM
@@ -42,7 +43,7 @@ def year_scaffold(versions: DataFrame) -> DataFrame:
     """Every reported school year from each student's first on, whether or not the student was enrolled."""
     first_reported, last_reported = reported_years(versions.sparkSession)
     years = (
-        versions.select(*ATTEMPT, "school_year", "semester")
+        gather_unless_large(versions.select(*ATTEMPT, "school_year", "semester"), STUDENT)
         .distinct()
         .groupBy(STUDENT, "school_year")
         .agg(F.expr("bigint(max(semester) - min(semester) + 1) AS terms"), F.count("*").alias("subjects"))

@@ -16,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Drop a checkpoint's files once nothing uses it, which matters for streams that run for long.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream's state has a row per student, which need not fit the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # One load compiles several hundred classes, and a stream would compile them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.

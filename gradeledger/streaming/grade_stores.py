@@ -12,6 +12,7 @@ from gradeledger.layers.sessions import summarize_sessions, with_session_level
 from gradeledger.layers.validation import screen
 from gradeledger.loads.common import open_warehouse, record_load
 from gradeledger.loads.versioned import prepare_layers, refresh_layers
+from gradeledger.operators.merging import unseen_rows
 from gradeledger.operators.picking import first_per_key
 from gradeledger.session import together
 from gradeledger.sources.inputs import Inputs
@@ -40,7 +41,9 @@ _FIRST_WRITE_TIE_BREAK = ("code", "units", "final_average", "equivalent_grade",
 
 def _append_unseen(load: Load, table: Table, rows: DataFrame) -> DataFrame:
     """Append the distinct rows that the table does not hold yet, and return them."""
-    return load.append(table, table.conform(rows).subtract(not_older_than(load.stored(table), rows)))
+    sessions = rows.select("session_id").distinct()
+    seen = not_older_than(load.stored(table), rows).join(sessions, "session_id", "semi")
+    return load.append(table, unseen_rows(seen, table.conform(rows)))
 
 
 def _replay_unsettled(load: Load, arrived: DataFrame) -> None:
