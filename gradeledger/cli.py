@@ -111,6 +111,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that `argv`, or else the process arguments, name."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":

@@ -13,6 +13,7 @@ from gradeledger.layers.sessions import Backlog
 from gradeledger.layers.validation import NULL_GRADE, TEXT_OVER_100, meets, screen
 from gradeledger.operators.merging import absent_rows
 from gradeledger.operators.picking import first_per_key
+from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import ATTEMPT, BRONZE, STUDENT, STUDENT_SUBJECT
 
 ENTRY_RULES = (NULL_GRADE, TEXT_OVER_100)
@@ -21,36 +22,39 @@ ENTRY_RULES = (NULL_GRADE, TEXT_OVER_100)
 TIE_BREAK = ("code", "program", "descriptive", "units", "final_average", "equivalent_grade", "remarks")
 
 
-def _join_later_entries(versions: DataFrame, how: str) -> DataFrame:
-    """Join each version with its subject's `highest_entry`, where that is above its own.
+class Store:
+    """Stored `versions`, with an index of the revised subjects that tells current rows from superseded ones.
 
-    Most subjects never get past their first entry. Only the others are aggregated, and the store is filtered by
-    them instead of being sorted. It is read three times, so it should be files rather than a computation.
+    Most subjects never get past their first entry, so the index is small, and the versions are filtered by it
+    instead of being sorted. They are read several times and should be files rather than a computation.
     """
-    is_revision = F.col("entry_number") > versions.agg(F.min("entry_number")).scalar()
-    revised = (
-        versions.where(is_revision)
-        .groupBy(*STUDENT_SUBJECT)
-        .agg(F.max("entry_number"), F.expr("max_by(term_code, struct(entry_number, term_code))"))
-        .toDF("revised_student", "revised_code", "highest_entry", "superseded_in")
-    )
-    is_later = f"{STUDENT} = revised_student AND code = revised_code AND entry_number < highest_entry"
-    return versions.join(revised, F.expr(is_later), how)
-
-
-def current_versions(versions: DataFrame) -> DataFrame:
-    """The rows at the highest entry number of their student and subject code, ties included."""
-    return _join_later_entries(versions, "anti")
-
-
-def superseded_versions(versions: DataFrame) -> DataFrame:
-    """The rows that are not current."""
-    return _join_later_entries(versions, "semi")
-
 
-def flag_superseded(versions: DataFrame) -> DataFrame:
-    """All rows, with `superseded_in`: null if current, else the last term that holds a current version."""
-    return _join_later_entries(versions, "left").select(*versions.columns, "superseded_in")
+    def __init__(self, versions: DataFrame) -> None:
+        self.versions = versions
+        first_entry = versions.agg(F.min("entry_number")).first()[0]
+        self._revised = materialize(
+            versions.where(F.col("entry_number") > F.lit(first_entry))
+            .groupBy(*STUDENT_SUBJECT)
+            .agg(F.max(F.struct("entry_number", "term_code")).alias("latest"))
+            .select(*STUDENT_SUBJECT, "latest.*")
+            .toDF("revised_student", "revised_code", "highest_entry", "superseded_in")
+        )
+
+    def current(self) -> DataFrame:
+        """The rows at the highest entry number of their student and subject code, ties included."""
+        return self._join_later_entries("anti")
+
+    def superseded(self) -> DataFrame:
+        """The rows that are not current."""
+        return self._join_later_entries("semi")
+
+    def flagged(self) -> DataFrame:
+        """All rows, with `superseded_in`: null if current, else the last term that holds a current version."""
+        return self._join_later_entries("left").select(*self.versions.columns, "superseded_in")
+
+    def _join_later_entries(self, how: str) -> DataFrame:
+        is_later = f"{STUDENT} = revised_student AND code = revised_code AND entry_number < highest_entry"
+        return self.versions.join(self._revised, F.expr(is_later), how)
 
 
 class BronzeLoad(NamedTuple):

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeledger.functions import grading
-from gradeledger.layers.bronze import superseded_versions
+from gradeledger.layers.bronze import Store
 from gradeledger.layers.silver import is_reported, unnest_history
 from gradeledger.operators.merging import merge_changes
 from gradeledger.sources.tables import ACADEMIC_YEARS, SEMESTRAL_GRADES, STUDENT, STUDENT_TERM
@@ -42,16 +42,16 @@ def unaveraged(terms: DataFrame) -> DataFrame:
     return terms.where(f"{AVERAGE} IS NULL").withColumn("reason", reason)
 
 
-def term_results(versions: DataFrame) -> DataFrame:
+def term_results(store: Store) -> DataFrame:
     """Every stored term, with `is_counted` if it has current, reported versions, and the average of those.
 
     A term's labels come from all its versions. So all versions are added up where they lie, and the few
     superseded ones are entered again with negative units, which cancels them exactly.
     """
     figures = [*STUDENT_TERM, "school_year", "academic_level", "units", "equivalent_grade"]
-    cancellations = superseded_versions(versions).selectExpr(*figures, "-1L AS sign")
-    entries = versions.selectExpr("*", "1L AS sign").unionByName(cancellations, allowMissingColumns=True)
-    sign = F.when(is_reported(versions.sparkSession), F.col("sign"))
+    cancellations = store.superseded().selectExpr(*figures, "-1L AS sign")
+    entries = store.versions.selectExpr("*", "1L AS sign").unionByName(cancellations, allowMissingColumns=True)
+    sign = F.when(is_reported(entries.sparkSession), F.col("sign"))
     return (
         entries.withColumn("units", sign * F.col("units"))
         .groupBy(*STUDENT_TERM)
@@ -62,7 +62,7 @@ def term_results(versions: DataFrame) -> DataFrame:
 
 def semester_results(versions: DataFrame) -> DataFrame:
     """The semester table of a grade store: each student's unit-weighted average and honors per term."""
-    return SEMESTRAL_GRADES.conform(averaged(term_results(versions)))
+    return SEMESTRAL_GRADES.conform(averaged(term_results(Store(versions))))
 
 
 def semesters_of_history(history: DataFrame, versions: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def semesters_of_history(history: DataFrame, versions: DataFrame) -> DataFrame:
 
 def yearly_results(versions: DataFrame) -> DataFrame:
     """The yearly table of a grade store."""
-    return roll_up_years(term_results(versions))
+    return roll_up_years(term_results(Store(versions)))
 
 
 def roll_up_years(terms: DataFrame) -> DataFrame:

@@ -16,10 +16,15 @@ class Backlog:
 
     def __init__(self, staged: DataFrame, counted: Column | None = None) -> None:
         self.sessions = materialize(summarize_sessions(staged, counted))
-        self._session_count, largest = self.sessions.selectExpr("count(*)", "coalesce(max(row_count), 0)").first()
-        # Copies of a row share every key, and compress so well that Spark can miss the skew they cause.
-        # No rule counts them, but they get a shuffle of their own only if they could overload a task.
-        self.rows = staged.distinct() if largest > LARGE_GROUP_ROWS.get(staged.sparkSession) else staged
+        large_id = f"if(row_count > {LARGE_GROUP_ROWS.get(staged.sparkSession)}, session_id, NULL)"
+        sizes = self.sessions.selectExpr("count(*)", f"min({large_id})", f"max({large_id})")
+        self._session_count, first_large, last_large = sizes.first()
+        self.rows = staged
+        if first_large is not None:
+            # Copies of a row share every key, and compress so well that Spark can miss the skew they cause.
+            # No rule counts them, so they are combined at once wherever they could overload a task.
+            may_be_large = F.col("session_id").between(first_large, last_large)
+            self.rows = staged.where(~may_be_large).union(staged.where(may_be_large).distinct())
 
     def newest_rows(self) -> DataFrame:
         """The rows of each student's newest session, with their `academic_level`."""
@@ -63,6 +68,7 @@ def first_years(grades: DataFrame, *more_grades: DataFrame) -> DataFrame:
 
 
 def students_of(rows: DataFrame) -> DataFrame:
+    """The distinct student numbers of a table."""
     return rows.select(STUDENT).distinct()
 
 

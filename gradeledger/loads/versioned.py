@@ -58,19 +58,19 @@ def touched_students(load: Load) -> Selection:
     return load.select(load.written(BRONZE).select(STUDENT))
 
 
-def _versions_of(load: Load, students: Selection | None) -> DataFrame:
+def _store_of(load: Load, students: Selection | None) -> bronze.Store:
     """Bronze, or the selected students' share of it, which is set apart so that bronze is scanned once."""
     versions = load.read(GRADE_VERSIONS, students)
-    return materialize(versions) if students else versions
+    return bronze.Store(materialize(versions) if students else versions)
 
 
 def refresh_layers(load: Load, layers: Collection[Table] = DERIVED, students: Selection | None = None) -> None:
     """Rebuild derived tables from bronze, for all students or only for the selected ones."""
-    versions = _versions_of(load, students)
-    current = bronze.current_versions(versions)
+    store = _store_of(load, students)
+    current = store.current()
 
     def refresh_gold() -> None:
-        terms, writes = gold.term_results(versions), []
+        terms, writes = gold.term_results(store), []
         if SEMESTRAL_GRADES in layers:
             terms = materialize(terms)
             counted = terms.where("is_counted")
@@ -91,8 +91,8 @@ def merge_layers(load: Load, layers: Collection[Table] = DERIVED, students: Sele
 
     With a selection, only those students are looked at.
     """
-    versions = _versions_of(load, students)
-    current = bronze.current_versions(versions)
+    store = _store_of(load, students)
+    current = store.current()
 
     def merge(table: Table, rule: Callable[[DataFrame, DataFrame], DataFrame], source: DataFrame) -> None:
         write_changes(load, table, rule(load.stored(table, students), source))
@@ -106,7 +106,7 @@ def merge_layers(load: Load, layers: Collection[Table] = DERIVED, students: Sele
             )
 
     def average_terms() -> DataFrame:
-        terms = gold.term_results(versions)
+        terms = gold.term_results(store)
         return materialize(terms) if SEMESTRAL_GRADES in layers else terms
 
     _, terms = together(load.spark, merge_silver, average_terms)

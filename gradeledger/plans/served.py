@@ -8,12 +8,15 @@ from gradeledger.sources.tables import ACADEMIC_YEARS, GRADE_VERSIONS, LEGACY_GR
 
 
 def served_semesters(inputs: Inputs) -> DataFrame:
+    """The semester table of the versioned design."""
     return inputs.derived(SEMESTRAL_GRADES, GRADE_VERSIONS, gold.semester_results)
 
 
 def served_years(inputs: Inputs) -> DataFrame:
+    """The yearly table of the versioned design."""
     return inputs.derived(ACADEMIC_YEARS, GRADE_VERSIONS, gold.yearly_results)
 
 
 def served_metrics(inputs: Inputs) -> DataFrame:
+    """The semester table of the insert-only design."""
     return inputs.derived(STUDENT_METRICS, LEGACY_GRADES, first_write.semester_metrics)

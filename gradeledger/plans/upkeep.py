@@ -47,7 +47,9 @@ def warehouse_bootstrap(spark: SparkSession, input_dir: str, warehouse_dir: str
     with warehouse.begin() as load:
         missing = {table for table in CORE_TABLES if not load.last_written(table)}
         together(spark, *(partial(import_table, load, table) for table in missing.intersection(STORED_INPUTS)))
-        builds = [partial(refresh_layers, load, missing.intersection(DERIVED))]
+        builds = []
+        if layers := missing.intersection(DERIVED):
+            builds.append(partial(refresh_layers, load, layers))
         if missing.intersection(_FACTS):
             builds.append(partial(insert_facts, load))
         if STAGING in missing:

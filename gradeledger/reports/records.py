@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeledger.functions.grading import LOWEST_PASS
-from gradeledger.layers.bronze import current_versions, flag_superseded
+from gradeledger.layers.bronze import Store
 from gradeledger.layers.corrected import CHAIN_ORDER, chain_blocks, last_version
 from gradeledger.layers.first_write import semester_metrics
 from gradeledger.layers.gold import AVERAGE, YEARLY_TOLERANCE
 from gradeledger.layers.sessions import Backlog
-from gradeledger.layers.silver import history_lengths
 from gradeledger.operators.picking import tied_at_top
 from gradeledger.operators.running import running
 from gradeledger.sources.tables import ATTEMPT, SESSION, SESSION_ORDER, STUDENT, STUDENT_SUBJECT, STUDENT_TERM, Table
@@ -29,7 +28,8 @@ def pending_changes(versions: DataFrame, staged: DataFrame) -> DataFrame:
     """Each grade of the newest sessions beside every current grade of its subject that it differs from."""
     backlog = Backlog(staged)
     new = backlog.newest_rows().selectExpr(*STUDENT_SUBJECT, "term_code", "equivalent_grade AS new_grade")
-    stored = current_versions(backlog.narrow(versions)).selectExpr(
+    current = tied_at_top(backlog.narrow(versions), STUDENT_SUBJECT, "entry_number")
+    stored = current.selectExpr(
         *STUDENT_SUBJECT,
         "term_code AS stored_term_code",
         "equivalent_grade AS stored_grade",
@@ -74,7 +74,7 @@ def unapplied_regrades(grades: DataFrame, staged: DataFrame) -> DataFrame:
 def version_trail(versions: DataFrame) -> DataFrame:
     """Every version with its place in its attempt's chain, the grade before it and whether it is current."""
     chained = running(
-        flag_superseded(versions),
+        Store(versions).flagged(),
         ATTEMPT,
         CHAIN_ORDER,
         chain_blocks(versions),
@@ -101,7 +101,8 @@ def version_trail(versions: DataFrame) -> DataFrame:
 def miscounted(versions: DataFrame) -> DataFrame:
     """Attempts with no current version, because another term's hides them, or with more than one."""
     return (
-        flag_superseded(versions)
+        Store(versions)
+        .flagged()
         .groupBy(*ATTEMPT)
         .agg(
             F.count_if(F.isnull("superseded_in")).alias("current_rows"),
@@ -245,9 +246,8 @@ def with_bronze_rows(years: DataFrame, versions: DataFrame) -> DataFrame:
     return years.join(versions.groupBy(STUDENT).agg(F.count("*").alias("bronze_rows")), STUDENT)
 
 
-def layer_sizes(versions: DataFrame, semesters: DataFrame, years: DataFrame) -> DataFrame:
-    """One row with the size of each layer and the ratio of bronze to yearly rows."""
-    history = history_lengths(current_versions(versions))
+def layer_sizes(versions: DataFrame, history: DataFrame, semesters: DataFrame, years: DataFrame) -> DataFrame:
+    """One row with the size of each layer and the ratio of bronze to yearly rows. `history` has array lengths."""
     sizes = _side_by_side(
         [
             versions.selectExpr("count(*) AS bronze_rows", f"count(DISTINCT {STUDENT}) AS students"),

@@ -13,6 +13,7 @@ class Setting:
     default: int
 
     def get(self, spark: SparkSession) -> int:
+        """The session's value, or the default."""
         return int(spark.conf.get(self.key, str(self.default)))
 
 

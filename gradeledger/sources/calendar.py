@@ -25,6 +25,7 @@ class Calendar:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Calendar":
+        """The calendar in the given rows. Too many of them are refused, never cut off."""
         terms = rows.take(MAX_TERMS + 1)
         if len(terms) > MAX_TERMS:
             raise ValueError(f"{TERM_CALENDAR.name} holds more than {MAX_TERMS} terms")
@@ -35,6 +36,7 @@ class Calendar:
 
     @property
     def newest_code(self) -> int | None:
+        """The code of the term in progress; None for an empty calendar."""
         return max(self.term_codes.values(), default=None)
 
     def code_of(self, term: Column | str) -> Column:

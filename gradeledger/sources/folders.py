@@ -21,6 +21,7 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def exists(self, name: str) -> bool:
+        """Whether the folder has a file or subfolder of that name."""
         return self._files.exists(self._child(name))
 
     def make(self, name: str) -> None:
@@ -35,6 +36,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(name)))
 
     def read_json(self, name: str) -> Any:
+        """The content of a small JSON file."""
         stream = self._files.open(self._child(name))
         try:
             return json.loads(stream.readAllBytes())

@@ -44,6 +44,7 @@ class Inputs:
         return rule(self.read(store))
 
     def calendar(self) -> Calendar:
+        """The input folder's term calendar."""
         return Calendar.of(self.read_files(TERM_CALENDAR))
 
     def path_of(self, table: Table) -> str | None:

@@ -20,6 +20,7 @@ class Table:
 
     @property
     def schema(self) -> str:
+        """The columns in DDL form."""
         return ", ".join(f"{column} {sql_type}" for column, sql_type in self.columns.items())
 
     def extended(self, **columns: str) -> "Table":
@@ -31,6 +32,7 @@ class Table:
         return Table(self.name, {column: self.columns[column] for column in columns})
 
     def require_columns(self, found: Iterable[str]) -> None:
+        """Raise unless every declared column is among those found."""
         missing = sorted(set(self.columns) - set(found))
         if missing:
             raise MissingColumnsError(f"{self.name} needs the missing columns {', '.join(missing)}")
@@ -47,6 +49,7 @@ class Table:
         )
 
     def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without any rows."""
         return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
 
 

@@ -168,6 +168,7 @@ class Load:
         return last_written(self._parts(table))
 
     def has_written(self, *tables: Table) -> bool:
+        """Whether this load, or the try that it resumes, has written all of the tables."""
         return all(table.name in self._changed for table in tables)
 
     def replace(self, table: Table, rows: DataFrame, selection: Selection | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from gradeledger.layers import bronze, gold, silver
-from gradeledger.layers.bronze import current_versions
+from gradeledger.layers.bronze import Store
 from gradeledger.layers.gold import AVERAGE
 from gradeledger.loads.versioned import DERIVED
 from gradeledger.operators.merging import KeyViolationError, check_key
@@ -83,7 +83,7 @@ def test_the_versioned_job_writes_every_table_in_one_load(spark, warehouse, port
     assert values(warehouse.read(STUDENT_ACCOUNTS), STUDENT, "last_term") == [(1, "20241"), (2, "20251"), (3, "20252")]
     assert values(warehouse.read(LOAD_AUDIT), "job", "rows_loaded") == [("standard_end_to_end", 4)]
     versions = warehouse.read(GRADE_VERSIONS)
-    assert_same_rows(warehouse.read(SILVER_HISTORY), silver.nested_history(current_versions(versions)))
+    assert_same_rows(warehouse.read(SILVER_HISTORY), silver.nested_history(Store(versions).current()))
     assert_same_rows(warehouse.read(ACADEMIC_YEARS), gold.yearly_results(versions))
 
     log = warehouse.read(SESSION_AUDIT)
@@ -153,8 +153,8 @@ def test_refreshing_touched_students_equals_a_rebuild_after_any_loads(spark, war
         job(spark, write_inputs(tmp_path / str(seed), **campus), warehouse.path)
 
     versions = warehouse.read(GRADE_VERSIONS)
-    assert_same_rows(warehouse.read(SILVER_HISTORY), silver.nested_history(current_versions(versions)))
-    assert_same_rows(warehouse.read(UNLEVELED_GRADES), silver.unleveled_grades(current_versions(versions)))
+    assert_same_rows(warehouse.read(SILVER_HISTORY), silver.nested_history(Store(versions).current()))
+    assert_same_rows(warehouse.read(UNLEVELED_GRADES), silver.unleveled_grades(Store(versions).current()))
     assert_same_rows(warehouse.read(SEMESTRAL_GRADES), gold.semester_results(versions))
     assert_same_rows(warehouse.read(ACADEMIC_YEARS), gold.yearly_results(versions))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from gradeledger.functions.grading import DEANS_LIST, NO_HONORS, PRESIDENTS_LIST
 from gradeledger.layers import corrected, gold, silver
-from gradeledger.layers.bronze import current_versions
+from gradeledger.layers.bronze import Store
 from gradeledger.layers.gold import AVERAGE
 from gradeledger.layers.silver import is_reported
 from gradeledger.operators.merging import apply_changes
@@ -27,7 +27,7 @@ def store(*versions: dict) -> DataFrame:
 
 
 def history_of(*versions: dict) -> DataFrame:
-    return silver.nested_history(current_versions(store(*versions)))
+    return silver.nested_history(Store(store(*versions)).current())
 
 
 def test_silver_arrays_grow_term_by_term(spark):
@@ -50,7 +50,7 @@ def test_silver_arrays_grow_term_by_term(spark):
 
 def test_silver_unnests_to_the_rows_and_averages_of_bronze(spark):
     versions = spark.read.parquet(f"{sample_tables('sf0.001')}/grade_versions.parquet")
-    current = current_versions(versions)
+    current = Store(versions).current()
     history = materialize(silver.nested_history(current))
     columns = (*ATTEMPT, "subject_number", "entry_number", "units")
     reported = current.where(is_reported(spark))
@@ -82,7 +82,7 @@ def test_a_semester_averages_current_versions_and_is_labelled_from_all(spark):
 
 def test_terms_without_units_are_rejected_but_superseded_ones_just_vanish(spark):
     versions = store(stored("A", 5.0, 20231), stored("A", 2.0, 20232, entry=2), stored("B", 1.0, 20241, units=0))
-    terms = gold.term_results(versions).where("is_counted")
+    terms = gold.term_results(Store(versions)).where("is_counted")
     assert values(gold.averaged(terms), "term_code") == [20232]
     assert values(gold.unaveraged(terms), "term_code", "reason") == [(20241, "no_units")]
 
