@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint space so that they outlive any executor."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -31,6 +32,12 @@ class ScratchFolder(Folder):
 _intermediates: ContextVar[ScratchFolder | None] = ContextVar("intermediates", default=None)
 
 
+def _new_temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="gradeledger-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def shared_space(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
@@ -38,7 +45,7 @@ def shared_space(spark: SparkSession) -> str:
     if not space:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        space = tempfile.mkdtemp(prefix="gradeledger-")
+        space = _new_temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(space)
     return space

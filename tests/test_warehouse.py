@@ -1,5 +1,6 @@
 """Publishing tables together, reading inputs, and the scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -150,3 +151,10 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_space(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_without_the_setting_gets_a_temporary_folder():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    space = shared_space(SimpleNamespace(sparkContext=context, conf={}))
+    assert chosen == [space] and Path(space).is_dir()
