@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from gradeledger.llm.batches import bounds_of, from_binary, mix, ship, to_lists
+from gradeledger.llm.batches import bounds_of, mix, ship, to_lists
 from gradeledger.sources.scratch import materialize
 
 ship(__name__)
@@ -22,13 +23,11 @@ ship(__name__)
 MIN_HASHES = 4
 
 
-def _digest(key: Column) -> Column:
-    """128 bits, so that no two keys of even the largest universe look alike on every level."""
-    return F.unhex(F.md5(key))
-
-
-def _halves(digests: pa.Array) -> np.ndarray:
-    return from_binary(digests, "<u8")[0].reshape(-1, 2)
+def _digests(keys: pa.Array) -> np.ndarray:
+    """Two 64-bit halves per key, so that no two keys of even the largest universe look alike on every level."""
+    coded = keys.cast(pa.binary()).dictionary_encode()
+    distinct = np.frombuffer(b"".join(map(xxh3_128_digest, coded.dictionary.to_pylist())), "<u8")
+    return distinct.reshape(-1, 2)[coded.indices.to_numpy()]
 
 
 def _probes(digests: np.ndarray, depth: int, hashes: int, n_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -62,14 +61,14 @@ class Cascade:
         """For a non-null array of keys, whether each is listed. A key from outside the universe may be misjudged."""
 
         def look_up(lists: pa.Array) -> pa.Array:
-            digests = _halves(lists.flatten())
+            digests = _digests(lists.flatten())
             listed, passing = np.zeros(len(digests), dtype=bool), np.arange(len(digests))
             for level in self.levels:
                 passing = passing[level.passes(digests[passing])]
                 listed[passing] ^= True
             return to_lists(listed, bounds_of(lists.value_lengths().to_numpy()))
 
-        return F.arrow_udf(look_up, "array<boolean>")(F.transform(keys, _digest))
+        return F.arrow_udf(look_up, "array<boolean>")(keys)
 
 
 def _build_level(keys: DataFrame, n_keys: int, depth: int, hashes: int) -> Level:
@@ -79,11 +78,11 @@ def _build_level(keys: DataFrame, n_keys: int, depth: int, hashes: int) -> Level
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = np.zeros(n_words, np.uint64)
         for batch in batches:
-            for word, bit in _probes(_halves(batch[0]), depth, hashes, n_words):
+            for word, bit in _probes(_digests(batch["key"]), depth, hashes, n_words):
                 np.bitwise_or.at(words, word, bit)
         yield pa.record_batch({"word": np.flatnonzero(words), "bits": words[words != 0].view(np.int64)})
 
-    parts = keys.select(_digest(F.col("key")).alias("digest")).mapInArrow(set_bits, "word long, bits long")
+    parts = keys.mapInArrow(set_bits, "word long, bits long")
     merged = parts.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     words = np.zeros(n_words, np.int64)
     words[merged["word"].to_numpy()] = merged["bits"].to_numpy()

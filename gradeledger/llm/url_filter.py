@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeledger.llm.bloom_cascade import build_cascade
-from gradeledger.llm.columns import let, spare_name
+from gradeledger.llm.columns import spare_name
 from gradeledger.session import together
 from gradeledger.sources.scratch import materialize
 
@@ -51,20 +51,14 @@ def _keyed_rules(rules: DataFrame) -> DataFrame:
 def _longest_rule(located: DataFrame, rules: DataFrame) -> Column:
     """`(size, host_size, key, blocks)` of the longest of `rules` that fits each row, or null."""
     # A name has at most 127 labels and a path a few thousand characters, so shapes are few however many rules.
-    shapes = F.lit(sorted(row.shape for row in rules.select("shape").distinct().collect())).cast("array<array<int>>")
-
-    def keys_of(url: Column) -> Column:
-        def key(shape: Column) -> Column:
-            suffix = F.call_function("substring_index", url["host"], F.lit("."), -shape[0])
-            return F.concat(suffix, F.left(url["path"], shape[1]))
-
-        return F.array_distinct(F.transform(shapes, key))
+    shapes = sorted(row.shape for row in rules.select("shape").distinct().collect())
+    cuts = ", ".join(f"concat(substring_index(host, '.', -{labels}), left(path, {size}))" for labels, size in shapes)
+    keys = F.array_distinct(F.expr(f"CAST(array({cuts}) AS array<string>)"))
 
     def ranked(key: Column, is_listed: Column) -> Column:
         sizes = F.length(key).alias("size"), F.length(F.substring_index(key, "/", 1)).alias("host_size")
         return F.when(is_listed, F.struct(*sizes, key.alias("key")))
 
-    keys = let(F.struct("host", "path"), keys_of)
     listed, blocking = together(
         located.sparkSession,
         lambda: build_cascade(rules, located.select(F.explode(keys).alias("key"))),
