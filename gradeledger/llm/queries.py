@@ -2,9 +2,11 @@
 
 The tables are `documents (doc_id, text, lang, source, n_chars)`, `pages (page_id, url, html)` and
 `benchmark (item_id, text)`, each a Parquet file or folder named `<table>.parquet`.
+`sql/` states some of the results a second time, for the tests to compare.
 """
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from gradeledger.llm.tokenizing import cut_documents
 from gradeledger.operators.partitioning import spread
 from gradeledger.sources.scratch import ScratchFolder, materialize
 
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
