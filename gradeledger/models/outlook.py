@@ -18,8 +18,6 @@ from gradeledger.sources.tables import STUDENT, STUDENT_TERM
 
 FIRST_SCORED_TERM = 20251
 
-# With fewer examples than this, in all or of either label, a fitted model is worse than a rule of thumb.
-_MIN_EXAMPLES = 10
 _RIDGE = 0.01
 # Sums in another order move a weight's last bits. Keeping fewer places makes every run score alike.
 _WEIGHT_PLACES = 6
@@ -51,11 +49,14 @@ def _fit(estimator: LinearRegression | LogisticRegression, training: DataFrame,
 
 
 def forecast_averages(semesters: DataFrame, first_scored_term: int = FIRST_SCORED_TERM) -> DataFrame:
-    """Each scored term's actual average beside a ridge regression's forecast from the student's record."""
+    """Each scored term's actual average beside a ridge regression's forecast from the student's record.
+
+    Only without any training example is there no model, and the mean of the earlier terms stands in.
+    """
     examples = checkpoint(_examples(semesters).select(*STUDENT_TERM, AVERAGE, *_RECORD_FEATURES))
     training = examples.where(F.col("term_code") < first_scored_term)
     forecast = F.col("earlier_average")
-    if training.count() >= _MIN_EXAMPLES:
+    if not training.isEmpty():
         ridge = LinearRegression(labelCol=AVERAGE, regParam=_RIDGE, solver="normal")
         forecast = _fit(ridge, training, _RECORD_FEATURES)
     return examples.where(F.col("term_code") >= first_scored_term).select(
@@ -89,14 +90,17 @@ def _course_loads(attempts: DataFrame, first_scored_term: int) -> DataFrame:
 
 
 def failure_risks(semesters: DataFrame, attempts: DataFrame, first_scored_term: int = FIRST_SCORED_TERM) -> DataFrame:
-    """Each scored term's probability of a failed subject, from the student's record and the subjects taken."""
+    """Each scored term's probability of a failed subject, from the student's record and the subjects taken.
+
+    Only if training lacks one of the two outcomes is there no model, and all get the smoothed share of failures.
+    """
     features = (*_RECORD_FEATURES, "subjects", "expected_failures")
     examples = _examples(semesters).join(_course_loads(attempts, first_scored_term), list(STUDENT_TERM))
     examples = checkpoint(examples.selectExpr(*STUDENT_TERM, "double(failed_subjects > 0) AS label", *features))
     training = examples.where(F.col("term_code") < first_scored_term)
     failed, passed = training.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     risk = F.lit((failed + 1) / (failed + passed + 2))
-    if min(failed, passed) >= _MIN_EXAMPLES:
+    if failed and passed:
         risk = 1 / (1 + F.exp(-_fit(LogisticRegression(regParam=_RIDGE), training, features)))
     scored = examples.where(F.col("term_code") >= first_scored_term)
     return scored.select(*STUDENT_TERM, F.expr("label = 1 AS failed"), risk.alias("risk"))

@@ -16,10 +16,7 @@ SEGMENTS = 4
 FEATURES = ("mean_average", "trend", "fail_share")
 
 _SEEDS = (1, 2, 3, 4)
-# Centres are fitted on student counts per cell of a grid: 8 cells per standard deviation, 6 deviations out.
-_CELLS_PER_DEVIATION = 8
-_GRID_RADIUS = 6
-_GRID_PARTITIONS = 2
+_STUDENTS_PER_TASK = 250_000
 
 
 def student_profiles(semesters: DataFrame) -> DataFrame:
@@ -37,8 +34,7 @@ def student_profiles(semesters: DataFrame) -> DataFrame:
 def segment_students(semesters: DataFrame) -> DataFrame:
     """Every profile with its `cluster`, numbered from the segment with the best mean average.
 
-    K-means iterates over a grid summary whose size does not depend on the number of students, laid out the
-    same way on every run. Students are then assigned to the nearest centre by their exact values.
+    K-means is fitted on every student's standard scores, and each student is assigned to the nearest centre.
     """
     profiles = checkpoint(student_profiles(semesters))
     scores = _standard_scores(profiles)
@@ -68,15 +64,13 @@ def _standard_scores(profiles: DataFrame) -> Column:
 
 def _fit_centres(profiles: DataFrame, scores: Column) -> list[list[float]]:
     """The sorted centres of the best of several k-means runs; none if there is nothing to tell apart."""
-    snapped = f"round(least(greatest(score, -{_GRID_RADIUS}), {_GRID_RADIUS}) * {_CELLS_PER_DEVIATION})"
-    cells = profiles.select(scores.alias("scores")).selectExpr(
-        f"transform(scores, score -> {snapped} / {_CELLS_PER_DEVIATION}) AS cell"
-    )
-    grid = checkpoint(cells.groupBy("cell").count().repartition(_GRID_PARTITIONS, "cell").sortWithinPartitions("cell"))
-    if grid.count() < 2:
+    students, lowest, highest = profiles.agg(F.count("*"), F.min(scores), F.max(scores)).first()
+    if lowest == highest:
         return []
-    points = grid.select(array_to_vector("cell").alias("features"), "count")
-    estimators = [KMeans(k=SEGMENTS, seed=seed, weightCol="count", tol=1e-2) for seed in _SEEDS]
+    # The random start depends on how the rows are laid out, so they are laid out by their students alone.
+    dealt = profiles.repartition(students // _STUDENTS_PER_TASK + 1, STUDENT).sortWithinPartitions(STUDENT)
+    points = checkpoint(dealt.select(array_to_vector(scores).alias("features")))
+    estimators = [KMeans(k=SEGMENTS, seed=seed, tol=1e-2) for seed in _SEEDS]
     models = together(profiles.sparkSession, *(partial(estimator.fit, points) for estimator in estimators))
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.8g}"))
     return sorted([round(float(value), 9) for value in centre] for centre in best.clusterCenters())

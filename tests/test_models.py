@@ -67,14 +67,47 @@ def test_without_training_examples_rules_of_thumb_step_in(spark):
     assert values(failure_risks(semesters, attempts(store)), "failed", "risk") == [(True, 0.5)]
 
 
-def test_segments_explain_nearly_half_of_the_spread_and_are_repeatable(versions):
-    semesters = corrected.semester_results(versions)
-    profiles = table_of(segment_students(semesters), STUDENT)
+@pytest.mark.parametrize("examples", [1, 2, 9])
+def test_a_handful_of_examples_still_fits_a_model(spark, examples):
+    def record(student: int, grades: tuple[float, float], terms: tuple[int, int]) -> list[dict]:
+        return [stored(f"S{term}", grade, term, student=student) for grade, term in zip(grades, terms)]
+
+    rows = [row for n in range(examples) for row in record(n, (3.0, 5.0) if n % 2 else (1.0, 2.0), (20231, 20232))]
+    rows += record(100, (1.0, 1.0), (20242, 20251)) + record(101, (3.0, 1.0), (20242, 20251))
+    store = frame(GRADE_VERSIONS, rows)
+    semesters = corrected.semester_results(store)
+    expected = [2.0, 5.0] if examples > 1 else [2.0, 2.0]
+    assert values(forecast_averages(semesters), "predicted_average") == pytest.approx(expected, abs=0.05)
+    (_, strong), (_, weak) = values(failure_risks(semesters, attempts(store)), STUDENT, "risk")
+    assert strong < 0.5 < weak if examples > 1 else strong == weak
+
+
+def remaining_spread(profiles: pd.DataFrame) -> float:
+    """The squared distance of standard scores to their segment's mean, as a share of that to the overall mean."""
     features = profiles[list(FEATURES)]
     scores = (features - features.mean()) / features.std()
     remaining = scores - scores.groupby(profiles.cluster).transform("mean")
+    return (remaining**2).to_numpy().sum() / (scores**2).to_numpy().sum()
+
+
+def test_a_few_extreme_failure_shares_get_a_segment_of_their_own(spark):
+    semesters = spark.range(8_000).selectExpr(
+        f"id DIV 2 AS {STUDENT}",
+        "20231 + id % 2 AS term_code",
+        f"round(2 + randn(1) / 4, 3) AS {AVERAGE}",
+        "8 AS subjects",
+        "if(id < 8, 4, 0) AS failed_subjects",
+    )
+    profiles = table_of(segment_students(semesters), STUDENT)
+    assert remaining_spread(profiles) <= 0.35
+    assert list(profiles.index[profiles.cluster == profiles.cluster[0]]) == [0, 1, 2, 3]
+
+
+def test_segments_explain_nearly_half_of_the_spread_and_are_repeatable(versions):
+    semesters = corrected.semester_results(versions)
+    profiles = table_of(segment_students(semesters), STUDENT)
     assert set(profiles.cluster) == set(range(SEGMENTS))
-    assert (remaining**2).to_numpy().sum() <= 0.55 * (scores**2).to_numpy().sum()
+    assert remaining_spread(profiles) <= 0.55
     assert table_of(segment_students(semesters.repartition(5)), STUDENT).cluster.equals(profiles.cluster)
 
 
