@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeledger.functions.grading import academic_level
-from gradeledger.operators.partitioning import prefilter
+from gradeledger.operators.partitioning import may_broadcast
 from gradeledger.operators.running import blocks_of_large_owners
 from gradeledger.settings import LARGE_GROUP_ROWS
 from gradeledger.sources.scratch import materialize
@@ -17,8 +17,8 @@ class Backlog:
     def __init__(self, staged: DataFrame, counted: Column | None = None) -> None:
         self.sessions = materialize(summarize_sessions(staged, counted))
         large_id = f"if(row_count > {LARGE_GROUP_ROWS.get(staged.sparkSession)}, session_id, NULL)"
-        sizes = self.sessions.selectExpr("count(*)", f"min({large_id})", f"max({large_id})")
-        self._session_count, first_large, last_large = sizes.first()
+        sizes = self.sessions.selectExpr(f"count(DISTINCT {STUDENT})", f"min({large_id})", f"max({large_id})")
+        self._student_count, first_large, last_large = sizes.first()
         self.rows = staged
         if first_large is not None:
             # Copies of a row share every key, and compress so well that Spark can miss the skew they cause.
@@ -36,8 +36,9 @@ class Backlog:
         return blocks_of_large_owners(self.sessions, STUDENT, "unix_micros(staged_at)", weight="row_count")
 
     def narrow(self, stored: DataFrame) -> DataFrame:
-        """A stored table with at least this backlog's students. A small backlog sheds the others in the scan."""
-        return prefilter(stored, self.sessions.select(STUDENT), self._session_count)
+        """A stored table's rows of this backlog's students. If those are few, the others are shed in the scan."""
+        students = students_of(self.sessions)
+        return of_students(stored, F.broadcast(students) if may_broadcast(students, self._student_count) else students)
 
 
 def summarize_sessions(staged: DataFrame, counted: Column | None = None) -> DataFrame:

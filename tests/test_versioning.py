@@ -102,8 +102,8 @@ def test_a_retake_gains_false_versions_unless_attempts_are_versioned(spark):
     assert values(changes, "session_id", "entry_number") == [(0, 1)] * 3
 
 
-@pytest.mark.parametrize("large_group_rows", [10**6, 40, 3])
-def test_replay_equals_loading_one_session_at_a_time(spark, configure, large_group_rows):
+@pytest.mark.parametrize(("large_group_rows", "ordinals"), [(10**6, 2), (40, 2), (3, 2), (10**6, 30), (3, 30)])
+def test_replay_equals_loading_one_session_at_a_time(spark, configure, large_group_rows, ordinals):
     configure(LARGE_GROUP_ROWS.key, large_group_rows)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     random = Random(large_group_rows)
@@ -111,7 +111,7 @@ def test_replay_equals_loading_one_session_at_a_time(spark, configure, large_gro
     def mark(student: int) -> dict:
         code = random.choice("ABCDEFGH")
         term = TERM_CODES[ord(code) % 3 if random.random() < 0.9 else random.randrange(4)]
-        grade, ordinal = random.choice([1.0, 2.0]), random.randint(1, 2)
+        grade, ordinal = random.choice([1.0, 2.0]), random.randint(1, ordinals)
         return {"code": code, "grade": grade, "term": term, "student": student, "ordinal": ordinal}
 
     drawn = [stored(**mark(student), entry=random.choice([0, 1, 1, 2, 5])) for student in range(25) for _ in range(5)]
@@ -127,6 +127,17 @@ def test_replay_equals_loading_one_session_at_a_time(spark, configure, large_gro
     assert values(replayed(versions, random.sample(rows, len(rows))), *columns) == expected
 
 
+def test_without_retakes_or_collisions_no_row_goes_to_python(spark, capsys):
+    versions = [stored("A", 3.0, entry=2), stored("B", 1.0, ordinal=2), stored("B", 2.0, ordinal=2)]
+    rows = [staged("A", grade, session=session) for session, grade in enumerate([3.0, 2.5, 2.5, 3.0])]
+    rows += [staged("A", 3.0, session=4, ordinal=5), staged("A", 3.0, session=5), staged("B", 1.0, session=5, ordinal=2)]
+    added = replayed(versions, rows)
+    added.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    expected = [("A", 3, 1), ("A", 4, 3), ("A", 4, 4), ("B", 2, 5)]
+    assert values(added, "code", "entry_number", "session_id") == expected
+
+
 def test_attempt_versions_continue_from_the_stored_chain(spark):
     versions = frame(GRADE_VERSIONS, [stored("A", 3.0), stored("A", 2.5, entry=4), stored("A", 2.0, entry=4)])
     rows = [
