@@ -4,7 +4,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from gradeledger.plans import advising, corrected, first_write, honors, ingest, operations, records, upkeep, versioned
+from gradeledger.plans import (
+    advising,
+    corrected,
+    first_write,
+    honors,
+    ingest,
+    lookup,
+    operations,
+    records,
+    upkeep,
+    versioned,
+)
 from gradeledger.sources import tables
 from gradeledger.sources.tables import Table
 from gradeledger.streaming import grade_stores, monitoring, responses, timeline
@@ -36,6 +47,8 @@ _JOBS = (
     versioned.touched_students_refresh,
     versioned.silver_unnest,
     versioned.semestral_grades_from_silver,
+    versioned.load_semester_changes,
+    versioned.semester_change_feed,
     first_write.inverted_end_to_end,
     first_write.inverted_transform,
     first_write.first_write_load,
@@ -45,6 +58,7 @@ _JOBS = (
     first_write.outstanding_terms,
     first_write.request_categories,
     first_write.term_backfill_plan,
+    first_write.watermark_repair,
     first_write.level_corrections,
     first_write.portal_fetch_savings,
     corrected.bronze_load_corrected,
@@ -70,8 +84,10 @@ _JOBS = (
     records.compression_ratio,
     honors.student_report_export,
     honors.legacy_report_export,
+    lookup.result_page_lookup,
     honors.honors_list,
     honors.honors_eligibility,
+    honors.provisional_honors,
     honors.honors_rates,
     honors.awards_summary,
     honors.program_rankings,
@@ -94,6 +110,7 @@ _JOBS = (
     advising.failure_risk_scores,
     advising.student_profile_clusters,
     responses.stream_responses_to_gold,
+    grade_stores.stream_inverted_transform,
     timeline.stream_grade_timeline,
     monitoring.stream_account_watermarks,
     monitoring.stream_request_completion,
@@ -103,6 +120,7 @@ _JOBS = (
 _STREAMS = (
     grade_stores.standard_transform_job,
     grade_stores.first_write_job,
+    grade_stores.inverted_transform_job,
     responses.responses_to_gold_job,
     timeline.grade_timeline_job,
     monitoring.account_watermarks_job,
@@ -116,6 +134,7 @@ _STORED_TABLES = (
     tables.SILVER_HISTORY,
     tables.SEMESTRAL_GRADES,
     tables.ACADEMIC_YEARS,
+    tables.SEMESTER_CHANGES,
     tables.FIRST_WRITES,
     tables.STUDENT_ACCOUNTS,
     tables.STUDENT_METRICS,
@@ -137,12 +156,15 @@ _STORED_TABLES = (
     tables.REJECTED_SEMESTERS,
     tables.REJECTED_METRICS,
     tables.REJECTED_CORRECTED_SEMESTERS,
-    grade_stores.RECEIVED_GRADES,
+    tables.RECEIVED_GRADES,
+    tables.RECEIVED_RESPONSES,
+    tables.VERSIONED_SESSIONS,
     grade_stores.SESSION_TERMS,
     responses.SESSION_TIMES,
     responses.SESSION_GRADES,
     responses.CURRENT_GRADES,
     responses.CURRENT_SEMESTERS,
+    responses.REJECTED_CURRENT_SEMESTERS,
     timeline.GRADE_OBSERVATIONS,
     timeline.GRADE_TIMELINE,
     monitoring.ACCOUNT_WATERMARKS,

@@ -6,17 +6,20 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradeledger.catalog import JOBS, STREAMS, TABLES
-from gradeledger.loads.common import compact
 from gradeledger.operators.merging import KeyViolationError
 from gradeledger.session import build_session
 from gradeledger.sources.inputs import MissingInputError
 from gradeledger.sources.tables import STUDENT, MissingColumnsError
 from gradeledger.sources.warehouse import ConcurrentLoadError, Warehouse
 
-_JOB_OPTIONS = {"export_dir": "--export", "cutoff": "--cutoff", "first_scored_term": "--first-scored-term"}
+_JOB_OPTIONS = {
+    "export_dir": "--export",
+    "cutoff": "--cutoff",
+    "first_scored_term": "--first-scored-term",
+    "students": "--student",
+}
 _USER_ERRORS = (MissingInputError, MissingColumnsError, KeyViolationError, ConcurrentLoadError)
 
 
@@ -47,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--export", dest="export_dir", help="new folder for the files of an exporting job")
     run.add_argument("--cutoff", type=_instant, help="ISO time for grades_as_of, in UTC unless it says otherwise")
     run.add_argument("--first-scored-term", type=int, help="term code at which training ends and scoring starts")
+    run.add_argument("--student", dest="students", type=int, action="append", help="a student to look up; repeatable")
 
     follow = commands.add_parser("follow", parents=[on_spark], help="run one stream over a landing folder")
     follow.add_argument("stream", choices=STREAMS, metavar="STREAM")
@@ -59,11 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     show = commands.add_parser("show", parents=[with_result], help="read a warehouse table")
     show.add_argument("table", choices=TABLES, metavar="TABLE")
     show.add_argument("--warehouse", required=True)
-    show.add_argument("--version", type=int, help="default: the newest")
     show.add_argument("--student", type=int, help="only the rows of this student number")
-
-    tidy = commands.add_parser("compact", parents=[on_spark], help="rewrite tables that have many parts")
-    tidy.add_argument("--warehouse", required=True)
     return parser
 
 
@@ -96,18 +96,12 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse, table = Warehouse(spark, args.warehouse), TABLES[args.table]
-    if not 0 <= (args.version or 0) <= warehouse.version():
-        raise MissingInputError(f"{args.warehouse} has no version {args.version}")
-    if table.name not in warehouse.parts(args.version):
+    published, table = Warehouse(spark, args.warehouse).snapshot(), TABLES[args.table]
+    if not published.last_written(table):
         raise MissingInputError(f"{args.warehouse} has no table {table.name}")
-    rows = warehouse.read(table, args.version)
-    _deliver(rows if args.student is None else rows.where(F.col(STUDENT) == args.student), args.output)
-
-
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    rewritten = compact(Warehouse(spark, args.warehouse), TABLES.values())
-    print(f"compacted: {', '.join(rewritten) or 'nothing'}")
+    if args.student is not None and STUDENT not in table.columns:
+        raise MissingColumnsError(f"{table.name} has no {STUDENT}")
+    _deliver(published.read(table) if args.student is None else published.lookup(table, [args.student]), args.output)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -120,7 +114,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "run":
         for name in _job_options(args).keys() - inspect.signature(JOBS[args.job]).parameters.keys():
             parser.error(f"{args.job} does not take {_JOB_OPTIONS[name]}")
-    command = {"run": _run, "follow": _follow, "show": _show, "compact": _compact}[args.command]
+    command = {"run": _run, "follow": _follow, "show": _show}[args.command]
     try:
         command(build_session(conf=dict(args.conf)), args)
     except _USER_ERRORS as error:

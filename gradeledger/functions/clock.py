@@ -22,3 +22,8 @@ def utc_monday(instant: str) -> Column:
     """The Monday of a timestamp column's UTC week."""
     day = utc_date(instant)
     return F.date_sub(day, F.weekday(day))
+
+
+def utc_month(instant: str) -> Column:
+    """The first day of a timestamp column's UTC month."""
+    return F.trunc(utc_date(instant), "month")

@@ -51,12 +51,12 @@ def academic_level() -> Column:
     return F.when(year_of_study() <= YEARS_OF_STUDY, year_of_study())
 
 
-def total_units() -> Column:
+def total_units(units: str = "units") -> Column:
     """Aggregate: the total of `units`; null if there are none or it does not fit an int."""
-    return F.expr("try_cast(sum(units) AS int)")
+    return F.expr(f"try_cast(sum({units}) AS int)")
 
 
-def weighted_average(grade: str, places: int) -> Column:
+def weighted_average(grade: str, places: int, units: str = "units") -> Column:
     """Aggregate: the `units`-weighted mean of a grade taken to `places`, rounded half up to three places.
 
     Honors turn on the third place, so grades are counted in whole steps of their last place. Doubles add whole
@@ -66,9 +66,9 @@ def weighted_average(grade: str, places: int) -> Column:
     scale = 10**places
     # Rounding a double's digits is slow, and needed only for the rare grade that has more places.
     rounded = f"if(rint({grade} * {scale}) / {scale} = {grade}, {grade}, round({grade}, {places}))"
-    points = F.expr(f"sum(units * rint({rounded} * {scale}))")
+    points = F.expr(f"sum({units} * rint({rounded} * {scale}))")
     per_step = Fraction(1000, scale)
-    thousandths = F.try_divide(points * per_step.numerator, total_units().cast("double") * per_step.denominator)
+    thousandths = F.try_divide(points * per_step.numerator, total_units(units).cast("double") * per_step.denominator)
     return F.round(thousandths) / 1000
 
 

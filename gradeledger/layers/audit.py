@@ -15,13 +15,12 @@ FAILURE_TEXT_LENGTH = 50
 _ID_SERIES = 4_096
 
 
-def as_log_rows(entries: DataFrame, identified_by: str, log: DataFrame) -> DataFrame:
-    """Stamp entries with the time and with a `log_id` above all ids of `log`.
+def as_log_rows(entries: DataFrame, identified_by: str, last_id: int) -> DataFrame:
+    """Stamp entries with the time and with a `log_id` above `last_id`.
 
     Ids come from interleaved series that are counted in parallel. They depend on the entries alone, so a
     retried task hands out the same ones.
     """
-    last_id = log.agg(F.max("log_id")).first()[0] or 0
     series = F.pmod(F.xxhash64(identified_by), F.lit(_ID_SERIES))
     place = F.row_number().over(Window.partitionBy(series).orderBy(identified_by)).cast("bigint") - 1
     log_id = place * _ID_SERIES + series + (last_id + 1)
@@ -35,8 +34,8 @@ def response_errors(classified: DataFrame) -> DataFrame:
                   WHEN '{BAD_HEADER}' THEN concat('Grade table has unexpected headers in term ', term_code)
                   ELSE 'Reply is not a readable JSON envelope' END"""
     failed = classified.where(f"outcome = '{MALFORMED}' OR fate IN ('{UNKNOWN_TERM}', '{BAD_HEADER}')")
-    entries = failed.selectExpr("response_id", STUDENT, "coalesce(fate, outcome) AS reason", f"{message} AS error")
-    return entries.distinct()
+    details = ("coalesce(fate, outcome) AS reason", f"{message} AS error")
+    return failed.selectExpr("response_id", STUDENT, "fetched_at", *details).distinct()
 
 
 def uncached_logins(requests: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -53,6 +52,7 @@ def session_entries(logins: DataFrame, responses: DataFrame, staged: DataFrame,
     """One entry per categorized login, except those that the portal refused.
 
     `staged` holds the rows that the sessions extracted and `served` the semester rows shown to students.
+    Nothing records when a login that was served from stored rows ended, so its total time is null.
     """
     ends = responses.groupBy("session_id").agg(F.max("fetched_at").alias("ended_at"))
     last_terms = staged.groupBy("session_id").agg(F.max("term_code").alias("last_term"))
@@ -69,7 +69,7 @@ def session_entries(logins: DataFrame, responses: DataFrame, staged: DataFrame,
             STUDENT,
             "user_category",
             f"if({failed} OR {cached}, 0, portal_latency_sec) AS portal_latency_sec",
-            f"if({failed} OR {cached}, 0, {duration}) AS total_session_sec",
+            f"CASE WHEN {failed} THEN 0 WHEN NOT {cached} THEN {duration} END AS total_session_sec",
             f"if({failed}, 0, coalesce(served_rows, 0)) AS rows_processed",
             f"CASE WHEN {failed} THEN 0 WHEN {cached} THEN watermark ELSE last_term END AS last_term",
             f"if({failed}, '{FAILURE_PREFIX}' || left(connect_error, {FAILURE_TEXT_LENGTH}), '{SUCCESS}') AS status",

@@ -31,23 +31,24 @@ class Store:
 
     def __init__(self, versions: DataFrame) -> None:
         self.versions = versions
-        first_entry = versions.agg(F.min("entry_number")).first()[0]
-        self._revised = materialize(
-            versions.where(F.col("entry_number") > F.lit(first_entry))
-            .groupBy(*STUDENT_SUBJECT)
-            .agg(F.max(F.struct("entry_number", "term_code")).alias("latest"))
-            .select(*STUDENT_SUBJECT, "latest.*")
-            .toDF("revised_student", "revised_code", "highest_entry", "superseded_in")
+        self._revised = self._index(versions.where("entry_number <> 1"))
+        if not self._revised.where("lowest_entry < 1").isEmpty():
+            # This store does not count from 1, so a version of that number may supersede others as well.
+            self._revised = self._index(versions)
+
+    @staticmethod
+    def _index(versions: DataFrame) -> DataFrame:
+        return materialize(
+            versions.groupBy(*STUDENT_SUBJECT)
+            .agg(F.max(F.struct("entry_number", "term_code")).alias("latest"), F.min("entry_number").alias("lowest"))
+            .select(*STUDENT_SUBJECT, "latest.*", "lowest")
+            .toDF("revised_student", "revised_code", "highest_entry", "superseded_in", "lowest_entry")
         )
 
     def current(self) -> DataFrame:
         """The rows at the highest entry number of their student and subject code, ties included."""
         return self._join_later_entries("anti")
 
-    def superseded(self) -> DataFrame:
-        """The rows that are not current."""
-        return self._join_later_entries("semi")
-
     def flagged(self) -> DataFrame:
         """All rows, with `superseded_in`: null if current, else the last term that holds a current version."""
         return self._join_later_entries("left").select(*self.versions.columns, "superseded_in")

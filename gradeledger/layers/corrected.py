@@ -102,12 +102,12 @@ def term_results(versions: DataFrame) -> DataFrame:
         )
     )
     derived = {"year_level": grading.year_of_study(), "academic_honors": grading.gapless_honors(F.col(AVERAGE))}
-    return CORRECTED_SEMESTERS.conform(with_first_year(terms).withColumns(derived))
+    return with_first_year(terms).withColumns(derived)
 
 
 def semester_results(versions: DataFrame) -> DataFrame:
     """The corrected semester table of a grade store."""
-    return averaged(term_results(versions))
+    return CORRECTED_SEMESTERS.conform(averaged(term_results(versions)))
 
 
 def roll_up_years(semesters: DataFrame) -> DataFrame:

@@ -98,3 +98,19 @@ def skipped_terms(accounts: DataFrame, grades: DataFrame, staged: DataFrame, cal
         .where("follows_stored_term OR staged_subjects IS NOT NULL")
         .selectExpr(*STUDENT_TERM, "term", "watermark", "coalesce(staged_subjects, 0) AS staged_subjects")
     )
+
+
+def lowered_watermarks(skipped: DataFrame, grades: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per student with `skipped_terms`: the `new_last_term` just below the first of them, and what that reopens."""
+    lost = skipped.groupBy(STUDENT, "watermark").agg(F.expr("count(*) AS lost_terms"), F.expr("min(term_code) AS lost"))
+    is_reopened = "code -> code BETWEEN lost AND watermark AND array_contains(stored_terms, code) IS NOT TRUE"
+    return (
+        lost.join(_stored_terms(grades), STUDENT, "left")
+        .withColumn("codes", calendar.codes())
+        .selectExpr(
+            STUDENT,
+            "string(coalesce(array_max(filter(codes, code -> code < lost)), 0)) AS new_last_term",
+            "lost_terms",
+            f"filter(codes, {is_reopened}) AS reopened_terms",
+        )
+    )

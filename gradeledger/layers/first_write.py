@@ -1,22 +1,24 @@
 """The older, insert-only design: the first grade stored under a key stays, and so do facts derived from it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeledger.functions import grading
 from gradeledger.layers.bronze import TIE_BREAK
-from gradeledger.layers.gold import AVERAGE, averaged, term_figures, term_labels, with_first_year
+from gradeledger.layers.gold import AVERAGE, averaged, term_figures, term_labels
 from gradeledger.layers.sessions import first_years, summarize_sessions, with_session_level
 from gradeledger.layers.validation import TEXT_OVER_100
-from gradeledger.operators.merging import absent_rows, merge_changes
+from gradeledger.operators.merging import INSERTED, UPDATED, absent_rows
 from gradeledger.operators.picking import first_per_key
 from gradeledger.settings import history_years
 from gradeledger.sources.tables import (
+    ACCOUNTS,
     FIRST_WRITES,
     SESSION,
     SESSION_ORDER,
     STUDENT,
-    STUDENT_ACCOUNTS,
     STUDENT_HISTORY,
     STUDENT_METRICS,
     STUDENT_TERM,
@@ -37,34 +39,56 @@ def new_grades(stored: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def account_changes(accounts: DataFrame, staged: DataFrame) -> DataFrame:
-    """Merge rule of the account table: `last_term` follows the newest session; the first `program` stays."""
+    """Merge rule of the account table: `last_term` follows the newest session; the first `program` stays.
+
+    Newest and first are meant in time, not in order of delivery, so a session that comes again or late never
+    moves an account back. The program of an imported account is never changed.
+    """
     # Grouping by program keeps the pass over all rows a hash aggregate; text maxima would make it sort.
-    sessions = staged.groupBy(*SESSION, "program").agg(F.max("term_code").alias("last_term"))
-    sessions = sessions.groupBy(*SESSION).agg(F.max("program").alias("program"), F.max("last_term").alias("last_term"))
+    sessions = staged.groupBy(*SESSION, "program").agg(F.max("term_code").alias("term_code"))
+    sessions = sessions.groupBy(*SESSION).agg(F.max("program").alias("program"), F.max("term_code").alias("term_code"))
     order = F.struct(*SESSION_ORDER)
     source = sessions.groupBy(STUDENT).agg(
-        F.min_by("program", order).alias("program"), F.max_by("last_term", order).cast("string").alias("last_term")
+        F.min_by("program", order).alias("first_program"),
+        F.min(order).alias("oldest"),
+        F.max(F.struct(*SESSION_ORDER, "term_code")).alias("newest"),
+    )
+    stored = ACCOUNTS.empty(accounts.sparkSession).unionByName(accounts, allowMissingColumns=True)
+    matched = source.join(stored.withColumn("is_stored", F.lit(True)), STUDENT, "left")
+    opens = """is_stored IS NULL OR oldest < opened_by
+        OR (oldest = opened_by AND greatest(first_program, program) IS DISTINCT FROM program)"""
+    return matched.where(f"{opens} OR moved_by IS NULL OR newest > moved_by").selectExpr(
+        STUDENT,
+        f"if({opens}, first_program, program) AS program",
+        "if(newest <= moved_by, last_term, string(newest.term_code)) AS last_term",
+        f"if({opens}, oldest, opened_by) AS opened_by",
+        "greatest(newest, moved_by) AS moved_by",
+        f"if(is_stored, '{UPDATED}', '{INSERTED}') AS action",
     )
-    return merge_changes(STUDENT_ACCOUNTS, accounts, source, update=["last_term"])
 
 
-def term_results(grades: DataFrame) -> DataFrame:
+def term_results(grades: DataFrame, *kept_columns: str) -> DataFrame:
     """Every term of the store, averaged from raw marks; terms without units or marks lack an average."""
-    terms = grades.groupBy(*STUDENT_TERM).agg(*term_figures("final_average", places=6), *term_labels())
-    return STUDENT_METRICS.conform(terms.withColumn("academic_honors", grading.published_honors(F.col(AVERAGE))))
+    terms = grades.groupBy(*STUDENT_TERM, *kept_columns).agg(*term_figures("final_average", places=6), *term_labels())
+    return terms.withColumn("academic_honors", grading.published_honors(F.col(AVERAGE)))
 
 
 def semester_metrics(grades: DataFrame) -> DataFrame:
     """The metrics table of a first-write store."""
-    return averaged(term_results(grades))
+    return STUDENT_METRICS.conform(averaged(term_results(grades)))
 
 
 def yearly_history(metrics: DataFrame) -> DataFrame:
     """One row per student and history year, with the array of semester results so far."""
+    return STUDENT_HISTORY.conform(_history_rows(metrics, [STUDENT]))
+
+
+def _history_rows(metrics: DataFrame, record: Sequence[str]) -> DataFrame:
+    """The history of each set of metrics that the `record` columns tell apart."""
     years = (
-        with_first_year(metrics)
+        metrics.withColumn("first_year", F.min("school_year").over(Window.partitionBy(*record)))
         .where(F.col("school_year").between(*history_years(metrics.sparkSession)))
-        .groupBy(STUDENT, "school_year", "first_year")
+        .groupBy(*record, "school_year", "first_year")
         .agg(
             F.max("program").alias("program"),
             F.max("year_level").alias("year_level"),
@@ -72,7 +96,7 @@ def yearly_history(metrics: DataFrame) -> DataFrame:
             F.expr(f"sort_array(collect_list(struct(term_code, {_SEMESTER_STATE} AS state))).state AS semesters"),
         )
     )
-    so_far = Window.partitionBy(STUDENT).orderBy("school_year")
+    so_far = Window.partitionBy(*record).orderBy("school_year")
     cumulative = years.withColumns(
         {
             "cumulative_average": F.avg(AVERAGE).over(so_far),
@@ -84,7 +108,34 @@ def yearly_history(metrics: DataFrame) -> DataFrame:
         "semester_status": F.when(F.size("student_stats") % 2 == 1, grading.ON_GOING).otherwise(grading.FINISHED),
         "academic_level": F.when(is_past_degree, grading.GRADUATE).otherwise(grading.UNDERGRADUATE),
     }
-    return STUDENT_HISTORY.conform(cumulative.withColumns(labels))
+    return cumulative.withColumns(labels)
+
+
+def metrics_when_first_known(grades: DataFrame) -> DataFrame:
+    """Each term's metrics as of the first session after which it had an average, with that session.
+
+    `grades` name the session that added them, and imported ones, which name none, were there from the start.
+    """
+    added_by, term = F.struct(*SESSION_ORDER), Window.partitionBy(*STUDENT_TERM)
+    so_far = term.orderBy(added_by)
+    has_units = F.sum("units").over(so_far).try_cast("int") != 0
+    has_average = has_units & F.sum(F.col("units") * F.col("final_average")).over(so_far).isNotNull()
+    known = (
+        grades.withColumn("averaged_by", F.when(has_average, added_by))
+        .withColumn("fixed_by", F.min("averaged_by").over(term))
+        .where(added_by <= F.col("fixed_by"))
+    )
+    return term_results(known, "fixed_by").select(*STUDENT_METRICS.columns, "fixed_by.*")
+
+
+def history_when_first_known(metrics: DataFrame) -> DataFrame:
+    """Each year's history row as of the session that added its first metrics, with that `session_id`."""
+    added_by = F.struct(*SESSION_ORDER)
+    shown = metrics.where(F.col("school_year").between(*history_years(metrics.sparkSession)))
+    years = shown.groupBy(STUDENT, F.col("school_year").alias("fixed_year")).agg(F.min(added_by).alias("fixed_by"))
+    known = metrics.join(years, STUDENT).where(added_by <= F.col("fixed_by"))
+    rows = _history_rows(known, [STUDENT, "fixed_year", "fixed_by"]).where("school_year = fixed_year")
+    return rows.select(*STUDENT_HISTORY.columns, "fixed_by.session_id")
 
 
 def with_true_levels(grades: DataFrame, staged: DataFrame) -> DataFrame:

@@ -16,8 +16,17 @@ YEARLY_TOLERANCE = 1e-9
 
 
 def term_figures(grade: str = "equivalent_grade", places: int = 2) -> list[Column]:
-    """Aggregates that measure a term: the weighted average of a grade taken to `places`, and the total units."""
-    return [grading.weighted_average(grade, places).alias(AVERAGE), grading.total_units().alias("total_units")]
+    """Aggregates that measure a term: the weighted average of a grade taken to `places`, and the total units.
+
+    `reason` is what to say if the term turns out to have no average.
+    """
+    units = grading.total_units()
+    reason = F.when(F.zeroifnull(F.sum("units")) == 0, "no_units").when(units.isNull(), "too_many_units")
+    return [
+        grading.weighted_average(grade, places).alias(AVERAGE),
+        units.alias("total_units"),
+        reason.otherwise("no_marks").alias("reason"),
+    ]
 
 
 def term_labels() -> list[Column]:
@@ -33,29 +42,25 @@ def with_first_year(terms: DataFrame) -> DataFrame:
 
 def averaged(terms: DataFrame) -> DataFrame:
     """The terms that have an average."""
-    return terms.where(f"{AVERAGE} IS NOT NULL")
+    return terms.where(f"{AVERAGE} IS NOT NULL").drop("reason")
 
 
 def unaveraged(terms: DataFrame) -> DataFrame:
     """The terms without an average, each with its `reason`."""
-    reason = F.expr("if(coalesce(total_units, 0) = 0, 'no_units', 'no_marks')")
-    return terms.where(f"{AVERAGE} IS NULL").withColumn("reason", reason)
+    return terms.where(f"{AVERAGE} IS NULL")
 
 
-def term_results(store: Store) -> DataFrame:
+def term_results(store: Store, *more: Column) -> DataFrame:
     """Every stored term, with `is_counted` if it has current, reported versions, and the average of those.
 
-    A term's labels come from all its versions. So all versions are added up where they lie, and the few
-    superseded ones are entered again with negative units, which cancels them exactly.
+    A term's labels come from all its versions. `more` aggregates can tell by `counts` which versions count.
     """
-    figures = [*STUDENT_TERM, "school_year", "academic_level", "units", "equivalent_grade"]
-    cancellations = store.superseded().selectExpr(*figures, "-1L AS sign")
-    entries = store.versions.selectExpr("*", "1L AS sign").unionByName(cancellations, allowMissingColumns=True)
-    sign = F.when(is_reported(entries.sparkSession), F.col("sign"))
+    counts = F.isnull("superseded_in") & is_reported(store.versions.sparkSession)
     return (
-        entries.withColumn("units", sign * F.col("units"))
+        store.flagged()
+        .withColumns({"counts": counts, "units": F.when(counts, F.col("units"))})
         .groupBy(*STUDENT_TERM)
-        .agg(*term_figures(), *term_labels(), (F.sum(sign) > 0).alias("is_counted"))
+        .agg(*term_figures(), *term_labels(), F.bool_or("counts").alias("is_counted"), *more)
         .withColumn("academic_honors", grading.published_honors(F.col(AVERAGE)))
     )
 

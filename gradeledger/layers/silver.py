@@ -58,12 +58,14 @@ def nested_history(current: DataFrame) -> DataFrame:
     return SILVER_HISTORY.conform(cumulative.select("*", F.inline("keys")))
 
 
-def history_lengths(current: DataFrame) -> DataFrame:
-    """The keys of `nested_history` with the number of `elements` of each array, without building the arrays."""
-    reported = current.where(is_reported(current.sparkSession)).withColumnRenamed("academic_level", "year_level")
-    so_far = F.sum("count").over(Window.partitionBy(STUDENT).orderBy("term_code"))
-    terms = reported.groupBy(*SILVER_HISTORY.key, "term_code").count().withColumn("elements", so_far)
-    return terms.groupBy(*SILVER_HISTORY.key).agg(F.max("elements").alias("elements"))
+def history_lengths(terms: DataFrame) -> DataFrame:
+    """The keys of `nested_history` with the number of `elements` of each array, without building the arrays.
+
+    `terms` has a row per student and term, with the number of `subjects` that silver shows and their `levels`.
+    """
+    so_far = F.sum("subjects").over(Window.partitionBy(STUDENT).orderBy("term_code"))
+    keyed = terms.withColumn("elements", so_far).withColumn("year_level", F.explode("levels"))
+    return keyed.groupBy(*SILVER_HISTORY.key).agg(F.max("elements").alias("elements"))
 
 
 def history_changes(target: DataFrame, source: DataFrame) -> DataFrame:

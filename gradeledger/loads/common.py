@@ -1,15 +1,14 @@
 """Steps that loads of every design share."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeledger.layers.gold import averaged, unaveraged
-from gradeledger.operators.merging import KEPT
+from gradeledger.operators.merging import KEPT, unseen_rows
 from gradeledger.session import together
-from gradeledger.settings import MAX_TABLE_PARTS
 from gradeledger.sources.inputs import Inputs, fingerprint
 from gradeledger.sources.scratch import discarding_intermediates
 from gradeledger.sources.tables import ERROR_LOGS, LOAD_AUDIT, REJECTED_GRADES, SESSION_LOGS, Table
@@ -19,22 +18,12 @@ _LOGS = (SESSION_LOGS, ERROR_LOGS)
 
 
 def open_warehouse(inputs: Inputs, *stored: Table) -> Warehouse:
-    """Open a warehouse and start each of the `stored` tables that it lacks from the input of that name.
-
-    A scratch warehouse reads the grade and account tables in place instead of copying them. A log that the
-    input folder lacks starts empty.
-    """
+    """Open a warehouse and import each of the `stored` tables that it lacks. A log without an input starts empty."""
     warehouse = Warehouse(inputs.spark, inputs.warehouse_dir)
 
     def start(load: Load, table: Table) -> None:
-        path = inputs.path_of(table)
-        if table in _LOGS and not path:
-            return
-        rows = inputs.read(table)
-        if warehouse.is_scratch and path and table not in _LOGS:
-            load.link(table, path)
-        else:
-            load.replace(table, rows)
+        if table not in _LOGS or inputs.path_of(table):
+            load.replace(table, inputs.read(table))
 
     with warehouse.begin() as load:
         together(inputs.spark, *(partial(start, load, table) for table in stored if not load.last_written(table)))
@@ -49,12 +38,9 @@ def delivery_id(kind: str, deliveries: Sequence[DataFrame]) -> str:
 def load_once(
     warehouse: Warehouse, kind: str, deliveries: Sequence[DataFrame], apply: Callable[[Load], object]
 ) -> None:
-    """Apply and publish a load, unless the same rows were loaded before. A load that broke off resumes.
-
-    A scratch warehouse has no past, so the scan that recognises a delivery is spared there.
-    """
-    load_id = None if warehouse.is_scratch else delivery_id(kind, deliveries)
-    if load_id is None or not warehouse.has_published(load_id):
+    """Apply and publish a load, unless the same rows were loaded before. A load that broke off resumes."""
+    load_id = delivery_id(kind, deliveries)
+    if not warehouse.has_published(load_id):
         with discarding_intermediates(warehouse.spark), warehouse.begin(load_id) as load:
             apply(load)
 
@@ -65,9 +51,16 @@ def record_load(load: Load, job: str, loaded: DataFrame) -> None:
     load.append(LOAD_AUDIT, loaded.agg(F.count("*").alias("rows_loaded")).withColumns(details))
 
 
+def append_unseen(load: Load, history: Table, rows: DataFrame) -> DataFrame:
+    """Append the distinct rows that a table of sessions' rows does not hold yet, and return them."""
+    rows = history.conform(rows)
+    seen = load.before.beside(history, rows).join(rows.select("session_id").distinct(), "session_id", "semi")
+    return load.append(history, unseen_rows(seen, rows))
+
+
 def quarantine_grades(load: Load, rejected: DataFrame) -> None:
     """Append rejected staged rows, each once and with its reason, to their quarantine table."""
-    load.append(REJECTED_GRADES, rejected.distinct())
+    append_unseen(load, REJECTED_GRADES, rejected)
 
 
 def write_changes(load: Load, table: Table, changes: DataFrame) -> DataFrame:
@@ -88,15 +81,3 @@ def write_terms(load: Load, table: Table, rejects: Table, terms: DataFrame, sele
         lambda: load.replace(table, averaged(terms), selection),
         lambda: load.replace(rejects, unaveraged(terms), selection),
     )
-
-
-def compact(warehouse: Warehouse, tables: Iterable[Table]) -> list[str]:
-    """Rewrite, as one part each, those of the tables that have too many parts. Returns their names.
-
-    Superseded rows are left behind, so reading needs no join afterwards. Earlier versions stay readable.
-    """
-    parts, limit = warehouse.parts(), MAX_TABLE_PARTS.get(warehouse.spark)
-    crowded = [table for table in tables if len(parts.get(table.name, [])) > limit]
-    with warehouse.begin() as load:
-        together(warehouse.spark, *(partial(load.compact, table) for table in crowded))
-    return [table.name for table in crowded]

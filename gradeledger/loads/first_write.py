@@ -10,11 +10,11 @@ from gradeledger.operators.merging import absent_rows
 from gradeledger.session import together
 from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import (
+    ACCOUNTS,
     FIRST_WRITES,
     LEGACY_GRADES,
     REJECTED_METRICS,
     STUDENT,
-    STUDENT_ACCOUNTS,
     STUDENT_HISTORY,
     STUDENT_METRICS,
     Table,
@@ -25,17 +25,18 @@ from gradeledger.sources.warehouse import Load, Selection, Warehouse
 def insert_grades(load: Load, staged: DataFrame) -> DataFrame:
     """Insert the staged grades whose key is absent. Returns the added rows."""
     accepted, rejected = screen(staged, first_write.ENTRY_RULES)
+    stored = load.before.beside(LEGACY_GRADES, staged)
     added, _ = together(
         load.spark,
-        lambda: load.append(FIRST_WRITES, first_write.new_grades(load.stored(LEGACY_GRADES), accepted)),
+        lambda: load.append(FIRST_WRITES, first_write.new_grades(stored, accepted)),
         lambda: quarantine_grades(load, rejected),
     )
     return added
 
 
 def upsert_accounts(load: Load, staged: DataFrame) -> None:
-    """Move each staged student's `last_term` to that of the newest session."""
-    write_changes(load, STUDENT_ACCOUNTS, first_write.account_changes(load.stored(STUDENT_ACCOUNTS), staged))
+    """Move each staged student's `last_term` to that of the newest session, unless a newer one has moved it."""
+    write_changes(load, ACCOUNTS, first_write.account_changes(load.before.beside(ACCOUNTS, staged), staged))
 
 
 def insert_facts(load: Load, students: Selection | None = None) -> None:

@@ -4,6 +4,7 @@ Each response and each login is recorded once, however often it is delivered or
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gradeledger.layers import audit, staging
 from gradeledger.layers.pages import parse_responses
@@ -11,7 +12,7 @@ from gradeledger.operators.merging import absent_rows
 from gradeledger.session import together
 from gradeledger.sources.calendar import Calendar
 from gradeledger.sources.scratch import materialize
-from gradeledger.sources.tables import ERROR_AUDIT, REJECTED_PAGE_ROWS, SESSION_AUDIT, Table
+from gradeledger.sources.tables import ERROR_AUDIT, RECEIVED_RESPONSES, REJECTED_PAGE_ROWS, SESSION_AUDIT, Table
 from gradeledger.sources.warehouse import Load
 
 
@@ -20,10 +21,24 @@ def read_responses(responses: DataFrame, calendar: Calendar) -> DataFrame:
     return materialize(staging.classify_rows(parse_responses(responses), calendar))
 
 
-def _append_to_log(load: Load, table: Table, entries: DataFrame, identified_by: str) -> DataFrame:
-    log = load.stored(table)
-    unlogged = entries.join(log, identified_by, "anti")
-    return load.append(table, audit.as_log_rows(unlogged, identified_by, log))
+def newly_received(load: Load, classified: DataFrame) -> DataFrame:
+    """The rows of the responses that no earlier load has received, which are recorded as received now."""
+    delivered = RECEIVED_RESPONSES.conform(staging.responses_of(classified)).distinct()
+    known = load.before.beside(RECEIVED_RESPONSES, delivered)
+    received = load.append(RECEIVED_RESPONSES, absent_rows(RECEIVED_RESPONSES, known, delivered))
+    return classified.join(received, "response_id", "semi")
+
+
+def _append_to_log(load: Load, log: Table, entries: DataFrame, identified_by: str) -> DataFrame:
+    """Append the entries that the log lacks. Its last id is kept beside it, so that only the first load scans it."""
+    counter = Table(f"{log.name}_last_id", {"log_id": "bigint"}, owner=None)
+    issued = load.stored(counter if load.before.last_written(counter) else log)
+    last_id = issued.agg(F.max("log_id")).first()[0] or 0
+    entries = materialize(entries)
+    unlogged = entries.join(load.before.beside(log, entries), identified_by, "anti")
+    appended = load.append(log, audit.as_log_rows(unlogged, identified_by, last_id))
+    load.replace(counter, appended.agg(F.coalesce(F.max("log_id"), F.lit(last_id)).alias("log_id")))
+    return appended
 
 
 def log_errors(load: Load, classified: DataFrame) -> DataFrame:
@@ -40,5 +55,10 @@ def log_sessions(
 
 def set_aside_unreadable(load: Load, classified: DataFrame) -> None:
     """Log the responses and quarantine the grade rows that cannot be staged."""
-    rejected = absent_rows(REJECTED_PAGE_ROWS, load.stored(REJECTED_PAGE_ROWS), staging.rejected_rows(classified))
-    together(load.spark, lambda: log_errors(load, classified), lambda: load.append(REJECTED_PAGE_ROWS, rejected))
+
+    def quarantine_rows() -> None:
+        rejected = staging.rejected_rows(classified)
+        stored = load.before.beside(REJECTED_PAGE_ROWS, rejected)
+        load.append(REJECTED_PAGE_ROWS, absent_rows(REJECTED_PAGE_ROWS, stored, rejected))
+
+    together(load.spark, lambda: log_errors(load, classified), quarantine_rows)

@@ -1,28 +1,36 @@
 """Writing the four layers of the versioned design: bronze, silver, semesters and years.
 
+Every staged row counts once, whichever job or stream loads it and however deliveries overlap. Sessions take effect
+in order of time: if one arrives late, what later ones of its student added is withdrawn and they are replayed.
+
 A derived table is brought up to date in one of two ways. A *merge* follows the table's update rule and never
 deletes; a *refresh* replaces whole students and always equals a rebuild. Both recompute only the students
 whose bronze rows changed.
 """
 
 from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gradeledger.layers import bronze, gold, silver
 from gradeledger.layers.replay import replayed_versions
 from gradeledger.layers.sessions import Backlog
 from gradeledger.layers.validation import screen
-from gradeledger.loads.common import quarantine_grades, write_changes, write_terms
+from gradeledger.loads.common import append_unseen, quarantine_grades, write_changes, write_terms
+from gradeledger.loads.rewind import overtaking_rows
 from gradeledger.session import together
 from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import (
     ACADEMIC_YEARS,
     BRONZE,
     GRADE_VERSIONS,
-    REJECTED_GRADES,
+    RECEIVED_GRADES,
     REJECTED_SEMESTERS,
+    SEMESTER_CHANGES,
     SEMESTRAL_GRADES,
+    SESSION,
     SILVER_HISTORY,
     STUDENT,
     UNLEVELED_GRADES,
@@ -33,31 +41,52 @@ from gradeledger.sources.warehouse import Load, Selection, Warehouse
 DERIVED = (SILVER_HISTORY, SEMESTRAL_GRADES, ACADEMIC_YEARS)
 
 
-def append_newest_sessions(load: Load, staged: DataFrame) -> DataFrame:
-    """Append the versions of each student's newest session to bronze. Returns the added rows."""
-    if not load.has_written(BRONZE, REJECTED_GRADES):
-        _, rejected, added = bronze.load_newest_sessions(load.stored(GRADE_VERSIONS), staged)
-        together(load.spark, lambda: load.append(BRONZE, added), lambda: quarantine_grades(load, rejected))
-    return load.written(BRONZE)
+def append_newest_sessions(load: Load, staged: DataFrame) -> Selection:
+    """Append the versions of each student's newest session to bronze. Returns the students whose versions changed."""
 
+    def number(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return bronze.load_newest_sessions(stored, arrived).added
+
+    return _receive(load, Backlog(staged).newest_rows(), number)
 
-def append_all_sessions(load: Load, staged: DataFrame) -> DataFrame:
-    """Append the versions of every session, in order of time, to bronze. Returns the added rows."""
-    if not load.has_written(BRONZE, REJECTED_GRADES):
-        accepted, rejected = screen(staged, bronze.ENTRY_RULES)
-        together(
-            load.spark,
-            lambda: load.append(BRONZE, replayed_versions(load.stored(GRADE_VERSIONS), Backlog(accepted))),
-            lambda: quarantine_grades(load, rejected),
-        )
-    return load.written(BRONZE)
 
+def append_all_sessions(load: Load, staged: DataFrame) -> Selection:
+    """Append the versions of every session, in order of time. Returns the students whose versions changed."""
+    return _receive(load, staged, lambda stored, arrived: replayed_versions(stored, Backlog(arrived)))
 
-def touched_students(load: Load) -> Selection:
-    """The students for whom this load added bronze rows."""
+
+def _receive(load: Load, staged: DataFrame, number: Callable[[DataFrame, DataFrame], DataFrame]) -> Selection:
+    """Record the rows that were not received before, and write the versions that `number` makes of them."""
+    accepted, rejected = screen(staged, bronze.ENTRY_RULES)
+    arrived, _ = together(
+        load.spark, lambda: append_unseen(load, RECEIVED_GRADES, accepted), lambda: quarantine_grades(load, rejected)
+    )
+    stored, overtaking = together(
+        load.spark,
+        lambda: load.before.beside(BRONZE, arrived),
+        lambda: overtaking_rows(load, RECEIVED_GRADES, arrived),
+    )
+    if not overtaking.isEmpty():
+        return _rewind(load, stored, Backlog(arrived.union(overtaking)))
+    if not load.has_written(BRONZE):
+        load.append(BRONZE, number(stored, arrived))
     return load.select(load.written(BRONZE).select(STUDENT))
 
 
+def _rewind(load: Load, stored: DataFrame, backlog: Backlog) -> Selection:
+    """Withdraw the versions of the backlog's sessions that were applied too soon, and apply all in order."""
+    # Imported versions belong to no session. They bypass the joins, which would shuffle them by student alone.
+    imported, added = stored.where("session_id IS NULL"), stored.where("session_id IS NOT NULL")
+    settled = imported.unionByName(added.join(backlog.sessions, list(SESSION), "anti"))
+    replayed, withdrawn = together(
+        load.spark,
+        lambda: replayed_versions(settled, backlog),
+        lambda: load.select(added.join(backlog.sessions, list(SESSION), "semi").select(*BRONZE.key)),
+    )
+    written = load.replace(BRONZE, replayed, withdrawn)
+    return load.select(written.select(STUDENT).union(withdrawn.keys.select(STUDENT)))
+
+
 def _store_of(load: Load, students: Selection | None) -> bronze.Store:
     """Bronze, or the selected students' share of it, which is set apart so that bronze is scanned once."""
     versions = load.read(GRADE_VERSIONS, students)
@@ -120,6 +149,15 @@ def merge_layers(load: Load, layers: Collection[Table] = DERIVED, students: Sele
         merge(ACADEMIC_YEARS, gold.year_changes, gold.years_of_merged(load.read(SEMESTRAL_GRADES, students), terms))
 
 
+def append_semester_changes(load: Load, students: Selection, month: date | None) -> None:
+    """Append the semester rows that this load merged to the change feed, each with the results that it replaced."""
+    key = list(SEMESTRAL_GRADES.key)
+    replaced = (f"{gold.AVERAGE} AS old_average", "academic_honors AS old_honors")
+    earlier = load.stored(SEMESTRAL_GRADES, students).selectExpr(*key, *replaced)
+    changes = load.written(SEMESTRAL_GRADES.extended(action="string")).join(earlier, key, "left")
+    load.append(SEMESTER_CHANGES, changes.withColumn("load_month", F.lit(month)))
+
+
 def prepare_layers(
     warehouse: Warehouse,
     layers: Collection[Table] = DERIVED,

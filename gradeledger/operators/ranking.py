@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeledger.operators.running import running
+from gradeledger.sources.scratch import materialize
 
 _BLOCKS_PER_E_FOLD = 64
 
@@ -31,12 +31,17 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
 def exact_percentile(rows: DataFrame, group: Sequence[str], value: str, percent: int) -> DataFrame:
     """Per group, as `percentile`, the least value that has at least `percent` of the values at or below it.
 
-    Spark's own exact percentile holds a group's distinct values in memory. Here they are counted and added
-    up in blocks of a logarithmic scale. Groups without any non-null value give no row.
+    Spark's own exact percentile holds a group's distinct values in memory. Here they are counted once and added
+    up in blocks of a logarithmic scale, and only the block that holds the percentile is sorted. Groups without
+    any non-null value give no row.
     """
-    counts = rows.where(f"{value} IS NOT NULL").groupBy(*group, value).count()
-    block = F.floor(F.asinh(value) * _BLOCKS_PER_E_FOLD)
-    cumulative = running(counts, group, [value], block, totals={"at_or_below": "count"})
-    sizes = counts.groupBy(*group).agg(F.sum("count").alias("group_size"))
-    reached = cumulative.join(sizes, list(group)).where(f"at_or_below * 100 >= group_size * {percent}")
+    block = F.floor(F.asinh(value) * _BLOCKS_PER_E_FOLD).alias("block")
+    counts = materialize(rows.where(f"{value} IS NOT NULL").groupBy(*group, block, value).count())
+    in_group = Window.partitionBy(*group)
+    # How many of a block's values are still needed after all earlier blocks, in hundredths.
+    before = F.sum("size").over(in_group.orderBy("block")) - F.col("size")
+    needed = F.sum("size").over(in_group) * percent - before * 100
+    blocks = counts.groupBy(*group, "block").agg(F.sum("count").alias("size")).withColumn("needed", needed)
+    deciding = counts.join(blocks.where("needed > 0 AND needed <= size * 100"), [*group, "block"])
+    reached = deciding.withColumn("so_far", F.sum("count").over(in_group.orderBy(value))).where("so_far * 100 >= needed")
     return reached.groupBy(*group).agg(F.min(value).alias("percentile"))

@@ -5,15 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gradeledger.layers import corrected
 from gradeledger.models import difficulty, outlook, profiles
 from gradeledger.models.outlook import FIRST_SCORED_TERM
+from gradeledger.plans.served import corrected_semesters, corrected_versions
 from gradeledger.reports import students, subjects
 from gradeledger.sources.inputs import Inputs
 from gradeledger.sources.tables import GRADE_VERSIONS, STAGED_GRADES
 
 
-def _semesters(inputs: Inputs) -> DataFrame:
-    return corrected.semester_results(inputs.read(GRADE_VERSIONS))
-
-
 def subject_outcomes(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report for every subject and term how students fared and how often grades were amended."""
     inputs = Inputs(spark, input_dir, warehouse_dir)
@@ -42,7 +39,7 @@ def subject_families(spark: SparkSession, input_dir: str, warehouse_dir: str | N
 def cohort_progression(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Follow each entering class through the years: how many stay or change program, and their averages."""
     inputs = Inputs(spark, input_dir, warehouse_dir)
-    return students.cohort_years(_semesters(inputs))
+    return students.cohort_years(corrected_semesters(inputs))
 
 
 def next_term_average_forecast(
@@ -50,7 +47,7 @@ def next_term_average_forecast(
 ) -> DataFrame:
     """Forecast semester averages from earlier terms, to anticipate honors before grades are posted."""
     inputs = Inputs(spark, input_dir, warehouse_dir)
-    return outlook.forecast_averages(_semesters(inputs), first_scored_term)
+    return outlook.forecast_averages(corrected_semesters(inputs), first_scored_term)
 
 
 def failure_risk_scores(
@@ -58,11 +55,11 @@ def failure_risk_scores(
 ) -> DataFrame:
     """Score each student's risk of failing a subject in a term, for early advising."""
     inputs = Inputs(spark, input_dir, warehouse_dir)
-    versions = inputs.read(GRADE_VERSIONS)
+    versions = corrected_versions(inputs)
     return outlook.failure_risks(corrected.semester_results(versions), corrected.attempts(versions), first_scored_term)
 
 
 def student_profile_clusters(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Segment students by the level, trend and failures of their record, to plan advising."""
     inputs = Inputs(spark, input_dir, warehouse_dir)
-    return profiles.segment_students(_semesters(inputs))
+    return profiles.segment_students(corrected_semesters(inputs))

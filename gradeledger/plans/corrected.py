@@ -1,28 +1,49 @@
 """Jobs of the corrected design, in which every attempt at a subject is versioned and counted on its own."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradeledger.layers import corrected
 from gradeledger.layers.sessions import Backlog, first_years
 from gradeledger.layers.validation import screen
 from gradeledger.loads.common import load_once, open_warehouse, quarantine_grades, write_terms
+from gradeledger.plans.served import corrected_semesters, corrected_versions
 from gradeledger.session import together
 from gradeledger.sources import tables
 from gradeledger.sources.inputs import Inputs
 from gradeledger.sources.scratch import materialize
-from gradeledger.sources.tables import ATTEMPT, ATTEMPT_VERSIONS, GRADE_VERSIONS
+from gradeledger.sources.tables import (
+    ATTEMPT,
+    ATTEMPT_VERSIONS,
+    GRADE_VERSIONS,
+    SESSION,
+    SESSION_ORDER,
+    STUDENT,
+    VERSIONED_SESSIONS,
+)
 from gradeledger.sources.warehouse import Load
 
 
-def _all_versions(load: Load) -> DataFrame:
-    """The grade store together with the versions that `bronze_load_corrected` has added to it."""
-    return load.stored(GRADE_VERSIONS).union(GRADE_VERSIONS.conform(load.stored(ATTEMPT_VERSIONS)))
+def _split_overtaken(load: Load, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that can continue their student's chains, and those of sessions that come too late for that.
+
+    Rows of sessions that were versioned before a later one are in neither. The sessions are recorded.
+    """
+    session, order = list(SESSION), F.struct(*SESSION_ORDER)
+    delivered = materialize(accepted.select(session).distinct())
+    known = load.before.beside(VERSIONED_SESSIONS, delivered, onward=True)
+    newest = known.groupBy(STUDENT).agg(F.max(order).alias("newest"))
+    past = delivered.join(newest, STUDENT).where(order < F.col("newest"))
+    load.append(VERSIONED_SESSIONS, delivered.join(past, session, "anti").join(known, session, "anti"))
+    late = accepted.join(past.join(known, session, "anti"), session, "semi")
+    return accepted.join(past, session, "anti"), late.withColumn("reason", F.lit("overtaken_session"))
 
 
 def bronze_load_corrected(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Version all staged sessions by student, term and subject, so that retakes make no false versions.
 
     The versions continue the chains of the grade store, in a table whose key includes the subject code.
+    A session that comes again adds nothing, and one that comes after a later one is quarantined.
     Returns the added versions.
     """
     inputs = Inputs(spark, input_dir, warehouse_dir)
@@ -31,13 +52,15 @@ def bronze_load_corrected(spark: SparkSession, input_dir: str, warehouse_dir: st
     accepted, rejected = screen(staged, corrected.ENTRY_RULES)
     before = warehouse.version()
 
-    def append_versions(load: Load) -> None:
-        stored = _all_versions(load)
-        added = corrected.new_attempt_versions(stored, Backlog(accepted), first_years(stored, staged))
+    def append_versions(load: Load, rows: DataFrame) -> None:
+        stored = corrected_versions(inputs)
+        added = corrected.new_attempt_versions(stored, Backlog(rows), first_years(stored, staged))
         load.append(ATTEMPT_VERSIONS, added)
 
     def apply(load: Load) -> None:
-        together(spark, lambda: append_versions(load), lambda: quarantine_grades(load, rejected))
+        timely, late = _split_overtaken(load, accepted)
+        set_aside = rejected.unionByName(late)
+        together(spark, lambda: append_versions(load, timely), lambda: quarantine_grades(load, set_aside))
 
     load_once(warehouse, "attempt-versions", [staged], apply)
     added = warehouse.read_since(ATTEMPT_VERSIONS, before).where("is_new")
@@ -57,7 +80,7 @@ def semestral_grades_corrected(spark: SparkSession, input_dir: str, warehouse_di
     """Build semester averages that count every attempt once, cover all years and have no honors gap."""
     inputs = Inputs(spark, input_dir, warehouse_dir)
     with open_warehouse(inputs, GRADE_VERSIONS).begin() as load:
-        terms = materialize(corrected.term_results(_all_versions(load)))
+        terms = materialize(corrected.term_results(corrected_versions(inputs)))
         write_terms(load, tables.CORRECTED_SEMESTERS, tables.REJECTED_CORRECTED_SEMESTERS, terms)
     return load.written(tables.CORRECTED_SEMESTERS)
 
@@ -66,5 +89,5 @@ def academic_years_corrected(spark: SparkSession, input_dir: str, warehouse_dir:
     """Roll corrected semesters up by school year, keeping years that have only a second semester."""
     inputs = Inputs(spark, input_dir, warehouse_dir)
     with open_warehouse(inputs, GRADE_VERSIONS).begin() as load:
-        years = corrected.roll_up_years(corrected.semester_results(_all_versions(load)))
+        years = corrected.roll_up_years(corrected_semesters(inputs))
         return load.replace(tables.CORRECTED_YEARS, years)

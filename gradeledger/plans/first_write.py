@@ -64,6 +64,29 @@ def term_backfill_plan(spark: SparkSession, input_dir: str, warehouse_dir: str |
     return fetching.skipped_terms(accounts, grades, staged, inputs.calendar())
 
 
+def watermark_repair(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Move each account's last term back just far enough that incremental fetching asks again for its lost terms.
+
+    Nothing else of an account changes. Returns every account with the `action` taken and the `reopened_terms`.
+    """
+    inputs = Inputs(spark, input_dir, warehouse_dir)
+    grades, staged, calendar = inputs.read(LEGACY_GRADES), inputs.read(STAGED_GRADES), inputs.calendar()
+    with open_warehouse(inputs, STUDENT_ACCOUNTS).begin() as load:
+        accounts = load.stored(tables.ACCOUNTS)
+        skipped = fetching.skipped_terms(accounts, grades, staged, calendar)
+        resets = materialize(fetching.lowered_watermarks(skipped, grades, calendar))
+        load.upsert(tables.ACCOUNTS, accounts.join(resets, STUDENT).withColumn("last_term", F.col("new_last_term")))
+    return accounts.join(resets, STUDENT, "left").selectExpr(
+        STUDENT,
+        "program",
+        "last_term AS old_last_term",
+        "coalesce(new_last_term, last_term) AS last_term",
+        "if(new_last_term IS NULL, 'kept', 'reset') AS action",
+        "coalesce(lost_terms, 0) AS lost_terms",
+        "coalesce(reopened_terms, array()) AS reopened_terms",
+    )
+
+
 def first_write_load(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add staged grades to the store only where their key is absent, so that the first write wins.
 

@@ -2,9 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from gradeledger.layers import first_write, gold
+from gradeledger.layers import corrected, first_write, gold
 from gradeledger.sources.inputs import Inputs
-from gradeledger.sources.tables import ACADEMIC_YEARS, GRADE_VERSIONS, LEGACY_GRADES, SEMESTRAL_GRADES, STUDENT_METRICS
+from gradeledger.sources.tables import (
+    ACADEMIC_YEARS,
+    ATTEMPT_VERSIONS,
+    GRADE_VERSIONS,
+    LEGACY_GRADES,
+    SEMESTRAL_GRADES,
+    STUDENT_METRICS,
+)
 
 
 def served_semesters(inputs: Inputs) -> DataFrame:
@@ -20,3 +27,13 @@ def served_years(inputs: Inputs) -> DataFrame:
 def served_metrics(inputs: Inputs) -> DataFrame:
     """The semester table of the insert-only design."""
     return inputs.derived(STUDENT_METRICS, LEGACY_GRADES, first_write.semester_metrics)
+
+
+def corrected_versions(inputs: Inputs) -> DataFrame:
+    """All versions of the corrected design: the grade store, and what `bronze_load_corrected` has added to it."""
+    return inputs.read(GRADE_VERSIONS).union(GRADE_VERSIONS.conform(inputs.published(ATTEMPT_VERSIONS)))
+
+
+def corrected_semesters(inputs: Inputs) -> DataFrame:
+    """The semester table of the corrected design."""
+    return corrected.semester_results(corrected_versions(inputs))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeledger.functions.grading import LOWEST_PASS
+from gradeledger.layers import gold, silver
 from gradeledger.layers.bronze import Store
 from gradeledger.layers.corrected import CHAIN_ORDER, chain_blocks, last_version
 from gradeledger.layers.first_write import semester_metrics
@@ -15,6 +16,7 @@ from gradeledger.layers.gold import AVERAGE, YEARLY_TOLERANCE
 from gradeledger.layers.sessions import Backlog
 from gradeledger.operators.picking import tied_at_top
 from gradeledger.operators.running import running
+from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import ATTEMPT, SESSION, SESSION_ORDER, STUDENT, STUDENT_SUBJECT, STUDENT_TERM, Table
 
 
@@ -241,19 +243,41 @@ def term_inventory(versions: DataFrame, semesters: DataFrame) -> DataFrame:
     return terms.join(semesters.select(*STUDENT_TERM, AVERAGE, "academic_honors"), list(STUDENT_TERM), "left")
 
 
+def insert_only_overview(metrics: DataFrame, grades: DataFrame, history: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each term's metrics beside its number of `grade_rows`, the history of its year and the account's last term."""
+    sizes = grades.groupBy(*STUDENT_TERM).agg(F.count("*").alias("grade_rows"))
+    of_year = (f"{AVERAGE} AS year_average", "cumulative_average", "semester_status")
+    years = history.selectExpr(STUDENT, "school_year", *of_year, "size(student_stats) AS history_terms")
+    figures = ("year_level", AVERAGE, "total_units", "academic_honors", "session_id", "grade_rows")
+    return (
+        metrics.join(sizes, list(STUDENT_TERM))
+        .join(years, [STUDENT, "school_year"], "left")
+        .join(accounts, STUDENT, "left")
+        .select(*STUDENT_TERM, *figures, *years.columns[2:], "last_term")
+    )
+
+
 def with_bronze_rows(years: DataFrame, versions: DataFrame) -> DataFrame:
     """Yearly rows with the number of stored versions that their student's record is condensed from."""
     return years.join(versions.groupBy(STUDENT).agg(F.count("*").alias("bronze_rows")), STUDENT)
 
 
-def layer_sizes(versions: DataFrame, history: DataFrame, semesters: DataFrame, years: DataFrame) -> DataFrame:
-    """One row with the size of each layer and the ratio of bronze to yearly rows. `history` has array lengths."""
+def layer_sizes(versions: DataFrame) -> DataFrame:
+    """One row with the size of each layer and the ratio of bronze to yearly rows, all from one table of terms."""
+    measures = (
+        F.expr("count(*) AS version_rows"),
+        F.expr("count_if(counts) AS subjects"),
+        F.expr("collect_set(if(counts, academic_level, NULL)) AS levels"),
+    )
+    terms = materialize(gold.term_results(Store(versions), *measures))
+    bronze_sizes = ("coalesce(sum(version_rows), 0) AS bronze_rows", f"count(DISTINCT {STUDENT}) AS students")
+    silver_sizes = ("count(*) AS silver_rows", "coalesce(sum(elements), 0) AS silver_elements")
     sizes = _side_by_side(
         [
-            versions.selectExpr("count(*) AS bronze_rows", f"count(DISTINCT {STUDENT}) AS students"),
-            history.selectExpr("count(*) AS silver_rows", "coalesce(sum(elements), 0) AS silver_elements"),
-            semesters.selectExpr("count(*) AS semester_rows"),
-            years.selectExpr("count(*) AS yearly_rows"),
+            terms.selectExpr(*bronze_sizes),
+            silver.history_lengths(terms).selectExpr(*silver_sizes),
+            gold.averaged(terms).selectExpr("count(*) AS semester_rows"),
+            gold.roll_up_years(terms).selectExpr("count(*) AS yearly_rows"),
         ]
     )
     return sizes.withColumn("compression_ratio", F.try_divide("bronze_rows", "yearly_rows"))

@@ -31,8 +31,12 @@ LARGE_GROUP_ROWS = Setting("spark.gradeledger.largeGroupRows", 100_000)
 # A narrow lookup table is broadcast only up to this many counted rows, and shuffled beyond it.
 BROADCAST_ROWS = Setting("spark.gradeledger.broadcastRows", 500_000)
 
-# A table is compacted once loads have left it in more parts than this.
-MAX_TABLE_PARTS = Setting("spark.gradeledger.maxTableParts", 32)
+# A new warehouse deals students into this many buckets, and the history of its traffic into periods of this length.
+BUCKETS = Setting("spark.gradeledger.buckets", 8)
+PERIOD_DAYS = Setting("spark.gradeledger.periodDays", 28)
+
+# Appending to a partition that has this many folders rewrites them as one.
+MAX_FOLDERS = Setting("spark.gradeledger.maxFolders", 8)
 
 
 def reported_years(spark: SparkSession) -> tuple[int, int]:

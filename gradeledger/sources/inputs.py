@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gradeledger.sources.calendar import Calendar
 from gradeledger.sources.folders import Folder
 from gradeledger.sources.tables import STAGED_GRADES, STAGING, TERM_CALENDAR, Table
-from gradeledger.sources.warehouse import Warehouse, last_written
+from gradeledger.sources.warehouse import Warehouse
 
 
 class MissingInputError(FileNotFoundError):
@@ -25,22 +25,24 @@ class Inputs:
         self.spark = spark
         self.warehouse_dir = warehouse_dir
         self._folder = Folder(spark, input_dir)
-        self._warehouse = Warehouse(spark, warehouse_dir or input_dir)
-        # All tables are read as of one version, whatever is published in the meantime.
-        self._parts = self._warehouse.parts()
+        self._published = Warehouse(spark, warehouse_dir or input_dir).snapshot()
 
     def read(self, table: Table) -> DataFrame:
         """A table of the warehouse, or else of the input folder."""
-        if table.name in self._parts:
-            return self._warehouse.scan(table, self._parts[table.name])
-        source = Warehouse(self.spark, self._folder.path)
-        parts = source.parts().get(STAGING.name if table is STAGED_GRADES else table.name)
-        return source.scan(table, parts) if parts else self.read_files(table)
+        if self._published.last_written(table):
+            return self.published(table)
+        source = Warehouse(self.spark, self._folder.path).snapshot()
+        stored_as = STAGING if table is STAGED_GRADES else table
+        return source.read(stored_as) if source.last_written(stored_as) else self.read_files(table)
+
+    def published(self, table: Table) -> DataFrame:
+        """A table of the warehouse, which is empty if no job has written it."""
+        return self._published.read(table)
 
     def derived(self, table: Table, store: Table, rule: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """A derived table as the warehouse serves it; if that is missing or behind its store, `rule` builds it."""
-        if last_written(self._parts.get(table.name, [])) >= last_written(self._parts.get(store.name, [])) > 0:
-            return self.read(table)
+        if self._published.last_written(table) >= self._published.last_written(store) > 0:
+            return self.published(table)
         return rule(self.read(store))
 
     def calendar(self) -> Calendar:

@@ -1,10 +1,12 @@
 """The declared schema and key of every table that is read or stored."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+STUDENT = "student_number"
+
 
 class MissingColumnsError(ValueError):
     """Rows lack columns that their table declares."""
@@ -12,11 +14,16 @@ class MissingColumnsError(ValueError):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns with their SQL types, and its key (empty if it has none)."""
+    """A table's name, its columns with their SQL types, and its key (empty if it has none).
+
+    The warehouse partitions it by buckets of its `owner` column and by periods of its `time` column, if it has them.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    owner: str | None = STUDENT
+    time: str | None = None
 
     @property
     def schema(self) -> str:
@@ -25,7 +32,7 @@ class Table:
 
     def extended(self, **columns: str) -> "Table":
         """The same table with further columns at the end."""
-        return Table(self.name, {**self.columns, **columns}, self.key)
+        return replace(self, columns={**self.columns, **columns})
 
     def narrowed(self, columns: Iterable[str]) -> "Table":
         """Only the given columns of the table."""
@@ -57,7 +64,6 @@ def _array_of(**fields: str) -> str:
     return f"array<struct<{','.join(f'{name}:{sql_type}' for name, sql_type in fields.items())}>>"
 
 
-STUDENT = "student_number"
 STUDENT_TERM = (STUDENT, "term_code")
 STUDENT_SUBJECT = (STUDENT, "code")
 # One subject taken in one term. A retake is another attempt; a corrected grade is not.
@@ -159,15 +165,35 @@ STORED_INPUTS = (GRADE_VERSIONS, LEGACY_GRADES, STUDENT_ACCOUNTS, SESSION_LOGS,
 
 # The stored inputs as the warehouse keeps them: rows that a job adds also say where they came from.
 
-STAGING = Table("staging", STAGED_GRADES.columns)
+STAGING = Table("staging", STAGED_GRADES.columns, owner=None)
 BRONZE = GRADE_VERSIONS.extended(**_SESSION_COLUMNS)
 FIRST_WRITES = LEGACY_GRADES.extended(**_SESSION_COLUMNS)
 SESSION_AUDIT = SESSION_LOGS.extended(session_id="bigint")
-ERROR_AUDIT = ERROR_LOGS.extended(response_id="bigint", reason="string")
+ERROR_AUDIT = replace(
+    ERROR_LOGS.extended(response_id="bigint", reason="string", fetched_at="timestamp"), time="fetched_at"
+)
+# An account remembers the sessions that gave it its program and its last term, so that no older one moves it back.
+ACCOUNTS = STUDENT_ACCOUNTS.extended(
+    opened_by="struct<staged_at:timestamp,session_id:bigint>",
+    moved_by="struct<staged_at:timestamp,session_id:bigint,term_code:int>",
+)
 LOAD_AUDIT = Table(
     "load_audit",
     {"load_id": "string", "job": "string", "logged_at": "timestamp", "rows_loaded": "bigint"},
     ("load_id",),
+    owner=None,
+    time="logged_at",
+)
+
+# What the versioned design has been given. A row or response that is delivered again is found here and skipped,
+# and a late session, which changes what all later ones of its student add, finds those here to replay them.
+
+RECEIVED_GRADES = Table("received_grades", STAGED_GRADES.columns, time="staged_at")
+RECEIVED_RESPONSES = Table(
+    "received_responses",
+    PORTAL_RESPONSES.narrowed(["response_id", "session_id", STUDENT, "fetched_at"]).columns,
+    ("response_id",),
+    time="fetched_at",
 )
 
 # Silver and gold of the versioned design.
@@ -199,6 +225,20 @@ ACADEMIC_YEARS = Table(
     },
     (STUDENT, "year_level"),
 )
+SEMESTER_CHANGES = Table(
+    "semester_changes",
+    {
+        "load_month": "date",
+        STUDENT: "bigint",
+        "term_code": "int",
+        "action": "string",
+        "general_weighted_average": "double",
+        "total_units": "int",
+        "academic_honors": "string",
+        "old_average": "double",
+        "old_honors": "string",
+    },
+)
 
 # Facts of the first-write design.
 
@@ -221,6 +261,7 @@ STUDENT_HISTORY = Table(
 # The corrected design, which versions and counts grades by attempt.
 
 ATTEMPT_VERSIONS = Table("attempt_versions", {**BRONZE.columns, "previous_grade": "double"}, (*VERSION_KEY, "code"))
+VERSIONED_SESSIONS = Table("versioned_sessions", STAGED_GRADES.narrowed(SESSION).columns, SESSION, time="staged_at")
 REPAIRED_VERSIONS = Table(
     "repaired_versions",
     {**GRADE_VERSIONS.columns, "old_entry_number": "int", "merged_rows": "bigint"},
@@ -263,8 +304,9 @@ CORRECTED_YEARS = Table(
 
 REJECTED_PAGE_ROWS = Table(
     "rejected_page_rows",
-    {**_RESPONSE_COLUMNS, "row_index": "int", "cells": "array<string>", "reason": "string"},
+    {**_RESPONSE_COLUMNS, "fetched_at": "timestamp", "row_index": "int", "cells": "array<string>", "reason": "string"},
     ("response_id", "row_index"),
+    time="fetched_at",
 )
 REJECTED_CELLS = Table(
     "rejected_cells",
@@ -279,7 +321,7 @@ REJECTED_CELLS = Table(
     },
 )
 REJECTED_SESSIONS = Table("rejected_sessions", {**PORTAL_RESPONSES.columns, "reason": "string"}, ("response_id",))
-REJECTED_GRADES = Table("rejected_grades", {**STAGED_GRADES.columns, "reason": "string"})
+REJECTED_GRADES = Table("rejected_grades", {**STAGED_GRADES.columns, "reason": "string"}, time="staged_at")
 RULE_VIOLATIONS = Table("rule_violations", {**STAGED_GRADES.columns, "copies": "bigint", "rules": "array<string>"})
 UNLEVELED_GRADES = Table("unleveled_grades", {**GRADE_VERSIONS.columns, "reason": "string"}, VERSION_KEY)
 UNMIGRATED_GRADES = Table("unmigrated_grades", {**GRADE_VERSIONS.columns, "reason": "string"}, ATTEMPT)

@@ -1,10 +1,7 @@
-"""Parquet tables that a load changes together or not at all.
+"""Partitioned Parquet tables that a load changes together or not at all.
 
-Plain Parquet has neither MERGE nor transactions, so two conventions stand in for them:
-
-* A load never touches existing files. It writes only new and changed rows, each time into a new folder,
-  and names the keys whose earlier rows they supersede. Writing therefore costs as much as the load,
-  however large the table is.
+* Tables are partitioned by a hash bucket of the student, and those that grow with the traffic also by a period
+  of time. A load reads and rewrites only the partitions that its rows fall into, always into new folders.
 * Readers follow the newest file in `_versions/`, which lists the folders of every table. A load becomes
   visible, for all its tables at once, when it creates the next such file.
 
@@ -13,54 +10,134 @@ A warehouse takes one writer at a time. A load that another one overtook fails w
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradeledger.functions.clock import DAY, time_slot
+from gradeledger.operators.partitioning import may_broadcast
+from gradeledger.settings import BUCKETS, MAX_FOLDERS, PERIOD_DAYS
 from gradeledger.sources.folders import Folder
-from gradeledger.sources.scratch import ScratchFolder
-from gradeledger.sources.tables import Table
+from gradeledger.sources.scratch import ScratchFolder, materialize
+from gradeledger.sources.tables import STUDENT, Table
 
 _WRITTEN_IN = "_written_in"
+_PARTITION = "part"
 
 
 class ConcurrentLoadError(RuntimeError):
     """Another load was published after this one began. Run this one again."""
 
 
-class Part(NamedTuple):
-    """One write to a table: a folder of rows, and maybe a folder of `scope` values that it retires."""
+class Layout(NamedTuple):
+    """How rows are dealt into partitions. The first load fixes it for the warehouse."""
 
-    version: int
-    rows: str
-    retires: str | None = None
-    scope: Sequence[str] = ()
+    buckets: int
+    period_days: int
 
+    def bucket(self, owner: str) -> Column:
+        """The bucket of each value of an id column."""
+        return F.pmod(F.xxhash64(F.col(owner).cast("bigint")), self.buckets)
 
-class Selection(NamedTuple):
-    """Stored values of some key columns, such as students, whose rows a load reads or replaces."""
+    def partition(self, table: Table) -> Column:
+        """Each row's period times the number of buckets, plus its bucket. Rows without a time have period 0."""
+        period = F.zeroifnull(time_slot(table.time, self.period_days * DAY)) if table.time else F.lit(0)
+        return period * self.buckets + (self.bucket(table.owner) if table.owner else 0)
+
+
+class Part(NamedTuple):
+    """A folder of rows of one partition."""
 
+    period: int
+    bucket: int
     folder: str
-    keys: DataFrame
 
 
-def last_written(parts: Sequence[Part]) -> int:
-    """The version that last changed a table with these parts; 0 if it has none."""
-    return max((part.version for part in parts), default=0)
+class Listing(NamedTuple):
+    """A table's folders: those `added` by the `version` that last wrote it, and those of the rows that it `kept`."""
+
+    version: int = 0
+    kept: Sequence[Part] = ()
+    added: Sequence[Part] = ()
+
+    @classmethod
+    def from_json(cls, listed: list) -> "Listing":
+        """The listing that was stored as nested lists."""
+        version, *parts = listed
+        return cls(version, *([Part(*part) for part in some] for some in parts))
+
+
+class Selection(NamedTuple):
+    """Distinct values of some key columns, the first of them the student, and the buckets in which they lie."""
+
+    keys: DataFrame
+    buckets: frozenset[int]
 
 
 def _version_file(version: int) -> str:
     return f"_versions/{version:012d}.json"
 
 
+class Snapshot:
+    """The tables of a warehouse as one load left them. A table never written is empty."""
+
+    def __init__(self, warehouse: "Warehouse", version: int, layout: Layout, listings: dict[str, Listing]) -> None:
+        self._warehouse = warehouse
+        self.version, self.layout, self.listings = version, layout, listings
+
+    def last_written(self, table: Table) -> int:
+        """The version that last wrote a table; 0 if it does not exist."""
+        return self.listings.get(table.name, Listing()).version
+
+    def parts(self, table: Table) -> list[Part]:
+        """All folders of a table."""
+        listing = self.listings.get(table.name, Listing())
+        return [*listing.kept, *listing.added]
+
+    def select(self, keys: DataFrame) -> Selection:
+        """Store the distinct rows of `keys` and find their buckets. They are broadcast if they count as few."""
+        keys = materialize(keys.distinct())
+        sizes = dict(keys.groupBy(self.layout.bucket(keys.columns[0])).count().collect())
+        return Selection(F.broadcast(keys) if may_broadcast(keys, sum(sizes.values())) else keys, frozenset(sizes))
+
+    def read(self, table: Table, selection: Selection | None = None) -> DataFrame:
+        """A whole table, or its rows that match a selection, for which only the selection's buckets are opened."""
+        if selection is None:
+            return self.scan(table, self.parts(table))
+        rows = self.scan(table, [part for part in self.parts(table) if part.bucket in selection.buckets])
+        return rows.join(selection.keys, selection.keys.columns, "semi").select(*table.columns)
+
+    def lookup(self, table: Table, students: Collection[int]) -> DataFrame:
+        """The rows of a few students. Files are sorted by student, so the filter also skips most of a bucket."""
+        wanted = self._warehouse.spark.range(1).select(F.explode(F.lit(list(students))).alias(STUDENT))
+        buckets = {bucket for (bucket,) in wanted.select(self.layout.bucket(STUDENT)).collect()}
+        parts = [part for part in self.parts(table) if table.owner != STUDENT or part.bucket in buckets]
+        return self.scan(table, parts).where(F.col(STUDENT).isin(list(students)))
+
+    def beside(self, table: Table, rows: DataFrame, onward: bool = False) -> DataFrame:
+        """What is stored in the partitions into which `rows` fall and, if `onward`, in those that follow in time."""
+        parts = self.parts(table)
+        partitions = rows.select(self.layout.partition(table)).distinct().collect() if parts else []
+        touched = {divmod(partition, self.layout.buckets) for (partition,) in partitions}
+        if not onward:
+            return self.scan(table, [part for part in parts if (part.period, part.bucket) in touched])
+        first = {bucket: period for period, bucket in sorted(touched, reverse=True)}
+        return self.scan(table, [part for part in parts if part.bucket in first and part.period >= first[part.bucket]])
+
+    def scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some of a table's folders."""
+        spark, paths = self._warehouse.spark, [f"{self._warehouse.path}/{part.folder}" for part in parts]
+        return spark.read.schema(table.schema).parquet(*paths) if paths else table.empty(spark)
+
+
 class Warehouse:
-    """The tables below one folder. Without a path, a scratch warehouse that ends with the application."""
+    """The tables below one folder. Without a path, below a scratch folder that ends with the application."""
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
-        self.is_scratch = path is None
         self.folder = ScratchFolder(spark) if path is None else Folder(spark, path)
         self.path = self.folder.path
 
@@ -74,24 +151,22 @@ class Warehouse:
                 step //= 2
         return version
 
-    def parts(self, version: int | None = None) -> dict[str, list[Part]]:
-        """The parts of every table as of a version, by default the newest."""
-        version = self.version() if version is None else version
-        listed = self.folder.read_json(_version_file(version))["tables"] if version else {}
-        return {name: [Part(**part) for part in parts] for name, parts in listed.items()}
+    def snapshot(self) -> Snapshot:
+        """The tables as last published, whatever is published while they are read."""
+        version = self.version()
+        if not version:
+            return Snapshot(self, 0, Layout(BUCKETS.get(self.spark), PERIOD_DAYS.get(self.spark)), {})
+        listed = self.folder.read_json(_version_file(version))
+        listings = {name: Listing.from_json(listing) for name, listing in listed["tables"].items()}
+        return Snapshot(self, version, Layout(**listed["layout"]), listings)
 
-    def read(self, table: Table, version: int | None = None) -> DataFrame:
-        """A published table, by default at the newest version. A table never written is empty."""
-        return self.scan(table, self.parts(version).get(table.name, []))
+    def read(self, table: Table) -> DataFrame:
+        """A table as last published."""
+        return self.snapshot().read(table)
 
     def read_since(self, table: Table, version: int) -> DataFrame:
         """The whole table, with `is_new` telling which rows were written after the given version."""
-        rows = self._live_rows(table, self.parts().get(table.name, []))
-        return rows.selectExpr(*table.columns, f"coalesce({_WRITTEN_IN} > {version}, false) AS is_new")
-
-    def scan(self, table: Table, parts: Sequence[Part], selection: Selection | None = None) -> DataFrame:
-        """The rows of the given parts that no later one retires; all of them, or those that match a selection."""
-        return self._live_rows(table, parts, selection).selectExpr(*table.columns)
+        return self.read(_stamped(table)).selectExpr(*table.columns, f"{_WRITTEN_IN} > {version} AS is_new")
 
     def has_tried(self, load_id: str) -> bool:
         """Whether a load of this id has written anything, published or not."""
@@ -106,26 +181,13 @@ class Warehouse:
         """Begin a load. One with an id resumes from the tables that an earlier try finished writing."""
         return Load(self, load_id)
 
-    def _live_rows(self, table: Table, parts: Sequence[Part], selection: Selection | None = None) -> DataFrame:
-        rows = self._read_folders(table, [part.rows for part in parts])
-        if selection:
-            rows = rows.join(selection.keys, selection.keys.columns, "semi")
-        for scope in sorted({tuple(part.scope) for part in parts[1:] if part.retires}):
-            folders = [part.retires for part in parts[1:] if tuple(part.scope) == scope]
-            retired = self._read_folders(table.narrowed(scope), folders)
-            same_scope = " AND ".join(f"stored.{column} = retired.{column}" for column in scope)
-            is_superseded = F.expr(f"{same_scope} AND coalesce(stored.{_WRITTEN_IN}, 0) < retired.{_WRITTEN_IN}")
-            rows = rows.alias("stored").join(retired.alias("retired"), is_superseded, "anti")
-        return rows
 
-    def _read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        stamped = table.extended(**{_WRITTEN_IN: "int"})
-        paths = [folder if ":/" in folder else f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(stamped.schema).parquet(*paths) if paths else stamped.empty(self.spark)
+def _stamped(table: Table) -> Table:
+    return table.extended(**{_WRITTEN_IN: "int"})
 
 
 class Load:
-    """Unpublished writes to a warehouse, at most one for each table.
+    """Unpublished writes to a warehouse, at most one for each table, on top of the snapshot `before`.
 
     As a context manager it publishes when the block ends without an error. Every write returns its rows
     as read back, so later steps build on the files instead of computing the rows again.
@@ -137,12 +199,11 @@ class Load:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.load_id = load_id or uuid.uuid4().hex
-        self.version = warehouse.version() + 1
-        self._stored = warehouse.parts(self.version - 1)
+        self.before = warehouse.snapshot()
+        self.version = self.before.version + 1
         self._journal = f"_loads/{load_id}/{self.version}" if load_id else None
         self._changed = self._read_journal()
         self._resumed = set(self._changed)
-        self.tables: list[Table] = []
 
     def __enter__(self) -> "Load":
         return self
@@ -151,21 +212,25 @@ class Load:
         if error_type is None:
             self.publish()
 
+    def select(self, keys: DataFrame) -> Selection:
+        """A selection of the rows with these keys, for reading and replacing them."""
+        return self.before.select(keys)
+
     def stored(self, table: Table, selection: Selection | None = None) -> DataFrame:
         """The table, or a selection of it, as it stood when the load began."""
-        return self.warehouse.scan(table, self._stored.get(table.name, []), selection)
+        return self.before.read(table, selection)
 
     def read(self, table: Table, selection: Selection | None = None) -> DataFrame:
         """The table, or a selection of it, with this load's write applied."""
-        return self.warehouse.scan(table, self._parts(table), selection)
+        return self._after().read(table, selection)
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this load wrote to the table."""
-        return self.warehouse.scan(table, self._changed[table.name][-1:])
+        return self.before.scan(table, self._changed[table.name].added)
 
     def last_written(self, table: Table) -> int:
         """The version that last wrote the table, which may be this load's; 0 if it does not exist."""
-        return last_written(self._parts(table))
+        return self._after().last_written(table)
 
     def has_written(self, *tables: Table) -> bool:
         """Whether this load, or the try that it resumes, has written all of the tables."""
@@ -173,71 +238,84 @@ class Load:
 
     def replace(self, table: Table, rows: DataFrame, selection: Selection | None = None) -> DataFrame:
         """Put `rows` in place of the whole table, or only of its rows that match a selection."""
-        if selection is None:
-            return self._write(table, rows, earlier=[])
-        return self._write(table, rows, self._stored.get(table.name, []), selection.keys.columns, selection.folder)
+
+        def keep(_: list[Part]) -> list[Part]:
+            if selection is None:
+                return []
+            return self._rewrite(table, lambda part: part.bucket in selection.buckets, selection.keys)
+
+        return self._write(table, rows, keep)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows` and keep all stored ones."""
-        return self._write(table, rows, self._stored.get(table.name, []))
+        """Add `rows` and keep all stored ones. A partition that has gathered many folders is rewritten on the way."""
+        folders = Counter((part.period, part.bucket) for part in self.before.parts(table))
+        limit = MAX_FOLDERS.get(self.spark)
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows`, in place of any stored rows with the same key."""
-        return self._write(table, rows, self._stored.get(table.name, []), table.key)
+        def keep(added: list[Part]) -> list[Part]:
+            crowded = {(period, bucket) for period, bucket, _ in added if folders[period, bucket] >= limit}
+            return self._rewrite(table, lambda part: (part.period, part.bucket) in crowded)
 
-    def link(self, table: Table, path: str) -> None:
-        """Make Parquet files outside the warehouse the whole table. They are read in place, never changed."""
-        self._record(table, [Part(self.version, Folder(self.spark, path).path)])
+        return self._write(table, rows, keep)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table as one part of evenly sized files. It does not count as a change of the table."""
-        folder = self._save(table, self.stored(table).hint("rebalance", *table.key[:1]), self.last_written(table))
-        self._record(table, [Part(self.last_written(table), folder)])
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add `rows`, in place of any stored rows with the same key. A key must always lie in the same partition."""
 
-    def select(self, keys: DataFrame) -> Selection:
-        """Store the distinct rows of `keys` as a selection for `replace`."""
-        table = Table("selections", dict(keys.dtypes))
-        folder = self._save(table, keys.distinct(), self.version)
-        return Selection(folder, self.warehouse.scan(table, [Part(self.version, folder)]))
+        def keep(added: list[Part]) -> list[Part]:
+            touched = {(period, bucket) for period, bucket, _ in added}
+            keys = self.before.scan(table, added).select(*table.key)
+            return self._rewrite(table, lambda part: (part.period, part.bucket) in touched, keys)
+
+        return self._write(table, rows, keep)
 
     def publish(self) -> None:
         """Show all of the load's writes to readers at once. A load without writes leaves no version."""
         if not self._changed:
             return
-        tables = {name: [part._asdict() for part in parts] for name, parts in (self._stored | self._changed).items()}
+        listed = {"load_id": self.load_id, "layout": self.before.layout._asdict(), "tables": self._after().listings}
         try:
-            self.warehouse.folder.create_json(_version_file(self.version), {"load_id": self.load_id, "tables": tables})
+            self.warehouse.folder.create_json(_version_file(self.version), listed)
         except FileExistsError as error:
             raise ConcurrentLoadError(f"version {self.version} was published by another load") from error
 
-    def _parts(self, table: Table) -> list[Part]:
-        return self._changed.get(table.name) or self._stored.get(table.name, [])
+    def _after(self) -> Snapshot:
+        return Snapshot(self.warehouse, self.version, self.before.layout, self.before.listings | self._changed)
 
-    def _write(
-        self, table: Table, rows: DataFrame, earlier: list[Part], scope: Sequence[str] = (), retires: str | None = None
-    ) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, keep: Callable[[list[Part]], list[Part]]) -> DataFrame:
         if table.name in self._resumed:
             self._resumed.discard(table.name)
         elif self.has_written(table):
             raise ValueError(f"this load has already written {table.name}")
         else:
-            folder = self._save(table, rows, self.version)
-            self._record(table, [*earlier, Part(self.version, folder, (retires or folder) if scope else None, scope)])
-        self.tables.append(table)
+            added = self._save(table, table.conform(rows).withColumn(_WRITTEN_IN, F.lit(self.version)))
+            listing = Listing(self.version, keep(added), added)
+            if self._journal:
+                self.warehouse.folder.create_json(f"{self._journal}/{table.name}", listing)
+            self._changed[table.name] = listing
         return self.written(table)
 
-    def _save(self, table: Table, rows: DataFrame, written_in: int) -> str:
+    def _rewrite(self, table: Table, is_touched: Callable[[Part], bool], less: DataFrame | None = None) -> list[Part]:
+        """The table's folders, with the touched ones copied into new ones without the keys in `less`."""
+        stored = self.before.parts(table)
+        if not any(map(is_touched, stored)):
+            return stored
+        rows = self.before.scan(_stamped(table), list(filter(is_touched, stored)))
+        copied = self._save(table, rows if less is None else rows.join(less, less.columns, "anti"))
+        return [part for part in stored if not is_touched(part)] + copied
+
+    def _save(self, table: Table, rows: DataFrame) -> list[Part]:
+        """Write a folder per partition, sorted by student. Spark splits a partition that is too large for a task."""
         folder = f"{table.name}/{self.version:06d}-{uuid.uuid4().hex[:12]}"
-        stamped = table.conform(rows).withColumn(_WRITTEN_IN, F.lit(written_in))
-        stamped.write.parquet(f"{self.warehouse.path}/{folder}")
-        return folder
-
-    def _record(self, table: Table, parts: list[Part]) -> None:
-        if self._journal:
-            self.warehouse.folder.create_json(f"{self._journal}/{table.name}", [part._asdict() for part in parts])
-        self._changed[table.name] = parts
-
-    def _read_journal(self) -> dict[str, list[Part]]:
+        if not (table.owner or table.time):
+            rows.write.parquet(f"{self.warehouse.path}/{folder}")
+            return [Part(0, 0, folder)]
+        layout = self.before.layout
+        dealt = rows.withColumn(_PARTITION, layout.partition(table)).hint("rebalance", _PARTITION)
+        ordered = dealt.sortWithinPartitions(_PARTITION, table.owner or table.time)
+        ordered.write.partitionBy(_PARTITION).parquet(f"{self.warehouse.path}/{folder}")
+        names = (name for name in self.warehouse.folder.names_in(folder) if name.startswith(f"{_PARTITION}="))
+        return [Part(*divmod(int(name.partition("=")[2]), layout.buckets), f"{folder}/{name}") for name in names]
+
+    def _read_journal(self) -> dict[str, Listing]:
         folder = self.warehouse.folder
         names = folder.names_in(self._journal) if self._journal else []
-        return {name: [Part(**part) for part in folder.read_json(f"{self._journal}/{name}")] for name in names}
+        return {name: Listing.from_json(folder.read_json(f"{self._journal}/{name}")) for name in names}

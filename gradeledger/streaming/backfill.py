@@ -37,4 +37,4 @@ def _slice(job: StreamJob, landing: Folder, input_dir: str, table: Table, delive
     waiting = f"waiting/{uuid.uuid4().hex}"
     delivery = F.floor(position * deliveries / longest_file)
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{landing.path}/{waiting}")
-    return waiting, "backfill" if job.warehouse.is_scratch else f"backfill-{fingerprint(rows)}"
+    return waiting, f"backfill-{fingerprint(rows)}"

@@ -1,79 +1,59 @@
-"""Streams of staged rows into the two grade stores.
+"""Streams of staged rows into the two grade stores and the tables derived from them.
 
-Both end with the same tables whatever the batch boundaries, the order of arrival or the redeliveries.
+All end with the same tables whatever the batch boundaries, the order of arrival or the redeliveries.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeledger.layers import bronze, first_write
-from gradeledger.layers.replay import replayed_versions
+from gradeledger.layers.gold import unaveraged
 from gradeledger.layers.sessions import summarize_sessions, with_session_level
 from gradeledger.layers.validation import screen
-from gradeledger.loads.common import open_warehouse, record_load
-from gradeledger.loads.versioned import prepare_layers, refresh_layers
-from gradeledger.operators.merging import unseen_rows
+from gradeledger.loads.common import append_unseen, open_warehouse, quarantine_grades, record_load
+from gradeledger.loads.first_write import prepare_facts, upsert_accounts
+from gradeledger.loads.versioned import append_all_sessions, prepare_layers, refresh_layers
+from gradeledger.operators.merging import absent_rows
 from gradeledger.operators.picking import first_per_key
+from gradeledger.reports.records import insert_only_overview
 from gradeledger.session import together
 from gradeledger.sources.inputs import Inputs
 from gradeledger.sources.tables import (
-    BRONZE,
     FIRST_WRITES,
     GRADE_VERSIONS,
     LEGACY_GRADES,
-    REJECTED_GRADES,
+    RECEIVED_GRADES,
+    REJECTED_METRICS,
     SESSION,
     STAGED_GRADES,
     STUDENT,
+    STUDENT_ACCOUNTS,
+    STUDENT_HISTORY,
+    STUDENT_METRICS,
     Table,
 )
 from gradeledger.sources.warehouse import Load, Warehouse
+from gradeledger.streaming.backfill import backfill
 from gradeledger.streaming.job import StreamJob
-from gradeledger.streaming.rewind import not_older_than, unsettled
 
-# Every accepted row, once. A late session changes what all later ones of its student add, so they are kept.
-RECEIVED_GRADES = Table("received_grades", STAGED_GRADES.columns)
 # The terms seen of each session so far, from which its levels are counted.
-SESSION_TERMS = Table("session_terms", STAGED_GRADES.narrowed([*SESSION, "term_code"]).columns)
-
-_FIRST_WRITE_TIE_BREAK = ("code", "units", "final_average", "equivalent_grade", "program", "descriptive", "remarks")
-
-
-def _append_unseen(load: Load, table: Table, rows: DataFrame) -> DataFrame:
-    """Append the distinct rows that the table does not hold yet, and return them."""
-    sessions = rows.select("session_id").distinct()
-    seen = not_older_than(load.stored(table), rows).join(sessions, "session_id", "semi")
-    return load.append(table, unseen_rows(seen, table.conform(rows)))
+SESSION_TERMS = Table("session_terms", STAGED_GRADES.narrowed([*SESSION, "term_code"]).columns, time="staged_at")
+# Rows that the stream adds name their session, so that it can revise them and leave all others alone.
+STREAMED_METRICS = STUDENT_METRICS.extended(staged_at="timestamp", session_id="bigint")
+STREAMED_HISTORY = STUDENT_HISTORY.extended(session_id="bigint")
 
-
-def _replay_unsettled(load: Load, arrived: DataFrame) -> None:
-    """Apply each student's sessions from the earliest new one on, first undoing any that were applied too soon."""
-    backlog = unsettled(load.stored(RECEIVED_GRADES), arrived)
-    stored = load.stored(BRONZE)
-    # Imported versions belong to no session. They bypass the joins, which would shuffle them by student alone.
-    imported, added = stored.where("session_id IS NULL"), stored.where("session_id IS NOT NULL")
-    settled = imported.unionByName(added.join(backlog.sessions, list(SESSION), "anti"))
-    replayed, undone, students = together(
-        load.spark,
-        lambda: replayed_versions(settled, backlog),
-        lambda: load.select(added.join(backlog.sessions, list(SESSION), "semi").select(*BRONZE.key)),
-        lambda: load.select(backlog.sessions.select(STUDENT)),
-    )
-    load.replace(BRONZE, replayed, undone)
-    refresh_layers(load, students=students)
+_MARKS_FIRST = ("code", "units", "final_average", "equivalent_grade", "program", "descriptive", "remarks")
 
 
 def _apply_versioned(load: Load, staged: DataFrame) -> None:
-    accepted, rejected = screen(staged, bronze.ENTRY_RULES)
-    arrived, _ = together(
+    touched = append_all_sessions(load, staged)
+    together(
         load.spark,
-        lambda: _append_unseen(load, RECEIVED_GRADES, accepted),
-        lambda: _append_unseen(load, REJECTED_GRADES, rejected),
+        lambda: refresh_layers(load, students=touched),
+        lambda: record_load(load, "standard_transform_stream", load.written(RECEIVED_GRADES)),
     )
-    steps = [lambda: record_load(load, "standard_transform_stream", arrived)]
-    if not arrived.isEmpty():
-        steps.append(lambda: _replay_unsettled(load, arrived))
-    together(load.spark, *steps)
 
 
 def standard_transform_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:
@@ -83,36 +63,78 @@ def standard_transform_job(spark: SparkSession, input_dir: str, warehouse_dir: s
     return StreamJob("standard_transform", warehouse, (STAGED_GRADES,), _apply_versioned)
 
 
-def _insert_earliest(load: Load, accepted: DataFrame) -> None:
+def _insert_earliest(load: Load, staged: DataFrame, tie_break: Sequence[str] = _MARKS_FIRST) -> DataFrame:
     """Store each absent key's earliest row. It may displace a row of a later session, never an imported one.
 
-    A stored row is also rewritten when more of its session arrives and changes its level.
+    A stored row is also rewritten when more of its session arrives and changes its level. Returns what was written.
     """
-    _, students = together(
-        load.spark, lambda: _append_unseen(load, SESSION_TERMS, accepted), lambda: load.select(accepted.select(STUDENT))
+    accepted, rejected = screen(staged, first_write.ENTRY_RULES)
+    new_terms, known_terms, students, _ = together(
+        load.spark,
+        lambda: append_unseen(load, SESSION_TERMS, accepted),
+        lambda: load.before.beside(SESSION_TERMS, accepted),
+        lambda: load.select(accepted.select(STUDENT)),
+        lambda: quarantine_grades(load, rejected),
     )
     stored = load.stored(FIRST_WRITES, students).withColumnRenamed("academic_level", "stored_level")
     contenders = accepted.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
     # Imported rows have no time, which puts them first.
-    order = [F.asc_nulls_first("staged_at"), "session_id", *_FIRST_WRITE_TIE_BREAK, "is_stored"]
+    order = [F.asc_nulls_first("staged_at"), "session_id", *tie_break, "is_stored"]
     earliest = first_per_key(contenders, FIRST_WRITES.key, order).where("staged_at IS NOT NULL")
-    leveled = with_session_level(earliest, summarize_sessions(load.read(SESSION_TERMS, students)))
-    load.upsert(FIRST_WRITES, leveled.where("is_stored IS NULL OR academic_level IS DISTINCT FROM stored_level"))
+    leveled = with_session_level(earliest, summarize_sessions(new_terms.union(known_terms)))
+    return load.upsert(FIRST_WRITES, leveled.where("is_stored IS NULL OR academic_level IS DISTINCT FROM stored_level"))
 
 
-def _apply_first_writes(load: Load, staged: DataFrame) -> None:
-    accepted, rejected = screen(staged, first_write.ENTRY_RULES)
+def first_write_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:
+    """Insert arriving grades into the first-write store, where first means earliest staged, not first to land."""
+    warehouse = open_warehouse(Inputs(spark, input_dir, warehouse_dir), LEGACY_GRADES)
+    return StreamJob("first_write", warehouse, (STAGED_GRADES,), _insert_earliest)
+
+
+def _revise_facts(load: Load, written: DataFrame) -> None:
+    """Derive the added metrics and history of the students with `written` grades anew.
+
+    Every grade names its session, so the grades alone tell what each session would have found and inserted.
+    """
+    students = load.select(written.select(STUDENT))
+    grades = load.read(FIRST_WRITES, students)
+
+    def revise(table: Table, derived: DataFrame) -> DataFrame:
+        starting = load.stored(table, students).where("session_id IS NULL")
+        return load.replace(table, starting.unionByName(absent_rows(table, starting, derived)), students)
+
+    def revise_both() -> None:
+        metrics = revise(STREAMED_METRICS, first_write.metrics_when_first_known(grades))
+        revise(STREAMED_HISTORY, first_write.history_when_first_known(metrics))
+
+    without_average = unaveraged(first_write.term_results(grades))
+    together(load.spark, revise_both, lambda: load.replace(REJECTED_METRICS, without_average, students))
+
+
+def _apply_inverted(load: Load, staged: DataFrame) -> None:
     together(
         load.spark,
-        lambda: _insert_earliest(load, accepted),
-        lambda: _append_unseen(load, REJECTED_GRADES, rejected),
+        lambda: _revise_facts(load, _insert_earliest(load, staged, bronze.TIE_BREAK)),
+        lambda: upsert_accounts(load, staged),
     )
 
 
-def first_write_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:
-    """Insert arriving grades into the first-write store, where first means earliest staged, not first to land."""
-    warehouse = open_warehouse(Inputs(spark, input_dir, warehouse_dir), LEGACY_GRADES)
-    return StreamJob("first_write", warehouse, (STAGED_GRADES,), _apply_first_writes)
+def inverted_transform_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:
+    """Keep the insert-only grades, accounts, metrics and history as if each session had been loaded in its turn."""
+    warehouse = open_warehouse(Inputs(spark, input_dir, warehouse_dir), LEGACY_GRADES, STUDENT_ACCOUNTS)
+    prepare_facts(warehouse)
+    return StreamJob("inverted_transform", warehouse, (STAGED_GRADES,), _apply_inverted)
+
+
+def stream_inverted_transform(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run the whole insert-only transformation on streamed sessions, revising what a late one would have fixed.
+
+    Returns every term's metrics, with the session that added them and the figures of its year and account.
+    """
+    job = inverted_transform_job(spark, input_dir, warehouse_dir)
+    backfill(job, input_dir)
+    shown = (STREAMED_METRICS, LEGACY_GRADES, STUDENT_HISTORY, STUDENT_ACCOUNTS)
+    return insert_only_overview(*map(job.warehouse.snapshot().read, shown))
 
 
 def streamed_first_writes(warehouse: Warehouse) -> DataFrame:

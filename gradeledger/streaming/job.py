@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gradeledger.loads.common import compact
 from gradeledger.sources.folders import Folder
 from gradeledger.sources.scratch import discarding_intermediates
 from gradeledger.sources.tables import Table
@@ -58,7 +57,6 @@ class StreamJob:
         if not self.warehouse.has_published(load_id):
             with discarding_intermediates(self.warehouse.spark), self.warehouse.begin(load_id) as load:
                 self.apply(load, batch)
-            compact(self.warehouse, load.tables)
 
     def _read(self, landing: Folder, table: Table, max_files_per_batch: int | None) -> DataFrame:
         landing.make(table.name)

@@ -11,6 +11,7 @@ from gradeledger.functions.clock import MINUTE, time_slot
 from gradeledger.layers.fetching import CACHED_USER, PORTAL_ERROR
 from gradeledger.sources.calendar import Calendar
 from gradeledger.sources.inputs import Inputs
+from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import LOGIN_REQUESTS, PORTAL_RESPONSES, SESSION_LOGS, STAGED_GRADES, STUDENT, Table
 from gradeledger.sources.warehouse import Load, Warehouse
 from gradeledger.streaming.backfill import backfill
@@ -31,6 +32,8 @@ PORTAL_HEALTH = Table(
         "max_latency_sec": "double",
     },
     ("hour_start",),
+    owner=None,
+    time="hour_start",
 )
 ACCOUNT_WATERMARKS = Table(
     "account_watermarks",
@@ -48,6 +51,8 @@ ACCOUNT_WATERMARKS = Table(
 SESSION_EVENTS = Table(
     "session_events",
     {"session_id": "bigint", STUDENT: "bigint", "at": "timestamp", "response_id": "bigint", "term": "string"},
+    owner="session_id",
+    time="at",
 )
 REQUEST_COMPLETION = Table(
     "request_completion",
@@ -58,8 +63,10 @@ REQUEST_COMPLETION = Table(
         "terms_answered": "bigint",
         "last_fetched_at": "timestamp",
         "state": "string",
+        "requested_at": "timestamp",
     },
     ("session_id",),
+    time="requested_at",
 )
 
 
@@ -119,7 +126,7 @@ def completion_states(events: DataFrame, calendar: Calendar) -> DataFrame:
     answered_term = F.when(in_time & calendar.code_of("term").isNotNull(), F.col("term"))
     sessions = (
         waits.join(responses, ["session_id", "slot"], "left")
-        .groupBy("session_id", STUDENT)
+        .groupBy("session_id", STUDENT, "requested_at")
         .agg(
             F.count_if(in_time).alias("responses"),
             F.size(F.collect_set(answered_term)).alias("terms_answered"),
@@ -133,6 +140,13 @@ def completion_states(events: DataFrame, calendar: Calendar) -> DataFrame:
     return sessions.withColumn("state", F.expr(state))
 
 
+def _events_near(load: Load, events: DataFrame, seconds: int) -> DataFrame:
+    """All events of the sessions of `events` up to `seconds` after them, or before if negative, and maybe others."""
+    ends = events.withColumn("at", F.expr(f"explode(array(at, at + INTERVAL {seconds} SECONDS))"))
+    nearby = load.before.beside(SESSION_EVENTS, ends).union(load.written(SESSION_EVENTS))
+    return nearby.join(events.select("session_id").distinct(), "session_id", "semi")
+
+
 def request_completion_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:
     """Keep every login's state current as logins and responses arrive, in either order."""
     calendar = Inputs(spark, input_dir).calendar()
@@ -143,9 +157,10 @@ def request_completion_job(spark: SparkSession, input_dir: str, warehouse_dir: s
         return answers.unionByName(logins, allowMissingColumns=True)
 
     def update_touched_sessions(load: Load, events: DataFrame) -> None:
-        touched = load.append(SESSION_EVENTS, events).select("session_id").distinct()
-        known = load.read(SESSION_EVENTS).join(touched, "session_id", "semi")
-        load.upsert(REQUEST_COMPLETION, completion_states(known, calendar))
+        arrived = load.append(SESSION_EVENTS, events)
+        logins = materialize(_events_near(load, arrived, -ANSWER_SECONDS).where("response_id IS NULL"))
+        answers = _events_near(load, logins, ANSWER_SECONDS).where("response_id IS NOT NULL")
+        load.upsert(REQUEST_COMPLETION, completion_states(logins.union(answers), calendar))
 
     sources = (LOGIN_REQUESTS, PORTAL_RESPONSES)
     return StreamJob("request_completion", Warehouse(spark, warehouse_dir), sources, update_touched_sessions, as_events)
@@ -169,4 +184,4 @@ def stream_request_completion(spark: SparkSession, input_dir: str, warehouse_dir
     """Match the stream of logins with the stream of responses to spot extractions that broke off."""
     job = request_completion_job(spark, input_dir, warehouse_dir)
     backfill(job, input_dir)
-    return job.warehouse.read(REQUEST_COMPLETION)
+    return job.warehouse.read(REQUEST_COMPLETION).drop("requested_at")

@@ -6,20 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeledger.functions import grading
-from gradeledger.layers.gold import AVERAGE, averaged, term_figures
+from gradeledger.functions.clock import utc_date
+from gradeledger.layers.gold import AVERAGE, term_figures
 from gradeledger.layers.pages import PORTAL_SESSION
-from gradeledger.layers.staging import usable_rows
-from gradeledger.loads.common import record_load
+from gradeledger.layers.staging import CELL_NAMES, usable_rows
+from gradeledger.loads.common import record_load, write_terms
 from gradeledger.loads.portal import read_responses, set_aside_unreadable
+from gradeledger.operators.merging import unseen_rows
 from gradeledger.operators.picking import first_per_key
 from gradeledger.session import together
 from gradeledger.sources.calendar import Calendar
 from gradeledger.sources.inputs import Inputs
+from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import (
     ATTEMPT,
     CORRECTED_SEMESTERS,
     PORTAL_RESPONSES,
+    REJECTED_SEMESTERS,
     STAGED_GRADES,
+    STUDENT,
     STUDENT_TERM,
     Table,
 )
@@ -29,34 +34,47 @@ from gradeledger.streaming.job import StreamJob
 
 _OFFER = ("session_id", "equivalent_grade", "units")
 
-SESSION_TIMES = Table("session_times", STAGED_GRADES.narrowed([*PORTAL_SESSION, "staged_at"]).columns)
-SESSION_GRADES = Table("session_grades", STAGED_GRADES.narrowed([*ATTEMPT, *_OFFER]).columns)
+# The least and the greatest session id seen on each day. Ids roughly follow time, so this one row per day tells
+# in which periods the earlier responses of a session can lie, however long ago they were fetched.
+SESSION_DAYS = Table("session_days", {"day": "date", "first_id": "bigint", "last_id": "bigint"}, ("day",), owner=None)
+SESSION_TIMES = Table(
+    "session_times", PORTAL_RESPONSES.narrowed([*PORTAL_SESSION, "fetched_at"]).columns, time="fetched_at"
+)
+# Every staged row once. A hash stands for the cells that take no part in the averages.
+SESSION_GRADES = Table(
+    "session_grades",
+    {**STAGED_GRADES.narrowed([*ATTEMPT, *_OFFER]).columns, "cells_hash": "bigint", "fetched_at": "timestamp"},
+    time="fetched_at",
+)
 CURRENT_GRADES = Table("current_grades", STAGED_GRADES.narrowed([*ATTEMPT, *_OFFER, "staged_at"]).columns, ATTEMPT)
 CURRENT_SEMESTERS = Table(
     "current_semesters",
     CORRECTED_SEMESTERS.narrowed([*STUDENT_TERM, "subjects", "total_units", AVERAGE, "academic_honors"]).columns,
     STUDENT_TERM,
 )
+REJECTED_CURRENT_SEMESTERS = Table("rejected_current_semesters", REJECTED_SEMESTERS.columns, STUDENT_TERM)
 
 
-def _update_grades(load: Load, classified: DataFrame) -> None:
-    """Let the grades of every session in the batch compete with the current ones, and average their terms anew.
+def _earlier_rows(load: Load, touched: DataFrame) -> list[DataFrame]:
+    """What earlier batches stored of the touched sessions: their times, and their grades."""
+    known_days = load.stored(SESSION_DAYS).agg(F.collect_list(F.struct("*"))).scalar()
+    days = F.filter("days", lambda day: F.col("session_id").between(day["first_id"], day["last_id"]))
+    places = touched.withColumn("days", known_days).select(STUDENT, F.explode(days["day"]).alias("day"))
+    places = places.withColumn("fetched_at", F.expr("timestamp_seconds(unix_date(day) * 86400L)"))
+    nearby = (partial(load.before.beside, history, places) for history in (SESSION_TIMES, SESSION_GRADES))
+    return [rows.join(touched, list(PORTAL_SESSION), "semi") for rows in together(load.spark, *nearby)]
 
-    A late response, even an empty one, makes its whole session newer. Sessions never get older, so a grade
-    that lost once need only compete again when its own session is touched.
-    """
-    session = list(PORTAL_SESSION)
-    touched, _ = together(
-        load.spark,
-        lambda: load.append(SESSION_TIMES, classified.groupBy(session).agg(F.max("fetched_at").alias("staged_at"))),
-        lambda: load.append(SESSION_GRADES, SESSION_GRADES.conform(usable_rows(classified)).distinct()),
-    )
-    known_times = load.read(SESSION_TIMES).join(touched, session, "semi")
-    times = known_times.groupBy(session).agg(F.max("staged_at").alias("staged_at"))
-    offers = load.read(SESSION_GRADES).join(times, session)
-    terms = load.select(offers.select(*STUDENT_TERM))
 
-    contenders = offers.unionByName(load.stored(CURRENT_GRADES, terms))
+def _record_days(load: Load, touched: DataFrame) -> None:
+    seen = load.stored(SESSION_DAYS).union(touched.select(utc_date("fetched_at"), "session_id", "session_id"))
+    ranges = seen.groupBy("day").agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
+    load.replace(SESSION_DAYS, ranges)
+
+
+def _update_grades(load: Load, offers: DataFrame) -> None:
+    """Let the offered grades compete with the current ones, and average their terms anew."""
+    terms = load.select(offers.select(*STUDENT_TERM))
+    contenders = CURRENT_GRADES.conform(offers).union(load.stored(CURRENT_GRADES, terms))
     precedence = [F.desc("staged_at"), F.desc("session_id"), "equivalent_grade", F.desc("units")]
     semesters = (
         load.replace(CURRENT_GRADES, first_per_key(contenders, ATTEMPT, precedence), terms)
@@ -64,19 +82,35 @@ def _update_grades(load: Load, classified: DataFrame) -> None:
         .agg(F.count("*").alias("subjects"), *term_figures())
         .withColumn("academic_honors", grading.gapless_honors(F.col(AVERAGE)))
     )
-    load.replace(CURRENT_SEMESTERS, averaged(semesters), terms)
+    write_terms(load, CURRENT_SEMESTERS, REJECTED_CURRENT_SEMESTERS, semesters, terms)
 
 
-def _apply_responses(calendar: Calendar, load: Load, responses: DataFrame) -> None:
-    classified = read_responses(responses, calendar)
+def _receive_sessions(load: Load, classified: DataFrame) -> None:
+    """Store what is new of the batch's sessions, and offer all their grades under their latest time.
+
+    A late response, even an empty one, makes its whole session newer. Sessions never get older, so a grade
+    that lost once need only compete again when its own session is touched.
+    """
+    session = list(PORTAL_SESSION)
+    touched = load.append(SESSION_TIMES, classified.groupBy(session).agg(F.max("fetched_at").alias("fetched_at")))
+    earlier_times, earlier_grades = _earlier_rows(load, touched)
+    rows = SESSION_GRADES.conform(usable_rows(classified).withColumn("cells_hash", F.xxhash64(*CELL_NAMES)))
+    unseen = unseen_rows(earlier_grades.drop("fetched_at"), rows.drop("fetched_at"))
+    arrived = load.append(SESSION_GRADES, unseen.join(touched, session))
+    times = touched.unionByName(earlier_times).groupBy(session).agg(F.max("fetched_at").alias("staged_at"))
     together(
         load.spark,
-        lambda: _update_grades(load, classified),
-        lambda: set_aside_unreadable(load, classified),
-        lambda: record_load(load, "responses_to_gold", usable_rows(classified)),
+        lambda: _update_grades(load, arrived.unionByName(earlier_grades).join(times, session)),
+        lambda: _record_days(load, touched),
+        lambda: record_load(load, "responses_to_gold", arrived),
     )
 
 
+def _apply_responses(calendar: Calendar, load: Load, responses: DataFrame) -> None:
+    classified = read_responses(responses, calendar)
+    together(load.spark, lambda: _receive_sessions(load, classified), lambda: set_aside_unreadable(load, classified))
+
+
 def responses_to_gold_job(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> StreamJob:
     """Keep current grades and semester averages up to date from responses that arrive in any order."""
     apply = partial(_apply_responses, Inputs(spark, input_dir).calendar())

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeledger.layers.corrected import grade_changes
+from gradeledger.layers.sessions import Backlog
+from gradeledger.loads.rewind import overtaking_rows, with_rewind_point
 from gradeledger.session import together
 from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import ATTEMPT, SESSION_ORDER, STAGED_GRADES, Table
 from gradeledger.sources.warehouse import Load, Warehouse
 from gradeledger.streaming.backfill import backfill
 from gradeledger.streaming.job import StreamJob
-from gradeledger.streaming.rewind import unsettled, with_rewind_point
 
 # A late session can split any run of equal grades, so every session's grade is kept, not only the changes.
 GRADE_OBSERVATIONS = Table(
-    "grade_observations", STAGED_GRADES.narrowed([*ATTEMPT, *SESSION_ORDER, "equivalent_grade"]).columns
+    "grade_observations",
+    STAGED_GRADES.narrowed([*ATTEMPT, *SESSION_ORDER, "equivalent_grade"]).columns,
+    time="staged_at",
 )
 GRADE_TIMELINE = Table(
     "grade_timeline",
@@ -36,9 +39,11 @@ def _revise_chains(load: Load, staged: DataFrame) -> None:
     Only versions that are new, undone or given another end are written.
     """
     arrived = load.append(GRADE_OBSERVATIONS, staged.where("equivalent_grade IS NOT NULL"))
-    not_ended = with_rewind_point(load.stored(GRADE_TIMELINE), arrived).where("(valid_to < rewind_to) IS NOT TRUE")
+    chains = with_rewind_point(load.before.beside(GRADE_TIMELINE, arrived), arrived)
     reopened, backlog = together(
-        load.spark, lambda: materialize(not_ended), lambda: unsettled(load.stored(GRADE_OBSERVATIONS), arrived)
+        load.spark,
+        lambda: materialize(chains.where("(valid_to < rewind_to) IS NOT TRUE")),
+        lambda: Backlog(arrived.union(overtaking_rows(load, GRADE_OBSERVATIONS, arrived))),
     )
     heads = reopened.where("valid_from < rewind_to").drop("valid_to", "rewind_to")
     changes = materialize(grade_changes(heads, backlog).withColumnRenamed("staged_at", "valid_from"))

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gradeledger.session import build_session
+from gradeledger.settings import BUCKETS
 from gradeledger.sources.calendar import Calendar
 from gradeledger.sources.tables import (
     LOGIN_REQUESTS,
@@ -41,6 +42,7 @@ def small_session() -> SparkSession:
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        BUCKETS.key: "2",
     }
     session = build_session("gradeledger-tests", conf)
     session.sparkContext.setLogLevel("OFF")

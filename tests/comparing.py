@@ -7,18 +7,22 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from tests.building import INPUTS
 
 
 def sample_tables(name: str) -> str:
-    """One of the folders of generated tables, such as 'sf0.001'."""
+    """One of the folders of generated tables, such as 'sf0.001'. Without them the calling test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the generated tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 def run_sql(statement: str, input_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
         for table in INPUTS:
             path = Path(input_dir) / f"{table.name}.parquet"
             if path.exists():

@@ -1,10 +1,11 @@
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from gradeledger.sources.warehouse import Warehouse
+from gradeledger.sources.warehouse import Part, Snapshot, Warehouse
 from tests.building import small_session
 
 
@@ -33,3 +34,18 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, earlier)
+
+
+@pytest.fixture
+def opened(monkeypatch: pytest.MonkeyPatch) -> dict[str, set[Part]]:
+    """By table, the folders whose files have entered any plan since this was last cleared."""
+    scan, seen = Snapshot.scan, defaultdict(set)
+
+    def watched_scan(snapshot, table, parts):
+        rows = scan(snapshot, table, parts)
+        assert all(any(f"/{part.folder}/" in file for part in parts) for file in rows.inputFiles())
+        seen[table.name].update(parts)
+        return rows
+
+    monkeypatch.setattr(Snapshot, "scan", watched_scan)
+    return seen

@@ -16,7 +16,7 @@ def test_every_job_and_stream_is_listed_with_its_purpose(capsys):
     assert described == {*JOBS, *STREAMS}
 
 
-def test_load_then_look_at_both_versions_and_report(spark, tmp_path):
+def test_load_then_look_up_and_report(spark, tmp_path):
     versions = [stored("A", 3.0), stored("A", 2.0, student=2)]
     input_dir = write_inputs(tmp_path / "inputs", grade_versions=versions, staged_grades=[staged("A", 1.0)])
     warehouse_dir = str(tmp_path / "warehouse")
@@ -30,7 +30,8 @@ def test_load_then_look_at_both_versions_and_report(spark, tmp_path):
     show = ("show", "grade_versions", "--warehouse", warehouse_dir, "--student", "1")
     assert column("is_new", *load) == [False, False, True]
     assert column("equivalent_grade", *show) == [1.0, 3.0]
-    assert column("equivalent_grade", *show, "--version", "1") == [3.0]
+    lookup = ("run", "result_page_lookup", "--input", input_dir, "--warehouse", warehouse_dir)
+    assert column(STUDENT, *lookup, "--student", "2", "--student", "9") == [2, 2, 9, 9]
     assert column(STUDENT, "run", "honors_list", "--input", warehouse_dir) == [1]
     assert column(STUDENT, "run", "honors_streaks", "--input", input_dir, "--warehouse", warehouse_dir) == [1]
 

@@ -67,7 +67,8 @@ def test_an_account_follows_the_newest_session_even_backwards(spark):
         for session, term, program in [(1, 20252, "First"), (2, 20231, "Second")]
     ]
     changes = first_write.account_changes(accounts({1: "20241", 3: "nan"}), frame(STAGING, rows))
-    assert values(changes, *changes.columns) == [(1, None, "20231", "updated"), (2, "First", "20231", "inserted")]
+    shown = (*STUDENT_ACCOUNTS.columns, "action")
+    assert values(changes, *shown) == [(1, None, "20231", "updated"), (2, "First", "20231", "inserted")]
 
 
 def test_history_averages_raw_marks_and_judges_a_year_by_the_number_of_all_terms(spark):

@@ -113,6 +113,7 @@ def test_the_incremental_job_loads_only_outstanding_terms_and_logs_cached_logins
     assert values(warehouse.read(REJECTED_METRICS), STUDENT, "reason") == [(3, "no_units")]
     cached = warehouse.read(SESSION_AUDIT).where("user_category = 'CACHED_USER'")
     assert values(cached, "session_id", "portal_latency_sec", "rows_processed", "last_term") == [(2, 0.0, 1, 20251)]
+    assert values(cached, "total_session_sec") == [None]
 
 
 def test_a_load_that_fails_in_its_last_layer_shows_nothing_and_then_counts_once(spark, warehouse, tmp_path):
@@ -179,7 +180,7 @@ def test_reports_read_the_stored_semester_table_only_while_it_is_current(spark,
     input_dir = write_inputs(tmp_path / "inputs", grade_versions=STORE, staged_grades=RETAKE)
     versioned_jobs.semestral_grades(spark, input_dir, warehouse.path)
     files = served_semesters(Inputs(spark, input_dir, warehouse.path)).inputFiles()
-    assert {Path(file).parents[1].name for file in files} == {SEMESTRAL_GRADES.name}
+    assert {Path(file).parents[2].name for file in files} == {SEMESTRAL_GRADES.name}
 
     versioned_jobs.bronze_load(spark, input_dir, warehouse.path)
     assert values(served_semesters(Inputs(spark, input_dir, warehouse.path)), "term_code") == [20231, 20241]

@@ -7,26 +7,26 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from gradeledger.loads.common import compact
 from gradeledger.session import together
-from gradeledger.settings import MAX_TABLE_PARTS
+from gradeledger.settings import BUCKETS, MAX_FOLDERS, PERIOD_DAYS
 from gradeledger.sources.calendar import MAX_TERMS
 from gradeledger.sources.inputs import Inputs
 from gradeledger.sources.scratch import CHECKPOINT_DIR, discarding_intermediates, materialize, shared_space
 from gradeledger.sources.tables import MissingColumnsError, Table
 from gradeledger.sources.warehouse import ConcurrentLoadError, Warehouse
-from tests.building import rows_of, values, write_inputs
+from tests.building import at, rows_of, values, write_inputs
 
-NAMES = Table("names", {"id": "bigint", "name": "string"}, ("id",))
-PETS = Table("pets", {"id": "bigint", "name": "string"}, ("id", "name"))
+NAMES = Table("names", {"id": "bigint", "name": "string"}, ("id",), owner="id")
+PETS = Table("pets", {"id": "bigint", "name": "string"}, ("id", "name"), owner=None)
+VISITS = Table("visits", {"id": "bigint", "at": "timestamp"}, owner="id", time="at")
 
 
 def named(*rows: tuple) -> DataFrame:
     return rows_of(NAMES.schema, rows)
 
 
-def content(warehouse: Warehouse, table: Table = NAMES, version: int | None = None) -> list[tuple]:
-    return values(warehouse.read(table, version), *table.columns)
+def content(warehouse: Warehouse, table: Table = NAMES) -> list[tuple]:
+    return values(warehouse.read(table), *table.columns)
 
 
 def test_tables_appear_together_and_only_once_published(warehouse):
@@ -37,16 +37,19 @@ def test_tables_appear_together_and_only_once_published(warehouse):
     assert (content(warehouse), content(warehouse, PETS)) == ([(1, "a")], [(1, "cat")])
 
 
-def test_every_kind_of_write_and_every_earlier_version(warehouse):
-    with warehouse.begin() as load:
-        load.replace(NAMES, named((1, "a"), (2, "b")))
-    with warehouse.begin() as load:
-        load.upsert(NAMES, named((2, None), (3, "c")))
-    with warehouse.begin() as load:
-        load.replace(NAMES, named((3, "C")), load.select(named((1, ""), (3, "")).select("id")))
-    with warehouse.begin() as load:
-        load.append(NAMES, named((1, "back")))
-    assert [content(warehouse, version=version) for version in range(warehouse.version() + 1)] == [
+def test_every_kind_of_write_leaves_earlier_readers_undisturbed(warehouse):
+    writes = [
+        lambda load: load.replace(NAMES, named((1, "a"), (2, "b"))),
+        lambda load: load.upsert(NAMES, named((2, None), (3, "c"))),
+        lambda load: load.replace(NAMES, named((3, "C")), load.select(named((1, ""), (3, "")).select("id"))),
+        lambda load: load.append(NAMES, named((1, "back"))),
+    ]
+    readers = [warehouse.snapshot()]
+    for write in writes:
+        with warehouse.begin() as load:
+            write(load)
+        readers.append(warehouse.snapshot())
+    assert [values(reader.read(NAMES), "id", "name") for reader in readers] == [
         [],
         [(1, "a"), (2, "b")],
         [(1, "a"), (2, None), (3, "c")],
@@ -56,6 +59,18 @@ def test_every_kind_of_write_and_every_earlier_version(warehouse):
     assert values(warehouse.read_since(NAMES, 2), "id", "is_new") == [(1, True), (2, False), (3, True)]
 
 
+def test_an_upsert_rewrites_only_its_bucket_of_the_first_layout(warehouse, configure):
+    configure(BUCKETS.key, 8)
+    with warehouse.begin() as load:
+        load.replace(NAMES, named(*((number, "old") for number in range(100))))
+    before = set(warehouse.snapshot().parts(NAMES))
+    configure(BUCKETS.key, 3)
+    with warehouse.begin() as load:
+        load.upsert(NAMES, named((7, "new")))
+    assert (len(before), len(before - set(warehouse.snapshot().parts(NAMES)))) == (8, 1)
+    assert content(warehouse) == [(number, "new" if number == 7 else "old") for number in range(100)]
+
+
 def test_a_broken_off_load_resumes_with_what_it_wrote(spark, warehouse):
     with pytest.raises(ZeroDivisionError), warehouse.begin("night") as load:
         load.append(NAMES, named((1, "first try")))
@@ -83,16 +98,16 @@ def test_an_overtaken_load_fails_and_then_starts_afresh(warehouse):
     assert content(warehouse) == [(1, "again"), (2, "fast")]
 
 
-def test_compaction_keeps_the_rows_and_the_earlier_versions(warehouse, configure):
-    configure(MAX_TABLE_PARTS.key, 2)
-    for number in range(3):
-        assert compact(warehouse, [NAMES, PETS]) == []
+def test_a_crowded_partition_is_rewritten_within_its_period(warehouse, configure):
+    configure(MAX_FOLDERS.key, 2)
+    configure(PERIOD_DAYS.key, 1)
+    for turn in range(4):
         with warehouse.begin() as load:
-            load.upsert(NAMES, named((number, "new"), (9, f"turn {number}")))
-    before = content(warehouse)
-    assert compact(warehouse, [NAMES, PETS]) == ["names"]
-    assert len(warehouse.parts()["names"]) == 1
-    assert content(warehouse) == content(warehouse, version=3) == before
+            load.append(VISITS, rows_of(VISITS.schema, [(1, at(turn, days)) for days in (-30_000, 0, 1)] + [(1, None)]))
+    published, today = warehouse.snapshot(), rows_of(VISITS.schema, [(1, at(99))])
+    assert len(published.parts(VISITS)) == 2 * 4 and published.read(VISITS).count() == 16
+    assert published.beside(VISITS, today).count() == 4
+    assert published.beside(VISITS, today, onward=True).count() == 8
 
 
 def test_columns_are_written_by_name(spark, warehouse):
