@@ -9,7 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gradeledger.llm.batches import AT_PUNCTUATION, AT_WHITE_SPACE, SLICE_BYTES, SLICE_ROWS, KeyIndex, hash_words, slices
+from gradeledger.llm.batches import (
+    AT_PUNCTUATION,
+    AT_WHITE_SPACE,
+    SLICE_BYTES,
+    SLICE_ROWS,
+    KeyIndex,
+    hash_words,
+    slices,
+)
 from gradeledger.llm.ordering import quantile_cuts, with_position
 from tests.building import rows_of, values
 
@@ -31,7 +39,8 @@ def test_slices_are_bounded_and_cut_no_text():
     texts = [None] * 5_000 + ["x" * 3 * SLICE_BYTES, "", "y" * 1_000] + ["z" * 1_000] * 2_000
     parts = list(slices(pa.array(texts)))
     assert sum((part.to_pylist() for part in parts), []) == texts
-    assert all(len(part) <= SLICE_ROWS and sum(map(len, filter(None, part[:-1].to_pylist()))) < SLICE_BYTES for part in parts)
+    assert all(len(part) <= SLICE_ROWS for part in parts)
+    assert all(sum(map(len, filter(None, part[:-1].to_pylist()))) < SLICE_BYTES for part in parts)
 
 
 def test_a_key_index_joins_like_nested_loops():

@@ -5,7 +5,13 @@ from random import Random
 
 import pytest
 
-from gradeledger.llm.decontamination import BLOCK_BYTES, OverlapRule, drop_contaminated, find_overlaps, flag_contamination
+from gradeledger.llm.decontamination import (
+    BLOCK_BYTES,
+    OverlapRule,
+    drop_contaminated,
+    find_overlaps,
+    flag_contamination,
+)
 from gradeledger.settings import BROADCAST_ROWS
 from tests.building import rows_of, values
 from tests.llm.corpus import assert_clutter_kept, cluttered, documents, prose, substituted

@@ -17,7 +17,8 @@ LABELLED = "lang string, text string"
 @pytest.fixture(scope="module")
 def model(spark):
     random = Random(1)
-    rows = [(lang, prose(random, random.randint(2, 60), lang)) for lang in random.choices([*SYLLABLES], [8, 1, 1], k=500)]
+    unbalanced = random.choices([*SYLLABLES], [8, 1, 1], k=500)
+    rows = [(lang, prose(random, random.randint(2, 60), lang)) for lang in unbalanced]
     rows += [(None, "no label"), ("aa", None), ("digits only", "123"), *[("bb", prose(random, 9, "bb"))] * 20]
     return fit_language_model(cluttered(rows_of(LABELLED, rows)), sample_per_language=60, n_landmarks=48)
 

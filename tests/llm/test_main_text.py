@@ -35,8 +35,8 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_kept(layout):
-    head = "<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style><script>a='</p>x'</script></head><!-- <p> -->"
-    assert main_text(head + LAYOUTS[layout]).split("\n") == BLOCKS
+    head = "<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style><script>a='</p>x'</script></head>"
+    assert main_text(head + "<!-- <p> -->" + LAYOUTS[layout]).split("\n") == BLOCKS
 
 
 def test_references_are_decoded_once_and_white_space_is_collapsed():

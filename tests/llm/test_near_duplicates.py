@@ -31,8 +31,8 @@ def grouped_slowly(rows: list[tuple], threshold: Fraction) -> list[tuple]:
 def tangled_corpus() -> list[tuple]:
     random = Random(1)
     passage, long, chain = prose(random, 60), prose(random, 30_000), prose(random, 400).split()
-    texts = [None, None, "", " \n", "One two", "one\tTWO ", "two one", "É", "é", "a a a a a", "a a a a a a a", "a a a a"]
-    texts += [long, substituted(long, [5, 20_000])]
+    texts = [None, None, "", " \n", "One two", "one\tTWO ", "two one", "É", "é"]
+    texts += ["a a a a a", "a a a a a a a", "a a a a", long, substituted(long, [5, 20_000])]
     # A crowd of near copies, a chain whose ends share nothing, and strangers that quote one passage.
     texts += [substituted(TEXT, random.sample(range(200), random.randrange(9)), f"x{n}") for n in range(90)]
     texts += [" ".join(chain[first : first + 104]) for first in range(0, 280, 7)]

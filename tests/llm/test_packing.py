@@ -22,7 +22,8 @@ from tests.llm.corpus import assert_clutter_kept, cluttered, documents, prose
 
 STOCKS = st.dictionaries(st.integers(1, 40), st.integers(1, 6), max_size=4)
 # Deliberately awkward texts: combining marks, special tokens, unusual white space and casing.
-AWKWARD = ["e\u0301 \u0301x", "a<|endoftext|>b <|ENDOFTEXT|>", "ΟΔΟΣ İ", "a\u00a0b\x1cc\x85d\r\n", "it's 'S 1999...", "\0😀"]
+AWKWARD = ["e\u0301 \u0301x", "a<|endoftext|>b <|ENDOFTEXT|>", "ΟΔΟΣ İ", "a\u00a0b\x1cc\x85d\r\n"]
+AWKWARD += ["it's 'S 1999...", "\0😀"]
 
 
 def expected_pieces(rows: list[tuple], path: str, capacity: int) -> Counter:

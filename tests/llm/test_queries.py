@@ -76,7 +76,8 @@ def test_packing_wastes_less_than_a_percent(spark, generated):
 
 def test_shard_files_hold_every_text(spark, generated):
     found = values(queries.hilbert_shards(spark, generated), "doc_id", "size", "text_crc32", "shard", "slot")
-    texts = sorted((doc_id, (text or "").encode()) for doc_id, text in columns_of(generated, "documents", "doc_id", "text"))
+    documents = columns_of(generated, "documents", "doc_id", "text")
+    texts = sorted((doc_id, (text or "").encode()) for doc_id, text in documents)
     assert [row[:3] for row in found] == [(doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in texts]
     sizes = Counter(row[3] for row in found)
     assert sorted(row[3:] for row in found) == [(shard, slot) for shard in range(40) for slot in range(sizes[shard])]

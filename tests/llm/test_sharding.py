@@ -23,7 +23,7 @@ def test_the_curve_visits_every_cell_once_in_single_steps(spark, axes, bits):
 
 
 def test_a_filter_on_either_dimension_skips_most_shards(spark):
-    grid = spark.range(64 * 64).selectExpr("id AS doc_id", "format_string('s%02d', id % 64) AS a", "exp(id DIV 64) AS b")
+    grid = spark.range(4_096).selectExpr("id AS doc_id", "format_string('s%02d', id % 64) AS a", "exp(id DIV 64) AS b")
     sharded = assign_shards(grid, ["a", "b"], 16, bits=6)
     bounds = shard_bounds(sharded, ["a", "b"]).collect()
     assert sum(row.a.min <= "s20" <= row.a.max for row in bounds) == 4

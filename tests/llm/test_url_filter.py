@@ -36,7 +36,11 @@ def test_the_longest_fitting_rule_wins(spark, rules_per_cascade):
     rules = [(random.choice(["allow", "block"]), *place()) for _ in range(40)]
     places, expected = [place() for _ in range(400)], []
     for number, (host, path) in enumerate(places):
-        fitting = [(len(h + p), len(h), a, h + p) for a, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(suffix + prefix), len(suffix), action, suffix + prefix)
+            for action, suffix, prefix in rules
+            if f".{host}".endswith(f".{suffix}") and path.startswith(prefix)
+        ]
         expected.append((number, *max(fitting, default=(0, 0, "unlisted", None))[2:]))
     pages = urls(*(f"http://{host}{path}" for host, path in places))
     judged = judge_urls(pages, rows_of(RULES, rules), "unlisted", rules_per_cascade)
