@@ -43,5 +43,6 @@ def exact_percentile(rows: DataFrame, group: Sequence[str], value: str, percent:
     needed = F.sum("size").over(in_group) * percent - before * 100
     blocks = counts.groupBy(*group, "block").agg(F.sum("count").alias("size")).withColumn("needed", needed)
     deciding = counts.join(blocks.where("needed > 0 AND needed <= size * 100"), [*group, "block"])
-    reached = deciding.withColumn("so_far", F.sum("count").over(in_group.orderBy(value))).where("so_far * 100 >= needed")
+    so_far = F.sum("count").over(in_group.orderBy(value))
+    reached = deciding.withColumn("so_far", so_far).where("so_far * 100 >= needed")
     return reached.groupBy(*group).agg(F.min(value).alias("percentile"))

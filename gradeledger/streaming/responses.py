@@ -17,7 +17,6 @@ from gradeledger.operators.picking import first_per_key
 from gradeledger.session import together
 from gradeledger.sources.calendar import Calendar
 from gradeledger.sources.inputs import Inputs
-from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import (
     ATTEMPT,
     CORRECTED_SEMESTERS,

@@ -105,7 +105,8 @@ def test_compression_counts_superseded_versions_and_cumulative_arrays(run):
 
 
 def test_corrected_levels_stay_corrected(run):
-    legacy = [stored("A", 1.0, 20231), stored("B", 1.0, 20232), stored("C", 1.0, 20251), stored("D", 1.0, 20221, level=2)]
+    legacy = [stored("A", 1.0, 20231), stored("B", 1.0, 20232), stored("C", 1.0, 20251)]
+    legacy.append(stored("D", 1.0, 20221, level=2))
     campus = {"legacy_grades": legacy, "staged_grades": [staged("E", None, 20211)]}
     assert everything(run("level_corrections", **campus)) == [(1, 2023, 1, 3, 2021, 2), (1, 2025, 1, None, 2021, 1)]
     assert run("level_corrections", **campus).isEmpty()
@@ -113,7 +114,8 @@ def test_corrected_levels_stay_corrected(run):
 
 def test_an_ignored_regrade_may_flip_the_outcome(run):
     legacy = [stored("A", 5.0), stored("B", 2.0, ordinal=2), stored("C", 2.0, ordinal=3)]
-    rows = [staged("A", 3.0), staged("A", None, session=2), staged("B", 1.0), staged("B", 2.0, session=2), staged("C", 1.0)]
+    rows = [staged("A", 3.0), staged("A", None, session=2)]
+    rows += [staged("B", 1.0), staged("B", 2.0, session=2), staged("C", 1.0)]
     found = run("ignored_regrades", legacy_grades=legacy, staged_grades=rows)
     assert values(found, "code", "newest_grade", "flips_outcome") == [("A", 3.0, True), ("C", 1.0, False)]
 
@@ -128,7 +130,8 @@ def test_honors_move_in_four_ways_but_not_with_the_average_alone(run):
     moves = {20221: (1.0, 1.5), 20222: (1.5, 1.0), 20231: (1.5, 2.0), 20232: (1.0, 1.25)}
     store = record({term: old for term, (old, _) in moves.items()})
     rows = [*(staged(f"S{term}", new, term) for term, (_, new) in moves.items()), staged("new", 1.5, 20241)]
-    found = values(run("honors_changes", grade_versions=store, staged_grades=rows), "term_code", "old_average", "change")
+    changes = run("honors_changes", grade_versions=store, staged_grades=rows)
+    found = values(changes, "term_code", "old_average", "change")
     assert found == [(20221, 1.0, "lowered"), (20222, 1.5, "raised"), (20231, 1.5, "lost"), (20241, None, "gained")]
 
 
@@ -192,13 +195,14 @@ def test_an_outage_runs_across_midnight_and_ends_at_an_empty_slot(run):
 
 def test_errors_share_a_signature_whatever_their_numbers_and_later_lines(run):
     errors = [log(3, 1, error=" Timeout  after 30s\nTrace"), log(2, 1, error="TIMEOUT after 5s", student=2)]
-    errors += [log(1, 9, error="timeout\tafter 7s"), log(4, 0, error=None), log(5, 2, error="\nx"), log(6, 0, error="É")]
+    errors += [log(1, 9, error="timeout\tafter 7s"), log(4, 0, error=None), log(5, 2, error="\nx")]
+    errors.append(log(6, 0, error="É"))
     found = everything(run("error_signatures", error_logs=errors))
     assert found == [("", 2, 1, 0, 2, 4), ("timeout after #s", 3, 2, 1, 9, 2), ("É", 1, 1, 0, 0, 6)]
 
 
 def test_an_error_belongs_to_the_first_session_to_end_that_spans_it(run):
-    sessions = [log(1, 20, total_session_sec=10.0), log(2, 15, total_session_sec=5.0), log(3, 30, total_session_sec=-4.0)]
+    sessions = [log(n, end, total_session_sec=span) for n, end, span in [(1, 20, 10.0), (2, 15, 5.0), (3, 30, -4.0)]]
     errors = [log(1, 10), log(2, 20), log(3, 29), log(4, 30), log(5, 12, student=2)]
     found = run("session_errors", session_logs=sessions, error_logs=errors)
     expected = [(1, 2, 2), (2, 1, 1), (3, None, 0), (4, 3, 1), (5, None, 0)]
@@ -208,8 +212,12 @@ def test_an_error_belongs_to_the_first_session_to_end_that_spans_it(run):
 def test_planning_saves_nothing_for_new_students_and_everything_for_cached_ones(run):
     accounts = [{STUDENT: 1, "last_term": "20251"}, {STUDENT: 2, "last_term": "20231"}]
     logins = [login(1), login(1), login(2, 2), login(3, 2), login(4, 3), login(5, 3, connect_error="timeout")]
-    found = everything(run("portal_fetch_savings", student_accounts=accounts, login_requests=logins).drop("request_date"))
-    assert found == [("CACHED_USER", 1, 1, 10, 0, 1.0), ("NEW_USER", 1, 1, 10, 10, 0.0), ("RETURNING_USER", 2, 1, 20, 10, 0.5)]
+    savings = run("portal_fetch_savings", student_accounts=accounts, login_requests=logins)
+    assert everything(savings.drop("request_date")) == [
+        ("CACHED_USER", 1, 1, 10, 0, 1.0),
+        ("NEW_USER", 1, 1, 10, 10, 0.0),
+        ("RETURNING_USER", 2, 1, 20, 10, 0.5),
+    ]
 
 
 def test_a_login_sees_the_last_extraction_up_to_its_own_instant(run):

@@ -130,7 +130,8 @@ def test_replay_equals_loading_one_session_at_a_time(spark, configure, large_gro
 def test_without_retakes_or_collisions_no_row_goes_to_python(spark, capsys):
     versions = [stored("A", 3.0, entry=2), stored("B", 1.0, ordinal=2), stored("B", 2.0, ordinal=2)]
     rows = [staged("A", grade, session=session) for session, grade in enumerate([3.0, 2.5, 2.5, 3.0])]
-    rows += [staged("A", 3.0, session=4, ordinal=5), staged("A", 3.0, session=5), staged("B", 1.0, session=5, ordinal=2)]
+    rows += [staged("A", 3.0, session=4, ordinal=5), staged("A", 3.0, session=5)]
+    rows.append(staged("B", 1.0, session=5, ordinal=2))
     added = replayed(versions, rows)
     added.explain()
     assert "MapInArrow" not in capsys.readouterr().out
