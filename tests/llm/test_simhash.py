@@ -71,3 +71,7 @@ def test_odd_rows_get_their_neighbors_without_python(spark):
     assert values(found, "fingerprint", "n_neighbors", "nearest") == expected
     assert_clutter_kept(found)
     assert "Python" not in plan_of(found)
+
+
+def test_an_empty_table_has_no_neighbors(spark):
+    assert with_neighbors(documents([]).select(simhash(F.col("text")).alias("fingerprint"))).isEmpty()
