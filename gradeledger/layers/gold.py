@@ -70,12 +70,17 @@ def semester_results(versions: DataFrame) -> DataFrame:
     return SEMESTRAL_GRADES.conform(averaged(term_results(Store(versions))))
 
 
-def semesters_of_history(history: DataFrame, versions: DataFrame) -> DataFrame:
-    """The semester table as averaged from the arrays of a silver table, with labels from the grade store."""
+def terms_of_history(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """The terms in the arrays of a silver table, averaged from those arrays and labelled from the grade store."""
     subjects = unnest_history(history).withColumn("equivalent_grade", F.col("equivalent_grade").cast("double"))
-    averages = averaged(subjects.groupBy(*STUDENT_TERM).agg(*term_figures()))
-    terms = averages.join(versions.groupBy(*STUDENT_TERM).agg(*term_labels()), list(STUDENT_TERM))
-    return SEMESTRAL_GRADES.conform(terms.withColumn("academic_honors", grading.published_honors(F.col(AVERAGE))))
+    figures = subjects.groupBy(*STUDENT_TERM).agg(*term_figures())
+    terms = figures.join(versions.groupBy(*STUDENT_TERM).agg(*term_labels()), list(STUDENT_TERM))
+    return terms.withColumn("academic_honors", grading.published_honors(F.col(AVERAGE)))
+
+
+def semesters_of_history(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """The semester table as averaged from a silver table."""
+    return SEMESTRAL_GRADES.conform(averaged(terms_of_history(history, versions)))
 
 
 def yearly_results(versions: DataFrame) -> DataFrame:

@@ -115,10 +115,13 @@ def refresh_layers(load: Load, layers: Collection[Table] = DERIVED, students: Se
     together(load.spark, *steps)
 
 
-def merge_layers(load: Load, layers: Collection[Table] = DERIVED, students: Selection | None = None) -> None:
-    """Merge bronze into silver, then the semester table, then the yearly one, which builds on the merged semesters.
+def merge_layers(
+    load: Load, layers: Collection[Table] = DERIVED, students: Selection | None = None, average_bronze: bool = False
+) -> None:
+    """Merge bronze into silver, then the semester table, then the yearly one, each from the merged one before.
 
-    With a selection, only those students are looked at.
+    Silver never deletes a row, so a superseded grade can linger there and count. With `average_bronze` the
+    semesters are averaged from bronze instead. With a selection, only those students are looked at.
     """
     store = _store_of(load, students)
     current = store.current()
@@ -134,19 +137,24 @@ def merge_layers(load: Load, layers: Collection[Table] = DERIVED, students: Sele
                 lambda: load.replace(UNLEVELED_GRADES, silver.unleveled_grades(current), students),
             )
 
-    def average_terms() -> DataFrame:
-        terms = gold.term_results(store)
-        return materialize(terms) if SEMESTRAL_GRADES in layers else terms
-
-    _, terms = together(load.spark, merge_silver, average_terms)
-    if SEMESTRAL_GRADES in layers:
-        together(
-            load.spark,
-            lambda: merge(SEMESTRAL_GRADES, gold.semester_changes, gold.averaged(terms)),
-            lambda: load.replace(REJECTED_SEMESTERS, gold.unaveraged(terms.where("is_counted")), students),
-        )
-    if ACADEMIC_YEARS in layers:
-        merge(ACADEMIC_YEARS, gold.year_changes, gold.years_of_merged(load.read(SEMESTRAL_GRADES, students), terms))
+    def merge_gold(terms: DataFrame) -> None:
+        if SEMESTRAL_GRADES in layers:
+            terms = materialize(terms)
+            together(
+                load.spark,
+                lambda: merge(SEMESTRAL_GRADES, gold.semester_changes, gold.averaged(terms)),
+                lambda: load.replace(REJECTED_SEMESTERS, gold.unaveraged(terms), students),
+            )
+        if ACADEMIC_YEARS in layers:
+            years = store.versions.select(STUDENT, "school_year").distinct()
+            rolled_up = gold.years_of_merged(load.read(SEMESTRAL_GRADES, students), years)
+            merge(ACADEMIC_YEARS, gold.year_changes, rolled_up)
+
+    if average_bronze:
+        together(load.spark, merge_silver, lambda: merge_gold(gold.term_results(store).where("is_counted")))
+    else:
+        merge_silver()
+        merge_gold(gold.terms_of_history(load.read(SILVER_HISTORY, students), store.versions))
 
 
 def append_semester_changes(load: Load, students: Selection, month: date | None) -> None:

@@ -1,2 +1,2 @@
--- The semester table merged with its rebuild over the loaded store.
-WITH target AS ($semestral_grades), source AS ($rebuilt_semesters) FROM ($merged_semesters)
+-- The semester table merged with the averages of the merged silver table.
+WITH target AS ($semestral_grades), source AS ($semestral_grades_from_silver) FROM ($merged_semesters)

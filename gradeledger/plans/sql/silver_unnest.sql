@@ -1,5 +1,2 @@
 -- The current subjects of the merged silver table, each from its own semester.
-SELECT student_number, program, subject.*
-FROM (SELECT *, unnest(student_stats) AS subject FROM ($silver_history_upsert)) history
-WHERE subject.year_level = history.year_level AND subject.semester = history.semester
-QUALIFY subject.entry_number = max(subject.entry_number) OVER (PARTITION BY student_number, subject.code)
+WITH silver AS ($silver_history_upsert) FROM ($subjects_of_silver)

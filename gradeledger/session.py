@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     ),
     # One load compiles several hundred classes, and a stream would compile them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the plan again after every adaptive step, so the briefest description is chosen.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -70,7 +70,7 @@ def test_without_training_examples_rules_of_thumb_step_in(spark):
 @pytest.mark.parametrize("examples", [1, 2, 9])
 def test_a_handful_of_examples_still_fits_a_model(spark, examples):
     def record(student: int, grades: tuple[float, float], terms: tuple[int, int]) -> list[dict]:
-        return [stored(f"S{term}", grade, term, student=student) for grade, term in zip(grades, terms)]
+        return [stored(f"S{student}-{term}", grade, term, student=student) for grade, term in zip(grades, terms)]
 
     rows = [row for n in range(examples) for row in record(n, (3.0, 5.0) if n % 2 else (1.0, 2.0), (20231, 20232))]
     rows += record(100, (1.0, 1.0), (20242, 20251)) + record(101, (3.0, 1.0), (20242, 20251))

@@ -135,6 +135,14 @@ def test_honors_move_in_four_ways_but_not_with_the_average_alone(run):
     assert found == [(20221, 1.0, "lowered"), (20222, 1.5, "raised"), (20231, 1.5, "lost"), (20241, None, "gained")]
 
 
+def test_a_grade_that_lingers_in_silver_still_counts_in_the_merged_semester(run):
+    # The regrade of B falls beyond the fourth level, so the silver row of B's stored level is never rewritten.
+    store = [stored("A", 1.0, 20251), stored("B", 3.0, 20251, ordinal=2, level=2)]
+    rows = [staged("early", 1.0, 20211), staged("B", 2.0, 20251, ordinal=2)]
+    merged = run("semestral_grades_upsert", grade_versions=store, staged_grades=rows)
+    assert values(merged, "general_weighted_average", "action") == [(2.0, "kept")]
+
+
 def test_a_null_program_is_a_group_and_not_a_subtotal(run):
     store = record({20231: 1.0, 20232: 3.0}, program=None) + record({20231: 1.5, 20232: 2.5}, student=2, program="P")
     assert everything(run("honors_rates", grade_versions=store).where("term_code IS DISTINCT FROM 20232")) == [
