@@ -40,6 +40,12 @@ _CLUTTER_NAMES = frozenset(
     "notice alert cookie cookies consent popup modal dialog newsletter subscribe signup login search "
     "ad ads advert adverts advertisement banner promo sponsor sponsored comment comments reply replies".split()
 )
+# Marks that sites also put on an element around the whole layout, as in `<form id="page">` or `class="sidebar-left"`.
+_WRAPPER_MARKS = frozenset("form sidebar side widget ads".split())
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
+_DISCUSSION_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?:?|leave a (comment|reply)", re.IGNORECASE
+)
 
 
 @dataclass(eq=False)
@@ -49,6 +55,7 @@ class Box:
     parent: "Box | None" = None
     in_main: bool = False
     in_article: bool = False
+    in_discussion: bool = False
     n_lines: int = 0
 
     def wraps_one_line(self) -> bool:
@@ -66,6 +73,18 @@ class Line:
     box: Box
 
 
+@dataclass(eq=False)
+class _Region:
+    """The page or a marked element, with all marks around it, and what it holds outside the regions within it."""
+
+    element_number: int
+    marks: set[str]
+    parent: "_Region | None" = None
+    unlinked_chars: int = 0
+    has_headline: bool = False
+    has_layout: bool = False
+
+
 def _marks(tag: str, attributes: str) -> set[str]:
     """Everything about an element that marks it as clutter."""
     marks = {tag} & _CLUTTER
@@ -78,11 +97,17 @@ def _marks(tag: str, attributes: str) -> set[str]:
 
 
 class _Reader:
-    """Follows the open elements as `(tag, marks of it and its ancestors, box)`, and forgives missing end tags."""
+    """Follows the open elements as `(tag, region, box)`, and forgives missing end tags.
+
+    Elements are numbered from 1, and the marks of those in `wrappers` are ignored.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: set[int]) -> None:
+        self._wrappers, self._n_elements = wrappers, 0
         self._lines: list[Line] = []
-        self._stack = [("", set(), Box())]
+        self._page = _Region(0, set())
+        self._regions = [self._page]
+        self._stack = [("", self._page, Box())]
         self._open = defaultdict(int)
         self._parts: list[str] = []
         self._linked = 0
@@ -96,10 +121,14 @@ class _Reader:
             self._close(tag)
         if tag in _EMPTY or (attributes.endswith("/") and tag != "a"):
             return
-        _, marks, box = self._stack[-1]
+        _, region, box = self._stack[-1]
         if tag in _BOXES and not box.in_article:
-            box = Box(box, box.in_main or tag == "main", tag == "article")
-        self._stack.append((tag, _marks(tag, attributes) | (set() if tag == "main" else marks), box))
+            box = Box(box, box.in_main or tag == "main", tag == "article", box.in_discussion)
+        region = self._region_of(tag, attributes, self._page if tag == "main" else region)
+        if tag == "h1":
+            headed = region.parent if "header" in region.marks and box.in_article else region
+            headed.has_headline = True
+        self._stack.append((tag, region, box))
         self._open[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -108,8 +137,10 @@ class _Reader:
         self._close(tag)
 
     def text(self, raw: str) -> None:
-        _, marks, box = self._stack[-1]
-        if not marks or (marks == {"header"} and box.in_article and self._open["h1"]):
+        _, region, box = self._stack[-1]
+        if not self._open["a"]:
+            region.unlinked_chars += len(raw.strip())
+        if not region.marks or (region.marks == {"header"} and box.in_article and self._open["h1"]):
             self._parts.append(html.unescape(raw))
             if self._open["a"]:
                 self._linked += len(" ".join(self._parts[-1].split()))
@@ -123,6 +154,31 @@ class _Reader:
                 line.box = line.box.parent
         return self._lines
 
+    def mistaken_wrappers(self) -> set[int]:
+        """The marked elements around the page's only headline and its longest text, if they hold its layout too."""
+        region, wrappers = max(self._regions, key=lambda each: each.unlinked_chars), set()
+        if region.has_headline and region.has_layout and region.marks <= _WRAPPER_MARKS and not self._page.has_headline:
+            while region.parent:
+                wrappers.add(region.element_number)
+                region = region.parent
+        return wrappers
+
+    def _region_of(self, tag: str, attributes: str, around: _Region) -> _Region:
+        self._n_elements += 1
+        marks = _marks(tag, attributes)
+        if tag == "article" or (marks and tag in _BLOCKS):
+            around.has_layout = True
+        if not marks or self._n_elements in self._wrappers:
+            return around
+        self._regions.append(_Region(self._n_elements, marks | around.marks, around))
+        return self._regions[-1]
+
+    def _opens_discussion(self, text: str, box: Box) -> bool:
+        """Whether a line after the headline is a heading such as "3 comments" at the top of a box of its own."""
+        if box.n_lines or box.in_article or not self._page.has_headline:
+            return False
+        return any(self._open[tag] for tag in _SUBHEADINGS) and bool(_DISCUSSION_HEADING.fullmatch(text))
+
     def _close(self, tag: str) -> None:
         still_open = self._open[tag] - 1
         while 0 <= still_open < self._open[tag]:
@@ -134,14 +190,15 @@ class _Reader:
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             box = self._stack[-1][2]
-            box.n_lines += 1
-            self._lines.append(Line(text, self._linked, self._open["h1"] > 0, box))
+            box.in_discussion = box.in_discussion or self._opens_discussion(text, box)
+            if not box.in_discussion:
+                box.n_lines += 1
+                self._lines.append(Line(text, self._linked, self._open["h1"] > 0, box))
         self._parts, self._linked = [], 0
 
 
-def strip_markup(page: str) -> list[Line]:
-    """A page's lines in order, with character references decoded and white space collapsed."""
-    reader = _Reader()
+def _read(page: str, wrappers: set[int]) -> _Reader:
+    reader = _Reader(wrappers)
     first_text, *rest = _MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", page))
     reader.text(first_text)
     for closes, tag, attributes, text in zip(rest[1::5], rest[2::5], rest[3::5], rest[4::5]):
@@ -151,4 +208,15 @@ def strip_markup(page: str) -> list[Line]:
             reader.start(tag.lower(), attributes)
         if text:
             reader.text(text)
+    return reader
+
+
+def strip_markup(page: str) -> list[Line]:
+    """A page's lines in order, with character references decoded and white space collapsed.
+
+    A page whose whole layout lies in an element that looks like clutter is read again without that mistake.
+    """
+    reader = _read(page, set())
+    if wrappers := reader.mistaken_wrappers():
+        reader = _read(page, wrappers)
     return reader.finish()

@@ -30,6 +30,10 @@ LAYOUTS = {
     "own header": "<article>" + ARTICLE.replace("<h1>", "<header><h1>").replace("</h1>", "</h1>Today</header>"),
     "teasers": f"<article>{ARTICLE}</article><article><h2>Next</h2><p>{NOTE}</p></article>",
     "unclosed": f"<p class=advert>{NOTE}" + ARTICLE.replace("</p>", "").replace("<p>", "<P><b>") + "<script>cut off",
+    "form around the page": f"<form id=page><nav>{MENU}</nav><div>{ARTICLE}</div><footer>{NOTE}</footer></form>",
+    "layout class": f"<div class='sidebar-left'><div>{ARTICLE}</div><div class=sidebar><p>{NOTE * 5}</p></div></div>",
+    "nested wrappers": f"<form><div class='widget blog'><article>{ARTICLE}</article></div><div class=widget>{NOTE}",
+    "unnamed discussion": f"<div>{ARTICLE}</div><div><h3>2 Comments</h3><div>{LONG_COMMENT}</div>{LONG_COMMENT}</div>",
 }
 
 
@@ -39,6 +43,24 @@ def test_only_the_article_is_kept(layout):
     assert main_text(head + "<!-- <p> -->" + LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form><h1>Sign in</h1><p>{NOTE}</p><label>Name</label></form>",
+        f"<header><h1>Site</h1><p>{NOTE}</p><nav>{MENU}</nav></header>",
+        f"<div class=sidebar><article><h2>Teaser</h2><p>{NOTE}</p></article></div>",
+    ],
+)
+def test_clutter_does_not_stand_in_for_a_missing_article(page):
+    assert main_text(page) == ""
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_section_of_the_article_may_be_called_comments(tag):
+    page = f"<{tag}>{ARTICLE}<h2>Comments</h2><p>They start with a hash sign.</p></{tag}>"
+    assert main_text(page).split("\n") == [*BLOCKS, "Comments", "They start with a hash sign."]
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     page = "<p> a&amp;lt;b \n\t&lt;i&gt;&nbsp;caf&#xE9; 1 < 2 in<i>line</i> </p><p> </p><p>next</p>"
     assert main_text(page) == "a&lt;b <i> café 1 < 2 inline\nnext"
@@ -56,7 +78,7 @@ def test_any_markup_gives_trimmed_lines(pieces):
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a href='", "<!--", "<script>", "</b>", "&#1", "9"])
+@pytest.mark.parametrize("piece", ["<div>", "<form>", "<a href='", "<!--", "<script>", "</b>", "&#1", "9"])
 def test_hostile_repetition_is_read_in_linear_time(piece):
     assert main_text("<p>kept</p>&#" + piece * 50_000).startswith("kept")
 
