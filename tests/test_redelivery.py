@@ -11,7 +11,7 @@ from gradeledger.catalog import JOBS
 from gradeledger.functions.grading import NO_HONORS, PRESIDENTS_LIST
 from gradeledger.layers.gold import AVERAGE
 from gradeledger.plans.lookup import look_up_pages
-from gradeledger.settings import BUCKETS
+from gradeledger.settings import BUCKETS, PERIOD_DAYS
 from gradeledger.sources.tables import (
     ATTEMPT_VERSIONS,
     BRONZE,
@@ -44,6 +44,20 @@ def test_responses_that_come_again_in_part_or_among_new_ones_count_once(run, war
     assert values(warehouse.read(BRONZE), *VERSION) == expected
 
 
+@pytest.mark.parametrize("first_part", [0, 1])
+def test_a_session_split_over_deliveries_and_periods_counts_as_one(run, warehouse, configure, first_part):
+    configure(PERIOD_DAYS.key, 1)
+    parts = [
+        response(1, page(cells(1, "A")), "t20221", fetched_at=at(-1)),
+        response(2, page(cells(1, "B")), "t20241", fetched_at=at(1)),
+    ]
+    run("standard_end_to_end", portal_responses=[parts[first_part]])
+    served = run("standard_end_to_end", portal_responses=[parts[1 - first_part]])
+    assert values(warehouse.read(BRONZE), "code", "entry_number", "academic_level") == [("A", 1, 1), ("B", 1, 3)]
+    assert values(warehouse.read(STUDENT_ACCOUNTS), "last_term") == ["20241"]
+    assert values(served, "term_code", AVERAGE) == [(20221, 1.5), (20241, 1.5)]
+
+
 def test_a_subset_or_superset_of_staged_rows_adds_only_what_is_new(run, warehouse):
     rows = [staged("A", grade, session=session) for session, grade in enumerate([1.5, 1.75, 1.75, 1.5, None])]
     for delivery in (rows, rows[1:2], [*rows, staged("A", 2.0, student=2, session=9)]):
