@@ -12,7 +12,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gradeledger.llm.batches import AT_PUNCTUATION, KeyIndex, Words, hash_windows, hash_words, owners, per_text, ship
@@ -68,7 +68,7 @@ class _SeedIndex:
             self._seeds.append((offsets, positions, KeyIndex(hash_windows(self._items.hashes, offsets)[positions])))
 
     def overlaps(self, texts: pa.Array) -> pa.Array:
-        """For each text, its overlaps. The verified hits of one alignment with one item merge into one overlap."""
+        """For each text, its distinct overlaps. The verified hits of one alignment with one item merge into one."""
         words, merged = _words(texts), {}
         for offsets, positions, index in self._seeds:
             for in_text, seed in index.join(hash_windows(words.hashes, offsets)):
@@ -79,7 +79,7 @@ class _SeedIndex:
         found = [[] for _ in range(len(texts))]
         for (text, item, shift), (first, last, similarity) in merged.items():
             found[text].append((self._item_ids[item], first, first - shift, last - first + 1, similarity))
-        return pa.array(found, pa.list_(_OVERLAP))
+        return pa.array([list(dict.fromkeys(each)) for each in found], pa.list_(_OVERLAP))
 
     def _verify(self, words: Words, in_text: np.ndarray, in_item: np.ndarray) -> Iterator[tuple]:
         """Of each hit that lies in a similar window: text, item, alignment, first and last equal word, similarity."""
@@ -118,13 +118,39 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
     yield block
 
 
-def _keyed_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule, block_bytes: int) -> DataFrame:
-    found = []
+def _searches(benchmark: DataFrame, rule: OverlapRule, block_bytes: int) -> Iterator[Column]:
+    """For each block of the benchmark, the overlaps of `text` with it."""
     for block in _blocks(benchmark, block_bytes):
-        overlaps = per_text(_SeedIndex(block, rule).overlaps, _OVERLAPS)
-        scanned = documents.select(document_key().alias("document"), overlaps("text").alias("overlaps"))
-        found.append(materialize(scanned.select("document", F.inline("overlaps")).distinct()))
-    return reduce(DataFrame.union, found)
+        yield per_text(_SeedIndex(block, rule).overlaps, _OVERLAPS)("text")
+
+
+def _summary(n_overlaps: Column, longest: Column) -> Column:
+    return F.struct(n_overlaps.cast("long").alias("n_overlaps"), longest.alias("longest"))
+
+
+def _with_search(rows: DataFrame, name: str, search: Column) -> DataFrame:
+    """Add the summary of one search. Its `longest` overlap is the least `(shortness, item)`."""
+    ranked = F.transform(name, lambda found: F.struct((-found.n_words).alias("shortness"), found.item_id.alias("item")))
+    return rows.withColumn(name, search).withColumn(name, _summary(F.size(name), F.array_min(ranked)))
+
+
+def _with_searches(documents: DataFrame, name: str, searches: Iterator[Column]) -> DataFrame:
+    """Add the summary of all searches. The first runs in the scan that returns the rows, so it needs no join.
+
+    A task holds one block at a time, so any further block has a scan of its own, whose findings are joined on.
+    """
+    key, more = spare_name(documents, "_document"), spare_name(documents, "_more")
+    searched = _with_search(documents, name, next(searches))
+    scans = (_with_search(documents, more, search).where(f"{more}.n_overlaps > 0") for search in searches)
+    findings = [materialize(scan.select(document_key().alias(key), more).distinct()) for scan in scans]
+    if not findings:
+        return searched
+
+    own, further = F.col(name), F.col(more)
+    totals = _summary(F.sum(further.n_overlaps), F.min(further.longest))
+    leaks = lookup_table(reduce(DataFrame.union, findings).groupBy(key).agg(totals.alias(more)))
+    both = _summary(own.n_overlaps + F.zeroifnull(further.n_overlaps), F.least(own.longest, further.longest))
+    return searched.join(leaks, document_key() == F.col(key), "left").withColumn(name, both).drop(key, more)
 
 
 def find_overlaps(
@@ -139,8 +165,11 @@ def find_overlaps(
     The benchmark's seeds go to the executors in blocks of `block_bytes` of text, and each block costs one scan
     of the documents. The documents' seeds, of which there are several per word, are never shuffled.
     """
-    overlaps = _keyed_overlaps(documents, benchmark, rule, block_bytes)
-    return overlaps.select("document.doc_id", *overlaps.columns[1:])
+    found = []
+    for search in _searches(benchmark, rule, block_bytes):
+        scanned = documents.select(document_key().alias("document"), search.alias("overlaps"))
+        found.append(materialize(scanned.select("document", F.inline("overlaps")).distinct()))
+    return reduce(DataFrame.union, found).select("document.doc_id", *_OVERLAP.names)
 
 
 def flag_contamination(
@@ -149,26 +178,24 @@ def flag_contamination(
     """Add `contaminated`, `n_overlaps`, `longest_overlap` in words, and the `item_id` of that overlap or null.
 
     See `find_overlaps`. Every row is judged by its own text, also where ids are null or repeat. Of equally long
-    overlaps the least item is named. With an empty benchmark all documents are clean.
+    overlaps the least item is named. With an empty benchmark all documents are clean. The documents are read once
+    and not shuffled, however many of them leak, if the benchmark fits into one block.
     """
-    key, summary = spare_name(documents, "_document"), spare_name(documents, "_summary")
-    longest = F.min(F.struct((-F.col("n_words")).alias("shortness"), "item_id"))
-    totals = F.struct(F.count("*").alias("n_overlaps"), longest.alias("longest"))
-    overlaps = _keyed_overlaps(documents, benchmark, rule, block_bytes)
-    leaks = lookup_table(overlaps.groupBy(F.col("document").alias(key)).agg(totals.alias(summary)))
+    summary = spare_name(documents, "_summary")
     verdict = {
-        "contaminated": F.isnotnull(summary),
-        "n_overlaps": F.zeroifnull(f"{summary}.n_overlaps"),
+        "contaminated": F.col(f"{summary}.n_overlaps") > 0,
+        "n_overlaps": F.col(f"{summary}.n_overlaps"),
         "longest_overlap": -F.zeroifnull(f"{summary}.longest.shortness"),
-        "item_id": F.col(f"{summary}.longest.item_id"),
+        "item_id": F.col(f"{summary}.longest.item"),
     }
-    return documents.withColumn(key, document_key()).join(leaks, key, "left").withColumns(verdict).drop(key, summary)
+    searched = _with_searches(documents, summary, _searches(benchmark, rule, block_bytes))
+    return searched.withColumns(verdict).drop(summary)
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows that `flag_contamination` finds clean, with their columns unchanged."""
-    key = spare_name(documents, "_document")
-    leaks = _keyed_overlaps(documents, benchmark, rule, block_bytes).select(F.col("document").alias(key)).distinct()
-    return documents.join(lookup_table(leaks), document_key() == F.col(key), "anti")
+    summary = spare_name(documents, "_summary")
+    searched = _with_searches(documents, summary, _searches(benchmark, rule, block_bytes))
+    return searched.where(f"{summary}.n_overlaps = 0").drop(summary)

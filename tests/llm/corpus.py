@@ -15,7 +15,7 @@ SYLLABLES = {
 }
 # Names of working columns and results, which a caller's table may have as well.
 CLASHING = (
-    "_fields _run _position _seat _document _summary _leads _best _guess _found _fingerprint "
+    "_fields _run _position _seat _document _summary _leads _best _guess _found _fingerprint _more "
     "document node value count size key rank draw digest payload"
 ).split() + ["odd.name"]
 

@@ -14,7 +14,7 @@ from gradeledger.llm.decontamination import (
 )
 from gradeledger.settings import BROADCAST_ROWS
 from tests.building import rows_of, values
-from tests.llm.corpus import assert_clutter_kept, cluttered, documents, prose, substituted
+from tests.llm.corpus import assert_clutter_kept, cluttered, documents, plan_of, prose, substituted
 
 RULE = OverlapRule()
 ITEM = prose(Random(0), 30)
@@ -73,22 +73,38 @@ def test_a_passage_split_over_two_documents_is_in_neither(spark):
     assert find_overlaps(documents(list(enumerate(halves))).coalesce(1), benchmark(ITEM)).isEmpty()
 
 
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 100])
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_every_row_is_judged_by_its_own_text(spark, configure, broadcast_rows):
+def test_every_row_is_judged_by_its_own_text(spark, configure, broadcast_rows, block_bytes):
     configure(BROADCAST_ROWS.key, broadcast_rows)
     rows = [(None, ITEM), (None, "clean"), (1, ITEM), (1, ITEM), (1, "clean"), (2, None), (3, "")]
     corpus, items = cluttered(documents(rows), "contaminated", "item_id"), benchmark(None, ITEM, ITEM, "")
-    flagged = flag_contamination(corpus, cluttered(items))
+    flagged = flag_contamination(corpus, cluttered(items), block_bytes=block_bytes)
     clean, leak = (False, 0, 0, None), (True, 2, 30, 1)
     assert values(flagged, "doc_id", "contaminated", "n_overlaps", "longest_overlap", "item_id") == [
         (doc_id, *verdict)
         for doc_id, verdict in [(None, clean), (None, leak), (1, clean), (1, leak), (1, leak), (2, clean), (3, clean)]
     ]
     assert_clutter_kept(flagged)
-    kept = drop_contaminated(corpus, items)
+    kept = drop_contaminated(corpus, items, block_bytes=block_bytes)
     assert kept.columns == corpus.columns
     assert values(kept, "doc_id", "text") == [row for row in rows if row[1] != ITEM]
 
 
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 100])
+def test_the_longest_overlap_is_named_whichever_block_holds_it(spark, block_bytes):
+    items = [prose(Random(size), size) for size in (20, 30, 40)]
+    rows = list(enumerate([*items, " and ".join(items), " and ".join(items[:2]), "clean"]))
+    flagged = flag_contamination(documents(rows), benchmark(*items), block_bytes=block_bytes)
+    expected = [(0, 1, 20, 0), (1, 1, 30, 1), (2, 1, 40, 2), (3, 3, 40, 2), (4, 2, 30, 1), (5, 0, 0, None)]
+    assert values(flagged, "doc_id", "n_overlaps", "longest_overlap", "item_id") == expected
+
+
+@pytest.mark.parametrize("operator", [flag_contamination, drop_contaminated])
+def test_one_block_costs_one_search_and_no_shuffle(spark, operator):
+    plan = plan_of(operator(documents([(1, ITEM), (2, "clean")]), benchmark(ITEM)))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_an_empty_benchmark_leaves_everything_clean(spark):
     assert values(flag_contamination(documents([(1, ITEM)]), benchmark()), "contaminated") == [False]
