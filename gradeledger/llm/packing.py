@@ -3,21 +3,27 @@
 Pieces of equal length are interchangeable, so the packing is planned on the histogram of lengths, which has at
 most `capacity` entries however large the corpus is. Spark then numbers the pieces in order of length, and each
 piece looks its seat up in the plan.
+
+No choice of whole pieces fills the windows if many have one awkward length, as a large group of copies may. The
+emptiest windows are then laid end to end, at the price of one more cut in each of their sequences.
 """
 
+import math
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeledger.llm.columns import spare_name
+from gradeledger.llm.columns import lookup_table, spare_name
 from gradeledger.llm.ordering import with_position
 from gradeledger.llm.tokenizing import ID_TYPE, cut_documents
 from gradeledger.sources.scratch import materialize
 
-_SEAT_COLUMNS = ("length", "first", "end", "copies", "sequence_id", "offset")
+MAX_PADDING = 0.01
+_SEAT_COLUMNS = ("length", "first", "end", "copies", "token", "stride")
 
 
 def fullest_window(stock: Mapping[int, int], room: int) -> Counter:
@@ -67,30 +73,39 @@ def plan_windows(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[
         yield filling, repeats
 
 
-def _seats(histogram: Mapping[int, int], capacity: int) -> pa.Table:
-    """For each length of each filling: the positions of the pieces that it takes, and where the first one goes."""
+def _seats(histogram: Mapping[int, int], capacity: int, max_padding: float) -> pa.Table:
+    """For each length of each filling: the positions of the pieces that it takes, and where they go.
+
+    The first starts at `token`, counted through all sequences, and the filling repeats every `stride` tokens.
+    Fillings are padded, the fullest first, until that would exceed `max_padding`.
+    """
     next_piece, pieces = {}, 0
     for length in sorted(histogram):
         next_piece[length], pieces = pieces, pieces + histogram[length]
 
-    seats, sequence_id = [], 0
-    for filling, repeats in plan_windows(histogram, capacity):
-        offset = 0
+    plan = [(sum(filling.elements()), filling, repeats) for filling, repeats in plan_windows(histogram, capacity)]
+    padding_left = max_padding * sum(filled * repeats for filled, _, repeats in plan)
+    seats, next_window = [], 0
+    for filled, filling, repeats in sorted(plan, key=lambda planned: -planned[0]):
+        padding_left -= (capacity - filled) * repeats
+        token, stride = next_window, capacity if padding_left >= 0 else filled
         for length, copies in filling.items():
             first = next_piece[length]
             next_piece[length] += copies * repeats
-            seats.append(dict(zip(_SEAT_COLUMNS, (length, first, next_piece[length], copies, sequence_id, offset))))
-            offset += length * copies
-        sequence_id += repeats
+            seats.append(dict(zip(_SEAT_COLUMNS, (length, first, next_piece[length], copies, token, stride))))
+            token += length * copies
+        next_window += stride * repeats
     return pa.Table.from_pylist(seats, pa.schema(dict.fromkeys(_SEAT_COLUMNS, pa.int64())))
 
 
-def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int, max_padding: float = math.inf) -> DataFrame:
     """Add `sequence_id` and `offset` to the pieces of `cut_documents`, which need not carry their `ids`.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of one length are dealt out by a
     hash of their content and origin, so the result does not depend on the partitioning, and a length that is
     very frequent is split over tasks. Repeated pieces each get a seat. No pieces give no sequences.
+
+    To keep the padding within `max_padding` per token, a piece may run on into the next sequence.
     """
     pieces = materialize(pieces)
     lengths = pieces.groupBy(F.when(F.col("length").between(1, capacity), F.col("length")))
@@ -104,24 +119,64 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     key = by_length + F.shiftrightunsigned(F.xxhash64(*identity), length_bits + 1)
     numbered, _ = with_position(pieces, position, key, *identity)
 
-    seats = pieces.sparkSession.createDataFrame(_seats(histogram, capacity)).select(F.struct("*").alias(seat))
+    seats = pieces.sparkSession.createDataFrame(_seats(histogram, capacity, max_padding))
+    seats = seats.select(F.struct("*").alias(seat))
     takes_piece = F.expr(f"length = {seat}.length AND {position} >= {seat}.first AND {position} < {seat}.end")
     turn = f"({position} - {seat}.first)"
-    place = {
-        "sequence_id": F.expr(f"{seat}.sequence_id + {turn} DIV {seat}.copies"),
-        "offset": F.expr(f"{seat}.offset + {turn} % {seat}.copies * length"),
-    }
+    token = f"({seat}.token + {turn} DIV {seat}.copies * {seat}.stride + {turn} % {seat}.copies * length)"
+    place = {"sequence_id": F.expr(f"{token} DIV {capacity}"), "offset": F.expr(f"{token} % {capacity}")}
     return numbered.join(F.broadcast(seats), takes_piece).withColumns(place).drop(position, seat)
 
 
+def _cut_at_sequence_ends(placed: DataFrame, capacity: int) -> DataFrame:
+    """Cut each piece that runs on into the next sequence in two."""
+    length, offset, skipped = F.col("length"), F.col("offset"), F.col("skipped")
+    fitting = F.least(length, capacity - offset)
+    parts = placed.withColumn("skipped", F.explode(F.array_distinct(F.array(F.lit(0), fitting % length))))
+    taken = F.when(skipped > 0, length - skipped).otherwise(fitting)
+    part = {
+        "start": F.col("start") + skipped,
+        "length": taken,
+        "ids": F.substring("ids", (skipped * ID_TYPE.itemsize + 1).cast("int"), (taken * ID_TYPE.itemsize).cast("int")),
+        "sequence_id": F.col("sequence_id") + (skipped > 0).cast("long"),
+        "offset": (offset + skipped) % capacity,
+    }
+    return parts.withColumns(part).withColumn("ids_crc32", F.crc32("ids")).drop("skipped")
+
+
+def _with_ids(pieces: DataFrame, documents: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Give some pieces their ids back, by tokenizing only their documents again."""
+    wanted = lookup_table(pieces.select(F.col("doc_id").alias("wanted")).distinct())
+    texts = documents.select("doc_id", "text").join(wanted, F.expr("doc_id <=> wanted"), "semi")
+    piece = F.struct("doc_id", "start", "length", "ids_crc32")
+    contents = materialize(cut(texts).select(piece.alias("piece"), "ids").dropDuplicates(["piece"]))
+    return pieces.withColumn("piece", piece).join(contents, "piece").drop("piece")
+
+
 def pack_documents(
-    documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_word: bool = False
+    documents: DataFrame,
+    tokenizer_file: str,
+    capacity: int,
+    end_id: int,
+    by_word: bool = False,
+    max_padding: float = MAX_PADDING,
+    keep_ids: bool = True,
 ) -> DataFrame:
-    """The placed pieces of all documents, with their ids. Only documents longer than `capacity` are cut.
+    """The placed pieces of all documents, none of which leaves its sequence.
 
-    `cut_documents` and `place_pieces` describe the columns, and what happens to odd rows.
+    Only documents longer than `capacity` are cut, unless the sequences before the last would then need more than
+    `max_padding` of padding per token. Without `keep_ids` the result is the layout alone, and ids are neither
+    stored nor shuffled with it. `cut_documents` and `place_pieces` describe the columns and the fate of odd rows.
     """
-    return place_pieces(cut_documents(documents, tokenizer_file, capacity, end_id, by_word), capacity)
+    cut = partial(cut_documents, tokenizer_file=tokenizer_file, capacity=capacity, end_id=end_id, by_word=by_word)
+    if keep_ids:
+        return _cut_at_sequence_ends(place_pieces(cut(documents), capacity, max_padding), capacity)
+    placed = materialize(place_pieces(cut(documents).drop("ids"), capacity, max_padding))
+    runs_on = F.col("offset") + F.col("length") > capacity
+    if placed.where(runs_on).isEmpty():
+        return placed
+    parts = _cut_at_sequence_ends(_with_ids(placed.where(runs_on), documents, cut), capacity)
+    return placed.where(~runs_on).unionByName(parts.drop("ids"))
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:

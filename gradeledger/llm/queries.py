@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from gradeledger.llm import decontamination, language, licenses, main_text, near_duplicates, sharding, url_filter, warc
 from gradeledger.llm.license_templates import BASE_PHRASES
-from gradeledger.llm.packing import place_pieces
+from gradeledger.llm.packing import pack_documents
 from gradeledger.llm.sketches import Resemblance
-from gradeledger.llm.tokenizing import cut_documents
 from gradeledger.operators.partitioning import spread
 from gradeledger.sources.scratch import ScratchFolder, materialize
 
@@ -48,9 +47,9 @@ def tokenizer_file(tokenizer_dir: str | None = None) -> str:
 
 def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    documents = spread(read_table(spark, input_dir, "documents"))
-    pieces = cut_documents(documents, tokenizer_file(tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
-    return place_pieces(pieces.drop("ids"), SEQUENCE_TOKENS).select(*PIECE_COLUMNS)
+    documents, tokenizer = spread(read_table(spark, input_dir, "documents")), tokenizer_file(tokenizer_dir)
+    placed = pack_documents(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True, keep_ids=False)
+    return placed.select(*PIECE_COLUMNS)
 
 
 def hilbert_shards(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -94,6 +94,31 @@ def test_packed_sequences_hold_every_id_once(spark):
     assert not sequences
 
 
+def test_a_crowd_of_one_awkward_length_is_cut_rather_than_padded(spark):
+    random, tokenizer = Random(2), Tokenizer.from_file(tokenizer_file())
+    copied = " ".join(str(number % 10) for number in range(36))
+    rows = [(number, copied if number % 4 else prose(random, random.randint(1, 40))) for number in range(240)]
+    rows += [(None, copied)] * 9
+    pieces, layout = (
+        pack_documents(documents(rows), tokenizer_file(), 64, 1, by_word=True, keep_ids=keep_ids).collect()
+        for keep_ids in (True, False)
+    )
+    expected = Counter(
+        (doc_id, at, token)
+        for doc_id, text in rows
+        for at, token in enumerate([*tokenizer.encode(text, add_special_tokens=False).ids, 1])
+    )
+    assert expected == Counter(
+        (piece.doc_id, at, token)
+        for piece in pieces
+        for at, token in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
+    )
+    assert all((zlib.crc32(piece.ids), len(piece.ids)) == (piece.ids_crc32, 4 * piece.length) for piece in pieces)
+    assert found_pieces(layout) == found_pieces(pieces) != expected_pieces(rows, tokenizer_file(), 64)
+    for placed in (pieces, layout):
+        assert 64 * (len(sequences_of(placed, 64)) - 1) <= 1.01 * expected.total()
+
+
 def test_words_that_were_forgotten_are_encoded_again(spark, configure, monkeypatch):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 5)
