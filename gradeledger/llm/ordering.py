@@ -62,9 +62,11 @@ def with_position(
     """Number all rows from 0 in the order of the non-null `key`, and count them.
 
     A first pass over the key alone cuts it into a `multiple_of` runs whose first positions are known. The
-    full rows are then shuffled once, and each run is numbered by a task of its own.
+    full rows are then shuffled once, and each run is numbered by a task of its own. There are at least as many
+    runs as tasks that read the rows, so a run does not grow with the table, whatever the session's settings.
     """
-    runs = -(-shuffle_partitions(rows.sparkSession) // multiple_of) * multiple_of
+    last_task = rows.select(F.spark_partition_id().alias("task")).agg(F.max("task")).first()[0] or 0
+    runs = -(-max(shuffle_partitions(rows.sparkSession), last_task + 1) // multiple_of) * multiple_of
     cuts = quantile_cuts(rows, key, runs)
     run = spare_name(rows, "_run")
     in_run = F.row_number().over(Window.partitionBy(run).orderBy(key, *tie_break)) - 1
