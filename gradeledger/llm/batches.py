@@ -1,5 +1,6 @@
 """NumPy helpers for the Arrow batches that Spark hands to a task: slicing, ragged arrays and word hashes."""
 
+import ctypes
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import starmap
@@ -27,6 +28,13 @@ def ship(module_name: str) -> None:
 ship(__name__)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses a worker, which would otherwise stay at its largest size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """The texts in slices of about `SLICE_BYTES`, which bounds a task's working memory. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -38,7 +46,9 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Call
     """An Arrow UDF that applies `function` to slices of a text column."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(texts)])
+        results = pa.concat_arrays([function(part) for part in slices(texts)])
+        release_memory()
+        return results
 
     # The mark only keeps Spark from evaluating the function a second time for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()

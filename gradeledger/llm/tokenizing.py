@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gradeledger.llm.batches import bounds_of, ranges, ship, slices, to_binary
+from gradeledger.llm.batches import bounds_of, ranges, release_memory, ship, slices, to_binary
 
 ship(__name__)
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 800_000
-_SLICES_AT_ONCE = 24
+_SLICES_AT_ONCE = 12
 _WORDS_AT_ONCE = 256
 _PROBE = "It's  a Probe,\tof 42 wörds.\n\n(Again) x"
 
@@ -62,9 +62,11 @@ class _WordEncoder:
 
     def _number(self, parts: list[pa.Array]) -> list[np.ndarray]:
         """Each word's place in the memory. The words seen first, which include the frequent ones, stay there."""
+        release_memory()
         known = min(len(self._words), REMEMBERED_WORDS)
         coded = pa.chunked_array([self._words[:known], *parts]).dictionary_encode().chunks[-len(parts) :]
         words = coded[-1].dictionary
+        release_memory()
         ids, bounds = [self._ids[: self._bounds[known]]], [self._bounds[: known + 1]]
         for first in range(known, len(words), _WORDS_AT_ONCE):
             lines = "\n".join(words[first : first + _WORDS_AT_ONCE].to_pylist()) + "\n"
@@ -120,7 +122,7 @@ def cut_documents(
             for ids, bounds in kept["encoder"].encode(batch["text"].fill_null("")):
                 yield _pieces(batch["doc_id"][done:], ids, bounds, capacity, end_id)
                 done += len(bounds) - 1
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     pieces = texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
