@@ -10,9 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 << 20
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 2048
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -35,6 +37,24 @@ def release_memory() -> None:
         trim(0)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand batches of about `BATCH_BYTES` to Python, unless it has chosen a size of its own.
+
+    A batch is held several times outside the executor's heap: as it is built, as it is sent and as it is read.
+    With whole texts, Spark's default size would cost each running task a few hundred megabytes there.
+    """
+    if spark.conf.get(BATCH_BYTES_KEY, None) is None:
+        spark.conf.set(BATCH_BYTES_KEY, BATCH_BYTES)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts."""
+    bound_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """The texts in slices of about `SLICE_BYTES`, which bounds a task's working memory. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -50,6 +70,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Call
         release_memory()
         return results
 
+    bound_batches(SparkSession.active())
     # The mark only keeps Spark from evaluating the function a second time for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()
 

@@ -22,7 +22,7 @@ import zstandard
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeledger.llm.batches import ship
+from gradeledger.llm.batches import map_batches, ship
 from gradeledger.sources.folders import Folder
 
 ship(__name__)
@@ -109,7 +109,7 @@ def write_bundles(
             entries = _write_bundle(archive, f"{uuid.uuid4().hex}{suffix}", chain([first], frames), bundle_bytes)
             yield from (pa.RecordBatch.from_pylist(list(some)) for some in batched(entries, _ROWS_AT_ONCE))
 
-    records.select("record_id", "record").mapInArrow(write, INDEX).write.parquet(f"{archive}/index")
+    map_batches(records.select("record_id", "record"), write, INDEX).write.parquet(f"{archive}/index")
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:

@@ -20,6 +20,7 @@ from gradeledger.llm.batches import (
     KeyIndex,
     changes,
     hash_words,
+    map_batches,
     owners,
     per_text,
     ship,
@@ -69,7 +70,7 @@ def _inverse_document_frequencies(documents: DataFrame, notices: Sequence[_Notic
             holders[size] += len(texts)
         yield pa.record_batch({"word": np.arange(size + 1), "holders": holders})
 
-    counted = documents.select("text").mapInArrow(count, "word long, holders long")
+    counted = map_batches(documents.select("text"), count, "word long, holders long")
     totals = Counter(dict(counted.groupBy("word").sum("holders").collect()))
     rarities = [float(np.log1p((totals[size] + 1) / (totals[word] + 1))) for word in range(size)]
     return dict(zip(vocabulary.tolist(), rarities))

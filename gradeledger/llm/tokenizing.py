@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gradeledger.llm.batches import bounds_of, ranges, release_memory, ship, slices, to_binary
+from gradeledger.llm.batches import bounds_of, map_batches, ranges, release_memory, ship, slices, to_binary
 
 ship(__name__)
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 800_000
-_SLICES_AT_ONCE = 12
+# Enough for a whole batch, since every group of slices costs a pass over the remembered words.
+_SLICES_AT_ONCE = 16
 _WORDS_AT_ONCE = 256
 _PROBE = "It's  a Probe,\tof 42 wörds.\n\n(Again) x"
 
@@ -125,5 +126,5 @@ def cut_documents(
         release_memory()
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    pieces = texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    pieces = map_batches(texts, cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
     return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 from gradeledger.llm.batches import (
     AT_PUNCTUATION,
     AT_WHITE_SPACE,
+    BATCH_BYTES,
+    BATCH_BYTES_KEY,
     SLICE_BYTES,
     SLICE_ROWS,
     KeyIndex,
     hash_words,
+    map_batches,
     slices,
 )
 from gradeledger.llm.ordering import quantile_cuts, with_position
@@ -43,6 +47,17 @@ def test_slices_are_bounded_and_cut_no_text():
     assert all(sum(map(len, filter(None, part[:-1].to_pylist()))) < SLICE_BYTES for part in parts)
 
 
+@pytest.mark.parametrize("chosen", [None, 1 << 20])
+def test_batches_of_long_texts_are_small_or_as_the_session_chose(spark, configure, chosen):
+    spark.conf.unset(BATCH_BYTES_KEY)
+    if chosen:
+        configure(BATCH_BYTES_KEY, chosen)
+    texts = spark.range(200, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    counted = map_batches(texts, lambda batches: (pa.record_batch({"n": [len(each)]}) for each in batches), "n long")
+    sizes = values(counted, "n")
+    assert sum(sizes) == 200 and abs(max(sizes) * 100_000 - (chosen or BATCH_BYTES)) <= 100_000
+
+
 def test_a_key_index_joins_like_nested_loops():
     random = np.random.default_rng(1)
     keys, probes = (random.integers(0, 9, size, dtype=np.uint64) << np.uint64(47) for size in (30, 40))
