@@ -38,14 +38,17 @@ _CLUTTER_NAMES = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead topbar footer foot "
     "contentinfo copyright sidebar side aside complementary widget related recommended share sharing social "
     "notice alert cookie cookies consent popup modal dialog newsletter subscribe signup login search "
-    "ad ads advert adverts advertisement banner promo sponsor sponsored comment comments reply replies".split()
+    "ad ads advert adverts advertisement banner promo sponsor sponsored comment comments commentlist reply replies".split()
 )
 # Marks that sites also put on an element around the whole layout, as in `<form id="page">` or `class="sidebar-left"`.
 _WRAPPER_MARKS = frozenset("form sidebar side widget ads".split())
 _SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 _DISCUSSION_HEADING = re.compile(
-    r"(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?:?|leave a (comment|reply)", re.IGNORECASE
+    r"(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?:?|leave a (comment|reply)"
+    r"|(\d+|one) (comments?|thoughts?|repl(y|ies)|responses?) (on|to) [\"“].*[\"”]",
+    re.IGNORECASE,
 )
+_COMMENT_BYLINE = re.compile(r"(\S+ ){1,3}(says|wrote|replied):")
 
 
 @dataclass(eq=False)
@@ -111,6 +114,8 @@ class _Reader:
         self._open = defaultdict(int)
         self._parts: list[str] = []
         self._linked = 0
+        self._headline_at: int | None = None
+        self._story_ended = False
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -174,9 +179,14 @@ class _Reader:
         return self._regions[-1]
 
     def _opens_discussion(self, text: str, box: Box) -> bool:
-        """Whether a line after the headline is a heading such as "3 comments" at the top of a box of its own."""
+        """Whether a line after the headline is a heading such as "3 comments" at the top of a box of its own.
+
+        A byline such as "Kim says:" counts too, except inside the headline's box, where it introduces a quotation.
+        """
         if box.n_lines or box.in_article or not self._page.has_headline:
             return False
+        if self._story_ended and _COMMENT_BYLINE.fullmatch(text):
+            return True
         return any(self._open[tag] for tag in _SUBHEADINGS) and bool(_DISCUSSION_HEADING.fullmatch(text))
 
     def _close(self, tag: str) -> None:
@@ -186,6 +196,11 @@ class _Reader:
             self._open[closed] -= 1
             if box is not self._stack[-1][2]:
                 box.parent.n_lines += box.n_lines
+                self._story_ended = self._story_ended or self._holds_story(box)
+
+    def _holds_story(self, closed: Box) -> bool:
+        """Whether a box that has just closed held the latest headline and several lines under it."""
+        return self._headline_at is not None and 2 < len(self._lines) - self._headline_at <= closed.n_lines
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
@@ -193,6 +208,8 @@ class _Reader:
             box.in_discussion = box.in_discussion or self._opens_discussion(text, box)
             if not box.in_discussion:
                 box.n_lines += 1
+                if self._open["h1"]:
+                    self._headline_at, self._story_ended = len(self._lines), False
                 self._lines.append(Line(text, self._linked, self._open["h1"] > 0, box))
         self._parts, self._linked = [], 0
 

@@ -34,6 +34,8 @@ LAYOUTS = {
     "layout class": f"<div class='sidebar-left'><div>{ARTICLE}</div><div class=sidebar><p>{NOTE * 5}</p></div></div>",
     "nested wrappers": f"<form><div class='widget blog'><article>{ARTICLE}</article></div><div class=widget>{NOTE}",
     "unnamed discussion": f"<div>{ARTICLE}</div><div><h3>2 Comments</h3><div>{LONG_COMMENT}</div>{LONG_COMMENT}</div>",
+    "titled discussion": f"<div>{ARTICLE}</div><div><h2>One thought on “A headline”</h2>{LONG_COMMENT}</div>",
+    "signed comments": f"<div>{ARTICLE}</div>" + f"<div><b>Some Reader</b> says:{LONG_COMMENT}</div>" * 2,
 }
 
 
@@ -61,6 +63,11 @@ def test_a_section_of_the_article_may_be_called_comments(tag):
     assert main_text(page).split("\n") == [*BLOCKS, "Comments", "They start with a hash sign."]
 
 
+def test_a_quotation_in_the_article_may_start_like_a_comment():
+    page = f"<div>{ARTICLE}<div><p>The mayor says:</p><p>{BLOCKS[3]}</p></div></div>"
+    assert main_text(page).split("\n") == [*BLOCKS, "The mayor says:", BLOCKS[3]]
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     page = "<p> a&amp;lt;b \n\t&lt;i&gt;&nbsp;caf&#xE9; 1 < 2 in<i>line</i> </p><p> </p><p>next</p>"
     assert main_text(page) == "a&lt;b <i> café 1 < 2 inline\nnext"
