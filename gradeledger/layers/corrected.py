@@ -19,6 +19,7 @@ from gradeledger.sources.tables import (
     ATTEMPT_VERSIONS,
     CORRECTED_SEMESTERS,
     CORRECTED_YEARS,
+    GRADE_VERSIONS,
     REPAIRED_VERSIONS,
     SESSION_ORDER,
     STUDENT,
@@ -31,6 +32,11 @@ ENTRY_RULES = (NULL_GRADE,)
 CHAIN_ORDER = ("entry_number", "-equivalent_grade", "-subject_number")
 
 
+def all_versions(store: DataFrame, added: DataFrame) -> DataFrame:
+    """The rows of the grade store together with the attempt versions that continue its chains."""
+    return store.union(GRADE_VERSIONS.conform(added))
+
+
 def last_version(*columns: str) -> Column:
     """Aggregate: a struct of the given columns of the version that comes last in its chain."""
     return F.expr(f"max_by(struct({', '.join(columns)}), struct({', '.join(CHAIN_ORDER)}))")

@@ -44,7 +44,7 @@ def bronze_load_corrected(spark: SparkSession, input_dir: str, warehouse_dir: st
 
     The versions continue the chains of the grade store, in a table whose key includes the subject code.
     A session that comes again adds nothing, and one that comes after a later one is quarantined.
-    Returns the added versions.
+    Only the buckets of the staged students are opened. Returns the added versions.
     """
     inputs = Inputs(spark, input_dir, warehouse_dir)
     warehouse = open_warehouse(inputs, GRADE_VERSIONS)
@@ -53,7 +53,8 @@ def bronze_load_corrected(spark: SparkSession, input_dir: str, warehouse_dir: st
     before = warehouse.version()
 
     def append_versions(load: Load, rows: DataFrame) -> None:
-        stored = corrected_versions(inputs)
+        students = load.select(staged.select(STUDENT))
+        stored = corrected.all_versions(load.stored(GRADE_VERSIONS, students), load.stored(ATTEMPT_VERSIONS, students))
         added = corrected.new_attempt_versions(stored, Backlog(rows), first_years(stored, staged))
         load.append(ATTEMPT_VERSIONS, added)
 
@@ -63,8 +64,7 @@ def bronze_load_corrected(spark: SparkSession, input_dir: str, warehouse_dir: st
         together(spark, lambda: append_versions(load, timely), lambda: quarantine_grades(load, set_aside))
 
     load_once(warehouse, "attempt-versions", [staged], apply)
-    added = warehouse.read_since(ATTEMPT_VERSIONS, before).where("is_new")
-    return added.select(
+    return warehouse.snapshot().last_added(ATTEMPT_VERSIONS, after=before).select(
         *ATTEMPT, "entry_number", "equivalent_grade", "previous_grade", "academic_level", "session_id", "staged_at"
     )
 

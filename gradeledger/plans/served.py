@@ -31,7 +31,7 @@ def served_metrics(inputs: Inputs) -> DataFrame:
 
 def corrected_versions(inputs: Inputs) -> DataFrame:
     """All versions of the corrected design: the grade store, and what `bronze_load_corrected` has added to it."""
-    return inputs.read(GRADE_VERSIONS).union(GRADE_VERSIONS.conform(inputs.published(ATTEMPT_VERSIONS)))
+    return corrected.all_versions(inputs.read(GRADE_VERSIONS), inputs.published(ATTEMPT_VERSIONS))
 
 
 def corrected_semesters(inputs: Inputs) -> DataFrame:

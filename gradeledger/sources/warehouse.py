@@ -110,6 +110,10 @@ class Snapshot:
         rows = self.scan(table, [part for part in self.parts(table) if part.bucket in selection.buckets])
         return rows.join(selection.keys, selection.keys.columns, "semi").select(*table.columns)
 
+    def last_added(self, table: Table, after: int) -> DataFrame:
+        """The rows that the last write added to a table; none if that was no later than version `after`."""
+        return self.scan(table, self.listings[table.name].added if self.last_written(table) > after else ())
+
     def lookup(self, table: Table, students: Collection[int]) -> DataFrame:
         """The rows of a few students. Files are sorted by student, so the filter also skips most of a bucket."""
         wanted = self._warehouse.spark.range(1).select(F.explode(F.lit(list(students))).alias(STUDENT))

@@ -91,6 +91,20 @@ def test_the_corrected_load_skips_a_repeated_session_and_quarantines_an_overtake
     assert values(warehouse.read(REJECTED_GRADES), "session_id", "reason") == [(0, "overtaken_session")]
 
 
+def test_a_corrected_load_of_one_student_opens_only_that_bucket(run, configure, opened):
+    configure(BUCKETS.key, 8)
+    store = [stored("A", 3.0, student=student) for student in range(60)]
+    regrades = [staged("A", 2.0, student=student, session=student) for student in range(60)]
+    assert run("bronze_load_corrected", grade_versions=store, staged_grades=regrades).count() == 60
+
+    opened.clear()
+    delivery = [staged("A", 1.0, student=7, session=99)]
+    added = run("bronze_load_corrected", staged_grades=delivery)
+    assert values(added, *VERSION, "previous_grade") == [(7, "A", 3, 1.0, 2.0)]
+    assert [len({part.bucket for part in opened[table.name]}) for table in (BRONZE, ATTEMPT_VERSIONS)] == [1, 1]
+    assert run("bronze_load_corrected", staged_grades=delivery).isEmpty()
+
+
 def test_everything_built_on_corrected_semesters_sees_a_corrected_load(run):
     store = [stored("A", 1.0, 20242), stored("B", 1.0, 20251)]
     run("bronze_load_corrected", grade_versions=store, staged_grades=[staged("B", 5.0, 20251)])
