@@ -157,6 +157,7 @@ _STORED_TABLES = (
     tables.REJECTED_METRICS,
     tables.REJECTED_CORRECTED_SEMESTERS,
     tables.RECEIVED_GRADES,
+    tables.RECEIVED_DAYS,
     tables.RECEIVED_RESPONSES,
     tables.VERSIONED_SESSIONS,
     grade_stores.SESSION_TERMS,
