@@ -1,9 +1,11 @@
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from gradeledger.sources.warehouse import Part, Snapshot, Warehouse
 from tests.building import small_session
@@ -49,3 +51,28 @@ def opened(monkeypatch: pytest.MonkeyPatch) -> dict[str, set[Part]]:
 
     monkeypatch.setattr(Snapshot, "scan", watched_scan)
     return seen
+
+
+class Writes(NamedTuple):
+    """The plan of every Parquet write, by its path."""
+
+    plans: dict[str, str]
+
+    def shuffles_of(self, column: str, folder: str = "") -> int:
+        """How often a column is shuffled on the way to the paths that contain `folder`."""
+        plans = "".join(plan for path, plan in self.plans.items() if folder in path)
+        return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plans))
+
+
+@pytest.fixture
+def writes(spark: SparkSession, monkeypatch: pytest.MonkeyPatch, configure: Callable[[str, object], None]) -> Writes:
+    """Watch all writes, which are planned as for huge tables: nothing is broadcast unasked."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    parquet, seen = DataFrameWriter.parquet, Writes({})
+
+    def watched_parquet(writer, path):
+        seen.plans[path] = spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_parquet)
+    return seen
