@@ -20,6 +20,7 @@ from gradeledger.layers.sessions import Backlog
 from gradeledger.loads.common import write_changes, write_terms
 from gradeledger.loads.receipts import receive_grades
 from gradeledger.loads.rewind import overtaking_rows
+from gradeledger.operators.dealing import Dealer
 from gradeledger.session import together
 from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import (
@@ -84,10 +85,10 @@ def _rewind(load: Load, stored: DataFrame, backlog: Backlog) -> Selection:
     return load.select(written.select(STUDENT).union(withdrawn.keys.select(STUDENT)))
 
 
-def _store_of(load: Load, students: Selection | None) -> bronze.Store:
+def _store_of(load: Load, students: Selection | None) -> bronze.DealtStore:
     """Bronze, or the selected students' share of it, which is set apart so that bronze is scanned once."""
-    versions = load.read(GRADE_VERSIONS, students)
-    return bronze.Store(materialize(versions) if students else versions)
+    versions = materialize(load.read(GRADE_VERSIONS, students)) if students else load.read(GRADE_VERSIONS)
+    return bronze.DealtStore(versions, Dealer.for_students(versions, load.before.layout.buckets, silver.VERSION_WEIGHT))
 
 
 def refresh_layers(load: Load, layers: Collection[Table] = DERIVED, students: Selection | None = None) -> None:
@@ -128,9 +129,12 @@ def merge_layers(
 
     def merge_silver() -> None:
         if SILVER_HISTORY in layers:
+            # The arrays compress so well that Spark, going by file size, would broadcast gigabytes of them.
+            stored = store.dealer.deal(load.stored(SILVER_HISTORY, students)).hint("merge")
+            changes = silver.history_changes(stored, silver.nested_history(current))
             together(
                 load.spark,
-                lambda: merge(SILVER_HISTORY, silver.history_changes, silver.nested_history(current)),
+                lambda: write_changes(load, SILVER_HISTORY, changes),
                 lambda: load.replace(UNLEVELED_GRADES, silver.unleveled_grades(current), students),
             )
 
@@ -151,7 +155,8 @@ def merge_layers(
         together(load.spark, merge_silver, lambda: merge_gold(gold.term_results(store).where("is_counted")))
     else:
         merge_silver()
-        merge_gold(gold.terms_of_history(load.read(SILVER_HISTORY, students), store.versions))
+        if SEMESTRAL_GRADES in layers or ACADEMIC_YEARS in layers:
+            merge_gold(gold.terms_of_history(load.read(SILVER_HISTORY, students), store.versions))
 
 
 def append_semester_changes(load: Load, students: Selection, month: date | None) -> None:
