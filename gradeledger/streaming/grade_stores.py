@@ -77,8 +77,11 @@ def _insert_earliest(load: Load, staged: DataFrame, tie_break: Sequence[str] = _
         lambda: quarantine_grades(load, rejected),
     )
     stored = load.stored(FIRST_WRITES, students).withColumnRenamed("academic_level", "stored_level")
-    contenders = accepted.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
-    # Imported rows have no time, which puts them first.
+    streamed = stored.where("staged_at IS NOT NULL").withColumn("is_stored", F.lit(True))
+    # Imported rows have no time, which puts them first. They are never written again, so their keys are enough.
+    imported = stored.where("staged_at IS NULL").select(*FIRST_WRITES.key)
+    rivals = streamed.unionByName(imported, allowMissingColumns=True)
+    contenders = accepted.unionByName(rivals, allowMissingColumns=True)
     order = [F.asc_nulls_first("staged_at"), "session_id", *tie_break, "is_stored"]
     earliest = first_per_key(contenders, FIRST_WRITES.key, order).where("staged_at IS NOT NULL")
     leveled = with_session_level(earliest, summarize_sessions(new_terms.union(known_terms)))
