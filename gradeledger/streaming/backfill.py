@@ -1,6 +1,8 @@
 """Feeding stored tables through a stream job, to bring its tables up to date with what came before it."""
 
+import math
 import uuid
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
@@ -33,8 +35,11 @@ def _slice(job: StreamJob, landing: Folder, input_dir: str, table: Table, delive
     """Write a table's slices where the stream does not look. Returns their folder and the name to land them by."""
     rows = Inputs(job.warehouse.spark, input_dir).read_files(table)
     position = F.col("_metadata.row_index")
-    longest_file = (rows.select(position.alias("position")).agg(F.max("position")).first()[0] or 0) + 1
+    longest_file = rows.select((position + 1).alias("length")).agg(F.max("length")).first()[0] or 0
     waiting = f"waiting/{uuid.uuid4().hex}"
-    delivery = F.floor(position * deliveries / longest_file)
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{landing.path}/{waiting}")
+    bounds = (math.ceil(delivery * longest_file / deliveries) for delivery in range(deliveries + 1))
+    # One partitioned write would sort all rows of every task. A filtered write per slice only streams them.
+    for delivery, (start, end) in enumerate(pairwise(bounds)):
+        if start < end:
+            rows.where(position.between(start, end - 1)).write.parquet(f"{landing.path}/{waiting}/delivery={delivery}")
     return waiting, f"backfill-{fingerprint(rows)}"
