@@ -81,3 +81,9 @@ def test_positions_equal_a_sort_and_are_counted_in_even_tasks(spark, configure):
     found = values(numbered, "at", "key", "id", F.spark_partition_id())
     assert [row[:3] for row in found] == [(at, *row) for at, row in enumerate(sorted(zip(keys, range(total))))]
     assert max(np.bincount([row[3] for row in found])) < 220
+
+
+def test_zero_bytes_at_the_end_of_a_word_change_its_hash():
+    # The corrupted words are made up for the test.
+    words = [stem + "\0" * zeros for stem in ("a", "abcdefghi") for zeros in range(10)]
+    assert len(set(hash_words(pa.array([" ".join(words)]), AT_WHITE_SPACE).hashes)) == len(words)
