@@ -20,3 +20,8 @@ def run(spark, tmp_path, configure):
 def test_reading_silver_back_follows_one_shuffle_of_its_arrays(run, writes):
     assert values(run("silver_unnest"), "code", "entry_number") == [("A", 2), ("B", 1), ("C", 1)]
     assert writes.shuffles_of("student_stats") == 1
+
+
+def test_four_layers_are_loaded_with_one_shuffle_of_versions_for_each_silver_write(run, writes):
+    assert values(run("standard_transform"), "general_weighted_average", "action") == [(1.25, "updated"), (2.0, "kept")]
+    assert writes.shuffles_of("descriptive", "/silver_history/") == 2
