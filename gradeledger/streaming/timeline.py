@@ -38,7 +38,7 @@ def _revise_chains(load: Load, staged: DataFrame) -> None:
 
     Only versions that are new, undone or given another end are written.
     """
-    arrived = load.append(GRADE_OBSERVATIONS, staged.where("equivalent_grade IS NOT NULL"))
+    arrived = load.append(GRADE_OBSERVATIONS, staged.where("equivalent_grade IS NOT NULL"), staged.count())
     chains = with_rewind_point(load.before.beside(GRADE_TIMELINE, arrived), arrived)
     reopened, backlog = together(
         load.spark,

@@ -25,3 +25,8 @@ def test_reading_silver_back_follows_one_shuffle_of_its_arrays(run, writes):
 def test_four_layers_are_loaded_with_one_shuffle_of_versions_for_each_silver_write(run, writes):
     assert values(run("standard_transform"), "general_weighted_average", "action") == [(1.25, "updated"), (2.0, "kept")]
     assert writes.shuffles_of("descriptive", "/silver_history/") == 2
+
+
+def test_observations_are_stored_without_a_shuffle(run, writes):
+    assert values(run("stream_grade_timeline"), "code", "entry_number") == [("A", 1), ("C", 1)]
+    assert writes.shuffles_of("code", "/grade_observations/") == 0
