@@ -30,3 +30,8 @@ def test_four_layers_are_loaded_with_one_shuffle_of_versions_for_each_silver_wri
 def test_observations_are_stored_without_a_shuffle(run, writes):
     assert values(run("stream_grade_timeline"), "code", "entry_number") == [("A", 1), ("C", 1)]
     assert writes.shuffles_of("code", "/grade_observations/") == 0
+
+
+def test_a_preview_of_the_merge_never_shuffles_the_arrays(run, writes):
+    assert run("stale_year_rows").isEmpty()
+    assert writes.shuffles_of("student_stats") == 0
