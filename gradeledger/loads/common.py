@@ -23,7 +23,8 @@ def open_warehouse(inputs: Inputs, *stored: Table) -> Warehouse:
 
     def start(load: Load, table: Table) -> None:
         if table not in _LOGS or inputs.path_of(table):
-            load.replace(table, inputs.read(table))
+            rows = inputs.read(table)
+            load.replace(table, rows, scanned_rows=rows.count())
 
     with warehouse.begin() as load:
         together(inputs.spark, *(partial(start, load, table) for table in stored if not load.last_written(table)))

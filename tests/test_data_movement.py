@@ -35,3 +35,9 @@ def test_observations_are_stored_without_a_shuffle(run, writes):
 def test_a_preview_of_the_merge_never_shuffles_the_arrays(run, writes):
     assert run("stale_year_rows").isEmpty()
     assert writes.shuffles_of("student_stats") == 0
+
+
+def test_a_large_store_is_imported_without_a_shuffle(run, writes):
+    terms = values(run("standard_transform_restart"), "student_number", "term_code", "version_rows")
+    assert terms == [(1, 20231, 2), (1, 20232, 1), (2, 20231, 1)]
+    assert writes.shuffles_of("descriptive", "/grade_versions/000001") == 0
