@@ -125,16 +125,15 @@ def merge_layers(
     current = store.current()
 
     def merge(table: Table, rule: Callable[[DataFrame, DataFrame], DataFrame], source: DataFrame) -> None:
-        write_changes(load, table, rule(load.stored(table, students), source))
+        # The arrays of silver compress so well that Spark, going by file size, would broadcast gigabytes of them.
+        stored = store.dealer.deal(load.stored(table, students)).hint("merge")
+        write_changes(load, table, rule(stored, source))
 
     def merge_silver() -> None:
         if SILVER_HISTORY in layers:
-            # The arrays compress so well that Spark, going by file size, would broadcast gigabytes of them.
-            stored = store.dealer.deal(load.stored(SILVER_HISTORY, students)).hint("merge")
-            changes = silver.history_changes(stored, silver.nested_history(current))
             together(
                 load.spark,
-                lambda: write_changes(load, SILVER_HISTORY, changes),
+                lambda: merge(SILVER_HISTORY, silver.history_changes, silver.nested_history(current)),
                 lambda: load.replace(UNLEVELED_GRADES, silver.unleveled_grades(current), students),
             )
 
@@ -143,12 +142,12 @@ def merge_layers(
             terms = materialize(terms)
             together(
                 load.spark,
-                lambda: merge(SEMESTRAL_GRADES, gold.semester_changes, gold.averaged(terms)),
+                lambda: merge(SEMESTRAL_GRADES, gold.semester_changes, store.dealer.deal(gold.averaged(terms))),
                 lambda: load.replace(REJECTED_SEMESTERS, gold.unaveraged(terms), students),
             )
         if ACADEMIC_YEARS in layers:
             years = store.versions.select(STUDENT, "school_year").distinct()
-            rolled_up = gold.years_of_merged(load.read(SEMESTRAL_GRADES, students), years)
+            rolled_up = gold.years_of_merged(load.read(SEMESTRAL_GRADES, students), years, store.dealer)
             merge(ACADEMIC_YEARS, gold.year_changes, rolled_up)
 
     if average_bronze:

@@ -41,3 +41,9 @@ def test_a_large_store_is_imported_without_a_shuffle(run, writes):
     terms = values(run("standard_transform_restart"), "student_number", "term_code", "version_rows")
     assert terms == [(1, 20231, 2), (1, 20232, 1), (2, 20231, 1)]
     assert writes.shuffles_of("descriptive", "/grade_versions/000001") == 0
+
+
+def test_gold_rows_are_merged_and_written_in_the_shares_that_they_were_dealt_to(run, writes):
+    assert values(run("standard_transform"), "cumulative_average", "action") == [(1.25, "updated"), (2.0, "kept")]
+    assert writes.shuffles_of("academic_honors", "/semestral_grades/000003") == 1
+    assert writes.shuffles_of("academic_awards", "/academic_years/000003") == 0
