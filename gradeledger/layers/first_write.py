@@ -10,6 +10,7 @@ from gradeledger.layers.bronze import TIE_BREAK
 from gradeledger.layers.gold import AVERAGE, averaged, term_figures, term_labels
 from gradeledger.layers.sessions import first_years, summarize_sessions, with_session_level
 from gradeledger.layers.validation import TEXT_OVER_100
+from gradeledger.operators.dealing import in_share
 from gradeledger.operators.merging import INSERTED, UPDATED, absent_rows
 from gradeledger.operators.picking import first_per_key
 from gradeledger.settings import history_years
@@ -38,6 +39,23 @@ def new_grades(stored: DataFrame, staged: DataFrame) -> DataFrame:
     return FIRST_WRITES.conform(with_session_level(added, summarize_sessions(staged)))
 
 
+def contested_terms(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """At least the terms in which a staged row could be the earliest of its key, with the `row_count` of both sides.
+
+    In all others every staged ordinal is stored already, and every stored row is older than every staged one.
+    """
+    columns = (*FIRST_WRITES.key, "staged_at")
+    both = staged.selectExpr(*columns, "true AS is_new").union(stored.selectExpr(*columns, "false AS is_new"))
+    bit = "shiftleft(1L, subject_number)"
+    # An ordinal that has no bit of its own leaves its term contested.
+    is_contested = f"""bool_or(is_new) AND (
+        bit_or(if(is_new, {bit}, 0)) & ~bit_or(if(is_new, 0, {bit})) <> 0
+        OR bool_or((subject_number BETWEEN 0 AND 63) IS NOT TRUE)
+        OR min(if(is_new, staged_at, NULL)) <= max(if(is_new, NULL, staged_at))) AS is_contested"""
+    terms = both.groupBy(*STUDENT_TERM).agg(F.count("*").alias("row_count"), F.expr(is_contested))
+    return terms.where("is_contested").drop("is_contested")
+
+
 def account_changes(accounts: DataFrame, staged: DataFrame) -> DataFrame:
     """Merge rule of the account table: `last_term` follows the newest session; the first `program` stays.
 
@@ -69,7 +87,8 @@ def account_changes(accounts: DataFrame, staged: DataFrame) -> DataFrame:
 
 def term_results(grades: DataFrame, *kept_columns: str) -> DataFrame:
     """Every term of the store, averaged from raw marks; terms without units or marks lack an average."""
-    terms = grades.groupBy(*STUDENT_TERM, *kept_columns).agg(*term_figures("final_average", places=6), *term_labels())
+    key = in_share([*STUDENT_TERM, *kept_columns], grades)
+    terms = grades.groupBy(key).agg(*term_figures("final_average", places=6), *term_labels())
     return terms.withColumn("academic_honors", grading.published_honors(F.col(AVERAGE)))
 
 
@@ -115,8 +134,9 @@ def metrics_when_first_known(grades: DataFrame) -> DataFrame:
     """Each term's metrics as of the first session after which it had an average, with that session.
 
     `grades` name the session that added them, and imported ones, which name none, were there from the start.
+    If they are dealt by student, so is the result.
     """
-    added_by, term = F.struct(*SESSION_ORDER), Window.partitionBy(*STUDENT_TERM)
+    added_by, term = F.struct(*SESSION_ORDER), Window.partitionBy(in_share(STUDENT_TERM, grades))
     so_far = term.orderBy(added_by)
     has_units = F.sum("units").over(so_far).try_cast("int") != 0
     has_average = has_units & F.sum(F.col("units") * F.col("final_average")).over(so_far).isNotNull()
@@ -125,17 +145,17 @@ def metrics_when_first_known(grades: DataFrame) -> DataFrame:
         .withColumn("fixed_by", F.min("averaged_by").over(term))
         .where(added_by <= F.col("fixed_by"))
     )
-    return term_results(known, "fixed_by").select(*STUDENT_METRICS.columns, "fixed_by.*")
+    return term_results(known, "fixed_by").select(*in_share(STUDENT_METRICS.columns, grades), "fixed_by.*")
 
 
 def history_when_first_known(metrics: DataFrame) -> DataFrame:
     """Each year's history row as of the session that added its first metrics, with that `session_id`."""
-    added_by = F.struct(*SESSION_ORDER)
+    added_by, student = F.struct(*SESSION_ORDER), in_share([STUDENT], metrics)
     shown = metrics.where(F.col("school_year").between(*history_years(metrics.sparkSession)))
-    years = shown.groupBy(STUDENT, F.col("school_year").alias("fixed_year")).agg(F.min(added_by).alias("fixed_by"))
-    known = metrics.join(years, STUDENT).where(added_by <= F.col("fixed_by"))
-    rows = _history_rows(known, [STUDENT, "fixed_year", "fixed_by"]).where("school_year = fixed_year")
-    return rows.select(*STUDENT_HISTORY.columns, "fixed_by.session_id")
+    years = shown.groupBy(*student, F.col("school_year").alias("fixed_year")).agg(F.min(added_by).alias("fixed_by"))
+    known = metrics.join(years, student).where(added_by <= F.col("fixed_by"))
+    rows = _history_rows(known, [*student, "fixed_year", "fixed_by"]).where("school_year = fixed_year")
+    return rows.select(*in_share(STUDENT_HISTORY.columns, metrics), "fixed_by.session_id")
 
 
 def with_true_levels(grades: DataFrame, staged: DataFrame) -> DataFrame:

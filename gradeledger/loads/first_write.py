@@ -6,6 +6,7 @@ from gradeledger.layers import first_write
 from gradeledger.layers.gold import averaged, unaveraged
 from gradeledger.layers.validation import screen
 from gradeledger.loads.common import quarantine_grades, record_load, write_changes
+from gradeledger.operators.dealing import SHARE, Dealer
 from gradeledger.operators.merging import absent_rows
 from gradeledger.session import together
 from gradeledger.sources.scratch import materialize
@@ -41,7 +42,8 @@ def upsert_accounts(load: Load, staged: DataFrame) -> None:
 
 def insert_facts(load: Load, students: Selection | None = None) -> None:
     """Insert the absent metrics and history rows, of all students or only of the selected ones."""
-    terms = materialize(first_write.term_results(load.read(LEGACY_GRADES, students)))
+    grades = load.read(LEGACY_GRADES, students)
+    terms = materialize(first_write.term_results(Dealer.for_students(grades).gather(grades)).drop(SHARE))
 
     def insert_absent(table: Table, rows: DataFrame) -> None:
         load.append(table, absent_rows(table, load.stored(table, students), rows))

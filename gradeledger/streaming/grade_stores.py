@@ -15,11 +15,15 @@ from gradeledger.layers.validation import screen
 from gradeledger.loads.common import append_unseen, open_warehouse, quarantine_grades, record_load
 from gradeledger.loads.first_write import prepare_facts, upsert_accounts
 from gradeledger.loads.versioned import append_all_sessions, prepare_layers, refresh_layers
+from gradeledger.operators.dealing import Dealer, in_share
+from gradeledger.operators.filtering import KeyFilter
 from gradeledger.operators.merging import absent_rows
 from gradeledger.operators.picking import first_per_key
+from gradeledger.operators.running import blocks_of_large_owners
 from gradeledger.reports.records import insert_only_overview
 from gradeledger.session import together
 from gradeledger.sources.inputs import Inputs
+from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import (
     FIRST_WRITES,
     GRADE_VERSIONS,
@@ -32,6 +36,7 @@ from gradeledger.sources.tables import (
     STUDENT_ACCOUNTS,
     STUDENT_HISTORY,
     STUDENT_METRICS,
+    STUDENT_TERM,
     Table,
 )
 from gradeledger.sources.warehouse import Load, Warehouse
@@ -46,6 +51,9 @@ STREAMED_HISTORY = STUDENT_HISTORY.extended(session_id="bigint")
 
 _MARKS_FIRST = ("code", "units", "final_average", "equivalent_grade", "program", "descriptive", "remarks")
 
+# A grade row with its texts takes the memory of about this many narrow rows.
+_GRADE_WEIGHT = 2
+
 
 def _apply_versioned(load: Load, staged: DataFrame) -> None:
     touched = append_all_sessions(load, staged)
@@ -77,14 +85,26 @@ def _insert_earliest(load: Load, staged: DataFrame, tie_break: Sequence[str] = _
         lambda: quarantine_grades(load, rejected),
     )
     stored = load.stored(FIRST_WRITES, students).withColumnRenamed("academic_level", "stored_level")
-    streamed = stored.where("staged_at IS NOT NULL").withColumn("is_stored", F.lit(True))
+    terms = materialize(first_write.contested_terms(stored, accepted))
+    term_count, row_count = terms.selectExpr("count(*)", "coalesce(sum(row_count), 0)").first()
+    contested = KeyFilter(terms.select(*STUDENT_TERM), term_count)
+    streamed, settled = contested.split(stored.where("staged_at IS NOT NULL").withColumn("is_stored", F.lit(True)))
+    continued = KeyFilter(new_terms.select(*SESSION), new_terms.count()).passing(settled)
     # Imported rows have no time, which puts them first. They are never written again, so their keys are enough.
-    imported = stored.where("staged_at IS NULL").select(*FIRST_WRITES.key)
-    rivals = streamed.unionByName(imported, allowMissingColumns=True)
-    contenders = accepted.unionByName(rivals, allowMissingColumns=True)
+    imported = contested.passing(stored.where("staged_at IS NULL").select(*FIRST_WRITES.key))
+    rivals = streamed.unionByName(continued).unionByName(imported, allowMissingColumns=True)
+    contenders = contested.passing(accepted).unionByName(rivals, allowMissingColumns=True)
     order = [F.asc_nulls_first("staged_at"), "session_id", *tie_break, "is_stored"]
-    earliest = first_per_key(contenders, FIRST_WRITES.key, order).where("staged_at IS NOT NULL")
-    leveled = with_session_level(earliest, summarize_sessions(new_terms.union(known_terms)))
+    block = blocks_of_large_owners(terms, STUDENT, "term_code", weight="row_count")
+    if block is not None:
+        # A busy account fits a task once it is down to one row per key.
+        busy = first_per_key(contenders.where(block.isNotNull()), FIRST_WRITES.key, order)
+        contenders = contenders.where(block.isNull()).unionByName(busy)
+    dealer = Dealer.for_count(load.spark, (row_count + continued.count()) * _GRADE_WEIGHT, load.before.layout.buckets)
+    dealt = dealer.deal(contenders)
+    earliest = first_per_key(dealt, in_share(FIRST_WRITES.key, dealt), order).where("staged_at IS NOT NULL")
+    sessions = dealer.deal(summarize_sessions(new_terms.union(known_terms)))
+    leveled = with_session_level(earliest.hint("shuffle_hash"), sessions)
     return load.upsert(FIRST_WRITES, leveled.where("is_stored IS NULL OR academic_level IS DISTINCT FROM stored_level"))
 
 
@@ -101,14 +121,16 @@ def _revise_facts(load: Load, written: DataFrame) -> None:
     """
     students = load.select(written.select(STUDENT))
     grades = load.read(FIRST_WRITES, students)
+    dealer = Dealer.for_students(grades, load.before.layout.buckets, _GRADE_WEIGHT)
 
     def revise(table: Table, derived: DataFrame) -> DataFrame:
         starting = load.stored(table, students).where("session_id IS NULL")
-        return load.replace(table, starting.unionByName(absent_rows(table, starting, derived)), students)
+        added = absent_rows(table, dealer.deal(starting).hint("merge"), derived).select(*starting.columns)
+        return load.replace(table, dealer.deal(starting.union(added)), students)
 
     def revise_both() -> None:
-        metrics = revise(STREAMED_METRICS, first_write.metrics_when_first_known(grades))
-        revise(STREAMED_HISTORY, first_write.history_when_first_known(metrics))
+        metrics = revise(STREAMED_METRICS, first_write.metrics_when_first_known(dealer.gather(grades)))
+        revise(STREAMED_HISTORY, first_write.history_when_first_known(dealer.deal(metrics)))
 
     without_average = unaveraged(first_write.term_results(grades))
     together(load.spark, revise_both, lambda: load.replace(REJECTED_METRICS, without_average, students))
