@@ -46,7 +46,7 @@ def append_newest_sessions(load: Load, staged: DataFrame) -> Selection:
     """Append the versions of each student's newest session to bronze. Returns the students whose versions changed."""
 
     def number(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return bronze.load_newest_sessions(stored, arrived).added
+        return bronze.load_newest_sessions(stored, arrived, load.before.layout.buckets).added
 
     return _receive(load, materialize(Backlog(staged).newest_rows()), number)
 

@@ -47,3 +47,9 @@ def test_gold_rows_are_merged_and_written_in_the_shares_that_they_were_dealt_to(
     assert values(run("standard_transform"), "cumulative_average", "action") == [(1.25, "updated"), (2.0, "kept")]
     assert writes.shuffles_of("academic_honors", "/semestral_grades/000003") == 1
     assert writes.shuffles_of("academic_awards", "/academic_years/000003") == 0
+
+
+def test_new_versions_are_numbered_and_written_with_one_shuffle(run, writes):
+    merged = values(run("semestral_grades_upsert"), "general_weighted_average", "action")
+    assert merged == [(1.0, "updated"), (1.5, "inserted"), (2.0, "kept")]
+    assert writes.shuffles_of("descriptive", "/grade_versions/000003") == 1
