@@ -155,7 +155,7 @@ def merge_layers(
     else:
         merge_silver()
         if SEMESTRAL_GRADES in layers or ACADEMIC_YEARS in layers:
-            merge_gold(gold.terms_of_history(load.read(SILVER_HISTORY, students), store.versions))
+            merge_gold(gold.terms_of_history(load.read(SILVER_HISTORY, students), store.versions, store.dealer))
 
 
 def append_semester_changes(load: Load, students: Selection, month: date | None) -> None:

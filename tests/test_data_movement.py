@@ -1,5 +1,7 @@
 """How often whole jobs shuffle their widest columns."""
 
+import re
+
 import pytest
 
 from gradeledger.catalog import JOBS
@@ -53,3 +55,10 @@ def test_new_versions_are_numbered_and_written_with_one_shuffle(run, writes):
     merged = values(run("semestral_grades_upsert"), "general_weighted_average", "action")
     assert merged == [(1.0, "updated"), (1.5, "inserted"), (2.0, "kept")]
     assert writes.shuffles_of("descriptive", "/grade_versions/000003") == 1
+
+
+def test_silver_is_averaged_and_labelled_within_shares(run, writes, capsys):
+    semesters = run("semestral_grades_from_silver")
+    semesters.explain()
+    assert re.findall(r"Exchange (\w+)", capsys.readouterr().out) == ["shufflepartitionidpassthrough"] * 2
+    assert values(semesters, "general_weighted_average", "term_code") == [(1.0, 20231), (1.5, 20232), (2.0, 20231)]
