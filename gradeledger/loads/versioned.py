@@ -48,7 +48,7 @@ def append_newest_sessions(load: Load, staged: DataFrame) -> Selection:
     def number(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return bronze.load_newest_sessions(stored, arrived, load.before.layout.buckets).added
 
-    return _receive(load, materialize(Backlog(staged).newest_rows()), number)
+    return _receive(load, materialize(Backlog(staged).newest_as_staged()), number)
 
 
 def append_all_sessions(load: Load, staged: DataFrame) -> Selection:

@@ -3,6 +3,7 @@
 import pytest
 
 from gradeledger.layers.sessions import Backlog
+from gradeledger.loads.versioned import append_newest_sessions
 from gradeledger.settings import BROADCAST_ROWS
 from gradeledger.sources.tables import GRADE_VERSIONS, STAGED_GRADES, STUDENT
 from tests.building import frame, staged, stored, values
@@ -32,3 +33,11 @@ def test_the_store_is_narrowed_to_the_staged_students_without_being_shuffled(ses
     narrowed = Backlog(sessions).narrow(versions)
     assert sorted(row[STUDENT] for row in narrowed.collect()) == list(STUDENTS)
     assert shuffled_rows(narrowed._jdf.queryExecution().executedPlan(), "code") == 0
+
+
+def test_the_newest_sessions_get_their_levels_and_versions_in_one_shuffle(sessions, warehouse, writes):
+    with warehouse.begin() as load:
+        append_newest_sessions(load, sessions)
+    versions = values(warehouse.read(GRADE_VERSIONS), STUDENT, "equivalent_grade", "academic_level")
+    assert versions == [(student, 2.0, 1) for student in STUDENTS]
+    assert writes.shuffles_of("descriptive", "/grade_versions/") == 1
