@@ -62,3 +62,11 @@ def test_silver_is_averaged_and_labelled_within_shares(run, writes, capsys):
     semesters.explain()
     assert re.findall(r"Exchange (\w+)", capsys.readouterr().out) == ["shufflepartitionidpassthrough"] * 2
     assert values(semesters, "general_weighted_average", "term_code") == [(1.0, 20231), (1.5, 20232), (2.0, 20231)]
+
+
+def test_a_preview_merges_the_semesters_once_and_within_shares(run, writes, tmp_path):
+    stale = run("stale_semester_rows")
+    stale.write.parquet(str(tmp_path / "stale"))
+    (merge,) = (plan for plan in writes.plans.values() if "null key in semestral_grades" in plan)
+    assert merge.count("null key in semestral_grades") == 1 and "hashpartitioning" not in merge
+    assert stale.isEmpty()
