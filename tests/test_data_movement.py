@@ -70,3 +70,8 @@ def test_a_preview_merges_the_semesters_once_and_within_shares(run, writes, tmp_
     (merge,) = (plan for plan in writes.plans.values() if "null key in semestral_grades" in plan)
     assert merge.count("null key in semestral_grades") == 1 and "hashpartitioning" not in merge
     assert stale.isEmpty()
+
+
+def test_honors_changes_store_no_rebuild_that_they_never_read(run, writes):
+    assert values(run("honors_changes"), "term_code", "change") == [(20231, "gained"), (20232, "gained")]
+    assert sum("is_counted" in plan for plan in writes.plans.values()) == 1
