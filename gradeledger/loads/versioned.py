@@ -100,10 +100,10 @@ def refresh_layers(load: Load, layers: Collection[Table] = DERIVED, students: Se
         terms, writes = gold.term_results(store), []
         if SEMESTRAL_GRADES in layers:
             terms = materialize(terms)
-            counted = terms.where("is_counted")
+            counted = store.dealer.deal(terms.where("is_counted"))
             writes.append(lambda: write_terms(load, SEMESTRAL_GRADES, REJECTED_SEMESTERS, counted, students))
         if ACADEMIC_YEARS in layers:
-            writes.append(lambda: load.replace(ACADEMIC_YEARS, gold.roll_up_years(terms), students))
+            writes.append(lambda: load.replace(ACADEMIC_YEARS, gold.roll_up_years(store.dealer.deal(terms)), students))
         together(load.spark, *writes)
 
     steps = [refresh_gold] if SEMESTRAL_GRADES in layers or ACADEMIC_YEARS in layers else []

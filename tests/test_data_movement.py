@@ -75,3 +75,8 @@ def test_a_preview_merges_the_semesters_once_and_within_shares(run, writes, tmp_
 def test_honors_changes_store_no_rebuild_that_they_never_read(run, writes):
     assert values(run("honors_changes"), "term_code", "change") == [(20231, "gained"), (20232, "gained")]
     assert sum("is_counted" in plan for plan in writes.plans.values()) == 1
+
+
+def test_refreshed_years_are_written_where_they_are_rolled_up(run, writes):
+    assert values(run("touched_students_refresh"), "cumulative_average", "refreshed") == [(1.25, True), (2.0, False)]
+    assert writes.shuffles_of("academic_awards") == 0
