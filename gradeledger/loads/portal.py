@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 
 from gradeledger.layers import audit, staging
 from gradeledger.layers.pages import parse_responses
+from gradeledger.operators.dealing import Dealer
+from gradeledger.operators.filtering import match_keys
 from gradeledger.operators.merging import absent_rows
+from gradeledger.operators.partitioning import has_large_group
 from gradeledger.session import together
 from gradeledger.sources.calendar import Calendar
 from gradeledger.sources.scratch import materialize
 from gradeledger.sources.tables import ERROR_AUDIT, RECEIVED_RESPONSES, REJECTED_PAGE_ROWS, SESSION_AUDIT, Table
 from gradeledger.sources.warehouse import Load
 
+# A row of text cells takes the memory of about this many narrow rows.
+_CELLS_WEIGHT = 3
+
 
 def read_responses(responses: DataFrame, calendar: Calendar) -> DataFrame:
     """Parse the responses once, into classified rows that staging, logs and quarantine all read."""
@@ -26,7 +32,14 @@ def newly_received(load: Load, classified: DataFrame) -> DataFrame:
     delivered = RECEIVED_RESPONSES.conform(staging.responses_of(classified)).distinct()
     known = load.before.beside(RECEIVED_RESPONSES, delivered)
     received = load.append(RECEIVED_RESPONSES, absent_rows(RECEIVED_RESPONSES, known, delivered))
-    return classified.join(received, "response_id", "semi")
+    return match_keys(classified, received.select("response_id"), received.count(), "semi")
+
+
+def stage_unreceived(load: Load, classified: DataFrame) -> DataFrame:
+    """The staged rows of the responses that no earlier load has received."""
+    dealer = Dealer.for_count(load.spark, classified.count() * _CELLS_WEIGHT)
+    sessions_fit = not has_large_group(classified, "session_id")
+    return staging.staged_rows(newly_received(load, classified), dealer if sessions_fit else None)
 
 
 def _append_to_log(load: Load, log: Table, entries: DataFrame, identified_by: str) -> DataFrame:

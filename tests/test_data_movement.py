@@ -6,7 +6,7 @@ import pytest
 
 from gradeledger.catalog import JOBS
 from gradeledger.settings import COMPACTED_ROWS
-from tests.building import staged, stored, values, write_inputs
+from tests.building import cells, login, page, response, staged, stored, values, write_inputs
 
 
 @pytest.fixture
@@ -80,3 +80,10 @@ def test_honors_changes_store_no_rebuild_that_they_never_read(run, writes):
 def test_refreshed_years_are_written_where_they_are_rolled_up(run, writes):
     assert values(run("touched_students_refresh"), "cumulative_average", "refreshed") == [(1.25, True), (2.0, False)]
     assert writes.shuffles_of("academic_awards") == 0
+
+
+def test_responses_are_staged_with_one_shuffle_of_their_cells(spark, tmp_path, writes):
+    responses = [response(1, page(cells(1, "A"), cells(1, "A"), cells(2, "B", "2.50")))] * 2
+    inputs = write_inputs(tmp_path / "inputs", portal_responses=responses, login_requests=[login(1)])
+    assert values(JOBS["standard_end_to_end"](spark, inputs), "general_weighted_average") == [2.0]
+    assert writes.shuffles_of("descriptive", "/staging/") == 1
